@@ -1,0 +1,24 @@
+"""Gapless calendars for tables that already hold one row per day and group."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def overall(rows: DataFrame, aggregate: Column) -> Column:
+    """An aggregate over all of ``rows`` as a value that any other query can use."""
+    return rows.agg(aggregate).scalar()
+
+
+def with_every_day(daily: DataFrame, keys: list[str], figures: list[str]) -> DataFrame:
+    """Give each group a row for every ``order_day`` that the table spans, with 0 for the added figures.
+
+    ``daily`` is read several times, so it should be a written table.
+    """
+    span = F.sequence(F.min("order_day"), F.max("order_day"))
+    if keys:
+        calendars = daily.select(*keys).distinct().withColumn("days", overall(daily, span))
+    else:
+        calendars = daily.agg(span.alias("days"))
+    zeros = calendars.select(*keys, F.explode("days").alias("order_day"), *(F.lit(0).alias(f) for f in figures))
+    rows = daily.select(*keys, "order_day", *figures).unionByName(zeros)
+    return rows.groupBy(*keys, "order_day").agg(*(F.sum(name).alias(name) for name in figures))

@@ -1,0 +1,19 @@
+"""Versions of orders. An upload holds all lines of an order, and a later upload supersedes it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ovenbook.operators.joins import Lookup
+from ovenbook.schemas import SALES_COLUMNS
+
+# Of two uploads of one order, the greater in these columns is the later.
+VERSION = ("received_at", "upload_id")
+
+
+def current_lines(staged: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The lines of each order's latest upload, and the staged lines of all other orders."""
+    identified = uploads.where(F.col("order_id").isNotNull())
+    versions = identified.groupBy("order_id").agg(F.max(F.struct(*VERSION)).alias("version"))
+    latest = Lookup(versions, "order_id")
+    uploaded = latest.join(identified, "inner").where(F.struct(*VERSION) == F.col("version"))
+    return latest.join(staged, "anti").select(*SALES_COLUMNS).union(uploaded.select(*SALES_COLUMNS))
