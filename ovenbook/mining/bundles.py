@@ -11,7 +11,7 @@ from ovenbook.operators.baskets import Baskets, basket_lines
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spreading import task_count
 from ovenbook.sources.literals import literal_rows
-from ovenbook.sources.scratch import materialize, materialize_measuring
+from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
 from ovenbook.sources.tables import read_table
 
 _STEPS = "step_no int, pizza_name string, new_orders bigint, reached_orders bigint, reached_share double"
@@ -20,15 +20,15 @@ _STEPS = "step_no int, pizza_name string, new_orders bigint, reached_orders bigi
 def frequent_bundles(sales: DataFrame, one_in: int = 2000, min_orders: int = 5) -> DataFrame:
     """Every set of two or more pizzas that is in ``one_in`` baskets, and in at least ``min_orders``."""
     spark = sales.sparkSession
-    members = materialize(basket_lines(sales).distinct())
+    members = checkpoint(basket_lines(sales).distinct())
     basket_count, popularity = together(
-        spark, members.select("order_id").distinct().count, lambda: materialize(members.groupBy("pizza_name").count())
+        spark, members.select("order_id").distinct().count, lambda: checkpoint(members.groupBy("pizza_name").count())
     )
     needed = max(min_orders, -(-basket_count // one_in))
     # Only frequent pizzas can be in a bundle. They are few, which also bounds every basket gathered here.
     frequent = Lookup(popularity.where(F.col("count") >= needed), "pizza_name")
     orders = frequent.join(members, "semi").groupBy("order_id").agg(F.collect_list("pizza_name").alias("items"))
-    baskets, kept = materialize_measuring(orders.where(F.size("items") > 1).select("items"), count=F.count("*"))
+    baskets, kept = checkpoint_measuring(orders.where(F.size("items") > 1).select("items"), count=F.count("*"))
 
     if kept["count"] < needed:
         found = literal_rows(spark, [], "items array<string>, freq bigint")
@@ -53,7 +53,7 @@ def popular_baskets(sales: DataFrame, one_in: int = 500) -> DataFrame:
     lines = basket_lines(sales)
     orders = lines.distinct().groupBy("order_id").agg(rows_fingerprint("pizza_name").alias("basket"))
     kinds = orders.groupBy("basket").agg(F.min("order_id").alias("order_id"), F.count("*").alias("order_estimate"))
-    kinds, measured = materialize_measuring(kinds.drop("basket"), baskets=total("order_estimate"))
+    kinds, measured = checkpoint_measuring(kinds.drop("basket"), baskets=total("order_estimate"))
     examples = Lookup(kinds.where(F.col("order_estimate") * one_in >= measured["baskets"]), "order_id")
     return (
         examples.join(lines, "inner")

@@ -7,7 +7,7 @@ from ovenbook.operators.baskets import PAIR, Baskets, as_partners, both_ways
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.pagerank import pagerank
 from ovenbook.operators.spreading import spread
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
 
 def basket_centrality(baskets: Baskets) -> DataFrame:
     """Each pizza's number of partners and its PageRank, where pizzas are linked by the baskets they share."""
-    pairs = both_ways(materialize(baskets.ordinary_pairs()))
+    pairs = both_ways(checkpoint(baskets.ordinary_pairs()))
     edges = pairs.toDF("source", "target", "weight")
     if baskets.bulk is None:
         scores, partners = pagerank(edges), pairs.withColumn("partners", F.lit(1))

@@ -10,7 +10,7 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.operators.menu import recipes
 from ovenbook.operators.ranks import top_per_group
 from ovenbook.operators.similar_sets import similar_sets
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_table
 
 
@@ -37,7 +37,7 @@ def families(ingredients: DataFrame, threshold: Fraction = Fraction(7, 10)) -> D
     pizzas, different = _different_recipes(ingredients)
     links = similar_sets(different, threshold, best=1).select("name", "partner")
     listed = ingredients.select("pizza_name").dropna().distinct().join(pizzas, "pizza_name", "left")
-    members = materialize(with_components(listed.withColumn("name", F.coalesce("name", "pizza_name")), "name", links))
+    members = checkpoint(with_components(listed.withColumn("name", F.coalesce("name", "pizza_name")), "name", links))
     summary = members.groupBy("component").agg(
         F.min("pizza_name").alias("family_name"), F.count("*").alias("family_size")
     )
@@ -46,7 +46,7 @@ def families(ingredients: DataFrame, threshold: Fraction = Fraction(7, 10)) -> D
 
 def _different_recipes(ingredients: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``pizza_name, name`` and ``name, items``, where a recipe's name is that of its lowest pizza."""
-    pizzas = materialize(recipes(ingredients).withColumnRenamed("recipe", "items"))
+    pizzas = checkpoint(recipes(ingredients).withColumnRenamed("recipe", "items"))
     different = Lookup(pizzas.groupBy("items").agg(F.min("pizza_name").alias("name")), "items")
     return different.join(pizzas).select("pizza_name", "name"), different.rows
 

@@ -13,7 +13,7 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated
 from ovenbook.operators.ranks import top_per_group
 from ovenbook.sources.parquet import replace_dataset
-from ovenbook.sources.scratch import materialize, scratch_path
+from ovenbook.sources.scratch import checkpoint, scratch_path
 from ovenbook.sources.tables import read_table
 
 # Each pizza starts with this many imagined baskets in which partners are as common as they are overall.
@@ -32,7 +32,7 @@ def recommend_addons(sales: DataFrame, cutoff: date, path: str, count: int = 5)
     training, later = together(
         sales.sparkSession,
         lambda: Baskets.of(lines.where(is_training)),
-        lambda: materialize(basket_lines(lines.where(~is_training)).distinct()),
+        lambda: checkpoint(basket_lines(lines.where(~is_training)).distinct()),
     )
     popularity = Lookup(training.pizza_counts().toDF("partner", "popularity"), "partner")
     best_sellers = _with_best_sellers(popularity.rows, count)

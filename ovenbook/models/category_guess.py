@@ -13,7 +13,7 @@ from ovenbook.operators.calendars import overall
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.menu import recipes
 from ovenbook.sources.parquet import replace_dataset
-from ovenbook.sources.scratch import materialize, scratch_path
+from ovenbook.sources.scratch import checkpoint, scratch_path
 from ovenbook.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -82,7 +82,7 @@ def _likeliest(score: str) -> Column:
 def run_category_from_ingredients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn categories from recipes, save the model, propose a category for every pizza and log the accuracy."""
     root = output or scratch_path(spark, "category_guess")
-    pizzas = materialize(labelled_recipes(*read_tables(spark, data_dir, "pizza_ingredients", "pizza_categories")))
+    pizzas = checkpoint(labelled_recipes(*read_tables(spark, data_dir, "pizza_ingredients", "pizza_categories")))
     model = replace_dataset(train_model(pizzas.where(F.col("data_split") == "train")), f"{root}/model")
     is_right = F.col("predicted_category") == F.col("known_category")
     accuracy = F.avg(F.when(F.col("data_split") == "test", is_right.cast("int")))

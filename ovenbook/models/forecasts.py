@@ -11,7 +11,7 @@ from ovenbook.models.holdout import DEFAULT_CUTOFF, Scored
 from ovenbook.operators.calendars import overall
 from ovenbook.operators.lines import dated, sold, timed
 from ovenbook.sources.parquet import replace_dataset
-from ovenbook.sources.scratch import materialize_measuring, scratch_path
+from ovenbook.sources.scratch import checkpoint_measuring, scratch_path
 from ovenbook.sources.tables import read_table
 
 _WEEKS_AHEAD = 4
@@ -36,7 +36,7 @@ def weekly_pizza_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
         total(F.when(week == -1, F.col("quantity"))).alias("baseline_units"),
         F.array(*(total(F.when(week == ahead, F.col("quantity"))) for ahead in range(_WEEKS_AHEAD))).alias("actual"),
     )
-    known, menu = materialize_measuring(
+    known, menu = checkpoint_measuring(
         pizzas.where(F.col("first_week") < 0),
         units_per_line=F.try_divide(F.sum("weighted_units"), F.sum("weighted_lines")),
     )
@@ -60,7 +60,7 @@ def hourly_order_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     day = F.col("day")
     hour = whole_quotient(F.col("second_of_day"), SECONDS_PER_HOUR).cast("int").alias("order_hour")
     counts = timed(sold(sales, "order_id")).groupBy("order_date", hour).agg(F.count_distinct("order_id").alias("orders"))
-    hours, span = materialize_measuring(
+    hours, span = checkpoint_measuring(
         dated(counts).select(_days_from(cutoff).alias("day"), "order_hour", "orders"), first=F.min(day)
     )
     history_days = max(-(span["first"] or 0), 1)

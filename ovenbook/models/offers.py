@@ -21,7 +21,7 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated, sold
 from ovenbook.operators.menu import lowest_category
 from ovenbook.operators.prices import daily_list_prices, price_periods
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_tables
 
 _NEARBY_DAYS = 28
@@ -57,11 +57,11 @@ def offer_uplift(sales: DataFrame, categories: DataFrame) -> DataFrame:
     """Per offer: its units, those expected without it, its ``gross_uplift``, the revenue that it took from
     its own category and from the others, and the ``net_uplift`` that is left."""
     spark, menu = sales.sparkSession, lowest_category(categories)
-    offers, daily = together(spark, lambda: materialize(find_offers(sales)), lambda: _daily_sales(sales, menu))
+    offers, daily = together(spark, lambda: checkpoint(find_offers(sales)), lambda: _daily_sales(sales, menu))
     market = _totals(daily, ["order_day"], "menu")
     shelves = _totals(daily, ["order_day", "shelf"], "shelf")
     days = _offer_days(menu.join(offers).withColumn("shelf", _shelf()), daily, market)
-    days = materialize(shelves.join(days).fillna(0, ["shelf_units", "shelf_revenue"]))
+    days = checkpoint(shelves.join(days).fillna(0, ["shelf_units", "shelf_revenue"]))
     new_to_category, new_to_menu = _new_shares(days, shelves, market)
 
     def mean_price(whole: str, part: str) -> Column:
@@ -92,7 +92,7 @@ def _shelf() -> Column:
 def _daily_sales(sales: DataFrame, menu: Lookup) -> DataFrame:
     sums = {"own_units": F.col("quantity"), "own_revenue": F.when(is_charged(F.col("price")), line_total())}
     daily = dated(menu.totals(sold(sales, "pizza_name"), ["pizza_name", "category", "order_date"], sums))
-    return materialize(daily.select("pizza_name", "order_day", _shelf().alias("shelf"), *sums))
+    return checkpoint(daily.select("pizza_name", "order_day", _shelf().alias("shelf"), *sums))
 
 
 def _totals(daily: DataFrame, keys: Sequence[str], level: str) -> Lookup:

@@ -13,7 +13,7 @@ from ovenbook.operators.menu import recipes
 from ovenbook.operators.prices import commonest, shows_list_price, usual_prices
 from ovenbook.sources.literals import literal_rows
 from ovenbook.sources.parquet import replace_dataset
-from ovenbook.sources.scratch import materialize, materialize_measuring, scratch_path
+from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, scratch_path
 from ovenbook.sources.tables import read_table, read_tables
 
 _WEIGHTS = "ingredient string, weight double"
@@ -34,7 +34,7 @@ def fit_recipe_prices(sales: DataFrame, ingredients: DataFrame, min_lines: int =
     """
     spark = sales.sparkSession
     usual = usual_prices(sold(sales, "pizza_name").where(shows_list_price()), F.col("price"), min_lines)
-    pizzas, summary = materialize_measuring(
+    pizzas, summary = checkpoint_measuring(
         usual.withColumnRenamed("usual", "usual_price").join(recipes(ingredients), "pizza_name"),
         count=F.count("*"),
         mean=F.avg("usual_price"),
@@ -77,7 +77,7 @@ def price_elasticity(sales: DataFrame, min_days: int = 20) -> DataFrame:
     days = counts.groupBy("pizza_name", "order_date").agg(
         commonest(F.col("price"), F.col("lines")).alias("price"), F.sum("units").alias("units")
     )
-    days = materialize(dated(days))
+    days = checkpoint(dated(days))
     market = Lookup(days.groupBy("order_day").agg(F.sum("units").alias("all_units")), "order_day")
     x, y = F.log("price"), F.log(F.col("units") / F.col("all_units"))
     fits = market.join(days.dropna(subset="price")).groupBy("pizza_name").agg(

@@ -10,7 +10,7 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import sold
 from ovenbook.operators.ranks import top_per_group
 from ovenbook.operators.spreading import spread
-from ovenbook.sources.scratch import materialize, materialize_measuring
+from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
 
 # An order with more different pizzas than this is never gathered into one row.
 BULK_SIZE = 64
@@ -41,14 +41,14 @@ class Baskets:
         long_orders = lines.groupBy("order_id").count().where(F.col("count") > bulk_size)
         suspects = Lookup(long_orders, "order_id")
         if not suspects.is_empty:
-            members = materialize(suspects.join(lines, "semi").distinct())
+            members = checkpoint(suspects.join(lines, "semi").distinct())
             sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
             oversized = Lookup(sizes.where(F.col("size") > bulk_size), "order_id")
             if not oversized.is_empty:
-                bulk, bulk_count = materialize(oversized.join(members, "inner")), oversized.rows.count()
+                bulk, bulk_count = checkpoint(oversized.join(members, "inner")), oversized.rows.count()
                 lines = oversized.join(lines, "anti")
         orders = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("pizza_name")).alias("pizza_names"))
-        ordinary, measured = materialize_measuring(
+        ordinary, measured = checkpoint_measuring(
             orders.groupBy("pizza_names").agg(F.count("*").alias("orders")), orders=total("orders")
         )
         return cls(ordinary, bulk, measured["orders"] + bulk_count)
@@ -99,7 +99,7 @@ def _with_bulk_orders(pairs: DataFrame, bulk: DataFrame, min_orders: int) -> Dat
     rest = bulk.join(largest.rows, ["order_id", "pizza_name"], "anti")
     in_rest = Lookup(as_partners(rest), "order_id").join(spread(rest, "order_id", "pizza_name"), "inner")
     in_rest = in_rest.where(F.col("pizza_name") < F.col("partner")).select(*PAIR, F.lit(1))
-    found = materialize(_added_up(pairs.union(in_rest)))
+    found = checkpoint(_added_up(pairs.union(in_rest)))
 
     probes = largest.join(both_ways(found), "inner")
     hits = Lookup(as_partners(bulk), "order_id", "partner").join(probes, "semi")

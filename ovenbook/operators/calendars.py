@@ -12,7 +12,7 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
 def with_every_day(daily: DataFrame, keys: list[str], figures: list[str]) -> DataFrame:
     """Give each group a row for every ``order_day`` that the table spans, with 0 for the added figures.
 
-    ``daily`` is read several times, so it should be a written table.
+    ``daily`` is read several times, so it should be checkpointed.
     """
     span = F.sequence(F.min("order_day"), F.max("order_day"))
     if keys:

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from ovenbook.functions.columns import named
 from ovenbook.operators.spreading import task_count
-from ovenbook.sources.scratch import materialize, materialize_measuring
+from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
 
 BROADCAST_SETTING = "spark.ovenbook.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -24,7 +24,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
         self.keys = list(keys)
-        self.rows, size = materialize_measuring(rows, bytes=F.sum(_row_bytes(rows.schema)))
+        self.rows, size = checkpoint_measuring(rows, bytes=F.sum(_row_bytes(rows.schema)))
         self.is_empty = size["bytes"] is None
         self.is_small = (size["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
 
@@ -84,12 +84,12 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     There are fewer than two such keys per task, so the result is always safe to broadcast.
     """
-    counts, measured = materialize_measuring(
+    counts, measured = checkpoint_measuring(
         facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).count(), rows=F.sum("count")
     )
     piece_rows = max(1.0, (measured["rows"] or 0) / (2 * task_count(facts.sparkSession)))
     pieces = F.ceil(F.col("count") / piece_rows).cast("int")
-    return materialize(counts.where(F.col("count") > piece_rows).select("_key_hash", pieces.alias("_pieces")))
+    return checkpoint(counts.where(F.col("count") > piece_rows).select("_key_hash", pieces.alias("_pieces")))
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -1,18 +1,22 @@
 """Weighted PageRank on an undirected graph, with cliques that are never expanded into edges."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.operators.joins import Lookup
-from ovenbook.sources.scratch import materialize, materialize_measuring
+from ovenbook.operators.spreading import task_count
+from ovenbook.sources.scratch import checkpoint_measuring, materialize, materialize_measuring
 
 _STEPS_PER_CYCLE = 12
 _MAX_CYCLES = 50
 # The links of a node with more than this are split, so that several tasks share them.
 _LINKS_PER_PIECE = 100_000
 
+Flow = Callable[[DataFrame], DataFrame]
+
 
 def pagerank(
     edges: DataFrame, cliques: DataFrame | None = None, damping: float = 0.85, tolerance: float = 1e-8
@@ -24,16 +28,17 @@ def pagerank(
     """
     nodes, count = _numbered_nodes(edges, cliques)
     names = nodes.where(F.col("name").isNotNull())
-    pooling, spreading = _links(nodes, edges, cliques)
-    scores = names.select("node", "pieces", F.lit(1 / max(count, 1)).alias("score"))
+    uniform = 1 / max(count, 1)
+    loop = _loop_session(edges.sparkSession)
+    *pooling, spreading = (materialize(links, loop) for links in _links(nodes, edges, cliques))
+    steps = [step for stride in _strides(damping) for step in _step(pooling, spreading, stride, damping, uniform)]
     error_left = 1 / math.cosh(_STEPS_PER_CYCLE * math.acosh(1 / damping))
 
+    scores = materialize(names.select("node", "pieces", F.lit(uniform).alias("score")), loop)
     for _ in range(_MAX_CYCLES):
         before = scores.select("node", F.col("score").alias("before"))
-        for stride in _strides(damping):
-            pooled = scores if pooling is None else _flow(scores, pooling, F.col("share"))
-            share = stride * damping * F.col("share") + F.when(F.col("is_loop"), 1 - stride).otherwise(0)
-            scores = _flow(pooled, spreading, share, plus=stride * (1 - damping) / max(count, 1))
+        for step in steps:
+            scores = step(scores)
         scores, moved = materialize_measuring(
             scores.join(before, "node"), most=F.max(F.abs(F.try_divide("before", "score") - 1))
         )
@@ -42,6 +47,16 @@ def pagerank(
     raise RuntimeError(f"PageRank did not reach a relative error of {tolerance}")
 
 
+def _loop_session(spark: SparkSession) -> SparkSession:
+    """A twin session without adaptive execution, which would plan a whole cycle again after each step."""
+    loop = spark.newSession()
+    for name, value in spark.conf.getAll.items() - loop.conf.getAll.items():
+        loop.conf.set(name, value)
+    loop.conf.set("spark.sql.adaptive.enabled", "false")
+    loop.conf.set("spark.sql.shuffle.partitions", task_count(spark))
+    return loop
+
+
 def _strides(damping: float) -> list[float]:
     """How far each step of a cycle goes, as a multiple of a plain power-iteration step.
 
@@ -52,12 +67,28 @@ def _strides(damping: float) -> list[float]:
     return [1 / (1 - damping * math.cos(angle)) for angle in angles]
 
 
-def _flow(scores: DataFrame, links: DataFrame, share: Column, plus: float = 0.0) -> DataFrame:
+def _step(
+    pooling: list[DataFrame], spreading: DataFrame, stride: float, damping: float, uniform: float
+) -> list[Flow]:
+    """The flows that move the scores ``stride`` times as far as a plain step would."""
+    share = stride * damping * F.col("share") + F.when(F.col("is_loop"), 1 - stride).otherwise(0)
+    return [
+        *(_flow(links, F.col("share"), plus=0.0) for links in pooling),
+        _flow(spreading, share, plus=stride * (1 - damping) * uniform),
+    ]
+
+
+def _flow(links: DataFrame, share: Column, plus: float) -> Flow:
     """Send ``share`` of each node's score along each of its links, and add up what arrives."""
-    piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
-    senders = scores.select(F.col("node").alias("source"), piece, "score").hint("shuffle_hash")
-    arrivals = links.join(senders, ["source", "piece"]).groupBy(F.col("target").alias("node"))
-    return arrivals.agg(F.max("target_pieces").alias("pieces"), (F.sum(F.col("score") * share) + plus).alias("score"))
+    sender = [F.col("node").alias("source"), F.explode(F.expr("sequence(0, pieces - 1)")).alias("piece"), "score"]
+    receiver = F.col("target").alias("node")
+    arrived = [F.max("target_pieces").alias("pieces"), (F.sum(F.col("score") * share) + plus).alias("score")]
+
+    def flow(scores: DataFrame) -> DataFrame:
+        senders = scores.select(*sender).hint("shuffle_hash")
+        return links.join(senders, ["source", "piece"]).groupBy(receiver).agg(*arrived)
+
+    return flow
 
 
 def _numbered_nodes(edges: DataFrame, cliques: DataFrame | None) -> tuple[DataFrame, int]:
@@ -74,13 +105,13 @@ def _numbered_nodes(edges: DataFrame, cliques: DataFrame | None) -> tuple[DataFr
         F.sum("memberships").alias("memberships"),
         F.ceil(F.count("*") / _LINKS_PER_PIECE).cast("int").alias("pieces"),
     )
-    numbered, measured = materialize_measuring(
+    numbered, measured = checkpoint_measuring(
         nodes.sortWithinPartitions(*keys).withColumn("node", F.monotonically_increasing_id()), names=F.count("name")
     )
     return numbered, measured["names"]
 
 
-def _links(nodes: DataFrame, edges: DataFrame, cliques: DataFrame | None) -> tuple[DataFrame | None, DataFrame]:
+def _links(nodes: DataFrame, edges: DataFrame, cliques: DataFrame | None) -> list[DataFrame]:
     """The links that pool the members' shares in each clique, and those that then spread all scores.
 
     A clique hands its whole pool to every member, and the member's loop takes its own part out again.
@@ -93,13 +124,13 @@ def _links(nodes: DataFrame, edges: DataFrame, cliques: DataFrame | None) -> tup
         _link_rows(loops, -F.col("memberships") * per_weight)
     )
     if cliques is None:
-        return None, materialize(spreading)
+        return [spreading]
 
     pools = Lookup(nodes.where(F.col("name").isNull()).select("clique", _end().alias("to")), "clique")
     inward = pools.join(by_source.join(cliques.withColumnRenamed("member", "source")))
     outward = inward.select(F.col("to").alias("from"), F.col("from").alias("to"))
     pooling = _link_rows(inward, per_weight).union(_link_rows(loops, F.lit(1.0)))
-    return materialize(pooling), materialize(spreading.union(_link_rows(outward, F.lit(1.0))))
+    return [pooling, spreading.union(_link_rows(outward, F.lit(1.0)))]
 
 
 def _end() -> Column:

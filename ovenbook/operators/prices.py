@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ovenbook.functions.money import cents, is_charged
 from ovenbook.operators.lines import dated, sold
 from ovenbook.operators.ranks import nearest_rank, values_at_ranks
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint
 
 
 def shows_list_price() -> Column:
@@ -42,6 +42,6 @@ def price_periods(list_prices: DataFrame) -> DataFrame:
 
 def usual_prices(lines: DataFrame, price: Column, min_lines: int) -> DataFrame:
     """``pizza_name, usual``: the lower median of ``price`` for pizzas with at least ``min_lines`` lines."""
-    histogram = materialize(lines.groupBy("pizza_name", price.alias("value")).count())
+    histogram = checkpoint(lines.groupBy("pizza_name", price.alias("value")).count())
     medians = values_at_ranks(histogram, ["pizza_name"], {"usual": nearest_rank(50)})
     return medians.where(F.col("group_size") >= min_lines).select("pizza_name", "usual")

@@ -5,8 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ovenbook.functions.columns import named
 from ovenbook.operators.joins import join_null_safe
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
+
+WINDOW_SETTING = "spark.ovenbook.windowRows"
+_DEFAULT_WINDOW_ROWS = 1_000_000
 
 
 def in_sequence(
@@ -16,35 +20,38 @@ def in_sequence(
     totals: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add what a window over ``keys`` in ascending ``order`` would, without giving a key to one task.
+    """Add what a window over ``keys`` in ascending ``order`` would, without giving a long key to one task.
 
     Each of ``totals`` is summed up to and including the row. Each of ``previous`` is the last non-null
     value before the row. ``order`` must leave no ties within a key; ``keys`` may be empty.
 
-    The sorted rows are cut into slices of about equal size, and the window runs within each. A key that
-    continues from earlier slices then gets what those carry over, which is at most one row per slice.
+    If there are more rows than one task should sort, they are cut into sorted slices of about equal size,
+    and the window runs within each. A key that continues from earlier slices gets what those carry over.
     """
     totals, previous = dict(totals or {}), dict(previous or {})
     order_columns = {f"_order_{index}": _as_column(part) for index, part in enumerate(order)}
-    prepared = rows.withColumns({**order_columns, **totals, **previous})
-    sliced = materialize(
-        prepared.repartitionByRange(*keys, *order_columns).withColumn("_slice", F.spark_partition_id())
-    )
-    carried = _carried_over(sliced, keys, F.struct(*order_columns), list(totals), list(previous))
-    joined = join_null_safe(sliced, F.broadcast(carried), ["_slice", *keys], "left")
+    prepared = rows.withColumns({**order_columns, **totals, **previous, "_slice": F.lit(0)})
+    sliced, size = checkpoint_measuring(prepared, rows=F.count("*"))
 
     within = Window.partitionBy("_slice", *keys).orderBy(*order_columns)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = within.rowsBetween(Window.unboundedPreceding, -1)
-    sums = [(F.sum(name).over(so_far) + F.zeroifnull(_carry(name))).alias(name) for name in totals]
-    lasts = [F.coalesce(F.last(name, True).over(before), _carry(name)).alias(name) for name in previous]
-    return joined.select(*rows.columns, *sums, *lasts)
+    so_far, before = (within.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    results = {name: F.zeroifnull(F.sum(name).over(so_far)) for name in totals}
+    results |= {name: F.last(name, ignorenulls=True).over(before) for name in previous}
+
+    if size["rows"] > int(rows.sparkSession.conf.get(WINDOW_SETTING, str(_DEFAULT_WINDOW_ROWS))):
+        ranges = sliced.repartitionByRange(*keys, *order_columns)
+        sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
+        carried = _carried_over(sliced, keys, F.struct(*order_columns), list(totals), list(previous))
+        sliced = join_null_safe(sliced, F.broadcast(carried), ["_slice", *keys], "left")
+        results |= {name: results[name] + F.zeroifnull(_carry(name)) for name in totals}
+        results |= {name: F.coalesce(results[name], _carry(name)) for name in previous}
+    return sliced.select(*rows.columns, *named(results))
 
 
 def _carried_over(
     sliced: DataFrame, keys: Sequence[str], order: Column, totals: Sequence[str], previous: Sequence[str]
 ) -> DataFrame:
-    """What earlier slices hand on to each slice that begins in the middle of a key."""
+    """What earlier slices hand on to each slice that begins inside a key: at most one row per slice."""
     ends = sliced.groupBy("_slice", *keys).agg(
         *(F.sum(name).alias(name) for name in totals),
         *(F.max_by(name, F.when(F.col(name).isNotNull(), order)).alias(name) for name in previous),

@@ -20,7 +20,7 @@ from ovenbook.functions.columns import whole_quotient
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.ranks import top_per_group
 from ovenbook.operators.spreading import spread
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint
 
 _SHORT_SIZE = 13
 
@@ -28,7 +28,7 @@ _SHORT_SIZE = 13
 def similar_sets(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
     """``name, partner, shared_count, similarity`` of pairs with a similarity of at least ``threshold``.
 
-    ``sets`` is a written table with a unique ``name`` and its non-empty, distinct ``items``. The result holds
+    ``sets`` is checkpointed with a unique ``name`` and its non-empty, distinct ``items``. The result holds
     at least each set's ``best`` partners, by similarity and then name, and connects all sets that any
     similar pairs connect.
     """
@@ -59,7 +59,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
 def _short_candidates(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
     subsets = _subsets(spread(sets, "name"), threshold)
     common = Lookup(subsets.groupBy("subset").count().where(F.col("count") > 1).select("subset"), "subset")
-    holders = materialize(common.join(subsets, "semi"))
+    holders = checkpoint(common.join(subsets, "semi"))
     # One more than wanted, as a set may be among the first itself.
     first = top_per_group(holders, ["subset", "size"], [F.col("name")], best + 1)
     leaders = first.select("subset", F.col("name").alias("partner"), F.col("size").alias("partner_size"))

@@ -18,6 +18,9 @@ class Period:
         if self.last_day < self.first_day:
             raise ValueError(f"the period ends on {self.last_day}, before it starts on {self.first_day}")
 
+    def __str__(self) -> str:
+        return f"{self.first_day}..{self.last_day}"
+
     @classmethod
     def parse(cls, text: str) -> "Period":
         """A period written as ``2015-01-01..2015-01-08``."""

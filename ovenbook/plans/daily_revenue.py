@@ -14,7 +14,7 @@ from ovenbook.operators.lines import dated, sold
 from ovenbook.operators.uploads import VERSION, current_lines
 from ovenbook.schemas import SALES_COLUMNS, UPLOADS
 from ovenbook.sources.partitioned import PartitionedDataset, Partitions
-from ovenbook.sources.scratch import materialize, scratch_path
+from ovenbook.sources.scratch import checkpoint, scratch_path
 from ovenbook.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ class DailyRevenue:
         self._applied.recover()
         applied = self._applied.read().drop("refresh")
         seen = Lookup(applied.select("order_id", *VERSION).distinct(), "order_id", *VERSION)
-        fresh = materialize(seen.join(uploads.where(F.col("order_id").isNotNull()), "anti"))
+        fresh = checkpoint(seen.join(uploads.where(F.col("order_id").isNotNull()), "anti"))
         orders = Lookup(fresh.select("order_id").distinct(), "order_id")
         if orders.is_empty:
             return []

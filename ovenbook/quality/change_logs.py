@@ -11,7 +11,6 @@ from ovenbook.operators.menu import recipes
 from ovenbook.operators.sequences import in_sequence
 from ovenbook.operators.uploads import VERSION
 from ovenbook.sources.json_files import LIST_VERSION, element_rows, is_complete, parse_menu_files
-from ovenbook.sources.scratch import materialize
 from ovenbook.sources.tables import read_tables
 
 
@@ -52,7 +51,7 @@ def recipe_change_log(ingredients: DataFrame, files: DataFrame) -> DataFrame:
     is_received = F.col("file_name").isNotNull()
     # Current recipes have null version columns, which sort first.
     versions = in_sequence(
-        materialize(received.unionByName(recipes(ingredients), allowMissingColumns=True)),
+        received.unionByName(recipes(ingredients), allowMissingColumns=True),
         ["pizza_name"],
         LIST_VERSION,
         totals={"version_no": is_received.cast("int")},

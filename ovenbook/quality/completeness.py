@@ -12,7 +12,7 @@ from ovenbook.operators.ranks import nearest_rank, values_at_ranks
 from ovenbook.operators.sequences import in_sequence
 from ovenbook.schemas import SALES_COLUMNS
 from ovenbook.sources.csv_files import sales_by_position
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_table, read_tables
 
 _MICROS = 1_000_000
@@ -113,7 +113,7 @@ def upload_lateness(uploads: DataFrame, run_hour: int = 1) -> DataFrame:
     ordered, arrived = F.col("ordered"), F.col("arrived")
     run_starts = ordered - F.pmod(ordered, SECONDS_PER_DAY) + SECONDS_PER_DAY + run_hour * SECONDS_PER_HOUR
     delay = whole_quotient(arrived - F.pmod(arrived, _MICROS), _MICROS) - ordered
-    delays = materialize(
+    delays = checkpoint(
         orders.groupBy(day_at(ordered).alias("order_day"), delay.alias("value")).agg(
             F.count("*").alias("count"), F.count_if(arrived > run_starts * _MICROS).alias("missed")
         )
@@ -130,7 +130,7 @@ def upload_lateness(uploads: DataFrame, run_hour: int = 1) -> DataFrame:
 def run_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the CSV export with the staged sales, day by day, before it replaces them."""
     lines, staged = read_tables(spark, data_dir, "sales_csv_lines", "pizza_sales")
-    return export_reconciliation(materialize(sales_by_position(lines).select(*SALES_COLUMNS)), staged)
+    return export_reconciliation(checkpoint(sales_by_position(lines).select(*SALES_COLUMNS)), staged)
 
 
 def run_order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

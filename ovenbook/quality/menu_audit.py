@@ -7,7 +7,7 @@ from ovenbook.functions.money import line_total
 from ovenbook.functions.text import plain_name
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spelling import nearest_words
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_tables
 
 _TABLES = ("pizza_sales", "pizza_categories", "pizza_ingredients")
@@ -40,9 +40,9 @@ def name_repairs(sales: DataFrame, categories: DataFrame, ingredients: DataFrame
     """
     plain = plain_name(F.col("pizza_name")).alias("word")
     menu = categories.select("pizza_name").union(ingredients.select("pizza_name")).dropna().distinct()
-    menu = materialize(menu.select("pizza_name", plain))
+    menu = checkpoint(menu.select("pizza_name", plain))
     names = sales.dropna(subset="pizza_name").groupBy("pizza_name").agg(F.count("*").alias("line_count"))
-    unknown = materialize(names.join(menu, "pizza_name", "anti").select("*", plain))
+    unknown = checkpoint(names.join(menu, "pizza_name", "anti").select("*", plain))
 
     vocabulary = menu.groupBy("word").agg(F.min("pizza_name").alias("label"))
     nearest = Lookup(nearest_words(unknown.select("word").distinct(), vocabulary), "word")

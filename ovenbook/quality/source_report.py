@@ -13,7 +13,7 @@ from ovenbook.sources.csv_files import file_outlines
 from ovenbook.sources.database import Database, TableSource
 from ovenbook.sources.literals import literal_rows
 from ovenbook.sources.parquet import ParquetSource
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_tables, table_path
 
 _REPORT = "source_kind string, source_name string, status string, row_count bigint"
@@ -31,7 +31,7 @@ def source_report(
     statuses = _statuses(csv_outlines, "csv", F.col("data_lines")).union(_statuses(json_files, "json", elements))
     files, *probes = together(
         spark,
-        partial(materialize, statuses),
+        partial(checkpoint, statuses),
         *(partial(probe, spark, source, count=True) for source in datasets.values()),
     )
     warn_per_file(files.where(F.col("status") != "ok").drop("row_count"), "%s source %s is %s")

@@ -14,7 +14,7 @@ from ovenbook.operators.menu import every_category, lowest_category
 from ovenbook.operators.questions import most_sold_first
 from ovenbook.operators.ranks import top_per_group
 from ovenbook.operators.sequences import in_sequence
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_tables
 
 
@@ -22,7 +22,7 @@ def top_pizzas_per_category(sales: DataFrame, categories: DataFrame, count: int
     """The best-selling pizzas of each month and category, with their share of its units."""
     keys = ["month", "category"]
     lines = by_month(sold(sales, "pizza_name"))
-    pizzas = materialize(
+    pizzas = checkpoint(
         lowest_category(categories).totals(lines, [*keys, "pizza_name"], {"units": F.col("quantity")})
     )
     leaders = top_per_group(pizzas, keys, [F.desc("units"), F.asc("pizza_name")], count)
@@ -40,7 +40,7 @@ def top_pizzas_per_category(sales: DataFrame, categories: DataFrame, count: int
 def rolling_top_category(sales: DataFrame, categories: DataFrame, days: int = 8) -> DataFrame:
     """The category with the most lines in every period of ``days``, and its lead over the runner-up."""
     counts = every_category(categories).totals(sales, ["order_date", "category"], {"lines": F.lit(1)})
-    daily = materialize(dated(counts))
+    daily = checkpoint(dated(counts))
     periods = (
         daily.withColumn("end_day", F.explode(F.sequence("order_day", F.date_add("order_day", days - 1))))
         .where(F.col("end_day") <= overall(daily, F.max("order_day")))
@@ -63,7 +63,7 @@ def category_monthly_growth(sales: DataFrame, categories: DataFrame) -> DataFram
     """Each category's revenue per month, its share of the month and its growth on the month before."""
     amount = {"cents": F.col("quantity") * cents(F.col("price"))}
     daily = lowest_category(categories).totals(sold(sales), ["order_date", "category"], amount)
-    monthly = materialize(by_month(daily).groupBy("month", "category").agg(total("cents").alias("cents")))
+    monthly = checkpoint(by_month(daily).groupBy("month", "category").agg(total("cents").alias("cents")))
     month_before = Window.partitionBy("category").orderBy("month").rangeBetween(-1, -1)
     months = monthly.groupBy("month").agg(F.sum("cents").alias("all_cents"))
     return (
@@ -86,7 +86,7 @@ def revenue_by_category_as_sold(sales: DataFrame, loads: DataFrame, categories:
     Sales and loads are put on one timeline per pizza, on which each sale takes the last category before it.
     Before its first load a pizza has its category in the category table.
     """
-    changes = materialize(effective_loads(loads))
+    changes = checkpoint(effective_loads(loads))
     sold_at = _sales_moments(sales, changes).withColumn("is_sale", F.lit(True))
     loaded_at = changes.withColumnRenamed("loaded_at", "moment").withColumn("is_sale", F.lit(False))
     timeline = in_sequence(

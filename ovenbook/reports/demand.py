@@ -9,7 +9,7 @@ from ovenbook.functions.money import line_total
 from ovenbook.operators.calendars import with_every_day
 from ovenbook.operators.lines import clocked, dated, sold, timed
 from ovenbook.operators.menu import lowest_category
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_table, read_tables
 
 _WEEKS_COMPARED = 5
@@ -25,7 +25,7 @@ def daily_sales_summary(sales: DataFrame) -> DataFrame:
         "returned_units": -F.sum(F.when(quantity < 0, quantity)),
         "revenue": F.sum(F.when(quantity > 0, line_total())),
     }
-    days = materialize(dated(sales.groupBy("order_date").agg(*named(figures))))
+    days = checkpoint(dated(sales.groupBy("order_date").agg(*named(figures))))
     so_far = Window.partitionBy(F.trunc("order_day", "month")).orderBy("order_day")
     return with_every_day(days, [], list(figures)).withColumn("month_to_date", F.sum("revenue").over(so_far))
 
@@ -76,7 +76,7 @@ def peak_kitchen_load(sales: DataFrame, minutes: int = 15) -> DataFrame:
 def demand_anomalies(sales: DataFrame, categories: DataFrame, min_difference: int = 10) -> DataFrame:
     """The days on which a category sold twice or half its median of that weekday in the five weeks before."""
     daily = lowest_category(categories).totals(sold(sales), ["category", "order_date"], {"units": F.col("quantity")})
-    days = with_every_day(materialize(dated(daily)), ["category"], ["units"])
+    days = with_every_day(checkpoint(dated(daily)), ["category"], ["units"])
 
     in_order = Window.partitionBy("category").orderBy("order_day")
     earlier = [F.lag("units", 7 * weeks).over(in_order) for weeks in range(1, _WEEKS_COMPARED + 1)]

@@ -8,7 +8,7 @@ from ovenbook.operators.lines import dated, sold
 from ovenbook.operators.menu import lowest_category
 from ovenbook.operators.ranks import nearest_rank, values_at_ranks
 from ovenbook.sources.parquet import replace_dataset
-from ovenbook.sources.scratch import materialize, scratch_path
+from ovenbook.sources.scratch import checkpoint, scratch_path
 from ovenbook.sources.tables import read_tables
 
 # 2**14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
@@ -39,7 +39,7 @@ def line_total_quantiles(sales: DataFrame, categories: DataFrame) -> DataFrame:
     Totals repeat so often that counting each is cheaper than feeding a sketch, and it has no rank error.
     """
     lines = sold(sales).where(is_finite(F.col("price"))).withColumn("value", line_total())
-    histogram = materialize(lowest_category(categories).totals(lines, ["category", "value"], {"count": F.lit(1)}))
+    histogram = checkpoint(lowest_category(categories).totals(lines, ["category", "value"], {"count": F.lit(1)}))
     ranks = {str(percent): nearest_rank(percent) for percent in _PERCENTILES}
     found = values_at_ranks(histogram, ["category"], ranks).withColumnRenamed("group_size", "line_count")
     return found.unpivot(["category", "line_count"], list(ranks), "percentile", "line_total").select(

@@ -11,7 +11,7 @@ from ovenbook.functions.money import is_finite, line_total
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated, sold
 from ovenbook.operators.ranks import Rank, band_offsets, values_at_ranks
-from ovenbook.sources.scratch import materialize
+from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_table
 
 _PERCENTILES = (50, 90, 99)
@@ -41,7 +41,7 @@ def order_value_percentiles(sales: DataFrame) -> DataFrame:
     # Eight decimals keep any real price, and drop the noise that depends on the order of addition.
     value = (F.rint(F.sum(line_total()) * 1e8) / 1e8).alias("value")
     orders = lines.groupBy(F.substring("order_date", 1, 7).alias("order_month"), "order_id").agg(value)
-    histogram = materialize(orders.groupBy("order_month", "value").count())
+    histogram = checkpoint(orders.groupBy("order_month", "value").count())
 
     neighbours = {
         f"{side}_{percent}": _neighbour(percent, step)
@@ -76,7 +76,7 @@ def sample_orders(sales: DataFrame, rate: float = 0.05, seed: int = 0) -> DataFr
     """
     if not 0 < rate <= 1:
         raise ValueError(f"the sampling rate must be above 0 and at most 1, not {rate}")
-    orders = materialize(
+    orders = checkpoint(
         dated(sold(sales, "order_id"))
         .groupBy("order_id")
         .agg(

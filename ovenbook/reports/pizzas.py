@@ -10,7 +10,7 @@ from ovenbook.operators.calendars import overall
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import by_month, dated, sold
 from ovenbook.operators.sequences import in_sequence
-from ovenbook.sources.scratch import materialize, materialize_measuring
+from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
 from ovenbook.sources.tables import read_table, read_tables
 
 
@@ -30,7 +30,7 @@ def moving_revenue(sales: DataFrame) -> DataFrame:
 def abc_classes(sales: DataFrame) -> DataFrame:
     """Pizzas by falling revenue: class A until those before hold 80% of it, B until 95%, and then C."""
     takings = sold(sales, "pizza_name").groupBy("pizza_name").agg(_takings())
-    earners, measured = materialize_measuring(takings.where(F.col("cents") > 0), cents=F.sum("cents"))
+    earners, measured = checkpoint_measuring(takings.where(F.col("cents") > 0), cents=F.sum("cents"))
     whole = F.lit(measured["cents"]).cast("double")
     ranked = in_sequence(
         earners, [], [-F.col("cents"), "pizza_name"], totals={"place": F.lit(1), "through": F.col("cents")}
@@ -52,7 +52,7 @@ def _takings() -> Column:
 
 def sales_gaps(sales: DataFrame, min_days: int = 7) -> DataFrame:
     """The runs of at least ``min_days`` trading days, after a pizza's first sale, on which it did not sell."""
-    selling_days = materialize(dated(sold(sales, "pizza_name").select("pizza_name", "order_date").distinct()))
+    selling_days = checkpoint(dated(sold(sales, "pizza_name").select("pizza_name", "order_date").distinct()))
     numbered = Lookup(_trading_calendar(selling_days), "order_day").join(selling_days.drop("order_date"), "inner")
     in_order = Window.partitionBy("pizza_name").orderBy("day_no")
     resumes = F.lead("day_no").over(in_order)
@@ -87,7 +87,7 @@ def launch_cohorts(sales: DataFrame, categories: DataFrame) -> DataFrame:
         .agg(F.sum("quantity").alias("units"), F.sum(line_total()).alias("revenue"))
         .join(categories.select("pizza_name").distinct(), "pizza_name", "semi")
     )
-    active = materialize(
+    active = checkpoint(
         monthly.withColumn("launch", F.min("month").over(Window.partitionBy("pizza_name")))
         .groupBy("launch", "month")
         .agg(F.count("*").alias("active_pizzas"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))

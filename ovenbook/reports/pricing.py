@@ -7,7 +7,7 @@ from ovenbook.functions.dates import month_label
 from ovenbook.functions.money import cents, is_finite, prorated_cents
 from ovenbook.operators.lines import by_month, sold
 from ovenbook.operators.prices import daily_list_prices, price_periods
-from ovenbook.sources.scratch import materialize_measuring
+from ovenbook.sources.scratch import checkpoint_measuring
 from ovenbook.sources.tables import read_table
 
 
@@ -28,7 +28,7 @@ def price_list_history(sales: DataFrame) -> DataFrame:
 def price_volume_bridge(sales: DataFrame) -> DataFrame:
     """Each pizza's change in revenue on the month before, split into the effects of volume and of price."""
     lines = by_month(sold(sales, "pizza_name").where(is_finite(F.col("price"))))
-    monthly, span = materialize_measuring(
+    monthly, span = checkpoint_measuring(
         lines.groupBy("pizza_name", "month").agg(
             F.sum("quantity").alias("units"), F.sum(F.col("quantity") * cents(F.col("price"))).alias("cents")
         ),

@@ -1,11 +1,12 @@
-"""Intermediate tables in the folder that the cluster shares, ``spark.checkpoint.dir``.
+"""Intermediate results in the folder that the cluster shares, ``spark.checkpoint.dir``.
 
-A written table outlives the executor that computed it, and tells the planner its true size. Each
-application works in a folder of its own, which is removed when the application ends.
+They outlive the executors that computed them. Each application writes its tables to a folder of its own,
+which is removed when the application ends.
 """
 
 import re
 import tempfile
+import threading
 import uuid
 from typing import Any
 
@@ -15,6 +16,7 @@ from ovenbook.functions.columns import named
 from ovenbook.sources.files import OwnFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_setting_up = threading.Lock()
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -33,19 +35,35 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_application_folders[key]}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a written table, cutting their lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table that this session or ``reader`` then reads.
+
+    This suits rows of which later steps need only a part, and loops, as it resets the size estimates.
+    """
+    path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a reliable checkpoint: quicker than a table for rows that are read whole."""
+    context = rows.sparkSession.sparkContext
+    with _setting_up:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(scratch_path(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
+def materialize_measuring(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, also returning aggregates over the rows that are gathered on the way."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(figures))), observation.get
 
 
-def materialize_measuring(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, also returning aggregates over the rows that are gathered during the write."""
+def checkpoint_measuring(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, also returning aggregates over the rows that are gathered on the way."""
     observation = Observation()
-    table = materialize(rows.observe(observation, *named(figures)))
-    return table, observation.get
+    return checkpoint(rows.observe(observation, *named(figures))), observation.get
 
 
 def _shared_folder(spark: SparkSession) -> str:

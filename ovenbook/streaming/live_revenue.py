@@ -4,6 +4,7 @@ The state store remembers what each order currently adds to each category. When
 are taken back and the new ones added, so a batch costs the same however long the stream has run.
 """
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ovenbook.functions.columns import named, total
 from ovenbook.functions.dates import clock_micros
-from ovenbook.functions.money import is_finite, line_total
+from ovenbook.functions.money import line_total
 from ovenbook.operators.menu import lowest_category
 from ovenbook.sources.parquet import replace_dataset
 from ovenbook.sources.partitioned import PartitionedDataset
@@ -26,9 +28,10 @@ from ovenbook.streaming.running import CATCH_UP, Pace, each_batch
 _BLOCK_BITS = 7
 _SHARE = "category string, units bigint, revenue double"
 _STATE = f"orders array<struct<order_id bigint, received bigint, upload_id bigint, shares array<struct<{_SHARE}>>>>"
-# Decimals let an amount that is taken back cancel exactly.
-_CHANGES = "category string, order_count bigint, units bigint, total_revenue decimal(38,8), batch bigint"
-_FIGURES = ("order_count", "units", "total_revenue")
+_CHANGES = (
+    "category string, order_count bigint, units bigint, revenue decimal(38,8), "
+    "plus_infinite bigint, minus_infinite bigint, batch bigint"
+)
 
 
 class LiveRevenue:
@@ -44,16 +47,25 @@ class LiveRevenue:
         return [each_batch(_order_changes(lines), f"{self._root}/checkpoint", self.store)]
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        sign = F.col("sign")
-        amounts = (sign, sign * F.col("units"), (sign * F.col("revenue")).try_cast("decimal(38,8)"))
-        sums = [F.sum(amount).alias(name) for name, amount in zip(_FIGURES, amounts)]
+        """Revenue is kept in a form that cancels exactly: as a decimal, with infinities and NaN counted."""
+        sign, revenue = F.col("sign"), F.coalesce("revenue", F.lit(math.nan))
+        amounts = {
+            "order_count": sign,
+            "units": sign * F.col("units"),
+            "revenue": (sign * revenue).try_cast("decimal(38,8)"),
+            "plus_infinite": F.when(revenue.isin(math.inf, math.nan), sign),
+            "minus_infinite": F.when(revenue.isin(-math.inf, math.nan), sign),
+        }
+        sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
         self._changes.replace_one(changes.groupBy("category").agg(*sums), batch)
         replace_dataset(self.read(), f"{self._root}/totals")
 
     def read(self) -> DataFrame:
-        totals = self._changes.read().groupBy("category").agg(*(F.sum(name).alias(name) for name in _FIGURES))
-        selling = totals.where(F.col("order_count") > 0)
-        return selling.withColumn("total_revenue", F.col("total_revenue").cast("double"))
+        revenue = total("revenue").cast("double")
+        for counter, infinity in (("plus_infinite", math.inf), ("minus_infinite", -math.inf)):
+            revenue += F.when(F.sum(counter) > 0, infinity).otherwise(0.0)
+        figures = {"order_count": F.sum("order_count"), "units": F.sum("units"), "total_revenue": revenue}
+        return self._changes.read().groupBy("category").agg(*named(figures)).where(F.col("order_count") > 0)
 
 
 def _order_changes(lines: DataFrame) -> DataFrame:
@@ -95,7 +107,7 @@ def _order_changes(lines: DataFrame) -> DataFrame:
             "block": F.shiftright("order_id", _BLOCK_BITS),
             "received": clock_micros(F.col("received_at")),
             "units": F.when(is_sold, F.col("quantity")).otherwise(0).cast("bigint"),
-            "revenue": F.when(is_sold & is_finite(F.col("price")), line_total()).otherwise(0.0),
+            "revenue": F.zeroifnull(F.when(is_sold, line_total())),
         }
     )
     merged = combined(amounts, ["block", "order_id", "received", "upload_id", "category"], ["units", "revenue"])

@@ -15,7 +15,7 @@ from ovenbook.functions.dates import SECONDS_PER_DAY, moment_at, month_label, mo
 from ovenbook.operators.lines import clocked, dated, sold
 from ovenbook.operators.ranks import top_per_group
 from ovenbook.sources.partitioned import PartitionedDataset, Partitions
-from ovenbook.sources.scratch import materialize_measuring, scratch_path
+from ovenbook.sources.scratch import checkpoint_measuring, scratch_path
 from ovenbook.streaming.combining import first_seen
 from ovenbook.streaming.running import CATCH_UP, Pace, appending, each_batch
 
@@ -78,7 +78,7 @@ def _raised_counts(
     """The current counts of the months that a batch touches, and those months. The first key is the time."""
     stored.recover()
     with_month = counts.withColumn("month", month_label(month_number(F.col(keys[0]))))
-    risen, touched = materialize_measuring(with_month, months=F.collect_set("month"))
+    risen, touched = checkpoint_measuring(with_month, months=F.collect_set("month"))
     both = stored.read(touched["months"]).select(*risen.columns).union(risen)
     return both.groupBy("month", *keys).agg(F.max("order_count").alias("order_count")), touched["months"]
 
