@@ -1,46 +1,56 @@
 """Sets of pizzas that could become deals or a shorter menu."""
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.concurrency import together
 from ovenbook.functions.columns import total
-from ovenbook.functions.fingerprints import rows_fingerprint
+from ovenbook.functions.fingerprints import set_fingerprint
 from ovenbook.operators.baskets import Baskets, basket_lines
 from ovenbook.operators.joins import Lookup
-from ovenbook.operators.spreading import task_count
 from ovenbook.sources.literals import literal_rows
-from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
+from ovenbook.sources.scratch import materialize, materialize_measuring
 from ovenbook.sources.tables import read_table
 
 _STEPS = "step_no int, pizza_name string, new_orders bigint, reached_orders bigint, reached_share double"
 
 
-def frequent_bundles(sales: DataFrame, one_in: int = 2000, min_orders: int = 5) -> DataFrame:
-    """Every set of two or more pizzas that is in ``one_in`` baskets, and in at least ``min_orders``."""
-    spark = sales.sparkSession
-    members = checkpoint(basket_lines(sales).distinct())
-    basket_count, popularity = together(
-        spark, members.select("order_id").distinct().count, lambda: checkpoint(members.groupBy("pizza_name").count())
+def frequent_bundles(baskets: Baskets, one_in: int = 2000, min_orders: int = 5) -> DataFrame:
+    """Every set of two or more pizzas that is in ``one_in`` baskets, and in at least ``min_orders``.
+
+    Sets grow by one pizza per pass, in name order, and only frequent ones grow further. Each row is a set
+    with the ``rest`` of a basket that holds it; baskets with the same rest share a row.
+    """
+    needed = max(min_orders, -(-baskets.count // one_in))
+    # Only frequent pizzas can be in a bundle. There are at most one_in times the mean basket size of them.
+    frequent = [row.pizza_name for row in baskets.pizza_counts().where(F.col("orders") >= needed).collect()]
+    growing = baskets.reduced_to(frequent).toDF("rest", "orders").where(F.size("rest") > 1)
+    growing = _grown(_merged(growing.withColumn("pizza_names", F.array())))
+    found = []
+    while not (found and found[-1].is_empty):
+        growing = _grown(_merged(growing))
+        counts = growing.groupBy("pizza_names").agg(F.sum("orders").alias("order_count"))
+        found.append(Lookup(counts.where(F.col("order_count") >= needed), "pizza_names"))
+        growing = found[-1].join(growing, "semi")
+    return reduce(DataFrame.union, (level.rows for level in found)).select(
+        "pizza_names",
+        F.size("pizza_names").alias("bundle_size"),
+        "order_count",
+        (F.col("order_count") / baskets.count).alias("support"),
     )
-    needed = max(min_orders, -(-basket_count // one_in))
-    # Only frequent pizzas can be in a bundle. They are few, which also bounds every basket gathered here.
-    frequent = Lookup(popularity.where(F.col("count") >= needed), "pizza_name")
-    orders = frequent.join(members, "semi").groupBy("order_id").agg(F.collect_list("pizza_name").alias("items"))
-    baskets, kept = checkpoint_measuring(orders.where(F.size("items") > 1).select("items"), count=F.count("*"))
-
-    if kept["count"] < needed:
-        found = literal_rows(spark, [], "items array<string>, freq bigint")
-    else:
-        # The miner rounds its threshold up, so half an order less is safe from floating-point error.
-        miner = FPGrowth(minSupport=(needed - 0.5) / kept["count"], numPartitions=task_count(spark))
-        found = miner.fit(baskets).freqItemsets
-    return found.where(F.size("items") > 1).select(
-        F.sort_array("items").alias("pizza_names"),
-        F.size("items").alias("bundle_size"),
-        F.col("freq").alias("order_count"),
-        (F.col("freq") / basket_count).alias("support"),
+
+
+def _merged(sets: DataFrame) -> DataFrame:
+    can_grow = sets.where(F.size("rest") > 0)
+    return materialize(can_grow.groupBy("pizza_names", "rest").agg(F.sum("orders").alias("orders")))
+
+
+def _grown(sets: DataFrame) -> DataFrame:
+    return sets.select("*", F.posexplode("rest").alias("index", "added")).select(
+        F.array_append("pizza_names", F.col("added")).alias("pizza_names"),
+        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+        "orders",
     )
 
 
@@ -51,9 +61,9 @@ def popular_baskets(sales: DataFrame, one_in: int = 500) -> DataFrame:
     are then read from one of its orders.
     """
     lines = basket_lines(sales)
-    orders = lines.distinct().groupBy("order_id").agg(rows_fingerprint("pizza_name").alias("basket"))
+    orders = lines.distinct().groupBy("order_id").agg(set_fingerprint("pizza_name").alias("basket"))
     kinds = orders.groupBy("basket").agg(F.min("order_id").alias("order_id"), F.count("*").alias("order_estimate"))
-    kinds, measured = checkpoint_measuring(kinds.drop("basket"), baskets=total("order_estimate"))
+    kinds, measured = materialize_measuring(kinds.drop("basket"), baskets=total("order_estimate"))
     examples = Lookup(kinds.where(F.col("order_estimate") * one_in >= measured["baskets"]), "order_id")
     return (
         examples.join(lines, "inner")
@@ -75,7 +85,7 @@ def short_menu(baskets: Baskets, size: int = 10) -> DataFrame:
 
 def run_frequent_pizza_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all sets of pizzas that are often ordered together, as candidates for deals."""
-    return frequent_bundles(read_table(spark, data_dir, "pizza_sales"))
+    return frequent_bundles(Baskets.of(read_table(spark, data_dir, "pizza_sales")))
 
 
 def run_approx_popular_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

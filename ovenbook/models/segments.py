@@ -12,7 +12,7 @@ from ovenbook.concurrency import together
 from ovenbook.operators.lines import sold, timed
 from ovenbook.sources.literals import literal_rows
 from ovenbook.sources.parquet import replace_dataset
-from ovenbook.sources.scratch import checkpoint_measuring, scratch_path
+from ovenbook.sources.scratch import checkpoint_measuring, materialize_measuring, scratch_path
 from ovenbook.sources.tables import read_table
 
 _CELLS_PER_DEVIATION = 16
@@ -37,7 +37,7 @@ def segment_orders(sales: DataFrame, count: int = 5, seed: int = 0) -> Segmentat
         F.sum("quantity").alias("units"),
         F.min("second_of_day").alias("second_of_day"),
     )
-    orders, scale = checkpoint_measuring(
+    orders, scale = materialize_measuring(
         per_order,
         means=F.array(*(F.avg(feature) for feature in features)),
         spreads=F.array(*(F.stddev_pop(feature) for feature in features)),

@@ -1,5 +1,6 @@
 """Baskets: the sets of pizzas that were ordered together."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -64,6 +65,14 @@ class Baskets:
             members = members.union(kept.select("pizza_name", F.lit(1)))
         return members.groupBy("pizza_name").agg(F.sum("orders").alias("orders"))
 
+    def reduced_to(self, pizzas: Sequence[str]) -> DataFrame:
+        """``pizza_names, orders`` of all baskets without the pizzas outside a list, which bounds their size."""
+        reduced = self.ordinary.withColumn("pizza_names", F.filter("pizza_names", lambda name: name.isin(*pizzas)))
+        if self.bulk is None:
+            return reduced
+        orders = self.bulk.where(F.col("pizza_name").isin(*pizzas)).groupBy("order_id")
+        return reduced.union(orders.agg(F.sort_array(F.collect_list("pizza_name")), F.lit(1)).drop("order_id"))
+
     def ordinary_pairs(self) -> DataFrame:
         """``pizza_name, partner, orders`` over the ordinary baskets, the lower name first.
 

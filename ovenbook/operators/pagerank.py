@@ -48,11 +48,12 @@ def pagerank(
 
 
 def _loop_session(spark: SparkSession) -> SparkSession:
-    """A twin session without adaptive execution, which would plan a whole cycle again after each step."""
+    """A twin session in which a cycle is planned once, not after each step, and steps share their code."""
     loop = spark.newSession()
     for name, value in spark.conf.getAll.items() - loop.conf.getAll.items():
         loop.conf.set(name, value)
     loop.conf.set("spark.sql.adaptive.enabled", "false")
+    loop.conf.set("spark.sql.codegen.useIdInClassName", "false")
     loop.conf.set("spark.sql.shuffle.partitions", task_count(spark))
     return loop
 
@@ -71,22 +72,23 @@ def _step(
     pooling: list[DataFrame], spreading: DataFrame, stride: float, damping: float, uniform: float
 ) -> list[Flow]:
     """The flows that move the scores ``stride`` times as far as a plain step would."""
-    share = stride * damping * F.col("share") + F.when(F.col("is_loop"), 1 - stride).otherwise(0)
-    return [
-        *(_flow(links, F.col("share"), plus=0.0) for links in pooling),
-        _flow(spreading, share, plus=stride * (1 - damping) * uniform),
+    score = F.col("score")
+    kept = (1 - stride) * score + stride * (1 - damping) * uniform
+    return [*(_flow(links, score, score) for links in pooling), _flow(spreading, stride * damping * score, kept)]
+
+
+def _flow(links: DataFrame, sent: Column, kept: Column) -> Flow:
+    """Give each node what it ``kept``, and its links' shares of what their sources ``sent``."""
+    piece = F.expr("explode(sequence(0, pieces - 1)) AS piece")
+    sender = [F.col("node").alias("source"), piece, "pieces", sent.alias("sent"), kept.alias("kept")]
+    arrived = [
+        F.expr("max(if(source = target, pieces, 0)) AS pieces"),
+        F.expr("sum(sent * share + if(source = target, kept, 0)) AS score"),
     ]
 
-
-def _flow(links: DataFrame, share: Column, plus: float) -> Flow:
-    """Send ``share`` of each node's score along each of its links, and add up what arrives."""
-    sender = [F.col("node").alias("source"), F.explode(F.expr("sequence(0, pieces - 1)")).alias("piece"), "score"]
-    receiver = F.col("target").alias("node")
-    arrived = [F.max("target_pieces").alias("pieces"), (F.sum(F.col("score") * share) + plus).alias("score")]
-
     def flow(scores: DataFrame) -> DataFrame:
-        senders = scores.select(*sender).hint("shuffle_hash")
-        return links.join(senders, ["source", "piece"]).groupBy(receiver).agg(*arrived)
+        joined = links.join(scores.select(*sender).hint("shuffle_hash"), ["source", "piece"])
+        return joined.groupBy("target").agg(*arrived).withColumnRenamed("target", "node")
 
     return flow
 
@@ -129,7 +131,7 @@ def _links(nodes: DataFrame, edges: DataFrame, cliques: DataFrame | None) -> lis
     pools = Lookup(nodes.where(F.col("name").isNull()).select("clique", _end().alias("to")), "clique")
     inward = pools.join(by_source.join(cliques.withColumnRenamed("member", "source")))
     outward = inward.select(F.col("to").alias("from"), F.col("from").alias("to"))
-    pooling = _link_rows(inward, per_weight).union(_link_rows(loops, F.lit(1.0)))
+    pooling = _link_rows(inward, per_weight).union(_link_rows(loops, F.lit(0.0)))
     return [pooling, spreading.union(_link_rows(outward, F.lit(1.0)))]
 
 
@@ -142,7 +144,5 @@ def _link_rows(ends: DataFrame, share: Column) -> DataFrame:
         F.col("from.node").alias("source"),
         F.pmod(F.hash("to.node"), F.col("from.pieces")).alias("piece"),
         F.col("to.node").alias("target"),
-        F.col("to.pieces").alias("target_pieces"),
         share.alias("share"),
-        (F.col("from.node") == F.col("to.node")).alias("is_loop"),
     )

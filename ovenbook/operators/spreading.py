@@ -1,6 +1,7 @@
-"""Giving every core work before a step that multiplies its input."""
+"""Giving every core work before a step that costs much per row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def task_count(spark: SparkSession) -> int:
@@ -14,4 +15,10 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by their input, so it would give one task all of a small table even if
     each row then turns into hundreds.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
+def widened(scan: DataFrame) -> DataFrame:
+    """A scan of text that is about to be parsed, shuffled only if it has fewer splits than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.concurrency import together
-from ovenbook.functions.csv_cells import has_cells, is_point_number, split_cells, typed_cell
+from ovenbook.functions.csv_cells import has_cells, header_names, is_point_number, typed_cell
 from ovenbook.functions.dates import is_real_time, real_day
 from ovenbook.functions.text import tidy
 from ovenbook.operators.joins import Lookup
-from ovenbook.schemas import SALES_COLUMNS, SALES_TYPES
+from ovenbook.operators.spreading import widened
+from ovenbook.schemas import SALES_COLUMNS
 from ovenbook.sources.availability import warn_per_file
-from ovenbook.sources.csv_files import LINE_KEY, data_cells, file_outlines, positional_columns
+from ovenbook.sources.csv_files import LINE_KEY, bind_cells, file_outlines, typed_columns
 from ovenbook.sources.parquet import Written, replace_dataset
 from ovenbook.sources.scratch import materialize, scratch_path
 from ovenbook.sources.tables import read_table
@@ -35,7 +36,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
     Empty cells pass every check of a value.
     """
-    cell = {name: F.get("cells", index) for index, name in enumerate(SALES_COLUMNS)}
+    cell = {name: F.col(name) for name in SALES_COLUMNS}
     passes = {
         "order_id": typed_cell(cell["order_id"], "bigint").isNotNull(),
         "order_date": real_day(cell["order_date"]).isNotNull(),
@@ -46,14 +47,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     verdict = F.when(~has_cells(F.col("line_text"), len(SALES_COLUMNS)), "cell_count")
     for name, is_valid in passes.items():
         verdict = verdict.when((cell[name] != "") & ~is_valid, name)
-    return data_cells(lines).select(
-        *LINE_KEY, "line_text", verdict.otherwise("accepted").alias("verdict"), *positional_columns()
+    return bind_cells(lines).select(
+        *LINE_KEY, "line_text", verdict.otherwise("accepted").alias("verdict"), *typed_columns()
     )
 
 
 def screen_lines(lines: DataFrame, output: str) -> Screened:
     """Write the lines that fit the schema to ``accepted`` and the others to ``rejected`` below ``output``."""
-    judged = materialize(judge_lines(lines))
+    judged = materialize(judge_lines(widened(lines)))
     verdicts, fits = judged.select(*LINE_KEY, "line_text", "verdict"), F.col("verdict") == "accepted"
     accepted, rejected = together(
         lines.sparkSession,
@@ -69,7 +70,7 @@ def sales_by_header(lines: DataFrame) -> DataFrame:
 
     Case and padding of the names do not matter. A column that a file lacks is null, with a warning.
     """
-    names = F.transform(split_cells(F.col("header")), tidy)
+    names = F.transform(header_names(F.col("header")), tidy)
     places = F.transform(F.lit(list(SALES_COLUMNS)), lambda name: F.zeroifnull(F.array_position("names", name)))
     files = file_outlines(lines).withColumn("names", names).select("file_name", places.alias("places"))
     headers = Lookup(files, "file_name")
@@ -78,11 +79,8 @@ def sales_by_header(lines: DataFrame) -> DataFrame:
     incomplete = headers.rows.where(F.array_contains("places", 0))
     warn_per_file(incomplete.select("file_name", F.array_join(lacking, ", ")), "%s lacks the columns %s")
 
-    columns = [
-        typed_cell(F.get("cells", F.get("places", index).cast("int") - 1), kind).alias(name)
-        for index, (name, kind) in enumerate(SALES_TYPES.items())
-    ]
-    return data_cells(headers.join(lines)).select(*LINE_KEY, *columns)
+    indexes = [F.get("places", index).cast("int") - 1 for index in range(len(SALES_COLUMNS))]
+    return bind_cells(headers.join(widened(lines)), indexes).select(*LINE_KEY, *typed_columns())
 
 
 def run_csv_reject_bad_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

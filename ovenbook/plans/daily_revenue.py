@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +43,11 @@ class DailyRevenue:
         These months are summarised anew, since taking old amounts back would leave rounding errors. The
         uploads are recorded last, so a refresh that stops halfway is simply done again.
         """
-        self._applied.recover()
-        applied = self._applied.read().drop("refresh")
-        seen = Lookup(applied.select("order_id", *VERSION).distinct(), "order_id", *VERSION)
-        fresh = checkpoint(seen.join(uploads.where(F.col("order_id").isNotNull()), "anti"))
+        number = next(number for number in count(1) if not self._applied.is_written(number))
+        applied = self._applied.read().where(F.col("refresh") < number).drop("refresh")
+        fresh = uploads.where(F.col("order_id").isNotNull())
+        if number > 1:
+            fresh = Lookup(applied.select("order_id", *VERSION).distinct(), "order_id", *VERSION).join(fresh, "anti")
         orders = Lookup(fresh.select("order_id").distinct(), "order_id")
         if orders.is_empty:
             return []
@@ -58,8 +60,7 @@ class DailyRevenue:
             summary = _summarise(current_lines(self._staged, known).where(in_span))
             self._summary.replace(summary.where(F.col("month").isin(months)), months)
 
-        number = self._applied.folder_count() + 1
-        self._applied.rewrite(fresh.withColumn("refresh", F.lit(number)), [number])
+        self._applied.replace_one(fresh, number)
         log.info("refresh %d changed the months %s", number, months)
         return months
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ovenbook.concurrency import together
 from ovenbook.operators.joins import Lookup
+from ovenbook.operators.spreading import widened
 from ovenbook.schemas import INGREDIENTS
 from ovenbook.sources.availability import warn_per_file
 from ovenbook.sources.json_files import LIST_VERSION, element_rows, is_complete, parse_menu_files
@@ -18,7 +19,8 @@ from ovenbook.sources.tables import read_table
 def accept_files(files: DataFrame, quarantine: str) -> DataFrame:
     """The ``element_rows`` of the good files. The others are set aside whole, with their names."""
     is_bad = F.col("elements").isNull()
-    parsed = materialize(parse_menu_files(files).withColumn("json_text", F.when(is_bad, F.col("json_text"))))
+    parsed = parse_menu_files(widened(files))
+    parsed = materialize(parsed.withColumn("json_text", F.when(is_bad, F.col("json_text"))))
     together(
         files.sparkSession,
         lambda: set_aside(parsed.where(is_bad).drop("elements"), quarantine),

@@ -9,6 +9,7 @@ from ovenbook.functions.text import tidy_set
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.menu import recipes
 from ovenbook.operators.sequences import in_sequence
+from ovenbook.operators.spreading import widened
 from ovenbook.operators.uploads import VERSION
 from ovenbook.sources.json_files import LIST_VERSION, element_rows, is_complete, parse_menu_files
 from ovenbook.sources.tables import read_tables
@@ -46,7 +47,7 @@ def order_change_log(staged: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def recipe_change_log(ingredients: DataFrame, files: DataFrame) -> DataFrame:
     """The ingredients that each received list ``added`` or ``removed``, starting from the current recipes."""
-    elements = element_rows(parse_menu_files(files)).where(is_complete())
+    elements = element_rows(parse_menu_files(widened(files))).where(is_complete())
     received = elements.select("pizza_name", *LIST_VERSION, tidy_set(F.col("ingredients")).alias("recipe"))
     is_received = F.col("file_name").isNotNull()
     # Current recipes have null version columns, which sort first.

@@ -10,9 +10,10 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import clocked
 from ovenbook.operators.ranks import nearest_rank, values_at_ranks
 from ovenbook.operators.sequences import in_sequence
+from ovenbook.operators.spreading import widened
 from ovenbook.schemas import SALES_COLUMNS
 from ovenbook.sources.csv_files import sales_by_position
-from ovenbook.sources.scratch import checkpoint
+from ovenbook.sources.scratch import checkpoint, materialize
 from ovenbook.sources.tables import read_table, read_tables
 
 _MICROS = 1_000_000
@@ -130,7 +131,8 @@ def upload_lateness(uploads: DataFrame, run_hour: int = 1) -> DataFrame:
 def run_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the CSV export with the staged sales, day by day, before it replaces them."""
     lines, staged = read_tables(spark, data_dir, "sales_csv_lines", "pizza_sales")
-    return export_reconciliation(checkpoint(sales_by_position(lines).select(*SALES_COLUMNS)), staged)
+    export = materialize(sales_by_position(widened(lines)).select(*SALES_COLUMNS))
+    return export_reconciliation(export, staged)
 
 
 def run_order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

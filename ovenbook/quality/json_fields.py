@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenbook.functions.columns import computed_once
 from ovenbook.functions.json_text import element_count
+from ovenbook.operators.spreading import widened
 from ovenbook.sources.tables import read_table
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
@@ -49,7 +51,8 @@ def field_inventory(files: DataFrame) -> DataFrame:
                     }
                 )
 
-    arrays = files.select("json_text").where(element_count(F.col("json_text")).isNotNull())
+    counted = widened(files).withColumn("elements", computed_once(element_count(F.col("json_text"))))
+    arrays = counted.dropna(subset="elements").select("json_text")
     return (
         arrays.mapInArrow(count_values, _COUNTS)
         .groupBy("field_path", "json_type")

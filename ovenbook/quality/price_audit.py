@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ovenbook.functions.money import cents, is_charged, is_finite
+from ovenbook.functions.columns import computed_once
+from ovenbook.functions.money import cents, is_charged
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated, sold
 from ovenbook.operators.prices import commonest, usual_prices
@@ -47,8 +48,8 @@ def price_outliers(sales: DataFrame, factor: int = 5, min_lines: int = 5) -> Dat
 
     Pizzas with fewer than ``min_lines`` prices above zero have no trustworthy median and are skipped.
     """
-    price, usual = cents(F.col("price")), F.col("usual")
-    lines = sold(sales, "pizza_name").where(is_finite(F.col("price")))
+    price, usual = F.col("cents"), F.col("usual")
+    lines = sold(sales, "pizza_name").withColumn("cents", computed_once(cents(F.col("price"))))
     medians = Lookup(usual_prices(lines.where(price > 0), price, min_lines), "pizza_name")
     direction = F.when(price > usual * factor, "high").when(price * factor < usual, "low")
     return (

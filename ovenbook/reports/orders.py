@@ -11,7 +11,7 @@ from ovenbook.functions.money import is_finite, line_total
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated, sold
 from ovenbook.operators.ranks import Rank, band_offsets, values_at_ranks
-from ovenbook.sources.scratch import checkpoint
+from ovenbook.sources.scratch import checkpoint, materialize
 from ovenbook.sources.tables import read_table
 
 _PERCENTILES = (50, 90, 99)
@@ -76,7 +76,7 @@ def sample_orders(sales: DataFrame, rate: float = 0.05, seed: int = 0) -> DataFr
     """
     if not 0 < rate <= 1:
         raise ValueError(f"the sampling rate must be above 0 and at most 1, not {rate}")
-    orders = checkpoint(
+    orders = materialize(
         dated(sold(sales, "order_id"))
         .groupBy("order_id")
         .agg(

@@ -10,12 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenbook.concurrency import together
+from ovenbook.sources.files import Folder
+from ovenbook.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
-# Spark's error conditions for a path that does not exist, and for a folder without data files.
-_NOTHING_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
 
 class Source(Protocol):
     """Something that can be read as a DataFrame: CSV, JSON or Parquet files, or a relational table."""
@@ -38,6 +37,20 @@ class UnreadableSource(SourceUnavailable):
     """The source exists but cannot be read."""
 
 
+class ReadOnce:
+    """A source that keeps what it first read, so that all stages of a run see the same rows."""
+
+    def __init__(self, source: Source) -> None:
+        self.kind, self.name = source.kind, source.name
+        self._source = source
+        self._rows: DataFrame | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if self._rows is None:
+            self._rows = checkpoint(self._source.read(spark))
+        return self._rows
+
+
 @dataclass(frozen=True)
 class Probe:
     """The state of a source: ``ok``, ``empty``, ``missing`` or ``unreadable``."""
@@ -53,6 +66,11 @@ class Probe:
         return self.rows is not None
 
 
+def require_path(spark: SparkSession, pattern: str) -> None:
+    if not Folder(spark, pattern).matches_anything():
+        raise MissingSource(f"nothing matches {pattern}")
+
+
 def probe(spark: SparkSession, source: Source, count: bool = False) -> Probe:
     """Open a source, warning instead of failing unless it is ok. Only ``count`` reads all of it."""
     try:
@@ -90,6 +108,7 @@ def headline(error: Exception) -> str:
 
 
 def _is_missing(error: Exception) -> bool:
+    """A folder without data files, which is all that a failed write leaves, also counts as missing."""
     if isinstance(error, PySparkException):
-        return error.getCondition() in _NOTHING_THERE
+        return error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
     return isinstance(error, MissingSource)

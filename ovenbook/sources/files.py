@@ -20,6 +20,14 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._root)
 
+    def matches_anything(self) -> bool:
+        """Whether the path exists when it is read as a pattern, as Spark's readers do."""
+        return bool(self._system.globStatus(self._root))
+
+    def is_same_as(self, path: str) -> bool:
+        other = Folder(self.spark, path)
+        return self._system.makeQualified(self._root).equals(other._system.makeQualified(other._root))
+
     def holds(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 

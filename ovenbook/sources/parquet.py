@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import named
+from ovenbook.sources.availability import require_path
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +22,7 @@ class ParquetSource:
     name: str
 
     def read(self, spark: SparkSession) -> DataFrame:
+        require_path(spark, self.name)
         return spark.read.parquet(self.name)
 
 

@@ -52,8 +52,9 @@ class PartitionedDataset:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows if partitions is None else rows.where(F.col(self.column).isin(list(partitions)))
 
-    def folder_count(self) -> int:
-        return sum(name.startswith(f"{self.column}=") for name in Folder(self.spark, self.path).names())
+    def is_written(self, value: str | int) -> bool:
+        """Whether a ``replace_one`` of this folder has run to its end."""
+        return Folder(self.spark, self.path).holds(f"{self.column}={value}/_SUCCESS")
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The folders that ``rows`` belong in."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ovenbook.operators.enrich import enrich, full_menu
+from ovenbook.operators.spreading import widened
 from ovenbook.schemas import SALES, SALES_COLUMNS
 from ovenbook.sources.csv_files import sales_by_position
 from ovenbook.sources.files import Folder
@@ -30,10 +31,10 @@ class StagedLines:
         self._counts = Folder(spark, f"{root}/batch_counts")
 
     def writers(self, csv_lines: DataFrame) -> list[DataStreamWriter]:
-        return [each_batch(sales_by_position(csv_lines), f"{self._root}/checkpoint", self.store)]
+        return [each_batch(csv_lines, f"{self._root}/checkpoint", self.store)]
 
-    def store(self, lines: DataFrame, batch: int) -> None:
-        written = self._lines.replace_one(lines, batch)
+    def store(self, csv_lines: DataFrame, batch: int) -> None:
+        written = self._lines.replace_one(sales_by_position(widened(csv_lines)), batch)
         if not self._counts.holds(f"{batch}.json"):
             self._counts.add_json(f"{batch}.json", {"batch": batch, "row_count": written.row_count})
 

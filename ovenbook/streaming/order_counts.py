@@ -16,9 +16,11 @@ from ovenbook.operators.lines import clocked, dated, sold
 from ovenbook.operators.ranks import top_per_group
 from ovenbook.sources.partitioned import PartitionedDataset, Partitions
 from ovenbook.sources.scratch import checkpoint_measuring, scratch_path
-from ovenbook.streaming.combining import first_seen
+from ovenbook.streaming.combining import combined, first_seen
 from ovenbook.streaming.running import CATCH_UP, Pace, appending, each_batch
 
+_SLIDE_SECONDS = 15 * 60
+_SLIDES_PER_WINDOW = 4
 _WINDOWS = "window_start timestamp_ntz, window_end timestamp_ntz, order_count bigint, month string"
 _BOARD = "order_day date, place int, pizza_name string, order_count bigint, month string"
 
@@ -34,10 +36,14 @@ class DemandWindows:
         """Rows received over a day after their order do not count, and go to ``late``."""
         lines = clocked(sold(uploads, "order_id"))
         is_late = F.col("received_at") > moment_at(F.col("order_second") + SECONDS_PER_DAY)
-        window = F.window(moment_at(F.col("order_second")), "60 minutes", "15 minutes")
-        windowed = lines.where(~is_late).select("order_id", window).select("order_id", "window.*")
-        orders = first_seen(windowed, "start", "end", "order_id").toDF("window_start", "window_end", "order_id")
-        counts = orders.groupBy("window_start", "window_end").agg(F.count("*").alias("order_count"))
+        slots = lines.where(~is_late).withColumn("slot", F.floor(F.col("order_second") / _SLIDE_SECONDS))
+        first_slots = F.sequence(F.col("slot") - _SLIDES_PER_WINDOW + 1, F.col("slot"))
+        windowed = combined(slots, ["slot", "order_id"]).withColumn("slot", F.explode(first_slots))
+        counts = windowed.dropDuplicates().groupBy("slot").agg(F.count("*").alias("order_count")).select(
+            moment_at(F.col("slot") * _SLIDE_SECONDS).alias("window_start"),
+            moment_at((F.col("slot") + _SLIDES_PER_WINDOW) * _SLIDE_SECONDS).alias("window_end"),
+            "order_count",
+        )
         late = lines.where(is_late).select(*uploads.columns)
         return [
             each_batch(counts, f"{self._root}/checkpoint", self.store),
