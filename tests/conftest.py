@@ -44,3 +44,14 @@ def empty_dir(tmp_path_factory):
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def realistic_dir(data_root):
+    """Enough data for a model to beat its baseline."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(params=["realistic_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

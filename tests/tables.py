@@ -3,14 +3,17 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenbook.operators.sequences import WINDOW_SETTING
 from ovenbook.schemas import TABLES
 from ovenbook.sources.literals import literal_rows
+from ovenbook.sources.partitioned import PartitionedDataset
 
 # With these, a few rows take the routes that large data takes: no broadcasts, and many tasks.
 AS_IF_LARGE = {
@@ -71,3 +74,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_while_overwriting() -> Iterator[None]:
+    """Stop the update in the block at the worst moment: the old folders are gone, the new ones not yet in."""
+
+    def lose_folders(dataset: PartitionedDataset, rows: DataFrame, partitions: Sequence) -> None:
+        for value in partitions:
+            dataset.replace_one(rows.drop(dataset.column).limit(0), value)
+        raise OSError("stopped")
+
+    with mock.patch.object(PartitionedDataset, "_overwrite", lose_folders), pytest.raises(OSError, match="stopped"):
+        yield
