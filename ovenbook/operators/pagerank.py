@@ -1,17 +1,19 @@
 """Weighted PageRank on an undirected graph, with cliques that are never expanded into edges."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spreading import task_count
-from ovenbook.sources.scratch import checkpoint_measuring, materialize, materialize_measuring
+from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, materialize, materialize_measuring
 
 _STEPS_PER_CYCLE = 12
 _MAX_CYCLES = 50
+_FLOWS_PER_CHECKPOINT = 4
 # The links of a node with more than this are split, so that several tasks share them.
 _LINKS_PER_PIECE = 100_000
 
@@ -27,28 +29,26 @@ def pagerank(
     each clique standing for an edge of weight 1 between any two of its members.
     """
     nodes, count = _numbered_nodes(edges, cliques)
-    names = nodes.where(F.col("name").isNotNull())
-    uniform = 1 / max(count, 1)
+    names, uniform = nodes.dropna(subset="name"), 1 / max(count, 1)
     loop = _loop_session(edges.sparkSession)
-    *pooling, spreading = (materialize(links, loop) for links in _links(nodes, edges, cliques))
-    steps = [step for stride in _strides(damping) for step in _step(pooling, spreading, stride, damping, uniform)]
+    # The share of the error that is left after a cycle, at most.
     error_left = 1 / math.cosh(_STEPS_PER_CYCLE * math.acosh(1 / damping))
-
     scores = materialize(names.select("node", "pieces", F.lit(uniform).alias("score")), loop)
-    for _ in range(_MAX_CYCLES):
-        before = scores.select("node", F.col("score").alias("before"))
-        for step in steps:
-            scores = step(scores)
-        scores, moved = materialize_measuring(
-            scores.join(before, "node"), most=F.max(F.abs(F.try_divide("before", "score") - 1))
-        )
-        if (moved["most"] or 0) * error_left < tolerance:
-            return names.join(scores, "node").select("name", "score")
+
+    with ExitStack() as cached:
+        links = [materialize(table, loop).repartition("source", "piece") for table in _links(nodes, edges, cliques)]
+        for table in links:
+            cached.callback(table.persist().unpersist)
+        flows = list(_cycle(links, damping, uniform))
+        for _ in range(_MAX_CYCLES):
+            scores, moved = _after_cycle(scores, flows)
+            if moved * error_left < tolerance:
+                return names.join(scores, "node").select("name", "score")
     raise RuntimeError(f"PageRank did not reach a relative error of {tolerance}")
 
 
 def _loop_session(spark: SparkSession) -> SparkSession:
-    """A twin session in which a cycle is planned once, not after each step, and steps share their code."""
+    """A twin session in which a chain of steps is planned once, not after each, and steps share their code."""
     loop = spark.newSession()
     for name, value in spark.conf.getAll.items() - loop.conf.getAll.items():
         loop.conf.set(name, value)
@@ -58,29 +58,35 @@ def _loop_session(spark: SparkSession) -> SparkSession:
     return loop
 
 
-def _strides(damping: float) -> list[float]:
-    """How far each step of a cycle goes, as a multiple of a plain power-iteration step.
+def _after_cycle(start: DataFrame, flows: list[Flow]) -> tuple[DataFrame, float]:
+    """The scores after all flows, and the greatest relative change of any of them."""
+    scores = start
+    for done, flow in enumerate(flows):
+        scores = flow(checkpoint(scores) if done and done % _FLOWS_PER_CHECKPOINT == 0 else scores)
+    compared = scores.join(start.select("node", F.col("score").alias("before")), "node")
+    scores, moved = materialize_measuring(compared, most=F.max(F.abs(F.try_divide("before", "score") - 1)))
+    return scores, moved["most"] or 0.0
 
-    An undirected graph has real eigenvalues, so Chebyshev's step lengths apply: at the usual damping they
-    converge in less than a third of the steps, and thus of the shuffles.
-    """
-    angles = (math.pi * (step + 0.5) / _STEPS_PER_CYCLE for step in range(_STEPS_PER_CYCLE))
-    return [1 / (1 - damping * math.cos(angle)) for angle in angles]
 
+def _cycle(links: list[DataFrame], damping: float, uniform: float) -> Iterator[Flow]:
+    """Power-iteration steps, each stretched by a ``stride``.
 
-def _step(
-    pooling: list[DataFrame], spreading: DataFrame, stride: float, damping: float, uniform: float
-) -> list[Flow]:
-    """The flows that move the scores ``stride`` times as far as a plain step would."""
+    An undirected graph has real eigenvalues, so Chebyshev's strides apply: at the usual damping they
+    converge in less than a third of the steps, and thus of the shuffles.
+    """
+    *pooling, spreading = links
     score = F.col("score")
-    kept = (1 - stride) * score + stride * (1 - damping) * uniform
-    return [*(_flow(links, score, score) for links in pooling), _flow(spreading, stride * damping * score, kept)]
+    for step in range(_STEPS_PER_CYCLE):
+        stride = 1 / (1 - damping * math.cos(math.pi * (step + 0.5) / _STEPS_PER_CYCLE))
+        yield from (_flow(table, sent=score, kept=score) for table in pooling)
+        kept = (1 - stride) * score + stride * (1 - damping) * uniform
+        yield _flow(spreading, sent=stride * damping * score, kept=kept)
 
 
 def _flow(links: DataFrame, sent: Column, kept: Column) -> Flow:
-    """Give each node what it ``kept``, and its links' shares of what their sources ``sent``."""
+    """Give each node what it ``kept``, by its loop, and its links' shares of what their sources ``sent``."""
     piece = F.expr("explode(sequence(0, pieces - 1)) AS piece")
-    sender = [F.col("node").alias("source"), piece, "pieces", sent.alias("sent"), kept.alias("kept")]
+    sender = [F.expr("node AS source"), piece, "pieces", sent.alias("sent"), kept.alias("kept")]
     arrived = [
         F.expr("max(if(source = target, pieces, 0)) AS pieces"),
         F.expr("sum(sent * share + if(source = target, kept, 0)) AS score"),
@@ -98,8 +104,7 @@ def _numbered_nodes(edges: DataFrame, cliques: DataFrame | None) -> tuple[DataFr
     ends = edges.select(F.col("source").alias("name"), "weight", F.lit(0).alias("memberships"))
     keys = ["name"]
     if cliques is not None:
-        weight = (F.col("size") - 1).alias("weight")
-        members = cliques.select(F.col("member").alias("name"), weight, F.lit(1).alias("memberships"))
+        members = cliques.select("member", F.col("size") - 1, F.lit(1))
         ends = ends.union(members).unionByName(cliques.select("clique"), allowMissingColumns=True)
         keys.append("clique")
     nodes = ends.groupBy(*keys).agg(
@@ -107,42 +112,37 @@ def _numbered_nodes(edges: DataFrame, cliques: DataFrame | None) -> tuple[DataFr
         F.sum("memberships").alias("memberships"),
         F.ceil(F.count("*") / _LINKS_PER_PIECE).cast("int").alias("pieces"),
     )
-    numbered, measured = checkpoint_measuring(
-        nodes.sortWithinPartitions(*keys).withColumn("node", F.monotonically_increasing_id()), names=F.count("name")
-    )
+    numbered = nodes.withColumn("node", F.monotonically_increasing_id())
+    numbered, measured = checkpoint_measuring(numbered, names=F.count("name"))
     return numbered, measured["names"]
 
 
 def _links(nodes: DataFrame, edges: DataFrame, cliques: DataFrame | None) -> list[DataFrame]:
-    """The links that pool the members' shares in each clique, and those that then spread all scores.
+    """The links that pool the members' shares in each clique, if any, and those that then spread all scores.
 
     A clique hands its whole pool to every member, and the member's loop takes its own part out again.
     """
-    names, per_weight = nodes.where(F.col("name").isNotNull()), 1 / F.col("from.total_weight")
-    loops = names.select(_end().alias("from"), _end().alias("to"), "memberships")
-    by_source = Lookup(names.select(F.col("name").alias("source"), _end().alias("from")), "source")
-    by_target = Lookup(names.select(F.col("name").alias("target"), _end().alias("to")), "target")
-    spreading = _link_rows(by_target.join(by_source.join(edges)), F.col("weight") * per_weight).union(
-        _link_rows(loops, -F.col("memberships") * per_weight)
-    )
+    end, per_weight = F.struct("node", "pieces", "total_weight"), 1 / F.col("from.total_weight")
+    loops = nodes.withColumns({"from": end, "to": end})
+    names = loops.dropna(subset="name")
+    by_source = Lookup(names.select(F.col("name").alias("source"), "from"), "source")
+    by_target = Lookup(names.select(F.col("name").alias("target"), "to"), "target")
+    along_edges = _link_rows(by_target.join(by_source.join(edges)), F.col("weight") * per_weight)
+    spreading = along_edges.union(_link_rows(names, -F.col("memberships") * per_weight))
     if cliques is None:
         return [spreading]
 
-    pools = Lookup(nodes.where(F.col("name").isNull()).select("clique", _end().alias("to")), "clique")
+    pools = Lookup(loops.dropna(subset="clique").select("clique", "to"), "clique")
     inward = pools.join(by_source.join(cliques.withColumnRenamed("member", "source")))
-    outward = inward.select(F.col("to").alias("from"), F.col("from").alias("to"))
+    outward = inward.select("to", "from").toDF("from", "to")
     pooling = _link_rows(inward, per_weight).union(_link_rows(loops, F.lit(0.0)))
     return [pooling, spreading.union(_link_rows(outward, F.lit(1.0)))]
 
 
-def _end() -> Column:
-    return F.struct("node", "pieces", "total_weight")
-
-
 def _link_rows(ends: DataFrame, share: Column) -> DataFrame:
     return ends.select(
         F.col("from.node").alias("source"),
-        F.pmod(F.hash("to.node"), F.col("from.pieces")).alias("piece"),
+        F.pmod(F.xxhash64("to.node"), F.col("from.pieces")).cast("int").alias("piece"),
         F.col("to.node").alias("target"),
         share.alias("share"),
     )
