@@ -1,17 +1,21 @@
 """Prices and amounts."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+REVERSIBLE_PARTS = "millionths double, plus_infinite bigint, minus_infinite bigint"
+
 
 def is_finite(value: Column) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark orders above infinity; null for null."""
-    return F.abs(value) < float("inf")
+    return F.abs(value) < math.inf
 
 
 def is_charged(price: Column) -> Column:
     """Whether a price is finite and above zero."""
-    return (price > 0) & (price < float("inf"))
+    return (price > 0) & (price < math.inf)
 
 
 def line_total(price_basis: str = "unit") -> Column:
@@ -47,3 +51,25 @@ def prorated_cents(amount: Column, numerator: Column, denominator: Column) -> Co
     rest = product % denominator
     carry = F.when(F.abs(rest) * 2 >= denominator, F.signum(rest)).otherwise(0.0)
     return F.try_divide(product - rest, denominator).cast("double") + carry
+
+
+def reversible_parts(amount: Column, sign: Column) -> dict[str, Column]:
+    """An amount as the columns of ``REVERSIBLE_PARTS``, whose sums it leaves no trace in once taken back.
+
+    A plain sum would keep a rounding error, or stay NaN for good. Here a finite amount is whole millionths,
+    and the others are counted, NaN as both infinities.
+    """
+    parts = {
+        "millionths": F.when(is_finite(amount), F.rint(amount * 1e6)).otherwise(0.0),
+        "plus_infinite": F.when(amount.isin(math.inf, math.nan), 1).otherwise(0),
+        "minus_infinite": F.when(amount.isin(-math.inf, math.nan), 1).otherwise(0),
+    }
+    return {name: part * sign for name, part in parts.items()}
+
+
+def amount_from_parts() -> Column:
+    """The total that a row's summed ``reversible_parts`` stand for."""
+    amount = F.col("millionths") / 1e6
+    for counter, infinity in (("plus_infinite", math.inf), ("minus_infinite", -math.inf)):
+        amount += F.when(F.col(counter) > 0, infinity).otherwise(0.0)
+    return amount

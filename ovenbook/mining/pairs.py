@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.operators.baskets import PAIR, Baskets, as_partners, both_ways
+from ovenbook.operators.baskets import PAIR, Baskets, as_partners
 from ovenbook.operators.joins import Lookup
+from ovenbook.operators.links import both_ways
 from ovenbook.operators.pagerank import pagerank
 from ovenbook.operators.spreading import spread
 from ovenbook.sources.scratch import checkpoint

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ovenbook.concurrency import together
 from ovenbook.models.holdout import DEFAULT_CUTOFF, Scored
-from ovenbook.operators.baskets import Baskets, as_partners, basket_lines, both_ways
-from ovenbook.operators.calendars import overall
+from ovenbook.operators.baskets import Baskets, as_partners, basket_lines
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated
+from ovenbook.operators.links import both_ways
 from ovenbook.operators.ranks import top_per_group
+from ovenbook.operators.totals import overall
 from ovenbook.sources.parquet import replace_dataset
 from ovenbook.sources.scratch import materialize, scratch_path
 from ovenbook.sources.tables import read_table

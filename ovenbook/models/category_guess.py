@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.functions.text import tidy
-from ovenbook.operators.calendars import overall
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.menu import recipes
+from ovenbook.operators.totals import overall
 from ovenbook.sources.parquet import replace_dataset
 from ovenbook.sources.scratch import checkpoint, scratch_path
 from ovenbook.sources.tables import read_tables
@@ -63,7 +63,8 @@ def predict_categories(pizzas: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_category`` to rows of ``pizza_name, recipe``; the commonest if nothing in it is known."""
     entries = pizzas.select("pizza_name", F.size("recipe").alias("size"), F.explode("recipe").alias("ingredient"))
     score = F.max(F.col("prior") + F.col("size") * F.col("unseen")) + F.sum("evidence")
-    scores = Lookup(model, "ingredient").join(entries, "inner").groupBy("pizza_name", "category").agg(score.alias("score"))
+    evidence = Lookup(model, "ingredient").join(entries, "inner")
+    scores = evidence.groupBy("pizza_name", "category").agg(score.alias("score"))
     best = scores.groupBy("pizza_name").agg(_likeliest("score").alias("predicted_category"))
     return pizzas.join(best, "pizza_name", "left").withColumn(
         "predicted_category", F.coalesce("predicted_category", overall(model, _likeliest("prior")))

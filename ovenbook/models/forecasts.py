@@ -5,93 +5,96 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ovenbook.functions.columns import total, whole_quotient
-from ovenbook.functions.dates import SECONDS_PER_HOUR
+from ovenbook.functions.columns import total
 from ovenbook.models.holdout import DEFAULT_CUTOFF, Scored
-from ovenbook.operators.calendars import overall
-from ovenbook.operators.lines import dated, sold, timed
+from ovenbook.operators.joins import Lookup
+from ovenbook.operators.lines import by_hour, dated, sold
+from ovenbook.operators.totals import hour_grid, overall, sums_by
 from ovenbook.sources.parquet import replace_dataset
-from ovenbook.sources.scratch import checkpoint_measuring, scratch_path
+from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, scratch_path
 from ovenbook.sources.tables import read_table
 
 _WEEKS_AHEAD = 4
 # Each week counts this much as the week after it.
 _WEEKLY_DECAY = 0.75
-_RECENT_DAYS = 28
+_RECENT_WEEKS = 4
 
 
 def weekly_pizza_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each pizza's units in each of four weeks: actual, forecast, and the last week's as a baseline.
 
-    The forecast is the pizza's exponentially smoothed lines per week times the whole menu's units per line.
-    Counting lines keeps one party order from lifting a pizza for weeks. Weeks before its launch do not count.
+    The forecast is the pizza's exponentially smoothed share of all lines since its launch, times the median
+    units of the recent weeks. Neither a party order nor a festival lifts it for long.
     """
-    week = F.col("week")
+    week, units = F.col("week"), F.col("units")
     lines = dated(sold(sales, "pizza_name")).withColumn("week", F.floor(_days_from(cutoff) / 7))
-    weight = F.when(week < 0, F.pow(F.lit(_WEEKLY_DECAY), -1 - week))
-    pizzas = lines.groupBy("pizza_name").agg(
-        F.min(week).alias("first_week"),
-        F.sum(weight).alias("weighted_lines"),
-        F.sum(weight * F.col("quantity")).alias("weighted_units"),
-        total(F.when(week == -1, F.col("quantity"))).alias("baseline_units"),
-        F.array(*(total(F.when(week == ahead, F.col("quantity"))) for ahead in range(_WEEKS_AHEAD))).alias("actual"),
+    weekly = checkpoint(
+        lines.groupBy("pizza_name", week).agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     )
-    known, menu = checkpoint_measuring(
-        pizzas.where(F.col("first_week") < 0),
-        units_per_line=F.try_divide(F.sum("weighted_units"), F.sum("weighted_lines")),
+    market = Lookup(sums_by(weekly.drop("pizza_name"), "week").toDF("week", "all_lines", "all_units"), "week")
+    level = overall(market.rows.where(week.between(-_RECENT_WEEKS, -1)), F.median("all_units"))
+
+    def units_in(number: int) -> Column:
+        return total(F.when(week == number, units))
+
+    weight = F.when(week < 0, F.pow(F.lit(_WEEKLY_DECAY), -1 - week))
+    weight_since_launch = (1 - F.pow(F.lit(_WEEKLY_DECAY), -F.min(week))) / (1 - _WEEKLY_DECAY)
+    share = F.try_divide(F.sum(weight * F.col("lines") / F.col("all_lines")), weight_since_launch)
+    pizzas = market.join(weekly).groupBy("pizza_name").agg(
+        share.alias("share"),
+        units_in(-1).alias("baseline_units"),
+        F.array(*map(units_in, range(_WEEKS_AHEAD))).alias("actual"),
     )
-    weeks_on_sale = (1 - F.pow(F.lit(_WEEKLY_DECAY), -F.col("first_week"))) / (1 - _WEEKLY_DECAY)
-    forecast = F.col("weighted_lines") / weeks_on_sale * (menu["units_per_line"] or 0.0)
-    return known.select("*", F.posexplode("actual").alias("week", "actual_units")).select(
+    ahead = pizzas.dropna(subset="share").select("*", F.posexplode("actual").alias("week", "actual_units"))
+    return ahead.select(
         "pizza_name",
         F.date_add(F.lit(cutoff), week * 7).alias("week_start"),
         "actual_units",
         "baseline_units",
-        forecast.alias("forecast_units"),
+        (F.col("share") * F.zeroifnull(level)).alias("forecast_units"),
     )
 
 
 def hourly_order_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     """The orders in each hour of four weeks: actual, forecast, and that hour's overall mean as a baseline.
 
-    The forecast is the mean of that weekday and hour, scaled by how the recent days compare with their
-    weekdays' means. It takes the median of these ratios, which a holiday cannot move.
+    The forecast is the hour's mean share of that weekday, times the weekday's median orders, times how the
+    recent days compare with their weekdays. Medians keep a holiday or a festival from moving it.
     """
     day = F.col("day")
-    hour = whole_quotient(F.col("second_of_day"), SECONDS_PER_HOUR).cast("int").alias("order_hour")
-    counts = timed(sold(sales, "order_id")).groupBy("order_date", hour).agg(F.count_distinct("order_id").alias("orders"))
+    lines = by_hour(sold(sales, "order_id"))
+    counts = lines.groupBy("order_date", "order_hour").agg(F.count_distinct("order_id").alias("orders"))
     hours, span = checkpoint_measuring(
         dated(counts).select(_days_from(cutoff).alias("day"), "order_hour", "orders"), first=F.min(day)
     )
     history_days = max(-(span["first"] or 0), 1)
-    training = hours.where(day < 0).withColumn("weekday", F.pmod(day, 7))
-    profile = training.groupBy("weekday", "order_hour").agg(F.sum("orders").alias("past_orders"))
-
-    grid = sales.sparkSession.range(_WEEKS_AHEAD * 7 * 24, numPartitions=1).select(
-        (F.col("id") / 24).cast("int").alias("day"), (F.col("id") % 24).cast("int").alias("order_hour")
-    )
     ahead = (
-        grid.withColumn("weekday", day % 7)
+        hour_grid(sales.sparkSession, _WEEKS_AHEAD * 7)
+        .withColumn("weekday", day % 7)
         .join(hours, ["day", "order_hour"], "left")
-        .join(profile, ["weekday", "order_hour"], "left")
-        .fillna(0)
+        .join(_week_profile(hours.where(day < 0)), ["weekday", "order_hour"], "left")
     )
     same_hour = Window.partitionBy("order_hour", F.floor(day / 7))
-    baseline = F.sum("past_orders").over(same_hour) / history_days
-    weekday_mean = F.try_divide(F.col("past_orders"), F.floor((F.col("weekday") + history_days) / 7))
+    baseline = F.zeroifnull(F.sum("past_orders").over(same_hour)) / history_days
+    such_weekdays = F.floor((F.col("weekday") + history_days) / 7)
     return ahead.select(
         F.date_add(F.lit(cutoff), day).alias("order_day"),
         "order_hour",
-        F.col("orders").alias("actual_orders"),
+        F.zeroifnull("orders").alias("actual_orders"),
         baseline.alias("baseline_orders"),
-        (F.coalesce(weekday_mean, baseline) * _recent_level(training)).alias("forecast_orders"),
+        F.coalesce(F.try_divide(F.zeroifnull("levelled_orders"), such_weekdays), baseline).alias("forecast_orders"),
     )
 
 
-def _recent_level(training: DataFrame) -> Column:
-    days = training.groupBy("weekday", "day").agg(F.sum("orders").alias("orders"))
-    ratios = days.withColumn("ratio", F.col("orders") / F.avg("orders").over(Window.partitionBy("weekday")))
-    return F.coalesce(overall(ratios.where(F.col("day") >= -_RECENT_DAYS), F.median("ratio")), F.lit(1.0))
+def _week_profile(training: DataFrame) -> DataFrame:
+    """Per weekday and hour, all its ``past_orders``, and their number had each day been a usual recent one."""
+    days = training.groupBy("day").agg(F.sum("orders").alias("day_orders")).withColumn("weekday", F.pmod("day", 7))
+    days = days.withColumn("busyness", F.col("day_orders") / F.median("day_orders").over(Window.partitionBy("weekday")))
+    recent = F.coalesce(overall(days.where(F.col("day") >= -7 * _RECENT_WEEKS), F.median("busyness")), F.lit(1.0))
+    levelled = training.join(days, "day").withColumn("levelled", F.col("orders") / F.col("busyness") * recent)
+    return levelled.groupBy("weekday", "order_hour").agg(
+        F.sum("orders").alias("past_orders"), F.sum("levelled").alias("levelled_orders")
+    )
 
 
 def _days_from(cutoff: date) -> Column:

@@ -21,6 +21,7 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated, sold
 from ovenbook.operators.menu import lowest_category
 from ovenbook.operators.prices import daily_list_prices, price_periods
+from ovenbook.operators.totals import overall, sums_by
 from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_tables
 
@@ -49,7 +50,7 @@ def find_offers(sales: DataFrame) -> DataFrame:
             "offer_price": F.col("list_cents") / 100,
         }
     )
-    is_cut = F.col("offer_price") <= F.col("regular_price") * (1 - _SMALLEST_CUT)
+    is_cut = F.try_divide("offer_price", "regular_price") <= 1 - _SMALLEST_CUT
     return priced.where(is_cut & (F.col("priced_days") >= _MIN_PRICED_DAYS)).select(*_OFFER)
 
 
@@ -131,10 +132,14 @@ def _offer_days(offers: DataFrame, daily: DataFrame, market: Lookup) -> DataFram
 
 def _new_shares(offer_days: DataFrame, shelves: Lookup, market: Lookup) -> tuple[float, float]:
     """The shares of all extra units that were new to their category, and new to the whole menu."""
-    keys = ["order_day", "shelf"]
-    extras = offer_days.groupBy(*keys).agg(F.sum(F.col("own_units") - F.col("expected_units")).alias("extra"))
-    by_shelf = market.join(shelves.rows).join(extras, keys, "left").fillna(0, ["extra"])
-    by_day = by_shelf.groupBy("order_day", "menu_units").agg(F.sum("extra").alias("extra"))
+    keys, extra = ["order_day", "shelf"], F.col("own_units") - F.col("expected_units")
+    # A lucky day raises the extra units and the totals alike. So days are compared by their planned extra
+    # units: those that their cuts bring on average.
+    effort = F.col("expected_units") * (1 - F.col("offer_price") / F.col("regular_price"))
+    planned = effort * overall(offer_days, F.try_divide(F.sum(extra), F.sum(effort)))
+    extras = sums_by(offer_days.select(*keys, extra.alias("extra"), planned.alias("planned")), *keys)
+    by_shelf = checkpoint(market.join(shelves.rows).join(extras, keys, "left").fillna(0, ["extra", "planned"]))
+    by_day = sums_by(by_shelf.select("order_day", "menu_units", "extra", "planned"), "order_day", "menu_units")
     # A category is measured against the other categories, which takes the day's general level out.
     elsewhere = F.nullifzero(F.col("menu_units") - F.col("shelf_units"))
     to_category, to_menu = together(
@@ -146,13 +151,14 @@ def _new_shares(offer_days: DataFrame, shelves: Lookup, market: Lookup) -> tuple
 
 
 def _growth_per_extra_unit(days: DataFrame, keys: Sequence[str], units: Column, scale: Column) -> float:
-    """The slope, from 0 to 1, of a group's growth on the growth that its extra units alone would give.
+    """The slope, from 0 to 1, of a group's growth on the growth that its planned extra units alone would give.
 
     Both are logarithms, taken relative to the same weekday of the nearby weeks.
     """
     same_weekday = Window.partitionBy(*keys, F.dayofweek("order_day")).orderBy(F.unix_date("order_day"))
     nearby = same_weekday.rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
-    logs = {"growth": F.log(units / scale), "push": -F.log1p(-F.col("extra") / units)}
+    push = F.log1p(F.try_divide("planned", units - F.col("extra")))
+    logs = {"growth": F.log(units / scale), "push": push}
     centred = days.select(
         units.alias("weight"), *((value - F.avg(value).over(nearby)).alias(name) for name, value in logs.items())
     )

@@ -1,5 +1,6 @@
 """What makes a pizza's price, and what its price does to demand."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.feature import CountVectorizer
@@ -17,6 +18,7 @@ from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, scratch_p
 from ovenbook.sources.tables import read_table, read_tables
 
 _WEIGHTS = "ingredient string, weight double"
+_DIRECT_SOLVER_FEATURES = 4096
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,9 @@ def fit_recipe_prices(sales: DataFrame, ingredients: DataFrame, min_lines: int =
         count=F.count("*"),
         mean=F.avg("usual_price"),
         spread=F.stddev_pop("usual_price"),
-        recipes_differ=F.min("recipe") != F.max("recipe"),
+        varies=(F.min("recipe") != F.max("recipe")) & (F.min("usual_price") != F.max("usual_price")),
     )
-    if summary["spread"] and summary["recipes_differ"]:
+    if summary["varies"]:
         fitted, weights = _ridge(pizzas, summary["count"], summary["spread"])
     else:
         fitted = pizzas.withColumn("fitted_price", F.lit(summary["mean"]).cast("double"))
@@ -54,14 +56,18 @@ def _ridge(pizzas: DataFrame, count: int, spread: float) -> tuple[DataFrame, lis
     encoder = CountVectorizer(inputCol="recipe", outputCol="features", maxDF=count - 1, vocabSize=2**31 - 1)
     encoding = encoder.fit(pizzas)
     encoded = encoding.transform(pizzas)
-    # Spark averages the squared errors and divides its penalty by the spread of the labels.
+    # Spark averages the squared errors and divides its penalty by the spread of the labels, which its
+    # iterative solver takes to be that of a sample.
+    is_direct = len(encoding.vocabulary) <= _DIRECT_SOLVER_FEATURES
+    label_scale = spread if is_direct else spread * math.sqrt(count / (count - 1))
     regression = LinearRegression(
         labelCol="usual_price",
         predictionCol="fitted_price",
-        regParam=spread / count,
+        solver="normal" if is_direct else "l-bfgs",
+        regParam=label_scale / count,
         standardization=False,
         maxIter=1000,
-        tol=1e-12,
+        tol=1e-15,
     )
     model = regression.fit(encoded)
     weights = zip(encoding.vocabulary, model.coefficients.toArray().tolist())

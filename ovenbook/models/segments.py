@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from ovenbook.concurrency import together
 from ovenbook.operators.lines import sold, timed
+from ovenbook.operators.totals import overall
 from ovenbook.sources.literals import literal_rows
 from ovenbook.sources.parquet import replace_dataset
-from ovenbook.sources.scratch import checkpoint_measuring, materialize_measuring, scratch_path
+from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, materialize_measuring, scratch_path
 from ovenbook.sources.tables import read_table
 
 _CELLS_PER_DEVIATION = 16
-_STARTS = 3
+_COPIES_PER_CELL = 4
+_STARTS = 4
 
 Point = list[float]
 
@@ -67,7 +69,11 @@ def _centres(points: DataFrame, count: int, seed: int) -> list[Point]:
         cells, cell_count = _weighted_cells(points, F.col("point"))
     if cell_count <= count:
         return [cell.point for cell in cells.collect()]
-    vectors = cells.select(array_to_vector(F.col("point")).alias("features"), "weight")
+    # Starting centres are drawn without regard to weights, so heavy cells are entered as several lighter ones.
+    copies = F.ceil(F.col("weight") / overall(cells, F.avg("weight")) * _COPIES_PER_CELL).cast("int")
+    parts = F.explode(F.array_repeat(F.col("weight") / F.col("copies"), F.col("copies"))).alias("weight")
+    features = array_to_vector(F.col("point")).alias("features")
+    vectors = checkpoint(cells.withColumn("copies", copies).select(features, parts))
     starts = [KMeans(k=count, seed=seed + start, weightCol="weight", maxIter=100, tol=1e-3) for start in range(_STARTS)]
     models = together(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)

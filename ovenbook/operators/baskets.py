@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ovenbook.functions.columns import total
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import sold
+from ovenbook.operators.links import both_ways
 from ovenbook.operators.ranks import top_per_group
 from ovenbook.operators.spreading import spread
 from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
@@ -90,12 +91,6 @@ class Baskets:
         return pairs.where(F.col("orders") >= min_orders)
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair once from either side."""
-    sides = F.array(F.struct(*PAIR), F.struct(F.col("partner").alias("pizza_name"), F.col("pizza_name").alias("partner")))
-    return pairs.select(F.inline(sides), *(name for name in pairs.columns if name not in PAIR))
-
-
 def _with_bulk_orders(pairs: DataFrame, bulk: DataFrame, min_orders: int) -> DataFrame:
     """Add the bulk orders to pair counts, exactly for every pair that reaches ``min_orders``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenbook.operators.joins import Lookup
+from ovenbook.operators.links import both_ways
 from ovenbook.sources.scratch import materialize_measuring
 
 
@@ -18,10 +19,7 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     rows = rows.withColumn("component", F.col(node))
     links = links.toDF("component", "other")
     for seed in count():
-        proper = links.where(F.col("component") != F.col("other"))
-        ends = F.array(F.array("component", "other"), F.array("other", "component"))
-        directed = proper.select(F.explode(ends).alias("ends"))
-        directed = directed.select(F.col("ends")[0].alias("component"), F.col("ends")[1].alias("other"))
+        directed = both_ways(links.where(F.col("component") != F.col("other")))
         links, left = materialize_measuring(directed.distinct(), links=F.count("*"))
         if not left["links"]:
             break

@@ -4,19 +4,23 @@ The menu grows with the business, so it cannot simply be broadcast, and one pizz
 lines, so it cannot simply be shuffled either. A ``Lookup`` is measured first and then does whichever is safe.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DateType, IntegralType, StringType, StructType
 
 from ovenbook.functions.columns import named
 from ovenbook.operators.spreading import task_count
-from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
+from ovenbook.operators.totals import sums_by
+from ovenbook.sources.literals import literal_rows
+from ovenbook.sources.scratch import checkpoint_measuring
 
 BROADCAST_SETTING = "spark.ovenbook.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
+_BUCKETS_PER_TASK = 16
 
 
 class Lookup:
@@ -24,9 +28,12 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
         self.keys = list(keys)
-        self.rows, size = checkpoint_measuring(rows, bytes=F.sum(_row_bytes(rows.schema)))
-        self.is_empty = size["bytes"] is None
-        self.is_small = (size["bytes"] or 0) <= _broadcast_limit(rows.sparkSession)
+        numbers = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
+        ranges = {key: F.array(F.min(key), F.max(key)) for key in numbers}
+        self.rows, measured = checkpoint_measuring(rows, _bytes=F.sum(_row_bytes(rows.schema)), **ranges)
+        self._key_ranges = {key: measured[key] for key in numbers}
+        self.is_empty = measured["_bytes"] is None
+        self.is_small = self.is_empty or measured["_bytes"] <= _broadcast_limit(rows.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "left", typical: DataFrame | None = None) -> DataFrame:
         """``facts`` joined to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
@@ -36,9 +43,13 @@ class Lookup:
         """
         if how not in ("left", "inner", "semi", "anti"):
             raise ValueError(f"a lookup cannot be joined {how!r}")
+        if how in ("inner", "semi"):
+            # Order ids rise with time, so this lets a scan skip most files.
+            for key, (least, greatest) in self._key_ranges.items():
+                facts = facts.where(F.col(key).between(least, greatest))
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return self._join_splitting(facts, _hot_keys(facts if typical is None else typical, self.keys), how)
+        return self._join_splitting(facts, facts if typical is None else typical, how)
 
     def totals(
         self, facts: DataFrame, by: Sequence[str], sums: Mapping[str, Column], how: str = "left"
@@ -49,25 +60,24 @@ class Lookup:
         as their own grouping columns have few values, as days do.
         """
         own = [name for name in by if name in facts.columns and name not in self.keys]
-        added_up = [F.sum(name).alias(name) for name in sums]
         facts = facts.select(*self.keys, *own, *named(sums))
         if self.is_small:
             joined = self.join(facts, how)
         else:
-            joined = facts.groupBy(*self.keys, *own).agg(*added_up).join(self.rows.hint("merge"), self.keys, how)
-        return joined.groupBy(*by).agg(*added_up)
+            joined = sums_by(facts, *self.keys, *own).join(self.rows.hint("merge"), self.keys, how)
+        return sums_by(joined.select(*by, *sums), *by)
 
-    def _join_splitting(self, facts: DataFrame, hot_keys: DataFrame, how: str) -> DataFrame:
+    def _join_splitting(self, facts: DataFrame, typical: DataFrame, how: str) -> DataFrame:
         """Deal each hot key's facts to several tasks, and give each of these the key's lookup rows."""
-        hot = F.broadcast(hot_keys)
+        bucket = F.pmod(F.xxhash64(*self.keys), _BUCKETS_PER_TASK * task_count(facts.sparkSession))
+        hot = F.broadcast(_hot_buckets(typical, bucket))
         pieces = F.coalesce(F.col("_pieces"), F.lit(1))
 
         def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            marked = rows.withColumn("_key_hash", F.xxhash64(*self.keys)).join(hot, "_key_hash", "left")
-            return marked.withColumn("_salt", salt).drop("_key_hash", "_pieces")
+            marked = rows.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+            return marked.withColumn("_salt", salt).drop("_bucket", "_pieces")
 
-        # Unlike a random number, the partition number is the same when a lost task is run again.
-        dealt = salted(facts, F.spark_partition_id() % pieces)
+        dealt = salted(facts, F.pmod(_scatter(facts.drop(*self.keys).schema), pieces))
         copied = salted(self.rows, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return dealt.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
@@ -79,17 +89,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, condition, how).drop(*(f"_right_{key}" for key in keys))
 
 
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the keys, null included, that hold over half a task's fair share of the rows.
+def _hot_buckets(facts: DataFrame, bucket: Column) -> DataFrame:
+    """The hash buckets of keys, null included, with over half a task's fair share of the rows.
 
-    There are fewer than two such keys per task, so the result is always safe to broadcast.
+    The number of buckets is fixed, so this count shuffles next to nothing, and its result, fewer than two
+    buckets per task, is always safe to broadcast.
     """
-    counts, measured = checkpoint_measuring(
-        facts.groupBy(F.xxhash64(*keys).alias("_key_hash")).count(), rows=F.sum("count")
-    )
-    piece_rows = max(1.0, (measured["rows"] or 0) / (2 * task_count(facts.sparkSession)))
-    pieces = F.ceil(F.col("count") / piece_rows).cast("int")
-    return checkpoint(counts.where(F.col("count") > piece_rows).select("_key_hash", pieces.alias("_pieces")))
+    spark = facts.sparkSession
+    counts = dict(facts.groupBy(bucket).count().collect())
+    piece_rows = max(1.0, sum(counts.values()) / (2 * task_count(spark)))
+    hot = [(number, math.ceil(rows / piece_rows)) for number, rows in counts.items() if rows > piece_rows]
+    return literal_rows(spark, hot, "_bucket bigint, _pieces int")
+
+
+def _scatter(other_columns: StructType) -> Column:
+    """A number that varies within a key but, unlike a random one, is the same when a lost task runs again."""
+    exact = [field.name for field in other_columns if isinstance(field.dataType, IntegralType | StringType | DateType)]
+    return F.hash(*exact[:1], F.lit(0)).cast("bigint") + F.spark_partition_id()
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import computed_once
-from ovenbook.functions.dates import clock_second, month_number, real_day, second_of_day
+from ovenbook.functions.dates import clock_second, is_real_time, month_number, real_day, second_of_day
 from ovenbook.periods import Period
 
 
@@ -34,6 +34,12 @@ def timed(rows: DataFrame) -> DataFrame:
     return _having(rows, "second_of_day", second_of_day(F.col("order_time")))
 
 
+def by_hour(rows: DataFrame) -> DataFrame:
+    """The rows with a real ``order_time``, with its ``order_hour``."""
+    time = F.col("order_time")
+    return rows.where(is_real_time(time)).withColumn("order_hour", F.substring(time, 1, 2).try_cast("int"))
+
+
 def clocked(rows: DataFrame) -> DataFrame:
     """The rows with a real date and time, which are added as ``order_second``, counted from 1970."""
     return _having(rows, "order_second", clock_second(F.col("order_date"), F.col("order_time")))

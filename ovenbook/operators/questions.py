@@ -30,9 +30,9 @@ def lines_on_day(sales: DataFrame, pizzas: Sequence[str], day: date) -> DataFram
 
 def ingredients_at(sales: DataFrame, ingredients: DataFrame, moment: datetime) -> DataFrame:
     """``order_id, pizza_name, ingredients`` of the first line at a moment; no row if there is no line."""
-    first = first_line_per_moment(lines_at(sales, moment))
-    lists = lowest_list(ingredients)
-    return first.join(lists, "pizza_name", "left").select("order_id", "pizza_name", "ingredients")
+    first = Lookup(first_line_per_moment(lines_at(sales, moment)), "pizza_name")
+    lists = lowest_list(first.join(ingredients, "semi"))
+    return first.rows.join(lists, "pizza_name", "left").select("order_id", "pizza_name", "ingredients")
 
 
 def lines_at(sales: DataFrame, moment: datetime) -> DataFrame:

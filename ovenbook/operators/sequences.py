@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import named
 from ovenbook.operators.joins import join_null_safe
+from ovenbook.operators.spreading import task_count
 from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
 
 WINDOW_SETTING = "spark.ovenbook.windowRows"
@@ -39,10 +40,11 @@ def in_sequence(
     results |= {name: F.last(name, ignorenulls=True).over(before) for name in previous}
 
     if size["rows"] > int(rows.sparkSession.conf.get(WINDOW_SETTING, str(_DEFAULT_WINDOW_ROWS))):
-        ranges = sliced.repartitionByRange(*keys, *order_columns)
+        ranges = sliced.repartitionByRange(task_count(rows.sparkSession), *keys, *order_columns)
         sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
         carried = _carried_over(sliced, keys, F.struct(*order_columns), list(totals), list(previous))
         sliced = join_null_safe(sliced, F.broadcast(carried), ["_slice", *keys], "left")
+        sliced = sliced.repartitionById(task_count(rows.sparkSession), "_slice")
         results |= {name: results[name] + F.zeroifnull(_carry(name)) for name in totals}
         results |= {name: F.coalesce(results[name], _carry(name)) for name in previous}
     return sliced.select(*rows.columns, *named(results))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ovenbook.concurrency import together
 from ovenbook.functions.columns import whole_quotient
 from ovenbook.operators.joins import Lookup
+from ovenbook.operators.links import both_ways
 from ovenbook.operators.ranks import top_per_group
 from ovenbook.operators.spreading import spread
 from ovenbook.sources.scratch import checkpoint
@@ -82,7 +83,8 @@ def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         sets.select("name", size, F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
         .withColumn("mask", F.explode(masks))
         .where(_reaches(F.bit_count(mask), size, threshold))
-        .select("name", size, reduce(lambda a, b: a.bitwiseXOR(b), chosen).alias("subset"), F.bit_count(mask).alias("subset_size"))
+        .withColumn("subset", reduce(lambda left, right: left.bitwiseXOR(right), chosen))
+        .select("name", size, "subset", F.bit_count(mask).alias("subset_size"))
     )
 
 
@@ -100,9 +102,8 @@ def _long_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
         smaller.join(larger.withColumn("size_class", F.explode(classes)), "inner")
         .where((partner_size < size) | ((partner_size == size) & (F.col("partner") < F.col("name"))))
         .where(_reaches(most_shared, size + partner_size - most_shared, threshold))
-        .select(F.explode(F.array(F.array("name", "partner"), F.array("partner", "name"))).alias("pair"))
     )
-    return pairs.select(F.col("pair")[0].alias("name"), F.col("pair")[1].alias("partner"))
+    return both_ways(pairs.select("name", "partner"))
 
 
 def _rarest_items(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -19,6 +19,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def widened(scan: DataFrame) -> DataFrame:
-    """A scan of text that is about to be parsed, shuffled only if it has fewer splits than there are cores."""
+    """A plain scan, shuffled only if it has fewer splits than there are cores, and is thus small."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -4,23 +4,22 @@ import logging
 from datetime import datetime
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.functions.columns import total
-from ovenbook.functions.dates import month_of
-from ovenbook.functions.money import line_total
+from ovenbook.functions.columns import named
+from ovenbook.functions.money import REVERSIBLE_PARTS, amount_from_parts, line_total, reversible_parts
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated, sold
-from ovenbook.operators.uploads import VERSION, current_lines
-from ovenbook.schemas import SALES_COLUMNS, UPLOADS
+from ovenbook.operators.totals import sums_by
+from ovenbook.schemas import UPLOADS, VERSION
 from ovenbook.sources.partitioned import PartitionedDataset, Partitions
-from ovenbook.sources.scratch import checkpoint, scratch_path
+from ovenbook.sources.scratch import checkpoint_measuring, scratch_path
 from ovenbook.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
-_SUMMARY = "order_day date, pizza_name string, line_count bigint, units bigint, revenue double"
+_SUMMARY = f"order_day date, pizza_name string, line_count bigint, units bigint, {REVERSIBLE_PARTS}, month string"
 
 
 class DailyRevenue:
@@ -28,55 +27,59 @@ class DailyRevenue:
 
     def __init__(self, staged: DataFrame, root: str) -> None:
         spark = staged.sparkSession
-        self._staged = staged.select(*SALES_COLUMNS)
-        self._summary = PartitionedDataset(spark, f"{root}/summary", f"{_SUMMARY}, month string", "month")
-        self._applied = PartitionedDataset(spark, f"{root}/applied", f"{UPLOADS}, refresh int", "refresh")
+        self._staged = staged
+        self._summary = PartitionedDataset(spark, f"{root}/summary", _SUMMARY, "month")
+        self._uploads = PartitionedDataset(spark, f"{root}/uploads", f"{UPLOADS}, refresh int", "refresh")
 
     def start(self) -> None:
         """Summarise the staged sales, unless that was done before."""
         if not self._summary.is_loaded():
-            self._summary.replace_all(_summarise(self._staged).hint("rebalance", "month"))
+            self._summary.replace_all(_summarise(self._staged, F.lit(1)).hint("rebalance", "month"))
 
     def refresh(self, uploads: DataFrame) -> Partitions:
         """Apply those of a batch of whole uploads that were not applied before; returns the months changed.
 
-        These months are summarised anew, since taking old amounts back would leave rounding errors. The
-        uploads are recorded last, so a refresh that stops halfway is simply done again.
+        The batch's uploads count as applied only together with the change to the summary, so a refresh that
+        stops halfway can simply be run again.
         """
-        number = next(number for number in count(1) if not self._applied.is_written(number))
-        applied = self._applied.read().where(F.col("refresh") < number).drop("refresh")
-        fresh = uploads.where(F.col("order_id").isNotNull())
-        if number > 1:
-            fresh = Lookup(applied.select("order_id", *VERSION).distinct(), "order_id", *VERSION).join(fresh, "anti")
-        orders = Lookup(fresh.select("order_id").distinct(), "order_id")
-        if orders.is_empty:
-            return []
-
-        known = applied.unionByName(fresh)
-        affected = orders.join(sold(self._staged.union(known.select(*SALES_COLUMNS))), "semi")
-        months = self._summary.partitions_of(_with_month(affected).dropna(subset="month"))
-        if months:
-            in_span = F.col("order_date").between(f"{months[0]}-01", f"{months[-1]}-31")
-            summary = _summarise(current_lines(self._staged, known).where(in_span))
-            self._summary.replace(summary.where(F.col("month").isin(months)), months)
-
-        self._applied.replace_one(fresh, number)
+        recovered = self._summary.recover()
+        number = next(number for number in count(1) if not self._summary.has_applied(f"refresh-{number}"))
+        applied = self._uploads.read().where(F.col("refresh") < number).drop("refresh")
+        seen = Lookup(applied.select("order_id", *VERSION).distinct(), "order_id", *VERSION)
+        fresh = self._uploads.replace_one(seen.join(uploads.dropna(subset="order_id"), "anti"), number)
+        if not fresh.row_count:
+            return recovered
+
+        change = _summarise(self._signed_lines(number), F.col("sign"))
+        change, touched = checkpoint_measuring(change, months=F.sort_array(F.collect_set("month")))
+        months = touched["months"]
+        updated = sums_by(self._summary.read(months).unionByName(change), "month", "order_day", "pizza_name")
+        self._summary.rewrite(updated.where(F.col("line_count") > 0), months, f"refresh-{number}")
         log.info("refresh %d changed the months %s", number, months)
-        return months
+        return sorted({*recovered, *months})
 
     def read(self) -> DataFrame:
-        return self._summary.read().drop("month")
-
-
-def _summarise(lines: DataFrame) -> DataFrame:
-    totals = sold(lines).groupBy("order_date", "pizza_name").agg(
-        F.count("*").alias("line_count"), F.sum("quantity").alias("units"), total(line_total()).alias("revenue")
-    )
-    return dated(totals).withColumn("month", F.date_format("order_day", "yyyy-MM"))
-
-
-def _with_month(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("month", month_of(F.col("order_date")))
+        revenue = amount_from_parts().alias("revenue")
+        return self._summary.read().select("order_day", "pizza_name", "line_count", "units", revenue)
+
+    def _signed_lines(self, number: int) -> DataFrame:
+        """The lines that a refresh brings in, with ``sign`` 1, and those that it supersedes, with -1."""
+        version, old, new = F.struct(*VERSION), F.col("old"), F.col("new")
+        uploads = self._uploads.read()
+        versions = uploads.groupBy("order_id").agg(
+            F.max(F.when(F.col("refresh") < number, version)).alias("old"), F.max(version).alias("new")
+        )
+        changed = Lookup(versions.where(~old.eqNullSafe(new)), "order_id")
+        sign = F.when(version == new, 1).when(version == old, -1)
+        uploaded = changed.join(uploads, "inner").withColumn("sign", sign).dropna(subset="sign")
+        staged = changed.join(self._staged, "inner").where(old.isNull()).withColumn("sign", F.lit(-1))
+        return uploaded.unionByName(staged, allowMissingColumns=True)
+
+
+def _summarise(lines: DataFrame, sign: Column) -> DataFrame:
+    amounts = {"line_count": sign, "units": sign * F.col("quantity"), **reversible_parts(line_total(), sign)}
+    totals = sums_by(sold(lines).select("order_date", "pizza_name", *named(amounts)), "order_date", "pizza_name")
+    return dated(totals).withColumn("month", F.substring("order_date", 1, 7)).drop("order_date")
 
 
 def run_daily_revenue_incremental(

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.operators.joins import Lookup
-from ovenbook.operators.uploads import VERSION
 from ovenbook.plans.months import month_folder
-from ovenbook.schemas import SALES_COLUMNS, UPLOADS
+from ovenbook.schemas import SALES_COLUMNS, UPLOADS, VERSION
 from ovenbook.sources.partitioned import PartitionedDataset
 from ovenbook.sources.quarantine import set_aside
 from ovenbook.sources.scratch import scratch_path

@@ -10,7 +10,7 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.operators.menu import recipes
 from ovenbook.operators.sequences import in_sequence
 from ovenbook.operators.spreading import widened
-from ovenbook.operators.uploads import VERSION
+from ovenbook.schemas import VERSION
 from ovenbook.sources.json_files import LIST_VERSION, element_rows, is_complete, parse_menu_files
 from ovenbook.sources.tables import read_tables
 

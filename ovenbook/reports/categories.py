@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ovenbook.functions.columns import total
 from ovenbook.functions.dates import clock_second, is_real_time, moment_at, month_label
 from ovenbook.functions.money import cents, line_total
-from ovenbook.operators.calendars import overall
 from ovenbook.operators.category_changes import effective_loads
 from ovenbook.operators.joins import Lookup, join_null_safe
 from ovenbook.operators.lines import by_month, dated, sold
@@ -14,6 +13,7 @@ from ovenbook.operators.menu import every_category, lowest_category
 from ovenbook.operators.questions import most_sold_first
 from ovenbook.operators.ranks import top_per_group
 from ovenbook.operators.sequences import in_sequence
+from ovenbook.operators.totals import overall
 from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_tables
 

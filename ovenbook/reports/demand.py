@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ovenbook.functions.columns import named, total, whole_quotient
-from ovenbook.functions.dates import SECONDS_PER_HOUR, day_at, moment_at
+from ovenbook.functions.columns import named, total
+from ovenbook.functions.dates import day_at, moment_at
 from ovenbook.functions.money import line_total
-from ovenbook.operators.calendars import with_every_day
-from ovenbook.operators.lines import clocked, dated, sold, timed
+from ovenbook.operators.lines import by_hour, clocked, dated, sold
 from ovenbook.operators.menu import lowest_category
+from ovenbook.operators.totals import hour_grid, with_every_day
 from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_table, read_tables
 
@@ -32,13 +32,10 @@ def daily_sales_summary(sales: DataFrame) -> DataFrame:
 
 def weekday_hour_demand(sales: DataFrame) -> DataFrame:
     """Lines, units and revenue in each of the week's 168 hours, and the units per trading day."""
-    hour = whole_quotient(F.col("second_of_day"), SECONDS_PER_HOUR).cast("int").alias("order_hour")
     figures = {"line_count": F.count("*"), "units": F.sum("quantity"), "revenue": F.sum(line_total())}
-    hours = dated(timed(sold(sales)).groupBy("order_date", hour).agg(*named(figures)))
-    whole_week = sales.sparkSession.range(7 * 24, numPartitions=1).select(
-        (F.col("id") / 24 + 1).cast("int").alias("day_of_week"), (F.col("id") % 24).cast("int").alias("order_hour")
-    )
-    week = hours.withColumn("day_of_week", F.dayofweek("order_day")).unionByName(whole_week, True)
+    hours = dated(by_hour(sold(sales)).groupBy("order_date", "order_hour").agg(*named(figures)))
+    whole_week = hour_grid(sales.sparkSession, 7).withColumn("day_of_week", F.col("day") + 1)
+    week = hours.withColumn("day_of_week", F.dayofweek("order_day")).unionByName(whole_week, allowMissingColumns=True)
     trading_days = F.size(F.collect_set("order_day").over(Window.partitionBy("day_of_week"))).cast("bigint")
     return (
         week.withColumn("trading_days", trading_days)

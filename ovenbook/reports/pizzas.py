@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from ovenbook.functions.columns import total
 from ovenbook.functions.dates import month_label
 from ovenbook.functions.money import cents, line_total
-from ovenbook.operators.calendars import overall
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import by_month, dated, sold
 from ovenbook.operators.sequences import in_sequence
+from ovenbook.operators.totals import overall
 from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
 from ovenbook.sources.tables import read_table, read_tables
 

@@ -15,6 +15,9 @@ UPLOADS = f"upload_id bigint, received_at timestamp_ntz, {SALES}"
 CATEGORIES = "pizza_name string, category string"
 INGREDIENTS = "pizza_name string, ingredients array<string>"
 
+# Of two uploads of one order, the greater in these columns supersedes the other.
+VERSION = ("received_at", "upload_id")
+
 # The width, in characters, of both columns of the relational category table.
 CATEGORY_TEXT_WIDTH = 50
 

@@ -18,7 +18,8 @@ Partitions = Sequence[str | int]
 
 # Parquet readers skip names that start with an underscore.
 _PENDING = "_pending"
-_MANIFEST = "partitions.json"
+_APPLIED = "_applied"
+_MANIFEST = "manifest.json"
 _RECOVERED = "recovered.json"
 # Part of the layout of stored datasets: after a change they must be loaded anew.
 _NAME_BUCKETS = 8
@@ -52,9 +53,9 @@ class PartitionedDataset:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         return rows if partitions is None else rows.where(F.col(self.column).isin(list(partitions)))
 
-    def is_written(self, value: str | int) -> bool:
-        """Whether a ``replace_one`` of this folder has run to its end."""
-        return Folder(self.spark, self.path).holds(f"{self.column}={value}/_SUCCESS")
+    def has_applied(self, label: str) -> bool:
+        """Whether the ``rewrite`` with this label has taken effect."""
+        return Folder(self.spark, f"{self.path}/{_APPLIED}").holds(label)
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The folders that ``rows`` belong in."""
@@ -78,32 +79,39 @@ class PartitionedDataset:
         if partitions:
             self._overwrite(self._balanced(rows), partitions)
 
-    def rewrite(self, rows: DataFrame, partitions: Partitions) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Partitions, label: str | None = None) -> None:
         """``replace`` for rows that come from the very folders they replace.
 
         Spark drops an old folder before it moves the new one in, and a stop in between would lose the
-        only copy. So the new content is saved first, where ``recover`` finds it.
+        only copy. So the new content is saved first, where ``recover`` finds it. A change that must not
+        be made twice takes a ``label`` for ``has_applied``.
         """
-        if not partitions:
+        if not partitions and label is None:
             return
         pending = OwnFolder(self.spark, f"{self.path}/{_PENDING}", "rewrite")
         self._balanced(rows).write.parquet(f"{pending.path}/rows")
-        pending.add_json(_MANIFEST, list(partitions))
+        pending.add_json(_MANIFEST, {"partitions": list(partitions), "label": label})
         self._apply(pending)
         pending.discard(first=_MANIFEST)
 
-    def recover(self) -> None:
-        """Finish a ``rewrite`` that was stopped. Call this before reading rows that will be rewritten."""
+    def recover(self) -> Partitions:
+        """Finish a stopped ``rewrite`` and return its folders. Call this before reading rows to rewrite."""
+        recovered = []
         for name in Folder(self.spark, f"{self.path}/{_PENDING}").names():
             pending = Folder(self.spark, f"{self.path}/{_PENDING}/{name}")
             if pending.holds(_MANIFEST) and not pending.holds(_RECOVERED):
                 log.warning("finishing the interrupted update %s", pending.path)
-                self._apply(pending)
+                recovered += self._apply(pending)
                 pending.add_json(_RECOVERED, True)
+        return recovered
 
-    def _apply(self, pending: Folder) -> None:
+    def _apply(self, pending: Folder) -> Partitions:
         saved = self.spark.read.schema(self.schema).parquet(f"{pending.path}/rows")
-        self._overwrite(saved, pending.read_json(_MANIFEST))
+        manifest = pending.read_json(_MANIFEST)
+        self._overwrite(saved, manifest["partitions"])
+        if manifest["label"] and not self.has_applied(manifest["label"]):
+            Folder(self.spark, f"{self.path}/{_APPLIED}").add_json(manifest["label"], manifest)
+        return manifest["partitions"]
 
     def _overwrite(self, rows: DataFrame, partitions: Partitions) -> None:
         filled = self._write_folders(rows, "overwrite")

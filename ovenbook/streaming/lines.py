@@ -53,7 +53,7 @@ class EnrichedLines:
         menu = full_menu(categories, ingredients)
 
         def store(lines: DataFrame, batch: int) -> None:
-            self._lines.replace_one(enrich(lines, menu), batch)
+            self._lines.replace_one(enrich(widened(lines), menu), batch)
 
         return [each_batch(uploads.drop("received_at"), f"{self._root}/checkpoint", store)]
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ovenbook.functions.columns import named, total
+from ovenbook.functions.columns import named
 from ovenbook.functions.dates import clock_micros
-from ovenbook.functions.money import line_total
+from ovenbook.functions.money import REVERSIBLE_PARTS, amount_from_parts, line_total, reversible_parts
 from ovenbook.operators.menu import lowest_category
+from ovenbook.operators.totals import sums_by
 from ovenbook.sources.parquet import replace_dataset
 from ovenbook.sources.partitioned import PartitionedDataset
 from ovenbook.sources.scratch import scratch_path
@@ -28,10 +29,7 @@ from ovenbook.streaming.running import CATCH_UP, Pace, each_batch
 _BLOCK_BITS = 7
 _SHARE = "category string, units bigint, revenue double"
 _STATE = f"orders array<struct<order_id bigint, received bigint, upload_id bigint, shares array<struct<{_SHARE}>>>>"
-_CHANGES = (
-    "category string, order_count bigint, units bigint, revenue decimal(38,8), "
-    "plus_infinite bigint, minus_infinite bigint, batch bigint"
-)
+_CHANGES = f"category string, order_count bigint, units bigint, {REVERSIBLE_PARTS}, batch bigint"
 
 
 class LiveRevenue:
@@ -47,25 +45,15 @@ class LiveRevenue:
         return [each_batch(_order_changes(lines), f"{self._root}/checkpoint", self.store)]
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        """Revenue is kept in a form that cancels exactly: as a decimal, with infinities and NaN counted."""
+        # pandas hands NaN back as null.
         sign, revenue = F.col("sign"), F.coalesce("revenue", F.lit(math.nan))
-        amounts = {
-            "order_count": sign,
-            "units": sign * F.col("units"),
-            "revenue": (sign * revenue).try_cast("decimal(38,8)"),
-            "plus_infinite": F.when(revenue.isin(math.inf, math.nan), sign),
-            "minus_infinite": F.when(revenue.isin(-math.inf, math.nan), sign),
-        }
-        sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-        self._changes.replace_one(changes.groupBy("category").agg(*sums), batch)
+        amounts = {"order_count": sign, "units": sign * F.col("units"), **reversible_parts(revenue, sign)}
+        self._changes.replace_one(sums_by(changes.select("category", *named(amounts)), "category"), batch)
         replace_dataset(self.read(), f"{self._root}/totals")
 
     def read(self) -> DataFrame:
-        revenue = total("revenue").cast("double")
-        for counter, infinity in (("plus_infinite", math.inf), ("minus_infinite", -math.inf)):
-            revenue += F.when(F.sum(counter) > 0, infinity).otherwise(0.0)
-        figures = {"order_count": F.sum("order_count"), "units": F.sum("units"), "total_revenue": revenue}
-        return self._changes.read().groupBy("category").agg(*named(figures)).where(F.col("order_count") > 0)
+        totals = sums_by(self._changes.read().drop("batch"), "category").where(F.col("order_count") > 0)
+        return totals.select("category", "order_count", "units", amount_from_parts().alias("total_revenue"))
 
 
 def _order_changes(lines: DataFrame) -> DataFrame:
@@ -110,7 +98,8 @@ def _order_changes(lines: DataFrame) -> DataFrame:
             "revenue": F.zeroifnull(F.when(is_sold, line_total())),
         }
     )
-    merged = combined(amounts, ["block", "order_id", "received", "upload_id", "category"], ["units", "revenue"])
+    keys = ["block", "order_id", "received", "upload_id", "category"]
+    merged = combined(amounts, keys, sums=["units", "revenue"], version=["received", "upload_id"])
     return merged.groupBy("block").applyInPandasWithState(
         update, f"sign bigint, {_SHARE}", _STATE, "update", GroupStateTimeout.NoTimeout
     )

@@ -1,5 +1,6 @@
 """Starting streams. A job is a list of writers whose checkpoints lie beside its outputs."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from ovenbook.operators.spreading import task_count
 from ovenbook.sources.tables import stream_table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class Pace:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         running = []
         try:
-            with _state_defaults(spark):
+            with _starting, _state_defaults(spark):
                 for writer in writers:
                     running.append(writer.trigger(**trigger).start())
             while running:

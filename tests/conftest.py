@@ -55,3 +55,8 @@ def realistic_dir(data_root):
 @pytest.fixture(params=["realistic_dir", "awkward_dir", "empty_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return str(data_root / "sf0.001")

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ovenbook.models import addons, category_guess, forecasts, offers, prices, segments
 from ovenbook.models.holdout import DEFAULT_CUTOFF
@@ -37,6 +38,16 @@ def test_forecasts_beat_their_baselines(spark, realistic_dir, tmp_path):
         assert scored.model < 0.8 * scored.baseline
 
 
+def test_one_enormous_day_hardly_moves_the_forecasts(spark, realistic_dir):
+    sales = read_table(spark, realistic_dir, "pizza_sales")
+    with_festival = sales.union(sales.withColumn("order_date", F.lit("2014-12-20")))
+    for model in FORECASTS:
+        usual, disturbed = (
+            sum(row[-1] for row in model(lines, DEFAULT_CUTOFF).collect()) for lines in (sales, with_festival)
+        )
+        assert disturbed == pytest.approx(usual, rel=0.1)
+
+
 def test_guessed_categories_are_training_labels(spark, any_dir):
     guesses = category_guess.run_category_from_ingredients(spark, any_dir)
     assert_matches_sql(guesses.drop("predicted_category"), any_dir, statement("ovenbook.models", "labelled_pizzas"))
@@ -69,6 +80,14 @@ def test_recipe_prices_solve_the_ridge_equations(spark, any_dir):
         assert [saved[entry] for entry in (None, *pantry)] == pytest.approx(weights, abs=1e-8)
 
 
+def test_the_solver_for_many_ingredients_finds_the_same_prices(spark, awkward_dir, monkeypatch):
+    tables = read_tables(spark, awkward_dir, "pizza_sales", "pizza_ingredients")
+    direct = dict(prices.fit_recipe_prices(*tables).pizzas.drop("usual_price").collect())
+    monkeypatch.setattr(prices, "_DIRECT_SOLVER_FEATURES", 0)
+    iterative = dict(prices.fit_recipe_prices(*tables).pizzas.drop("usual_price").collect())
+    assert len(set(direct.values())) > 1 and iterative == pytest.approx(direct, rel=1e-7)
+
+
 def test_equal_recipes_get_the_mean_price(spark):
     sales = frame(spark, "pizza_sales", [line(pizza="a", price=8.0), line(pizza="b", price=12.0)] * 3)
     fit = prices.fit_recipe_prices(sales, frame(spark, "pizza_ingredients", [("a", ["ham"]), ("b", ["Ham"])]))
