@@ -9,10 +9,11 @@ from ovenbook.functions.columns import total
 from ovenbook.models.holdout import DEFAULT_CUTOFF, Scored
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import by_hour, dated, sold
+from ovenbook.operators.menu import recipes
 from ovenbook.operators.totals import hour_grid, overall, sums_by
 from ovenbook.sources.parquet import replace_dataset
 from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, scratch_path
-from ovenbook.sources.tables import read_table
+from ovenbook.sources.tables import read_table, read_tables
 
 _WEEKS_AHEAD = 4
 # Each week counts this much as the week after it.
@@ -55,6 +56,14 @@ def weekly_pizza_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def weekly_ingredient_forecast(sales: DataFrame, ingredients: DataFrame, cutoff: date) -> DataFrame:
+    """The portions of each ingredient that the pizza forecast implies, beside the actual and baseline ones."""
+    pizzas = weekly_pizza_forecast(sales, cutoff).join(recipes(ingredients), "pizza_name")
+    portions = [F.col(f"{kind}_units").alias(f"{kind}_portions") for kind in ("actual", "baseline", "forecast")]
+    uses = pizzas.select(F.explode("recipe").alias("ingredient"), "week_start", *portions)
+    return sums_by(uses, "ingredient", "week_start")
+
+
 def hourly_order_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     """The orders in each hour of four weeks: actual, forecast, and that hour's overall mean as a baseline.
 
@@ -102,7 +111,7 @@ def _days_from(cutoff: date) -> Column:
 
 
 def save_forecast(forecast: DataFrame, path: str, figure: str, power: int) -> Scored:
-    """Write a forecast of ``units`` or ``orders``, summing its errors and the baseline's to ``power``."""
+    """Write a forecast of a ``figure``, such as units, summing its errors and the baseline's to ``power``."""
     errors = {
         column: total(F.pow(F.abs(F.col(f"{column}_{figure}") - F.col(f"actual_{figure}")), F.lit(power)))
         for column in ("forecast", "baseline")
@@ -120,6 +129,14 @@ def run_pizza_demand_forecast(
     return save_forecast(forecast, output or scratch_path(spark, "pizza_forecast"), "units", power=1).report()
 
 
+def run_ingredient_demand_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Forecast every ingredient's weekly portions four weeks ahead for purchasing, and test that forecast."""
+    forecast = weekly_ingredient_forecast(*read_tables(spark, data_dir, "pizza_sales", "pizza_ingredients"), cutoff)
+    return save_forecast(forecast, output or scratch_path(spark, "purchases"), "portions", power=1).report()
+
+
 def run_hourly_demand_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -88,7 +88,7 @@ class Baskets:
         pairs = self.ordinary_pairs()
         if self.bulk is not None:
             pairs = _with_bulk_orders(pairs, self.bulk, min_orders)
-        return pairs.where(F.col("orders") >= min_orders)
+        return checkpoint(pairs.where(F.col("orders") >= min_orders))
 
 
 def _with_bulk_orders(pairs: DataFrame, bulk: DataFrame, min_orders: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.links import both_ways
-from ovenbook.sources.scratch import materialize_measuring
+from ovenbook.sources.scratch import materialize, materialize_measuring
 
 
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
         if not left["links"]:
             break
         moves = _lowest_neighbours(links, seed)
-        rows = _moved(rows, moves)
+        rows = _moved(rows, moves) if moves.is_small else materialize(_moved(rows, moves))
         links = _moved(_moved(links, moves).select("other", "component").toDF("component", "other"), moves)
     return rows
 

@@ -52,9 +52,14 @@ class Lookup:
         return self._join_splitting(facts, facts if typical is None else typical, how)
 
     def totals(
-        self, facts: DataFrame, by: Sequence[str], sums: Mapping[str, Column], how: str = "left"
+        self,
+        facts: DataFrame,
+        by: Sequence[str],
+        sums: Mapping[str, Column],
+        how: str = "left",
+        times: Column | int = 1,
     ) -> DataFrame:
-        """Sums over ``facts``, grouped ``by`` columns of either side of the join.
+        """Sums over ``facts``, grouped ``by`` columns of either side and weighted by the table's ``times``.
 
         If the join needs a shuffle, the facts are summed per key first, which leaves no key hot as long
         as their own grouping columns have few values, as days do.
@@ -65,7 +70,7 @@ class Lookup:
             joined = self.join(facts, how)
         else:
             joined = sums_by(facts, *self.keys, *own).join(self.rows.hint("merge"), self.keys, how)
-        return sums_by(joined.select(*by, *sums), *by)
+        return sums_by(joined.select(*by, *((F.col(name) * times).alias(name) for name in sums)), *by)
 
     def _join_splitting(self, facts: DataFrame, typical: DataFrame, how: str) -> DataFrame:
         """Deal each hot key's facts to several tasks, and give each of these the key's lookup rows."""

@@ -9,9 +9,9 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.schemas import CATEGORY_TEXT_WIDTH
 
 
-def every_category(categories: DataFrame) -> Lookup:
-    """The category table as it is: a line counts once for each row of its pizza."""
-    return Lookup(categories.select("pizza_name", "category"), "pizza_name")
+def category_listings(categories: DataFrame) -> DataFrame:
+    """Each different ``pizza_name, category`` with its number of ``listings``."""
+    return categories.groupBy("pizza_name", "category").agg(F.count("*").alias("listings"))
 
 
 def lowest_category(categories: DataFrame) -> Lookup:

@@ -7,6 +7,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenbook.functions.columns import total
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spreading import task_count
 from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, materialize, materialize_measuring
@@ -15,7 +16,7 @@ _STEPS_PER_CYCLE = 12
 _MAX_CYCLES = 50
 _FLOWS_PER_CHECKPOINT = 4
 # The links of a node with more than this are split, so that several tasks share them.
-_LINKS_PER_PIECE = 100_000
+_LINKS_PER_PIECE = 50_000
 
 Flow = Callable[[DataFrame], DataFrame]
 
@@ -28,9 +29,9 @@ def pagerank(
     ``edges`` has ``source, target, weight`` in both directions. ``cliques`` has ``clique, member, size``,
     each clique standing for an edge of weight 1 between any two of its members.
     """
-    nodes, count = _numbered_nodes(edges, cliques)
-    names, uniform = nodes.dropna(subset="name"), 1 / max(count, 1)
-    loop = _loop_session(edges.sparkSession)
+    nodes, size = checkpoint_measuring(_numbered_nodes(edges, cliques), names=F.count("name"), links=total("links"))
+    names, uniform = nodes.dropna(subset="name"), 1 / max(size["names"], 1)
+    loop = _loop_session(edges.sparkSession, size["links"])
     # The share of the error that is left after a cycle, at most.
     error_left = 1 / math.cosh(_STEPS_PER_CYCLE * math.acosh(1 / damping))
     scores = materialize(names.select("node", "pieces", F.lit(uniform).alias("score")), loop)
@@ -47,14 +48,14 @@ def pagerank(
     raise RuntimeError(f"PageRank did not reach a relative error of {tolerance}")
 
 
-def _loop_session(spark: SparkSession) -> SparkSession:
+def _loop_session(spark: SparkSession, links: int) -> SparkSession:
     """A twin session in which a chain of steps is planned once, not after each, and steps share their code."""
     loop = spark.newSession()
     for name, value in spark.conf.getAll.items() - loop.conf.getAll.items():
         loop.conf.set(name, value)
     loop.conf.set("spark.sql.adaptive.enabled", "false")
     loop.conf.set("spark.sql.codegen.useIdInClassName", "false")
-    loop.conf.set("spark.sql.shuffle.partitions", task_count(spark))
+    loop.conf.set("spark.sql.shuffle.partitions", min(task_count(spark), 2 + links // _LINKS_PER_PIECE))
     return loop
 
 
@@ -99,8 +100,8 @@ def _flow(links: DataFrame, sent: Column, kept: Column) -> Flow:
     return flow
 
 
-def _numbered_nodes(edges: DataFrame, cliques: DataFrame | None) -> tuple[DataFrame, int]:
-    """One ``node`` per name and per clique, with its ``total_weight``; and the number of names."""
+def _numbered_nodes(edges: DataFrame, cliques: DataFrame | None) -> DataFrame:
+    """One ``node`` per name and per clique, with its ``total_weight`` and the ``pieces`` of its ``links``."""
     ends = edges.select(F.col("source").alias("name"), "weight", F.lit(0).alias("memberships"))
     keys = ["name"]
     if cliques is not None:
@@ -110,11 +111,10 @@ def _numbered_nodes(edges: DataFrame, cliques: DataFrame | None) -> tuple[DataFr
     nodes = ends.groupBy(*keys).agg(
         F.sum("weight").alias("total_weight"),
         F.sum("memberships").alias("memberships"),
-        F.ceil(F.count("*") / _LINKS_PER_PIECE).cast("int").alias("pieces"),
+        F.count("*").alias("links"),
     )
-    numbered = nodes.withColumn("node", F.monotonically_increasing_id())
-    numbered, measured = checkpoint_measuring(numbered, names=F.count("name"))
-    return numbered, measured["names"]
+    pieces = F.ceil(F.col("links") / _LINKS_PER_PIECE).cast("int")
+    return nodes.withColumns({"node": F.monotonically_increasing_id(), "pieces": pieces})
 
 
 def _links(nodes: DataFrame, edges: DataFrame, cliques: DataFrame | None) -> list[DataFrame]:

@@ -27,6 +27,25 @@ def daily_list_prices(sales: DataFrame) -> DataFrame:
     return dated(counts.groupBy("pizza_name", "order_date").agg(list_cents)).drop("order_date")
 
 
+def with_price_basis(counts: DataFrame) -> DataFrame:
+    """Label the ``count`` of lines per ``pizza_name, order_date, quantity, cents`` with its ``price_basis``.
+
+    That is ``unit`` if the price is the day's list price, ``line`` if it is already the line's total,
+    ``other`` if it is neither, and ``unknown`` if no single pizza was sold that day. A pizza's day has one
+    row per different quantity and price, however much it sells.
+    """
+    quantity, price, unit = F.col("quantity"), F.col("cents"), F.col("unit_cents")
+    list_price = commonest(F.when(quantity == 1, price), F.col("count"))
+    basis = (
+        F.when(unit.isNull(), "unknown")
+        .when(price == unit, "unit")
+        .when(price == quantity * unit, "line")
+        .otherwise("other")
+    )
+    priced = counts.withColumn("unit_cents", list_price.over(Window.partitionBy("pizza_name", "order_date")))
+    return priced.withColumn("price_basis", basis)
+
+
 def price_periods(list_prices: DataFrame) -> DataFrame:
     """Runs of a pizza's priced days with one price: ``first_day, last_day, list_cents, priced_days``."""
     by_day = Window.partitionBy("pizza_name").orderBy("order_day")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import nulls_last, total
 from ovenbook.operators.joins import Lookup
-from ovenbook.operators.menu import every_category, lowest_list
+from ovenbook.operators.menu import category_listings, lowest_list
 from ovenbook.operators.sequences import in_sequence
 from ovenbook.periods import Period
 
@@ -55,9 +55,13 @@ def with_lowest_list(lines: DataFrame, ingredients: DataFrame) -> DataFrame:
     return Lookup(lowest_list(ingredients), "pizza_name").join(lines)
 
 
-def category_orders(lines: DataFrame, categories: DataFrame, measure: str = "lines") -> DataFrame:
+def category_orders(
+    lines: DataFrame, categories: DataFrame, measure: str = "lines", per: Sequence[str] = ()
+) -> DataFrame:
     """``category, total_orders``. A line counts once per category row of its pizza, or else under null."""
-    return every_category(categories).totals(lines, ["category"], {"total_orders": _amount(measure)})
+    listed = Lookup(category_listings(categories), "pizza_name")
+    times = F.coalesce("listings", F.lit(1))
+    return listed.totals(lines, [*per, "category"], {"total_orders": _amount(measure)}, times=times)
 
 
 def category_ranking(

@@ -42,7 +42,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
         lambda: _long_candidates(sized, threshold),
         lambda: Lookup(sets.select("name", "items"), "name"),
     )
-    one_side = contents.join(short.union(long).distinct().toDF("partner", "name"))
+    one_side = contents.join(checkpoint(short.union(long).distinct()).toDF("partner", "name"))
     both_sides = contents.join(one_side.select("partner", "name", "items").toDF("name", "partner", "theirs"))
     shared, either = F.col("shared_count"), F.col("sizes") - F.col("shared_count")
     return (

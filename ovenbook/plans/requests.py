@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from ovenbook.operators.day_ranges import totals_over_ranges
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated
-from ovenbook.operators.menu import every_category
-from ovenbook.operators.questions import first_line_per_moment, with_lowest_list, with_place
+from ovenbook.operators.questions import category_orders, first_line_per_moment, with_lowest_list, with_place
 from ovenbook.sources.parquet import replace_dataset
 from ovenbook.sources.scratch import scratch_path
 from ovenbook.sources.tables import read_tables
@@ -44,7 +43,7 @@ def category_ranking_requests(requests: DataFrame, sales: DataFrame, categories:
     """``request_id, category, total_orders, place``: the categories ranked by lines in each period."""
     keys = ["start_date", "end_date"]
     asked = _of_kind(requests, "category_ranking").where(F.col("start_date") <= F.col("end_date"))
-    daily = every_category(categories).totals(sales, ["order_date", "category"], {"total_orders": F.lit(1)})
+    daily = category_orders(sales, categories, per=["order_date"])
     counts = totals_over_ranges(asked.select(*keys).distinct(), dated(daily), ["category"], "total_orders")
     answered = Lookup(with_place(counts, keys), *keys).join(asked, "inner")
     return answered.select("request_id", "category", "total_orders", "place")

@@ -1,40 +1,27 @@
 """Prices that cannot be right."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import computed_once
 from ovenbook.functions.money import cents, is_charged
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated, sold
-from ovenbook.operators.prices import commonest, usual_prices
+from ovenbook.operators.prices import usual_prices, with_price_basis
 from ovenbook.schemas import SALES_COLUMNS
 from ovenbook.sources.tables import read_table
 
 
 def price_basis_audit(sales: DataFrame) -> DataFrame:
-    """Per pizza, its lines of several units by what their price turns out to be, with their revenue.
-
-    The ``price_basis`` is ``unit`` if the price is that day's price of one pizza, ``line`` if it is already
-    the line's total, ``other`` if it is neither, and ``unknown`` if no single pizza was sold that day.
-    """
-    quantity, price, lines, unit = F.col("quantity"), F.col("cents"), F.col("count"), F.col("unit_cents")
+    """Per pizza, its lines of several units by ``price_basis``, with their revenue as stated and corrected."""
+    quantity, price, lines = F.col("quantity"), F.col("cents"), F.col("count")
     charged = sold(sales, "pizza_name").where(is_charged(F.col("price")))
-    # After this count, a pizza's day has one row per different quantity and price, however much it sells.
     counts = charged.groupBy("pizza_name", "order_date", quantity, cents(F.col("price")).alias("cents")).count()
-    unit_price = commonest(F.when(quantity == 1, price), lines)
-    priced = dated(counts).withColumn("unit_cents", unit_price.over(Window.partitionBy("pizza_name", "order_day")))
-
-    basis = (
-        F.when(unit.isNull(), "unknown")
-        .when(price == unit, "unit")
-        .when(price == quantity * unit, "line")
-        .otherwise("other")
-    )
-    corrected = F.when(basis == "line", price).otherwise(quantity * price)
+    corrected = F.when(F.col("price_basis") == "line", price).otherwise(quantity * price)
     return (
-        priced.where(quantity > 1)
-        .groupBy("pizza_name", basis.alias("price_basis"))
+        with_price_basis(dated(counts))
+        .where(quantity > 1)
+        .groupBy("pizza_name", "price_basis")
         .agg(
             F.sum(lines).alias("line_count"),
             (F.sum(price * quantity * lines) / 100).alias("stated_revenue"),

@@ -11,7 +11,6 @@ from ovenbook.operators import questions
 from ovenbook.operators.enrich import enrich, enriched_revenue, full_menu, revenue_per
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import sold
-from ovenbook.operators.menu import every_category
 from ovenbook.operators.spreading import task_count
 from ovenbook.periods import DEFAULT_PERIOD, Period
 from ovenbook.plans.analytics import DEFAULT_QUESTIONS
@@ -92,7 +91,7 @@ def run_line_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_lines_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join every line to its category rows; a line without any stays."""
     sales, categories = read_tables(spark, data_dir, "pizza_sales", "pizza_categories")
-    return every_category(categories).join(sales)
+    return Lookup(categories, "pizza_name").join(sales)
 
 
 def run_lines_with_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:

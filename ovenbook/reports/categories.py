@@ -9,8 +9,8 @@ from ovenbook.functions.money import cents, line_total
 from ovenbook.operators.category_changes import effective_loads
 from ovenbook.operators.joins import Lookup, join_null_safe
 from ovenbook.operators.lines import by_month, dated, sold
-from ovenbook.operators.menu import every_category, lowest_category
-from ovenbook.operators.questions import most_sold_first
+from ovenbook.operators.menu import lowest_category
+from ovenbook.operators.questions import category_orders, most_sold_first
 from ovenbook.operators.ranks import top_per_group
 from ovenbook.operators.sequences import in_sequence
 from ovenbook.operators.totals import overall
@@ -39,13 +39,12 @@ def top_pizzas_per_category(sales: DataFrame, categories: DataFrame, count: int
 
 def rolling_top_category(sales: DataFrame, categories: DataFrame, days: int = 8) -> DataFrame:
     """The category with the most lines in every period of ``days``, and its lead over the runner-up."""
-    counts = every_category(categories).totals(sales, ["order_date", "category"], {"lines": F.lit(1)})
-    daily = checkpoint(dated(counts))
+    daily = checkpoint(dated(category_orders(sales, categories, per=["order_date"])))
     periods = (
         daily.withColumn("end_day", F.explode(F.sequence("order_day", F.date_add("order_day", days - 1))))
         .where(F.col("end_day") <= overall(daily, F.max("order_day")))
         .groupBy("end_day", "category")
-        .agg(F.sum("lines").alias("total_orders"))
+        .agg(F.sum("total_orders").alias("total_orders"))
     )
     runner_up = total(F.when(F.col("place") == 2, F.col("total_orders")))
     return (

@@ -22,4 +22,6 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     """A table as a stream of the files that appear in it."""
     # The file source insists on a folder unless it is given a pattern; a pattern also matches one file.
     pattern = f"{data_dir}/{{{table}}}.parquet"
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default, a file that is moved in with a modification time of over a week ago would be skipped.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(TABLES[table]).options(**options).parquet(pattern)

@@ -70,7 +70,8 @@ class DistinctLines:
     def writers(self, uploads: DataFrame) -> list[DataStreamWriter]:
         """Rows without an order id cannot be told from their resends, and go to ``without_order_id``."""
         root, anonymous = self._root, F.col("order_id").isNull()
-        lines = first_seen(uploads.where(~anonymous), *SALES_COLUMNS)
+        # The state store compares bytes, and adding zero gives -0.0 those of 0.0.
+        lines = first_seen(uploads.where(~anonymous).withColumn("price", F.col("price") + 0.0), *SALES_COLUMNS)
         return [
             appending(lines, f"{root}/checkpoint", f"{root}/lines"),
             appending(uploads.where(anonymous), f"{root}/side_checkpoint", f"{root}/without_order_id"),

@@ -38,6 +38,17 @@ def test_forecasts_beat_their_baselines(spark, realistic_dir, tmp_path):
         assert scored.model < 0.8 * scored.baseline
 
 
+def test_the_ingredient_forecast_adds_up_the_usage_and_beats_its_baseline(spark, realistic_dir):
+    rows = forecasts.run_ingredient_demand_forecast(spark, realistic_dir).collect()
+    _, usage = query(realistic_dir, statement("ovenbook.reports", "ingredient_daily_usage"))
+    used = Counter()
+    for day, ingredient, portions, _ in usage:
+        used[ingredient, day - timedelta((day - DEFAULT_CUTOFF).days % 7)] += portions
+    assert all(row.actual_portions == used[row[:2]] for row in rows)
+    baseline, forecast = (sum(abs(row[column] - row.actual_portions) for row in rows) for column in (3, 4))
+    assert forecast < 0.9 * baseline
+
+
 def test_one_enormous_day_hardly_moves_the_forecasts(spark, realistic_dir):
     sales = read_table(spark, realistic_dir, "pizza_sales")
     with_festival = sales.union(sales.withColumn("order_date", F.lit("2014-12-20")))
