@@ -52,7 +52,8 @@ def _loop_session(spark: SparkSession, links: int) -> SparkSession:
     """A twin session in which a chain of steps is planned once, not after each, and steps share their code."""
     loop = spark.newSession()
     for name, value in spark.conf.getAll.items() - loop.conf.getAll.items():
-        loop.conf.set(name, value)
+        if loop.conf.isModifiable(name) or not name.startswith("spark."):
+            loop.conf.set(name, value)
     loop.conf.set("spark.sql.adaptive.enabled", "false")
     loop.conf.set("spark.sql.codegen.useIdInClassName", "false")
     loop.conf.set("spark.sql.shuffle.partitions", min(task_count(spark), 2 + links // _LINKS_PER_PIECE))

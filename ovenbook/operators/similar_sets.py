@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenbook.concurrency import together
-from ovenbook.functions.columns import whole_quotient
+from ovenbook.functions.columns import computed_once, whole_quotient
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.links import both_ways
 from ovenbook.operators.ranks import top_per_group
@@ -58,18 +58,25 @@ def similar_sets(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
 
 
 def _short_candidates(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
-    subsets = _subsets(spread(sets, "name"), threshold)
-    common = Lookup(subsets.groupBy("subset").count().where(F.col("count") > 1).select("subset"), "subset")
-    holders = checkpoint(common.join(subsets, "semi"))
+    size, overlap = F.col("size"), F.col("subset_size")
+
+    def suffices(one_size: Column, other_size: Column) -> Column:
+        return _reaches(overlap, one_size + other_size - overlap, threshold)
+
+    # Most subsets have one holder, or only holders too large to be made similar by them.
+    subsets, smallest = _subsets(spread(sets, "name"), threshold), F.col("smallest")
+    tally = subsets.groupBy("subset", overlap).agg(F.count("*").alias("holders"), F.min(size).alias("smallest"))
+    useful = tally.where((F.col("holders") > 1) & suffices(smallest, smallest)).select("subset", smallest)
+    holders = checkpoint(Lookup(useful, "subset").join(subsets, "inner").where(suffices(size, smallest)))
+
     # One more than wanted, as a set may be among the first itself.
     first = top_per_group(holders, ["subset", "size"], [F.col("name")], best + 1)
     leaders = first.select("subset", F.col("name").alias("partner"), F.col("size").alias("partner_size"))
-    overlap = F.col("subset_size")
     return (
         Lookup(leaders, "subset")
         .join(holders, "inner")
         .where(F.col("name") != F.col("partner"))
-        .where(_reaches(overlap, F.col("size") + F.col("partner_size") - overlap, threshold))
+        .where(suffices(size, F.col("partner_size")))
         .select("name", "partner")
     )
 
@@ -83,7 +90,7 @@ def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         sets.select("name", size, F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
         .withColumn("mask", F.explode(masks))
         .where(_reaches(F.bit_count(mask), size, threshold))
-        .withColumn("subset", reduce(lambda left, right: left.bitwiseXOR(right), chosen))
+        .withColumn("subset", computed_once(reduce(lambda left, right: left.bitwiseXOR(right), chosen)))
         .select("name", size, "subset", F.bit_count(mask).alias("subset_size"))
     )
 

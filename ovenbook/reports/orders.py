@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ovenbook.functions.columns import whole_quotient
+from ovenbook.functions.columns import computed_once, whole_quotient
 from ovenbook.functions.dates import clock_second, moment_at
 from ovenbook.functions.money import is_finite, line_total
 from ovenbook.operators.joins import Lookup
@@ -21,12 +21,12 @@ _LOTTERY_BAND_BITS = 12
 
 def order_totals(sales: DataFrame) -> DataFrame:
     """One row per order: its earliest moment, lines, units, price and different pizzas."""
-    first_second = F.min(clock_second(F.col("order_date"), F.col("order_time")))
     return (
         sold(sales, "order_id")
+        .withColumn("order_second", computed_once(clock_second(F.col("order_date"), F.col("order_time"))))
         .groupBy("order_id")
         .agg(
-            moment_at(first_second).alias("ordered_at"),
+            moment_at(F.min("order_second")).alias("ordered_at"),
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("units"),
             F.sum(line_total()).alias("total_price"),

@@ -2,8 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-# None of these is needed for right results; they cut start-up and planning time.
-QUICK_START = {
+# None of these is needed for right results.
+_SETTINGS = {
+    # A stream that runs for months makes checkpoints in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site costs a dozen calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # ICU's case tables take several seconds to load in every JVM.
@@ -15,4 +17,4 @@ QUICK_START = {
 
 def session_builder(name: str) -> SparkSession.Builder:
     """A builder that leaves the master, memory, jars and ``spark.checkpoint.dir`` to the deployment."""
-    return SparkSession.builder.appName(name).config(map=QUICK_START)
+    return SparkSession.builder.appName(name).config(map=_SETTINGS)

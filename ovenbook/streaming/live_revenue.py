@@ -4,31 +4,21 @@ The state store remembers what each order currently adds to each category. When
 are taken back and the new ones added, so a batch costs the same however long the stream has run.
 """
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ovenbook.functions.columns import named
-from ovenbook.functions.dates import clock_micros
-from ovenbook.functions.money import REVERSIBLE_PARTS, amount_from_parts, line_total, reversible_parts
+from ovenbook.functions.money import REVERSIBLE_PARTS, amount_from_parts, reversible_parts
 from ovenbook.operators.menu import lowest_category
 from ovenbook.operators.totals import sums_by
 from ovenbook.sources.parquet import replace_dataset
 from ovenbook.sources.partitioned import PartitionedDataset
 from ovenbook.sources.scratch import scratch_path
 from ovenbook.sources.tables import read_tables
-from ovenbook.streaming.combining import combined
+from ovenbook.streaming.order_shares import share_changes
 from ovenbook.streaming.running import CATCH_UP, Pace, each_batch
 
-# 2**7 consecutive orders share a state entry, which spares a Python call per order.
-_BLOCK_BITS = 7
-_SHARE = "category string, units bigint, revenue double"
-_STATE = f"orders array<struct<order_id bigint, received bigint, upload_id bigint, shares array<struct<{_SHARE}>>>>"
 _CHANGES = f"category string, order_count bigint, units bigint, {REVERSIBLE_PARTS}, batch bigint"
 
 
@@ -42,11 +32,10 @@ class LiveRevenue:
     def writers(self, uploads: DataFrame, categories: DataFrame, past: DataFrame) -> list[DataStreamWriter]:
         """``past`` uploads show which pizzas are hot, in case the category table is too large to broadcast."""
         lines = lowest_category(categories).join(uploads.where(F.col("order_id").isNotNull()), typical=past)
-        return [each_batch(_order_changes(lines), f"{self._root}/checkpoint", self.store)]
+        return [each_batch(share_changes(lines), f"{self._root}/checkpoint", self.store)]
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        # pandas hands NaN back as null.
-        sign, revenue = F.col("sign"), F.coalesce("revenue", F.lit(math.nan))
+        sign, revenue = F.col("sign"), F.col("revenue")
         amounts = {"order_count": sign, "units": sign * F.col("units"), **reversible_parts(revenue, sign)}
         self._changes.replace_one(sums_by(changes.select("category", *named(amounts)), "category"), batch)
         replace_dataset(self.read(), f"{self._root}/totals")
@@ -56,55 +45,6 @@ class LiveRevenue:
         return totals.select("category", "order_count", "units", amount_from_parts().alias("total_revenue"))
 
 
-def _order_changes(lines: DataFrame) -> DataFrame:
-    """For each order that a batch changes, its old shares with ``sign`` -1 and its new ones with 1.
-
-    An upload's rows may come in several batches. One without sold lines still replaces the order.
-    """
-
-    def update(_block: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored = state.get[0] if state.exists else []
-        versions = {order: (received, upload) for order, received, upload, _ in stored}
-        before = {order: {share[0]: tuple(share[1:]) for share in shares} for order, _, _, shares in stored}
-        after = {}
-        for batch in batches:
-            for _, order, received, upload, category, units, revenue in zip(*batch.to_dict("list").values()):
-                if order not in versions or (received, upload) > versions[order]:
-                    versions[order], after[order] = (received, upload), {}
-                if (received, upload) == versions[order] and units:
-                    shares = after.setdefault(order, dict(before.get(order, {})))
-                    held_units, held_revenue = shares.get(category, (0, 0.0))
-                    shares[category] = (held_units + units, held_revenue + revenue)
-
-        def listed(shares: dict) -> list[tuple]:
-            return [(category, *amounts) for category, amounts in shares.items()]
-
-        state.update(([(order, *versions[order], listed(shares)) for order, shares in (before | after).items()],))
-        changes = [
-            (sign, *share)
-            for order in after
-            for sign, shares in ((-1, before.get(order, {})), (1, after[order]))
-            for share in listed(shares)
-        ]
-        if changes:
-            yield pd.DataFrame(changes, columns=["sign", "category", "units", "revenue"])
-
-    is_sold = F.col("quantity") > 0
-    amounts = lines.withColumns(
-        {
-            "block": F.shiftright("order_id", _BLOCK_BITS),
-            "received": clock_micros(F.col("received_at")),
-            "units": F.when(is_sold, F.col("quantity")).otherwise(0).cast("bigint"),
-            "revenue": F.zeroifnull(F.when(is_sold, line_total())),
-        }
-    )
-    keys = ["block", "order_id", "received", "upload_id", "category"]
-    merged = combined(amounts, keys, sums=["units", "revenue"], version=["received", "upload_id"])
-    return merged.groupBy("block").applyInPandasWithState(
-        update, f"sign bigint, {_SHARE}", _STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-
 def run_stream_category_revenue(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -1,0 +1,89 @@
+"""A stateful operator that follows what each order currently adds to each category."""
+
+import sys
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ovenbook.functions.dates import clock_micros
+from ovenbook.functions.money import line_total
+from ovenbook.streaming.combining import combined
+
+# The code below travels with its tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# 2**8 consecutive orders share a state entry, which spares a Python call per order.
+_BLOCK_BITS = 8
+_SHARE = "category string, units bigint, revenue double"
+_STATE = f"orders array<struct<order_id bigint, version array<bigint>, shares array<struct<{_SHARE}>>>>"
+
+
+class _Order(NamedTuple):
+    """An order's latest version, and that version's units and revenue per category."""
+
+    version: tuple[int, ...]
+    shares: dict[str | None, tuple[int, float]]
+
+    def with_row(self, version: tuple[int, int], category: str | None, units: int, revenue: float) -> "_Order":
+        """A later version replaces the order even if it sells nothing; the same version adds to it."""
+        if version < self.version:
+            return self
+        shares = dict(self.shares) if version == self.version else {}
+        if units:
+            held_units, held_revenue = shares.get(category, (0, 0.0))
+            shares[category] = (held_units + units, held_revenue + revenue)
+        return self._replace(version=version, shares=shares)
+
+    def share_rows(self) -> list[tuple]:
+        return [(category, *amounts) for category, amounts in self.shares.items()]
+
+
+def share_changes(lines: DataFrame) -> DataFrame:
+    """``sign, category, units, revenue``: each changed order's old shares with -1 and its new ones with 1.
+
+    ``lines`` is a stream of upload rows that have an order id and a ``category``.
+    """
+    is_sold = F.col("quantity") > 0
+    amounts = lines.withColumns(
+        {
+            "block": F.shiftright("order_id", _BLOCK_BITS),
+            "received": clock_micros(F.col("received_at")),
+            "units": F.when(is_sold, F.col("quantity")).otherwise(0).cast("bigint"),
+            "revenue": F.zeroifnull(F.when(is_sold, line_total())),
+        }
+    )
+    keys = ["block", "order_id", "received", "upload_id", "category"]
+    merged = combined(amounts, keys, sums=["units", "revenue"], version=["received", "upload_id"])
+    changes = merged.groupBy("block").applyInPandasWithState(
+        _update_block, f"sign bigint, {_SHARE}", _STATE, "update", GroupStateTimeout.NoTimeout
+    )
+    # pandas hands NaN back as null.
+    return changes.withColumn("revenue", F.coalesce("revenue", F.lit(float("nan"))))
+
+
+def _update_block(_block: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    unseen = _Order(version=(), shares={})
+    before = {
+        order_id: _Order(tuple(version), {category: (units, revenue) for category, units, revenue in shares})
+        for order_id, version, shares in (state.get[0] if state.exists else [])
+    }
+    after = dict(before)
+    for batch in batches:
+        for _, order_id, received, upload_id, *share in zip(*(column.tolist() for _, column in batch.items())):
+            after[order_id] = after.get(order_id, unseen).with_row((received, upload_id), *share)
+    state.update(([(order_id, list(order.version), order.share_rows()) for order_id, order in after.items()],))
+
+    changes = [
+        (sign, *share)
+        for order_id, order in after.items()
+        if order is not before.get(order_id)
+        for sign, held in ((-1, before.get(order_id, unseen)), (1, order))
+        for share in held.share_rows()
+    ]
+    if changes:
+        yield pd.DataFrame(changes, columns=["sign", "category", "units", "revenue"])
