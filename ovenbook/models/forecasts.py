@@ -18,22 +18,29 @@ from ovenbook.sources.tables import read_table, read_tables
 _WEEKS_AHEAD = 4
 # Each week counts this much as the week after it.
 _WEEKLY_DECAY = 0.75
-_RECENT_WEEKS = 4
+_LEVEL_WEEKS = 8
+_RECENT_DAYS = 28
 
 
 def weekly_pizza_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each pizza's units in each of four weeks: actual, forecast, and the last week's as a baseline.
 
     The forecast is the pizza's exponentially smoothed share of all lines since its launch, times the median
-    units of the recent weeks. Neither a party order nor a festival lifts it for long.
+    lines of the last weeks, times the usual units per line. Neither a party order nor a festival lifts it.
     """
+    return _weekly_units(sales, cutoff).dropna(subset="forecast_units")
+
+
+def _weekly_units(sales: DataFrame, cutoff: date) -> DataFrame:
+    """The weekly forecast, which is null for the pizzas launched after the cutoff."""
     week, units = F.col("week"), F.col("units")
     lines = dated(sold(sales, "pizza_name")).withColumn("week", F.floor(_days_from(cutoff) / 7))
     weekly = checkpoint(
         lines.groupBy("pizza_name", week).agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
     )
     market = Lookup(sums_by(weekly.drop("pizza_name"), "week").toDF("week", "all_lines", "all_units"), "week")
-    level = overall(market.rows.where(week.between(-_RECENT_WEEKS, -1)), F.median("all_units"))
+    usual_lines = F.median(F.when(week >= -_LEVEL_WEEKS, F.col("all_lines")))
+    level = overall(market.rows.where(week < 0), usual_lines * F.sum("all_units") / F.sum("all_lines"))
 
     def units_in(number: int) -> Column:
         return total(F.when(week == number, units))
@@ -46,7 +53,7 @@ def weekly_pizza_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
         units_in(-1).alias("baseline_units"),
         F.array(*map(units_in, range(_WEEKS_AHEAD))).alias("actual"),
     )
-    ahead = pizzas.dropna(subset="share").select("*", F.posexplode("actual").alias("week", "actual_units"))
+    ahead = pizzas.select("*", F.posexplode("actual").alias("week", "actual_units"))
     return ahead.select(
         "pizza_name",
         F.date_add(F.lit(cutoff), week * 7).alias("week_start"),
@@ -58,7 +65,7 @@ def weekly_pizza_forecast(sales: DataFrame, cutoff: date) -> DataFrame:
 
 def weekly_ingredient_forecast(sales: DataFrame, ingredients: DataFrame, cutoff: date) -> DataFrame:
     """The portions of each ingredient that the pizza forecast implies, beside the actual and baseline ones."""
-    pizzas = weekly_pizza_forecast(sales, cutoff).join(recipes(ingredients), "pizza_name")
+    pizzas = _weekly_units(sales, cutoff).fillna(0).join(recipes(ingredients), "pizza_name")
     portions = [F.col(f"{kind}_units").alias(f"{kind}_portions") for kind in ("actual", "baseline", "forecast")]
     uses = pizzas.select(F.explode("recipe").alias("ingredient"), "week_start", *portions)
     return sums_by(uses, "ingredient", "week_start")
@@ -99,7 +106,7 @@ def _week_profile(training: DataFrame) -> DataFrame:
     """Per weekday and hour, all its ``past_orders``, and their number had each day been a usual recent one."""
     days = training.groupBy("day").agg(F.sum("orders").alias("day_orders")).withColumn("weekday", F.pmod("day", 7))
     days = days.withColumn("busyness", F.col("day_orders") / F.median("day_orders").over(Window.partitionBy("weekday")))
-    recent = F.coalesce(overall(days.where(F.col("day") >= -7 * _RECENT_WEEKS), F.median("busyness")), F.lit(1.0))
+    recent = F.coalesce(overall(days.where(F.col("day") >= -_RECENT_DAYS), F.median("busyness")), F.lit(1.0))
     levelled = training.join(days, "day").withColumn("levelled", F.col("orders") / F.col("busyness") * recent)
     return levelled.groupBy("weekday", "order_hour").agg(
         F.sum("orders").alias("past_orders"), F.sum("levelled").alias("levelled_orders")

@@ -88,9 +88,9 @@ def _cycle(links: list[DataFrame], damping: float, uniform: float) -> Iterator[F
 def _flow(links: DataFrame, sent: Column, kept: Column) -> Flow:
     """Give each node what it ``kept``, by its loop, and its links' shares of what their sources ``sent``."""
     piece = F.expr("explode(sequence(0, pieces - 1)) AS piece")
-    sender = [F.expr("node AS source"), piece, "pieces", sent.alias("sent"), kept.alias("kept")]
+    sender = [F.expr("node AS source"), piece, sent.alias("sent"), kept.alias("kept")]
     arrived = [
-        F.expr("max(if(source = target, pieces, 0)) AS pieces"),
+        F.expr("max(target_pieces) AS pieces"),
         F.expr("sum(sent * share + if(source = target, kept, 0)) AS score"),
     ]
 
@@ -124,8 +124,8 @@ def _links(nodes: DataFrame, edges: DataFrame, cliques: DataFrame | None) -> lis
     A clique hands its whole pool to every member, and the member's loop takes its own part out again.
     """
     end, per_weight = F.struct("node", "pieces", "total_weight"), 1 / F.col("from.total_weight")
-    loops = nodes.withColumns({"from": end, "to": end})
-    names = loops.dropna(subset="name")
+    ends = nodes.withColumns({"from": end, "to": end})
+    names = ends.dropna(subset="name")
     by_source = Lookup(names.select(F.col("name").alias("source"), "from"), "source")
     by_target = Lookup(names.select(F.col("name").alias("target"), "to"), "target")
     along_edges = _link_rows(by_target.join(by_source.join(edges)), F.col("weight") * per_weight)
@@ -133,10 +133,10 @@ def _links(nodes: DataFrame, edges: DataFrame, cliques: DataFrame | None) -> lis
     if cliques is None:
         return [spreading]
 
-    pools = Lookup(loops.dropna(subset="clique").select("clique", "to"), "clique")
+    pools = Lookup(ends.dropna(subset="clique").select("clique", "to"), "clique")
     inward = pools.join(by_source.join(cliques.withColumnRenamed("member", "source")))
     outward = inward.select("to", "from").toDF("from", "to")
-    pooling = _link_rows(inward, per_weight).union(_link_rows(loops, F.lit(0.0)))
+    pooling = _link_rows(inward, per_weight).union(_link_rows(names, F.lit(0.0)))
     return [pooling, spreading.union(_link_rows(outward, F.lit(1.0)))]
 
 
@@ -145,5 +145,6 @@ def _link_rows(ends: DataFrame, share: Column) -> DataFrame:
         F.col("from.node").alias("source"),
         F.pmod(F.xxhash64("to.node"), F.col("from.pieces")).cast("int").alias("piece"),
         F.col("to.node").alias("target"),
+        F.col("to.pieces").alias("target_pieces"),
         share.alias("share"),
     )
