@@ -1,10 +1,14 @@
 """Joins of many rows to a lookup table whose size is not known in advance.
 
 The menu grows with the business, so it cannot simply be broadcast, and one pizza may be on a third of all
-lines, so it cannot simply be shuffled either. A ``Lookup`` is measured first and then does whichever is safe.
+lines, so it cannot simply be shuffled either. A ``Lookup`` is measured first, and then joined in the cheapest
+way that is safe:
+
+1. If it is small, it is broadcast.
+2. If a few keys hold most of the rows, only their part of it is broadcast, and only the other rows are shuffled.
+3. In a shuffle, the rows of keys that would overload a task are dealt to several.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, IntegralType, StringType, StructType
 
 from ovenbook.functions.columns import named
+from ovenbook.operators.key_shares import KeyShares
 from ovenbook.operators.spreading import task_count
 from ovenbook.operators.totals import sums_by
 from ovenbook.sources.literals import literal_rows
@@ -20,7 +25,6 @@ from ovenbook.sources.scratch import checkpoint_measuring
 BROADCAST_SETTING = "spark.ovenbook.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
-_BUCKETS_PER_TASK = 16
 
 
 class Lookup:
@@ -49,7 +53,15 @@ class Lookup:
                 facts = facts.where(F.col(key).between(least, greatest))
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return self._join_splitting(facts, facts if typical is None else typical, how)
+
+        shares = KeyShares.of(facts if typical is None else typical, self.keys)
+        if shares.few_hold_most() and not facts.isStreaming and _broadcast_limit(facts.sparkSession) > 0:
+            is_common = shares.is_common()
+            common = Lookup(self.rows.where(is_common), *self.keys)
+            if common.is_small:
+                others = self._join_salted(facts.where(~is_common), shares.without_common(), how)
+                return common.join(facts.where(is_common), how).union(others)
+        return self._join_salted(facts, shares, how)
 
     def totals(
         self,
@@ -72,14 +84,14 @@ class Lookup:
             joined = sums_by(facts, *self.keys, *own).join(self.rows.hint("merge"), self.keys, how)
         return sums_by(joined.select(*by, *((F.col(name) * times).alias(name) for name in sums)), *by)
 
-    def _join_splitting(self, facts: DataFrame, typical: DataFrame, how: str) -> DataFrame:
+    def _join_salted(self, facts: DataFrame, shares: KeyShares, how: str) -> DataFrame:
         """Deal each hot key's facts to several tasks, and give each of these the key's lookup rows."""
-        bucket = F.pmod(F.xxhash64(*self.keys), _BUCKETS_PER_TASK * task_count(facts.sparkSession))
-        hot = F.broadcast(_hot_buckets(typical, bucket))
+        spark = facts.sparkSession
+        hot = F.broadcast(literal_rows(spark, shares.pieces(task_count(spark)).items(), "_bucket bigint, _pieces int"))
         pieces = F.coalesce(F.col("_pieces"), F.lit(1))
 
         def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            marked = rows.withColumn("_bucket", bucket).join(hot, "_bucket", "left")
+            marked = rows.withColumn("_bucket", shares.bucket).join(hot, "_bucket", "left")
             return marked.withColumn("_salt", salt).drop("_bucket", "_pieces")
 
         dealt = salted(facts, F.pmod(_scatter(facts.drop(*self.keys).schema), pieces))
@@ -94,19 +106,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, condition, how).drop(*(f"_right_{key}" for key in keys))
 
 
-def _hot_buckets(facts: DataFrame, bucket: Column) -> DataFrame:
-    """The hash buckets of keys, null included, with over half a task's fair share of the rows.
-
-    The number of buckets is fixed, so this count shuffles next to nothing, and its result, fewer than two
-    buckets per task, is always safe to broadcast.
-    """
-    spark = facts.sparkSession
-    counts = dict(facts.groupBy(bucket).count().collect())
-    piece_rows = max(1.0, sum(counts.values()) / (2 * task_count(spark)))
-    hot = [(number, math.ceil(rows / piece_rows)) for number, rows in counts.items() if rows > piece_rows]
-    return literal_rows(spark, hot, "_bucket bigint, _pieces int")
-
-
 def _scatter(other_columns: StructType) -> Column:
     """A number that varies within a key but, unlike a random one, is the same when a lost task runs again."""
     exact = [field.name for field in other_columns if isinstance(field.dataType, IntegralType | StringType | DateType)]

@@ -1,24 +1,30 @@
 """Each pizza's unbroken runs of sales, to see when it goes quiet.
 
 Spark's session windows do not fit: they drop rows behind a watermark, and an exact count would keep all the
-orders of a best seller's endless run in one state entry. So the sales are kept as a table, and each batch
-rebuilds only the runs that it can have changed.
+orders of a best seller's endless run in one state entry.
+
+Instead, time is cut into slots as long as the gap, so that no run ends inside one. The state store reports each
+*sighting*, an order of a pizza in a slot, once, and sightings add up when runs grow or join. The few orders that
+are *split* over several slots are kept in a table, to be counted once per run. No batch reads old sales again.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ovenbook.functions.dates import moment_at, month_label, month_number
+from ovenbook.functions.dates import clock_micros, moment_at, month_label, month_number
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import clocked, sold
 from ovenbook.sources.partitioned import PartitionedDataset
-from ovenbook.sources.scratch import scratch_path
+from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, scratch_path
+from ovenbook.streaming.combining import first_seen
 from ovenbook.streaming.running import CATCH_UP, Pace, each_batch
 
-_SPAN = "pizza_name string, first_sale timestamp_ntz, last_sale timestamp_ntz"
-_SALES = f"{_SPAN}, slot bigint, order_id bigint, batch bigint"
-_RUNS = f"{_SPAN}, order_count bigint, month string"
+_SPLIT_ORDERS = "pizza_name string, order_id bigint, slot bigint, batch bigint"
+_RUNS = (
+    "pizza_name string, first_sale timestamp_ntz, last_sale timestamp_ntz, "
+    "order_count bigint, sightings bigint, month string"
+)
 
 
 class SellingRuns:
@@ -27,70 +33,81 @@ class SellingRuns:
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 120) -> None:
         self._root, self._gap_seconds = root, gap_minutes * 60
         self._gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-        self._sales = PartitionedDataset(spark, f"{root}/sales", _SALES, "batch")
+        self._split_orders = PartitionedDataset(spark, f"{root}/split_orders", _SPLIT_ORDERS, "batch")
         self._runs = PartitionedDataset(spark, f"{root}/runs", _RUNS, "month")
 
     def writers(self, uploads: DataFrame) -> list[DataStreamWriter]:
-        return [each_batch(uploads, f"{self._root}/checkpoint", self.store)]
+        slot = F.floor(F.col("order_second") / self._gap_seconds)
+        sales = clocked(sold(uploads, "pizza_name")).withColumn("slot", slot)
+        moments = sales.select("pizza_name", "slot", "order_second")
+        news = moments.unionByName(_sightings(sales), allowMissingColumns=True)
+        return [each_batch(news, f"{self._root}/checkpoint", self.store)]
 
-    def store(self, uploads: DataFrame, batch: int) -> None:
+    def store(self, news: DataFrame, batch: int) -> None:
         self._runs.recover()
-        arrived = self._sales.replace_one(self._slots(uploads), batch).rows
-        reopened = self._reopened(arrived)
-        is_reopened = F.coalesce(F.col("first_sale").between(F.col("since"), F.col("until")), F.lit(False))
-        rebuilt = _with_month(self._runs_of(reopened.join(self._sales.read(), "inner").where(is_reopened)))
-
-        stored = reopened.join(self._runs.read())
-        starts = stored.where(is_reopened).select("first_sale").union(arrived.select("first_sale"))
-        months = self._runs.partitions_of(_with_month(starts))
-        kept = stored.where(F.col("month").isin(months) & ~is_reopened).select(*rebuilt.columns)
-        self._runs.rewrite(kept.union(rebuilt), months)
-
-    def read(self) -> DataFrame:
-        return self._runs.read().drop("month")
-
-    def _slots(self, uploads: DataFrame) -> DataFrame:
-        """Each pizza's orders per slot of time. A slot is as long as the gap, so no run ends inside one."""
-        second = F.col("order_second")
-        slot = F.floor(second / self._gap_seconds).alias("slot")
-        return (
-            clocked(sold(uploads, "pizza_name"))
-            .groupBy("pizza_name", slot, "order_id")
-            .agg(moment_at(F.min(second)).alias("first_sale"), moment_at(F.max(second)).alias("last_sale"))
+        # Even a batch that was applied must be read, for the state store to move on.
+        news, label = checkpoint(news), f"batch-{batch}"
+        if self._runs.has_applied(label):
+            return
+        self._split_orders.replace_one(news.where("is_split").select("pizza_name", "order_id", "slot"), batch)
+
+        spans = _slot_spans(news)
+        reach = (F.min("first_sale") - self._gap).alias("since"), (F.max("last_sale") + self._gap).alias("until")
+        stored = Lookup(spans.groupBy("pizza_name").agg(*reach), "pizza_name").join(self._runs.read())
+        is_near = (F.col("last_sale") >= F.col("since")) & (F.col("first_sale") <= F.col("until"))
+        spans, touched = checkpoint_measuring(
+            spans.union(stored.where(is_near).select(*spans.columns)), months=F.collect_set(_month())
         )
+        kept = stored.where(F.col("month").isin(touched["months"]) & ~is_near.eqNullSafe(True))
+        rebuilt = self._with_order_count(checkpoint(self._joined(spans))).withColumn("month", _month())
+        self._runs.rewrite(rebuilt.unionByName(kept.drop("since", "until")), touched["months"], label)
 
-    def _reopened(self, arrived: DataFrame) -> Lookup:
-        """Per pizza, the time from ``since`` to ``until`` of its new sales and the runs that they touch."""
-
-        def extent(spans: DataFrame) -> Lookup:
-            ends = F.min("first_sale").alias("since"), F.max("last_sale").alias("until")
-            return Lookup(spans.groupBy("pizza_name").agg(*ends), "pizza_name")
-
-        new = extent(arrived)
-        is_near = (F.col("last_sale") >= F.col("since") - self._gap) & (
-            F.col("first_sale") <= F.col("until") + self._gap
-        )
-        near = new.join(self._runs.read(), "inner").where(is_near)
-        return extent(near.select("pizza_name", "first_sale", "last_sale").union(new.rows))
-
-    def _runs_of(self, sales: DataFrame) -> DataFrame:
-        slots = sales.groupBy("pizza_name", "slot").agg(
-            F.min("first_sale").alias("opens"), F.max("last_sale").alias("closes")
-        )
-        in_order = Window.partitionBy("pizza_name").orderBy("slot")
-        continues = F.col("opens") <= F.lag("closes").over(in_order) + self._gap
-        starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("opens")))
-        runs = starts.select("pizza_name", "slot", F.max("start").over(in_order).alias("run"))
-        return (
-            Lookup(runs, "pizza_name", "slot")
-            .join(sales, "inner")
-            .groupBy("pizza_name", F.col("run").alias("first_sale"))
-            .agg(F.max("last_sale").alias("last_sale"), F.count_distinct("order_id").alias("order_count"))
+    def read(self) -> DataFrame:
+        return self._runs.read().drop("sightings", "month")
+
+    def _joined(self, spans: DataFrame) -> DataFrame:
+        """Merge each pizza's spans that lie within the gap of each other; it has at most two per slot."""
+        in_order = Window.partitionBy("pizza_name").orderBy("first_sale")
+        reached = F.max("last_sale").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + self._gap
+        starts = spans.withColumn("starts_run", F.coalesce(F.col("first_sale") > reached, F.lit(True)))
+        runs = starts.withColumn("run", F.count_if("starts_run").over(in_order)).groupBy("pizza_name", "run")
+        return runs.agg(
+            F.min("first_sale").alias("first_sale"),
+            F.max("last_sale").alias("last_sale"),
+            F.sum("sightings").alias("sightings"),
         )
 
-
-def _with_month(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("month", month_label(month_number(F.col("first_sale"))))
+    def _with_order_count(self, runs: DataFrame) -> DataFrame:
+        """A run's orders are its sightings, less those of split orders beyond the first of each."""
+        ends = (F.floor(clock_micros(F.col(end)) / 1e6 / self._gap_seconds) for end in ("first_sale", "last_sale"))
+        slots = runs.select("pizza_name", "run", F.explode(F.sequence(*ends)).alias("slot"))
+        split = Lookup(slots, "pizza_name", "slot").join(self._split_orders.read().drop("batch"), "inner").distinct()
+        surplus = split.groupBy("pizza_name", "run").agg((F.count("*") - F.count_distinct("order_id")).alias("surplus"))
+        counted = runs.join(surplus, ["pizza_name", "run"], "left")
+        return counted.withColumn("order_count", F.col("sightings") - F.zeroifnull("surplus")).drop("run", "surplus")
+
+
+def _sightings(sales: DataFrame) -> DataFrame:
+    """All slots so far of each pizza's order that has a new one, marked ``is_new`` and ``is_split``."""
+    # In a stream this is the time of the batch, and the same when the batch is repeated.
+    this_batch = F.current_timestamp()
+    new = first_seen(sales.dropna(subset="order_id"), "pizza_name", "order_id", "slot").withColumn("seen", this_batch)
+    orders = new.groupBy("pizza_name", "order_id").agg(F.collect_list(F.struct("slot", "seen")).alias("slots"))
+    each = orders.select("pizza_name", "order_id", (F.size("slots") > 1).alias("is_split"), F.inline("slots"))
+    return each.withColumn("is_new", F.col("seen") == this_batch).drop("seen")
+
+
+def _slot_spans(news: DataFrame) -> DataFrame:
+    spans = news.groupBy("pizza_name", "slot").agg(
+        moment_at(F.min("order_second")).alias("first_sale"),
+        moment_at(F.max("order_second")).alias("last_sale"),
+        F.count_if("is_new").alias("sightings"),
+    )
+    return spans.dropna().drop("slot")
+
+
+def _month() -> Column:
+    return month_label(month_number(F.col("first_sale")))
 
 
 def run_stream_selling_runs(

@@ -43,6 +43,18 @@ def test_a_large_lookup_deals_hot_and_null_keys_to_several_tasks(spark, as_if_la
         assert tasks_holding(joined, F.col("key").isNull()) >= 4
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_the_common_keys_of_a_large_lookup_are_joined_without_a_shuffle(spark, how, capsys):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    facts = spark.range(6000).select(key.alias("key"), "id")
+    table = spark.range(3000).select(F.floor(F.col("id") / 2).alias("key"), F.col("id").alias("number"))
+    with settings(spark, {BROADCAST_SETTING: "1000"}):
+        joined = Lookup(table, "key").join(facts, how)
+    joined.explain()
+    assert "Union" in capsys.readouterr().out
+    assert_same_rows(joined, facts.join(table, "key", how))
+
+
 def test_a_lookup_is_measured_uncompressed(spark):
     repetitive = spark.range(100).withColumn("texts", F.array_repeat(F.repeat(F.lit("x"), 100), 100))
     with settings(spark, {BROADCAST_SETTING: "1000000"}):

@@ -105,6 +105,14 @@ def test_a_late_row_joins_two_runs_across_a_month_end(spark, tmp_path):
     assert_same_rows(feed.run(), [("funghi", datetime(2014, 12, 31, 23), datetime(2015, 1, 1, 3), 2)])
 
 
+def test_an_order_that_returns_to_a_run_in_a_later_batch_counts_once(spark, tmp_path):
+    feed = Feed(spark, tmp_path, selling_runs.run_stream_selling_runs)
+    for number, time in enumerate(["11:00:00", "12:30:00", "12:45:00"]):
+        feed.send([upload(number, 1, time=time), upload(number, None, time=time)])
+    expected = [("funghi", datetime(2015, 1, 2, 11), datetime(2015, 1, 2, 12, 45), 1)]
+    assert_same_rows(feed.run(files_per_batch=1), expected)
+
+
 def test_a_failing_writer_stops_the_others(spark, awkward_dir, tmp_path):
     def fail(_rows, _batch):
         raise OSError("disk full")
