@@ -1,6 +1,7 @@
 """Which pizzas to suggest with each pizza."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +48,8 @@ def recommend_addons(sales: DataFrame, cutoff: date, path: str, count: int = 5)
 
 def count_hits(members: DataFrame, *contenders: DataFrame) -> tuple[int, ...]:
     """The hits of each table of suggestions on baskets given as distinct ``order_id, pizza_name``."""
-    entries = contenders[0].withColumn("contender", F.lit(0))
-    for number, suggestions in enumerate(contenders[1:], start=1):
-        entries = entries.union(suggestions.withColumn("contender", F.lit(number)))
+    numbered = [table.withColumn("contender", F.lit(number)) for number, table in enumerate(contenders)]
+    entries = reduce(DataFrame.union, numbered)
     suggested = Lookup(entries.withColumnRenamed("suggestion", "partner"), "pizza_name").join(members, "inner")
     hits = suggested.join(as_partners(members), ["order_id", "partner"], "semi")
     return tuple(hits.agg(*(F.count_if(F.col("contender") == number) for number in range(len(contenders)))).first())

@@ -4,8 +4,7 @@ No table lists the offers, so they are recognised in the prices charged. Three s
 
 1. Without its offer a pizza would have kept the ratio to the rest of the menu that it has on nearby days.
    What it sold beyond that are its extra units.
-2. Where extra units come from is too faint to see in one offer. It is measured over all days at once: the
-   less a category, or the whole menu, grows on days with many extra units, the more were only moved within it.
+2. ``measure_diversion`` tells which shares of extra units were only moved from other pizzas.
 3. Moved units are valued at what the pizzas that lost them fetched on those days.
 """
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from ovenbook.concurrency import together
 from ovenbook.functions.columns import total
 from ovenbook.functions.money import is_charged, line_total
+from ovenbook.models.diversion import NEARBY_DAYS, Diversion, measure_diversion
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated, sold
 from ovenbook.operators.menu import lowest_category
@@ -25,11 +25,11 @@ from ovenbook.operators.totals import overall, sums_by
 from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_tables
 
-_NEARBY_DAYS = 28
 _LONGEST_OFFER_DAYS = 21
 _SMALLEST_CUT = 0.05
 # A price seen on fewer days is taken for a discount to one customer.
 _MIN_PRICED_DAYS = 3
+_CATEGORY_DAY = ["order_day", "category_key"]
 _OFFER = ("pizza_name", "first_day", "last_day", "regular_price", "offer_price")
 
 
@@ -55,37 +55,20 @@ def find_offers(sales: DataFrame) -> DataFrame:
 
 
 def offer_uplift(sales: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per offer: its units, those expected without it, its ``gross_uplift``, the revenue that it took from
-    its own category and from the others, and the ``net_uplift`` that is left."""
+    """Each offer with its ``units``, the ``expected_units`` without it, and the difference in revenue.
+
+    The ``net_uplift`` is that ``gross_uplift`` less what was ``taken_from_category`` and ``taken_from_others``.
+    """
     spark, menu = sales.sparkSession, lowest_category(categories)
     offers, daily = together(spark, lambda: checkpoint(find_offers(sales)), lambda: _daily_sales(sales, menu))
-    market = _totals(daily, ["order_day"], "menu")
-    shelves = _totals(daily, ["order_day", "shelf"], "shelf")
-    days = _offer_days(menu.join(offers).withColumn("shelf", _shelf()), daily, market)
-    days = checkpoint(shelves.join(days).fillna(0, ["shelf_units", "shelf_revenue"]))
-    new_to_category, new_to_menu = _new_shares(days, shelves, market)
-
-    def mean_price(whole: str, part: str) -> Column:
-        """What a unit fetched on the offer's days, among the pizzas in ``whole`` but not in ``part``."""
-        revenue, units = (F.sum(F.col(f"{whole}_{name}") - F.col(f"{part}_{name}")) for name in ("revenue", "units"))
-        return F.zeroifnull(F.try_divide(revenue, units))
-
-    units, expected = F.sum("own_units"), F.sum("expected_units")
-    extra = units - expected
-    gross = units * F.col("offer_price") - expected * F.col("regular_price")
-    from_category = extra * (1 - new_to_category) * mean_price("shelf", "own")
-    from_others = extra * (new_to_category - new_to_menu) * mean_price("menu", "shelf")
-    return days.groupBy(*_OFFER, "category").agg(
-        units.alias("units"),
-        expected.alias("expected_units"),
-        gross.alias("gross_uplift"),
-        from_category.alias("taken_from_category"),
-        from_others.alias("taken_from_others"),
-        (gross - from_category - from_others).alias("net_uplift"),
-    )
+    menu_totals, category_totals = _totals(daily, ["order_day"], "menu"), _totals(daily, _CATEGORY_DAY, "category")
+    days = _offer_days(menu.join(offers).withColumn("category_key", _category_key()), daily, menu_totals)
+    days = checkpoint(category_totals.join(days).fillna(0, ["category_units", "category_revenue"]))
+    category_days = menu_totals.join(category_totals.rows).join(_extra_units(days), _CATEGORY_DAY, "left")
+    return _valued(days, measure_diversion(checkpoint(category_days.fillna(0, ["extra", "planned"]))))
 
 
-def _shelf() -> Column:
+def _category_key() -> Column:
     """A category as a join key under which the unlisted pizzas match each other."""
     return F.struct("category")
 
@@ -93,7 +76,7 @@ def _shelf() -> Column:
 def _daily_sales(sales: DataFrame, menu: Lookup) -> DataFrame:
     sums = {"own_units": F.col("quantity"), "own_revenue": F.when(is_charged(F.col("price")), line_total())}
     daily = dated(menu.totals(sold(sales, "pizza_name"), ["pizza_name", "category", "order_date"], sums))
-    return checkpoint(daily.select("pizza_name", "order_day", _shelf().alias("shelf"), *sums))
+    return checkpoint(daily.select("pizza_name", "order_day", _category_key().alias("category_key"), *sums))
 
 
 def _totals(daily: DataFrame, keys: Sequence[str], level: str) -> Lookup:
@@ -101,14 +84,14 @@ def _totals(daily: DataFrame, keys: Sequence[str], level: str) -> Lookup:
     return Lookup(daily.groupBy(*keys).agg(*sums), *keys)
 
 
-def _offer_days(offers: DataFrame, daily: DataFrame, market: Lookup) -> DataFrame:
+def _offer_days(offers: DataFrame, daily: DataFrame, menu_totals: Lookup) -> DataFrame:
     """The trading days of each offer, with the pizza's ``expected_units`` at its regular price."""
     day, keys = F.col("order_day"), ["pizza_name", "order_day"]
     on_offer = offers.select("pizza_name", F.explode(F.sequence("first_day", "last_day")).alias("order_day"))
-    nearby = F.sequence(F.date_sub("first_day", _NEARBY_DAYS), F.date_add("last_day", _NEARBY_DAYS))
+    nearby = F.sequence(F.date_sub("first_day", NEARBY_DAYS), F.date_add("last_day", NEARBY_DAYS))
     days = (
-        market.join(offers.withColumn("order_day", F.explode(nearby)), "inner")
-        .join(daily.drop("shelf"), keys, "left")
+        menu_totals.join(offers.withColumn("order_day", F.explode(nearby)), "inner")
+        .join(daily.drop("category_key"), keys, "left")
         .join(on_offer.withColumn("is_cut", F.lit(True)), keys, "left")
         .fillna({"own_units": 0, "own_revenue": 0.0, "is_cut": False})
     )
@@ -130,42 +113,33 @@ def _offer_days(offers: DataFrame, daily: DataFrame, market: Lookup) -> DataFram
     )
 
 
-def _new_shares(offer_days: DataFrame, shelves: Lookup, market: Lookup) -> tuple[float, float]:
-    """The shares of all extra units that were new to their category, and new to the whole menu."""
-    keys, extra = ["order_day", "shelf"], F.col("own_units") - F.col("expected_units")
-    # A lucky day raises the extra units and the totals alike. So days are compared by their planned extra
-    # units: those that their cuts bring on average.
+def _extra_units(offer_days: DataFrame) -> DataFrame:
+    """Per day and category, the offers' ``extra`` units and those ``planned`` by the depth of their cuts."""
+    extra = F.col("own_units") - F.col("expected_units")
     effort = F.col("expected_units") * (1 - F.col("offer_price") / F.col("regular_price"))
     planned = effort * overall(offer_days, F.try_divide(F.sum(extra), F.sum(effort)))
-    extras = sums_by(offer_days.select(*keys, extra.alias("extra"), planned.alias("planned")), *keys)
-    by_shelf = checkpoint(market.join(shelves.rows).join(extras, keys, "left").fillna(0, ["extra", "planned"]))
-    by_day = sums_by(by_shelf.select("order_day", "menu_units", "extra", "planned"), "order_day", "menu_units")
-    # A category is measured against the other categories, which takes the day's general level out.
-    elsewhere = F.nullifzero(F.col("menu_units") - F.col("shelf_units"))
-    to_category, to_menu = together(
-        offer_days.sparkSession,
-        lambda: _growth_per_extra_unit(by_shelf, ["shelf"], F.col("shelf_units"), elsewhere),
-        lambda: _growth_per_extra_unit(by_day, [], F.col("menu_units"), F.lit(1)),
-    )
-    return to_category, min(to_menu, to_category)
-
+    return sums_by(offer_days.select(*_CATEGORY_DAY, extra.alias("extra"), planned.alias("planned")), *_CATEGORY_DAY)
 
-def _growth_per_extra_unit(days: DataFrame, keys: Sequence[str], units: Column, scale: Column) -> float:
-    """The slope, from 0 to 1, of a group's growth on the growth that its planned extra units alone would give.
 
-    Both are logarithms, taken relative to the same weekday of the nearby weeks.
-    """
-    same_weekday = Window.partitionBy(*keys, F.dayofweek("order_day")).orderBy(F.unix_date("order_day"))
-    nearby = same_weekday.rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
-    push = F.log1p(F.try_divide("planned", units - F.col("extra")))
-    logs = {"growth": F.log(units / scale), "push": push}
-    centred = days.select(
-        units.alias("weight"), *((value - F.avg(value).over(nearby)).alias(name) for name, value in logs.items())
+def _valued(offer_days: DataFrame, diversion: Diversion) -> DataFrame:
+    units, expected = F.sum("own_units"), F.sum("expected_units")
+    gross = units * F.col("offer_price") - expected * F.col("regular_price")
+    from_category = (units - expected) * diversion.from_category * _mean_price("category", without="own")
+    from_others = (units - expected) * diversion.from_others * _mean_price("menu", without="category")
+    return offer_days.groupBy(*_OFFER, "category").agg(
+        units.alias("units"),
+        expected.alias("expected_units"),
+        gross.alias("gross_uplift"),
+        from_category.alias("taken_from_category"),
+        from_others.alias("taken_from_others"),
+        (gross - from_category - from_others).alias("net_uplift"),
     )
-    weighted_push = F.col("weight") * F.col("push")
-    moments = F.sum(weighted_push * F.col("growth")), F.sum(weighted_push * F.col("push"))
-    (slope,) = centred.dropna().agg(F.try_divide(*moments)).first()
-    return 1.0 if slope is None else min(max(slope, 0.0), 1.0)
+
+
+def _mean_price(level: str, without: str) -> Column:
+    """What a unit fetched on an offer's days, among the pizzas of one level of totals but not of another."""
+    revenue, units = (F.sum(F.col(f"{level}_{name}") - F.col(f"{without}_{name}")) for name in ("revenue", "units"))
+    return F.zeroifnull(F.try_divide(revenue, units))
 
 
 def run_offer_uplift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ovenbook.operators.spreading import task_count
 from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
 
 WINDOW_SETTING = "spark.ovenbook.windowRows"
-_DEFAULT_WINDOW_ROWS = 1_000_000
+_DEFAULT_WINDOW_ROWS = 250_000
 
 
 def in_sequence(

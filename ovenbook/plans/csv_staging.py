@@ -31,7 +31,7 @@ class Screened:
     rejected: Written
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its sales columns and a ``verdict``: the first check it fails, or ``accepted``.
 
     Empty cells pass every check of a value.
@@ -54,11 +54,11 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def screen_lines(lines: DataFrame, output: str) -> Screened:
     """Write the lines that fit the schema to ``accepted`` and the others to ``rejected`` below ``output``."""
-    judged = materialize(judge_lines(widened(lines)))
-    verdicts, fits = judged.select(*LINE_KEY, "line_text", "verdict"), F.col("verdict") == "accepted"
+    checked = materialize(check_lines(widened(lines)))
+    verdicts, fits = checked.select(*LINE_KEY, "line_text", "verdict"), F.col("verdict") == "accepted"
     accepted, rejected = together(
         lines.sparkSession,
-        lambda: replace_dataset(judged.where(fits).select(*LINE_KEY, *SALES_COLUMNS), f"{output}/accepted"),
+        lambda: replace_dataset(checked.where(fits).select(*LINE_KEY, *SALES_COLUMNS), f"{output}/accepted"),
         lambda: replace_dataset(verdicts.where(~fits), f"{output}/rejected"),
     )
     log.info("accepted %d lines and rejected %d", accepted.row_count, rejected.row_count)

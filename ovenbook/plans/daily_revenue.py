@@ -33,8 +33,7 @@ class DailyRevenue:
 
     def start(self) -> None:
         """Summarise the staged sales, unless that was done before."""
-        if not self._summary.is_loaded():
-            self._summary.replace_all(_summarise(self._staged, F.lit(1)).hint("rebalance", "month"))
+        self._summary.load_once(_summarise(self._staged, F.lit(1)).hint("rebalance", "month"))
 
     def refresh(self, uploads: DataFrame) -> Partitions:
         """Apply those of a batch of whole uploads that were not applied before; returns the months changed.

@@ -35,9 +35,8 @@ class OrderBook:
 
     def start_from(self, sales: DataFrame) -> None:
         """Load the initial lines, unless that was done before."""
-        if not self._lines.is_loaded():
-            no_version = dict.fromkeys(VERSION, F.lit(None))
-            self._lines.replace_all(sales.withColumns({**no_version, "order_month": month_folder()}))
+        no_version = dict.fromkeys(VERSION, F.lit(None))
+        self._lines.load_once(sales.withColumns({**no_version, "order_month": month_folder()}))
 
     def merge(self, uploads: DataFrame) -> Merged:
         """Let each order's latest upload replace all its lines, rewriting only the months involved.

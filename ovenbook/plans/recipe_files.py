@@ -39,9 +39,8 @@ class RecipeBook:
 
     def start_from(self, ingredients: DataFrame) -> None:
         """Load the initial lists, unless that was done before."""
-        if not self._lists.is_loaded():
-            no_version = dict.fromkeys(LIST_VERSION, F.lit(None))
-            self._lists.replace_all(ingredients.withColumns({**no_version, "bucket": name_bucket()}))
+        no_version = dict.fromkeys(LIST_VERSION, F.lit(None))
+        self._lists.load_once(ingredients.withColumns({**no_version, "bucket": name_bucket()}))
 
     def merge(self, files: DataFrame) -> None:
         """Let each pizza's latest list replace all its rows. Files may come in any order, or twice."""

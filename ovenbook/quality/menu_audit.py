@@ -7,11 +7,10 @@ from ovenbook.functions.money import line_total
 from ovenbook.functions.text import plain_name
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spelling import nearest_words
+from ovenbook.schemas import STAGED_TABLES
 from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_tables
 
-_TABLES = ("pizza_sales", "pizza_categories", "pizza_ingredients")
-
 
 def menu_join_audit(sales: DataFrame, categories: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Per pizza: its sales, its rows in each menu table, and the lines and revenue that repeats add."""
@@ -53,9 +52,9 @@ def name_repairs(sales: DataFrame, categories: DataFrame, ingredients: DataFrame
 
 def run_menu_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the menu tables miss or repeat a pizza, and how much revenue the repeats add."""
-    return menu_join_audit(*read_tables(spark, data_dir, *_TABLES))
+    return menu_join_audit(*read_tables(spark, data_dir, *STAGED_TABLES))
 
 
 def run_pizza_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the intended menu name for each sold name that matches none."""
-    return name_repairs(*read_tables(spark, data_dir, *_TABLES))
+    return name_repairs(*read_tables(spark, data_dir, *STAGED_TABLES))

@@ -2,13 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import named, total
 from ovenbook.functions.dates import is_real_time, real_day
 from ovenbook.functions.money import is_charged, is_finite
-from ovenbook.schemas import SALES_COLUMNS, SALES_TYPES
+from ovenbook.schemas import SALES_COLUMNS, SALES_TYPES, STAGED_TABLES
 from ovenbook.sources.tables import read_table, read_tables
 
 
@@ -68,7 +68,7 @@ def column_profile(sales: DataFrame) -> DataFrame:
 def _profile(sales: DataFrame, name: str, kind: str) -> DataFrame:
     """One column's profile; it reads that column alone."""
     value, rows = F.col(name), F.col("count")
-    nothing: Column = F.lit(None)
+    nothing = F.lit(None)
     text = value if kind == "string" else nothing.cast("string")
     number = (nothing if kind == "string" else value).cast("double")
     finite = F.when(is_finite(number), number)
@@ -88,7 +88,7 @@ def _profile(sales: DataFrame, name: str, kind: str) -> DataFrame:
 
 def run_sales_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the staged order lines that break each data quality rule."""
-    return quality_report(*read_tables(spark, data_dir, "pizza_sales", "pizza_categories", "pizza_ingredients"))
+    return quality_report(*read_tables(spark, data_dir, *STAGED_TABLES))
 
 
 def run_sales_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ from ovenbook.operators.lines import sold
 from ovenbook.operators.spreading import task_count
 from ovenbook.periods import DEFAULT_PERIOD, Period
 from ovenbook.plans.analytics import DEFAULT_QUESTIONS
-from ovenbook.plans.staged import STAGED_TABLES
-from ovenbook.schemas import SALES_COLUMNS
+from ovenbook.schemas import SALES_COLUMNS, STAGED_TABLES
 from ovenbook.sources.availability import open_sources
 from ovenbook.sources.parquet import ParquetSource, replace_dataset
 from ovenbook.sources.scratch import scratch_path

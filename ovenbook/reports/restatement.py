@@ -9,7 +9,7 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import sold
 from ovenbook.operators.prices import with_price_basis
 from ovenbook.plans.deduplicate import deduplicate
-from ovenbook.plans.staged import STAGED_TABLES
+from ovenbook.schemas import STAGED_TABLES
 from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_tables
 
@@ -31,11 +31,11 @@ def revenue_restatement(sales: DataFrame, categories: DataFrame, ingredients: Da
         "from_line_prices": (amount - corrected) * kept,
         "restated_revenue": corrected * kept,
     }
-    lines = _menu_copies(categories, ingredients).join(_judged_counts(sales))
+    lines = _menu_copies(categories, ingredients).join(_checked_counts(sales))
     return lines.groupBy("order_month").agg(*((F.sum(step) / 100).alias(name) for name, step in steps.items()))
 
 
-def _judged_counts(sales: DataFrame) -> DataFrame:
+def _checked_counts(sales: DataFrame) -> DataFrame:
     """Sold lines counted with and without their repeats, with a ``price_basis`` where one can be told."""
     lines = deduplicate(sold(sales).where(is_finite(F.col("price"))))
     counts = lines.groupBy("pizza_name", "order_date", "quantity", cents(F.col("price")).alias("cents")).agg(

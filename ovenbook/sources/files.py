@@ -21,9 +21,14 @@ class Folder:
         return self._system.exists(self._root)
 
     def matches_anything(self) -> bool:
-        """Whether the path exists when it is read as a pattern, as Spark's readers do."""
+        """Whether the path, read as a pattern as Spark's readers do, names more than a bare folder."""
+        if self._system.isDirectory(self._root):
+            return self._system.listStatusIterator(self._root).hasNext()
         return bool(self._system.globStatus(self._root))
 
+    def count(self, pattern: str) -> int:
+        return len(self._system.globStatus(self._child(pattern)) or [])
+
     def is_same_as(self, path: str) -> bool:
         other = Folder(self.spark, path)
         return self._system.makeQualified(self._root).equals(other._system.makeQualified(other._root))

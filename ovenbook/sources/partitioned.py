@@ -42,10 +42,6 @@ class PartitionedDataset:
     schema: str
     column: str
 
-    def is_loaded(self) -> bool:
-        """Whether a ``replace_all`` has run to its end here."""
-        return Folder(self.spark, self.path).holds("_SUCCESS")
-
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The stored rows, or those of the given folders alone; no rows before the first write."""
         if not Folder(self.spark, self.path).exists():
@@ -61,6 +57,11 @@ class PartitionedDataset:
         """The folders that ``rows`` belong in."""
         return sorted(row[0] for row in rows.select(self.column).distinct().collect())
 
+    def load_once(self, rows: DataFrame) -> None:
+        """``replace_all``, unless one has run to its end here before."""
+        if not Folder(self.spark, self.path).holds("_SUCCESS"):
+            self.replace_all(rows)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole dataset, without a shuffle."""
         writer = self._conform(rows).write.option("partitionOverwriteMode", "static")
