@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import ovenbook
 from ovenbook.periods import Period
@@ -30,7 +30,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(ovenbook.__name__).setLevel(logging.INFO)
-    spark = session_builder(f"ovenbook {options.command}").getOrCreate()
+    if SparkSession.getActiveSession():
+        return _execute(SparkSession.getActiveSession(), options)
+    with session_builder(f"ovenbook {options.command}").getOrCreate() as spark:
+        return _execute(spark, options)
+
+
+def _execute(spark: SparkSession, options: argparse.Namespace) -> int:
     try:
         result = options.job(spark, **_arguments(options.job, options))
     except (SourceUnavailable, StageFailed) as error:

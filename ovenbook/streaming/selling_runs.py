@@ -88,7 +88,10 @@ class SellingRuns:
 
 
 def _sightings(sales: DataFrame) -> DataFrame:
-    """All slots so far of each pizza's order that has a new one, marked ``is_new`` and ``is_split``."""
+    """All slots so far of each pizza's order that has a new one, marked ``is_new`` and ``is_split``.
+
+    However often an order is sent, its list has at most one entry per slot of the calendar.
+    """
     # In a stream this is the time of the batch, and the same when the batch is repeated.
     this_batch = F.current_timestamp()
     new = first_seen(sales.dropna(subset="order_id"), "pizza_name", "order_id", "slot").withColumn("seen", this_batch)

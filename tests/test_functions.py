@@ -1,3 +1,5 @@
+"""Column expressions. The malformed text here is made up for the tests."""
+
 import math
 from datetime import date, datetime
 
@@ -76,7 +78,6 @@ def test_numbers_are_plain_digits_that_fit(spark, ansi):
 
 
 def test_a_document_must_be_exactly_one_strict_array(spark):
-    # The damaged documents are made up for the test.
     damaged = ["", "{}", "[1", "[1,]", "[1]]", "[1],[2]", "[1],0]", "[1] x", "['a']", "[NaN]", '["a\tb"]']
     check(spark, json_text.element_count, {" [1, {}, null]\n": 3, "[]": 0, **dict.fromkeys(damaged)})
 

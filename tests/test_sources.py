@@ -1,3 +1,5 @@
+"""Readers and stored datasets. The damaged files here are made up for the tests."""
+
 from pathlib import Path
 
 import pytest

@@ -116,6 +116,7 @@ def test_a_backdated_load_splits_a_period(spark, tmp_path):
 
 
 def test_screening_sends_each_data_line_to_one_dataset(spark, tmp_path):
+    # The damaged lines are made up for the test.
     texts = ["header", "1,2015-01-02,12:00:00,funghi,1,10", " ", '1,2015-01-02,12:00:00,"funghi,1,10', "1,x,x,,,"]
     lines = frame(spark, "sales_csv_lines", [("f", number, text) for number, text in enumerate(texts, 1)])
     screened = screen_lines(lines, str(tmp_path))
