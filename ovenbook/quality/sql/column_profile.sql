@@ -1,9 +1,11 @@
 WITH names(column_name, is_text) AS (
   VALUES ('order_id', false), ('order_date', true), ('order_time', true), ('pizza_name', true),
     ('quantity', false), ('price', false)
+), as_text AS (
+  SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (if(price = 0, 0, price) AS price) FROM pizza_sales)
 ), counted AS (
   SELECT column_name, value, TRY_CAST(value AS DOUBLE) AS number, count(*) AS copies
-  FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM pizza_sales) ON COLUMNS(*) INTO NAME column_name VALUE value)
+  FROM (UNPIVOT as_text ON COLUMNS(*) INTO NAME column_name VALUE value)
   GROUP BY ALL
 )
 SELECT column_name, ((SELECT count(*) FROM pizza_sales) - coalesce(sum(copies), 0))::BIGINT AS null_count,

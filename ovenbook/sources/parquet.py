@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import named
 from ovenbook.sources.availability import require_path
+from ovenbook.sources.files import Folder
+from ovenbook.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +39,13 @@ class Written:
     figures: dict[str, Any]
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A dataset that a job keeps for itself; it has no rows before its first write."""
+    if not Folder(spark, path).exists():
+        return literal_rows(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def replace_dataset(rows: DataFrame, path: str, **figures: Column) -> Written:
     """Replace the dataset at ``path``. The row count and further ``figures`` cost no extra pass."""
     started = time.monotonic()

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ovenbook.sources.files import Folder, OwnFolder
-from ovenbook.sources.literals import literal_rows
-from ovenbook.sources.parquet import Written, replace_dataset
+from ovenbook.sources.parquet import Written, read_or_empty, replace_dataset
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +43,7 @@ class PartitionedDataset:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The stored rows, or those of the given folders alone; no rows before the first write."""
-        if not Folder(self.spark, self.path).exists():
-            return literal_rows(self.spark, [], self.schema).limit(0)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        rows = read_or_empty(self.spark, self.path, self.schema)
         return rows if partitions is None else rows.where(F.col(self.column).isin(list(partitions)))
 
     def has_applied(self, label: str) -> bool:

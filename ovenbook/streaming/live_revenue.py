@@ -12,22 +12,20 @@ from ovenbook.functions.columns import named
 from ovenbook.functions.money import REVERSIBLE_PARTS, amount_from_parts, reversible_parts
 from ovenbook.operators.menu import lowest_category
 from ovenbook.operators.totals import sums_by
-from ovenbook.sources.parquet import replace_dataset
-from ovenbook.sources.partitioned import PartitionedDataset
+from ovenbook.sources.parquet import read_or_empty, replace_dataset
 from ovenbook.sources.scratch import scratch_path
 from ovenbook.sources.tables import read_tables
 from ovenbook.streaming.order_shares import share_changes
 from ovenbook.streaming.running import CATCH_UP, Pace, each_batch
 
-_CHANGES = f"category string, order_count bigint, units bigint, {REVERSIBLE_PARTS}, batch bigint"
+_COUNTS = "category string, order_count bigint, units bigint"
 
 
 class LiveRevenue:
-    """The ``totals`` per category, stored beside what each batch changed."""
+    """The current ``totals`` per category, beside a snapshot of the running sums after each batch."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._root = root
-        self._changes = PartitionedDataset(spark, f"{root}/changes", _CHANGES, "batch")
+        self._spark, self._root = spark, root
 
     def writers(self, uploads: DataFrame, categories: DataFrame, past: DataFrame) -> list[DataStreamWriter]:
         """``past`` uploads show which pizzas are hot, in case the category table is too large to broadcast."""
@@ -35,14 +33,20 @@ class LiveRevenue:
         return [each_batch(share_changes(lines), f"{self._root}/checkpoint", self.store)]
 
     def store(self, changes: DataFrame, batch: int) -> None:
+        """A batch starts from the snapshot before its own, so one that is repeated is not added twice."""
         sign, revenue = F.col("sign"), F.col("revenue")
         amounts = {"order_count": sign, "units": sign * F.col("units"), **reversible_parts(revenue, sign)}
-        self._changes.replace_one(sums_by(changes.select("category", *named(amounts)), "category"), batch)
-        replace_dataset(self.read(), f"{self._root}/totals")
+        before = read_or_empty(self._spark, self._snapshot(batch - 1), f"{_COUNTS}, {REVERSIBLE_PARTS}")
+        sums = sums_by(changes.select("category", *named(amounts)).unionByName(before), "category")
+        after = replace_dataset(sums.where(F.col("order_count") > 0), self._snapshot(batch)).rows
+        totals = after.select("category", "order_count", "units", amount_from_parts().alias("total_revenue"))
+        replace_dataset(totals, f"{self._root}/totals")
 
     def read(self) -> DataFrame:
-        totals = sums_by(self._changes.read().drop("batch"), "category").where(F.col("order_count") > 0)
-        return totals.select("category", "order_count", "units", amount_from_parts().alias("total_revenue"))
+        return read_or_empty(self._spark, f"{self._root}/totals", f"{_COUNTS}, total_revenue double")
+
+    def _snapshot(self, batch: int) -> str:
+        return f"{self._root}/snapshots/batch={batch}"
 
 
 def run_stream_category_revenue(
