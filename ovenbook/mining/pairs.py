@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.operators.baskets import PAIR, Baskets, as_partners
+from ovenbook.functions.fingerprints import set_fingerprint
+from ovenbook.operators.baskets import Baskets, as_partners
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.links import both_ways
 from ovenbook.operators.pagerank import pagerank
@@ -46,19 +47,26 @@ def basket_centrality(baskets: Baskets) -> DataFrame:
 def _partners_with_bulk(pairs: DataFrame, bulk: DataFrame) -> DataFrame:
     """Rows whose ``partners`` add up to each pizza's different partners.
 
-    Those in its largest order are counted by that order's size, and only those outside it one by one.
+    Those in its largest bulk order are counted by that order's size. Those in its other bulk orders are
+    listed once per ``circle``: all the pizzas that are in exactly the same bulk orders.
     """
-    greatest = F.max(F.struct("size", "order_id")).alias("largest")
-    largest = Lookup(bulk.groupBy("pizza_name").agg(greatest).select("pizza_name", "largest.*"), "pizza_name")
-    other_orders = spread(bulk.join(largest.rows, ["order_id", "pizza_name"], "anti"), "order_id", "pizza_name")
-    met = Lookup(as_partners(bulk), "order_id").join(other_orders, "inner").select(*PAIR).union(pairs.select(*PAIR))
-    outside = Lookup(as_partners(bulk), "order_id", "partner").join(largest.join(met), "anti")
-    return (
-        outside.select(*PAIR)
-        .distinct()
-        .select("pizza_name", F.lit(1).alias("partners"))
-        .union(largest.rows.select("pizza_name", F.col("size") - 1))
-    )
+    largest = F.max(F.struct("size", "order_id")).alias("largest")
+    profiles = bulk.groupBy("pizza_name").agg(set_fingerprint("order_id").alias("circle"), largest)
+    profiles = Lookup(profiles, "pizza_name")
+    members = Lookup(as_partners(bulk), "order_id", "partner")
+
+    def outside_largest(met: DataFrame) -> DataFrame:
+        return members.join(met.withColumn("order_id", F.col("largest.order_id")), "anti")
+
+    other_orders = profiles.join(bulk).where(F.col("order_id") != F.col("largest.order_id"))
+    other_orders = spread(other_orders.select("circle", "largest", "order_id").distinct(), "circle", "order_id")
+    met_there = outside_largest(Lookup(members.rows, "order_id").join(other_orders, "inner"))
+    further = Lookup(met_there.select("circle", "partner").distinct(), "circle", "partner")
+
+    counted = Lookup(further.rows.groupBy("circle").count(), "circle").join(profiles.rows)
+    in_bulk = counted.select("pizza_name", (F.col("largest.size") - 1 + F.zeroifnull("count")).alias("partners"))
+    only_ordinary = further.join(outside_largest(profiles.join(pairs)), "anti")
+    return in_bulk.union(only_ordinary.select("pizza_name", F.lit(1)))
 
 
 def run_pizza_pair_affinity(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
