@@ -18,8 +18,7 @@ def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     popularity = Lookup(baskets.pizza_counts(), "pizza_name")
     pairs = baskets.pair_counts(min_orders).toDF("pizza_a", "pizza_b", "pair_orders")
     for side in "ab":
-        counted = popularity.join(pairs.withColumn("pizza_name", F.col(f"pizza_{side}")))
-        pairs = counted.withColumnRenamed("orders", f"orders_{side}")
+        pairs = popularity.renamed(pizza_name=f"pizza_{side}", orders=f"orders_{side}").join(pairs)
     together, with_a, with_b = F.col("pair_orders"), F.col("orders_a"), F.col("orders_b")
     return pairs.select(
         "pizza_a",

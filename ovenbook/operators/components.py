@@ -25,7 +25,7 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
             break
         moves = _lowest_neighbours(links, seed)
         rows = _moved(rows, moves) if moves.is_small else materialize(_moved(rows, moves))
-        links = _moved(_moved(links, moves).select("other", "component").toDF("component", "other"), moves)
+        links = _moved(_moved(links, moves), moves.renamed(component="other"))
     return rows
 
 
@@ -38,4 +38,5 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> Lookup:
 
 
 def _moved(rows: DataFrame, moves: Lookup) -> DataFrame:
-    return moves.join(rows).withColumn("component", F.coalesce("moves_to", "component")).drop("moves_to")
+    (node,) = moves.keys
+    return moves.join(rows).withColumn(node, F.coalesce("moves_to", node)).drop("moves_to")

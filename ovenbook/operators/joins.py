@@ -9,6 +9,7 @@ way that is safe:
 3. In a shuffle, the rows of keys that would overload a task are dealt to several.
 """
 
+import copy
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,14 @@ class Lookup:
         self.is_empty = measured["_bytes"] is None
         self.is_small = self.is_empty or measured["_bytes"] <= _broadcast_limit(rows.sparkSession)
 
+    def renamed(self, **names: str) -> "Lookup":
+        """The same table with some columns under new names, for joining it to the other end of a pair."""
+        other = copy.copy(self)
+        other.rows = self.rows.toDF(*(names.get(name, name) for name in self.rows.columns))
+        other.keys = [names.get(key, key) for key in self.keys]
+        other._key_ranges = {names.get(key, key): bounds for key, bounds in self._key_ranges.items()}
+        return other
+
     def join(self, facts: DataFrame, how: str = "left", typical: DataFrame | None = None) -> DataFrame:
         """``facts`` joined to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 

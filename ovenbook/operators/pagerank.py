@@ -12,9 +12,9 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spreading import task_count
 from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, materialize, materialize_measuring
 
-_STEPS_PER_CYCLE = 12
+_STEPS_PER_CYCLE = 13
 _MAX_CYCLES = 50
-_FLOWS_PER_CHECKPOINT = 4
+_FLOWS_PER_CHECKPOINT = 5
 # The links of a node with more than this are split, so that several tasks share them.
 _LINKS_PER_PIECE = 50_000
 
@@ -123,28 +123,28 @@ def _links(nodes: DataFrame, edges: DataFrame, cliques: DataFrame | None) -> lis
 
     A clique hands its whole pool to every member, and the member's loop takes its own part out again.
     """
-    end, per_weight = F.struct("node", "pieces", "total_weight"), 1 / F.col("from.total_weight")
-    ends = nodes.withColumns({"from": end, "to": end})
+    end, per_weight = F.struct("node", "pieces", "total_weight"), 1 / F.col("sender.total_weight")
+    ends = nodes.withColumns({"sender": end, "receiver": end})
     names = ends.dropna(subset="name")
-    by_source = Lookup(names.select(F.col("name").alias("source"), "from"), "source")
-    by_target = Lookup(names.select(F.col("name").alias("target"), "to"), "target")
-    along_edges = _link_rows(by_target.join(by_source.join(edges)), F.col("weight") * per_weight)
-    spreading = along_edges.union(_link_rows(names, -F.col("memberships") * per_weight))
+    senders = Lookup(names.select("name", "sender"), "name")
+    linked = senders.renamed(name="target", sender="receiver").join(senders.renamed(name="source").join(edges))
+    loops = _link_rows(names, -F.col("memberships") * per_weight)
+    spreading = _link_rows(linked, F.col("weight") * per_weight).union(loops)
     if cliques is None:
         return [spreading]
 
-    pools = Lookup(ends.dropna(subset="clique").select("clique", "to"), "clique")
-    inward = pools.join(by_source.join(cliques.withColumnRenamed("member", "source")))
-    outward = inward.select("to", "from").toDF("from", "to")
+    pools = Lookup(ends.dropna(subset="clique").select("clique", "receiver"), "clique")
+    inward = pools.join(senders.renamed(name="member").join(cliques))
+    outward = inward.select("receiver", "sender").toDF("sender", "receiver")
     pooling = _link_rows(inward, per_weight).union(_link_rows(names, F.lit(0.0)))
     return [pooling, spreading.union(_link_rows(outward, F.lit(1.0)))]
 
 
 def _link_rows(ends: DataFrame, share: Column) -> DataFrame:
     return ends.select(
-        F.col("from.node").alias("source"),
-        F.pmod(F.xxhash64("to.node"), F.col("from.pieces")).cast("int").alias("piece"),
-        F.col("to.node").alias("target"),
-        F.col("to.pieces").alias("target_pieces"),
+        F.col("sender.node").alias("source"),
+        F.pmod(F.xxhash64("receiver.node"), F.col("sender.pieces")).cast("int").alias("piece"),
+        F.col("receiver.node").alias("target"),
+        F.col("receiver.pieces").alias("target_pieces"),
         share.alias("share"),
     )

@@ -29,7 +29,7 @@ _SHORT_SIZE = 13
 def similar_sets(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
     """``name, partner, shared_count, similarity`` of pairs with a similarity of at least ``threshold``.
 
-    ``sets`` is checkpointed with a unique ``name`` and its non-empty, distinct ``items``. The result holds
+    ``sets``, read several times, has a unique ``name`` and its non-empty, distinct ``items``. The result holds
     at least each set's ``best`` partners, by similarity and then name, and connects all sets that any
     similar pairs connect.
     """
@@ -42,8 +42,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
         lambda: _long_candidates(sized, threshold),
         lambda: Lookup(sets.select("name", "items"), "name"),
     )
-    one_side = contents.join(checkpoint(short.union(long).distinct()).toDF("partner", "name"))
-    both_sides = contents.join(one_side.select("partner", "name", "items").toDF("name", "partner", "theirs"))
+    candidates = checkpoint(short.union(long).distinct())
+    both_sides = contents.renamed(name="partner", items="theirs").join(contents.join(candidates))
     shared, either = F.col("shared_count"), F.col("sizes") - F.col("shared_count")
     return (
         both_sides.select(
@@ -99,9 +99,9 @@ def _long_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs with a long set, from both sides. Similar sets must meet among the rarest items of each."""
     size, partner_size = F.col("size"), F.col("partner_size")
     rare = _rarest_items(sets.where(size >= math.ceil((_SHORT_SIZE + 1) * threshold)), threshold)
-    smaller = rare.toDF("item", "partner", "partner_size", "partner_rest")
-    smaller = Lookup(smaller.withColumn("size_class", _size_class(partner_size)), "item", "size_class")
-    larger = spread(smaller.rows.drop("size_class").toDF(*rare.columns).where(size > _SHORT_SIZE), "name")
+    indexed = Lookup(rare.withColumn("size_class", _size_class(size)), "item", "size_class")
+    smaller = indexed.renamed(name="partner", size="partner_size", rest="partner_rest")
+    larger = spread(indexed.rows.where(size > _SHORT_SIZE), "name")
     classes = F.sequence(_size_class(_least_overlap(size, threshold)), _size_class(size))
     # At their rarest common item, two sets can still share no more than either has left.
     most_shared = F.least("rest", "partner_rest")
@@ -133,4 +133,5 @@ def _least_overlap(size: Column, threshold: Fraction) -> Column:
 
 
 def _size_class(size: Column) -> Column:
+    """Part of the join key, so that a long set never meets the many sets that are far too short for it."""
     return F.floor(F.log2(size) * 2)

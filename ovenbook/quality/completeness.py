@@ -27,17 +27,10 @@ def export_reconciliation(export: DataFrame, staged: DataFrame) -> DataFrame:
     in_export = export.select("order_date").distinct().withColumn("is_exported", F.lit(True))
     can_match = F.col("is_exported") | F.col("order_date").isNull()
     # A staged line of a day that the export lacks has no match, so it is counted without being shuffled.
-    sides = [
-        Lookup(in_export, "order_date").join(staged).select(*_line_tally("staged", can_match)),
-        export.select(*_line_tally("export", F.lit(True))),
-    ]
+    staged_side = Lookup(in_export, "order_date").join(staged).select(*_line_tally("staged", can_match))
+    both = staged_side.unionByName(export.select(*_line_tally("export", F.lit(True))), allowMissingColumns=True)
     figures = ("staged_lines", "export_lines", "staged_revenue", "export_revenue")
-    copies = (
-        sides[0]
-        .unionByName(sides[1], allowMissingColumns=True)
-        .groupBy(*SALES_COLUMNS)
-        .agg(*(total(name).alias(name) for name in figures))
-    )
+    copies = both.groupBy(*SALES_COLUMNS).agg(*(total(name).alias(name) for name in figures))
     matched = F.least("staged_lines", "export_lines")
     return copies.groupBy(real_day(F.col("order_date")).alias("order_day")).agg(
         F.sum(matched).alias("matched_lines"),

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from ovenbook.mining import recipes
 from ovenbook.periods import DEFAULT_PERIOD
 from ovenbook.plans.months import MonthlySales
-from ovenbook.reports import basics, categories, demand
+from ovenbook.reports import basics, categories, demand, pizzas
 from ovenbook.sources.csv_files import sales_by_position
 from ovenbook.sources.tables import read_table
+from tests.compare import assert_matches_sql
+from tests.stated_jobs import STATED_JOBS
 
 
 @pytest.fixture
@@ -55,3 +58,14 @@ def test_a_date_is_parsed_once_per_line(spark, awkward_dir, plan_of):
 def test_csv_lines_are_parsed_in_one_generated_stage(spark, awkward_dir, plan_of):
     plan = plan_of(sales_by_position(read_table(spark, awkward_dir, "sales_csv_lines")))
     assert "* Generate" in plan and "codegen id : 2" not in plan
+
+
+@pytest.mark.parametrize("job", [recipes.run_recipe_families, pizzas.run_pizza_abc_classes])
+def test_results_outlive_everything_that_executors_hold(spark, awkward_dir, job):
+    result = job(spark, awkward_dir)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_matches_sql(result, awkward_dir, STATED_JOBS[job])
