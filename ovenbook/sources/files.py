@@ -29,6 +29,15 @@ class Folder:
     def count(self, pattern: str) -> int:
         return len(self._system.globStatus(self._child(pattern)) or [])
 
+    def uri(self) -> str:
+        """The folder's address with its scheme, for code that does not know Hadoop's default file system."""
+        return self._system.makeQualified(self._root).toUri().toString()
+
+    def mount_path(self) -> str | None:
+        """The path under which the operating system reaches the folder; None if only Hadoop does."""
+        address = self._system.makeQualified(self._root).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def is_same_as(self, path: str) -> bool:
         other = Folder(self.spark, path)
         return self._system.makeQualified(self._root).equals(other._system.makeQualified(other._root))

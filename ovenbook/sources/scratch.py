@@ -8,7 +8,7 @@ import re
 import tempfile
 import threading
 import uuid
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -17,6 +17,36 @@ from ovenbook.sources.files import OwnFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
 _setting_up = threading.Lock()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+class Workspace:
+    """Tables for the steps of one computation. They are removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.folder = OwnFolder(spark, _application_folder(spark), "work")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.folder.discard()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, into a table, and free the shuffle files that it took: nothing can need them again."""
+        spark, path = rows.sparkSession, f"{self.folder.path}/{uuid.uuid4().hex}"
+        before = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            rows.write.parquet(path, compression="zstd")
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def table_measuring(self, rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``table``, also returning aggregates over the rows that are gathered on the way."""
+        observation = Observation()
+        return self.table(rows.observe(observation, *named(figures))), observation.get
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -26,13 +56,7 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path that every executor can reach, valid until the application ends."""
-    shared = _shared_folder(spark)
-    key = (spark.sparkContext.applicationId, shared)
-    if key not in _application_folders:
-        folder = OwnFolder(spark, shared, "ovenbook")
-        folder.discard_at_exit()
-        _application_folders[key] = folder.path
-    return f"{_application_folders[key]}/{name}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -66,6 +90,16 @@ def checkpoint_measuring(rows: DataFrame, /, **figures: Column) -> tuple[DataFra
     return checkpoint(rows.observe(observation, *named(figures))), observation.get
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        folder = OwnFolder(spark, shared, "ovenbook")
+        folder.discard_at_exit()
+        _application_folders[key] = folder.path
+    return _application_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
