@@ -10,7 +10,7 @@ from ovenbook.functions.fingerprints import set_fingerprint
 from ovenbook.operators.baskets import Baskets, basket_lines
 from ovenbook.operators.joins import Lookup
 from ovenbook.sources.literals import literal_rows
-from ovenbook.sources.scratch import materialize, materialize_measuring
+from ovenbook.sources.scratch import Workspace, materialize_measuring
 from ovenbook.sources.tables import read_table
 
 _STEPS = "step_no int, pizza_name string, new_orders bigint, reached_orders bigint, reached_share double"
@@ -23,16 +23,17 @@ def frequent_bundles(baskets: Baskets, one_in: int = 2000, min_orders: int = 5)
     with the ``rest`` of a basket that holds it; baskets with the same rest share a row.
     """
     needed = max(min_orders, -(-baskets.count // one_in))
-    # Only frequent pizzas can be in a bundle. There are at most one_in times the mean basket size of them.
-    frequent = [row.pizza_name for row in baskets.pizza_counts().where(F.col("orders") >= needed).collect()]
+    # Only frequent pizzas can be in a bundle.
+    frequent = Lookup(baskets.pizza_counts().where(F.col("orders") >= needed).drop("orders"), "pizza_name")
     growing = baskets.reduced_to(frequent).toDF("rest", "orders").where(F.size("rest") > 1)
     growing = _grown(_merged(growing.withColumn("pizza_names", F.array())))
     found = []
-    while not (found and found[-1].is_empty):
-        growing = _grown(_merged(growing))
-        counts = growing.groupBy("pizza_names").agg(F.sum("orders").alias("order_count"))
-        found.append(Lookup(counts.where(F.col("order_count") >= needed), "pizza_names"))
-        growing = found[-1].join(growing, "semi")
+    with Workspace(growing.sparkSession) as work:
+        while not (found and found[-1].is_empty):
+            growing = _grown(work.table(_merged(growing)))
+            counts = growing.groupBy("pizza_names").agg(F.sum("orders").alias("order_count"))
+            found.append(Lookup(counts.where(F.col("order_count") >= needed), "pizza_names"))
+            growing = found[-1].join(growing, "semi")
     return reduce(DataFrame.union, (level.rows for level in found)).select(
         "pizza_names",
         F.size("pizza_names").alias("bundle_size"),
@@ -43,7 +44,7 @@ def frequent_bundles(baskets: Baskets, one_in: int = 2000, min_orders: int = 5)
 
 def _merged(sets: DataFrame) -> DataFrame:
     can_grow = sets.where(F.size("rest") > 0)
-    return materialize(can_grow.groupBy("pizza_names", "rest").agg(F.sum("orders").alias("orders")))
+    return can_grow.groupBy("pizza_names", "rest").agg(F.sum("orders").alias("orders"))
 
 
 def _grown(sets: DataFrame) -> DataFrame:

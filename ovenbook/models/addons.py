@@ -3,7 +3,7 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.concurrency import together
@@ -20,8 +20,6 @@ from ovenbook.sources.tables import read_table
 
 # Each pizza starts with this many imagined baskets in which partners are as common as they are overall.
 _PRIOR_BASKETS = 30
-# A pair in fewer baskets than this is taken for chance.
-_MIN_EVIDENCE = 3
 
 
 def recommend_addons(sales: DataFrame, cutoff: date, path: str, count: int = 5) -> Scored:
@@ -38,7 +36,7 @@ def recommend_addons(sales: DataFrame, cutoff: date, path: str, count: int = 5)
     )
     popularity = Lookup(training.pizza_counts().toDF("partner", "popularity"), "partner")
     best_sellers = _with_best_sellers(popularity.rows, count)
-    partners = popularity.join(both_ways(training.pair_counts(_MIN_EVIDENCE)))
+    partners = popularity.join(_contending_pairs(training, popularity, count))
     score = F.col("orders") + F.col("popularity") * (_PRIOR_BASKETS / max(training.count, 1))
     candidates = partners.unionByName(best_sellers).groupBy("pizza_name", "partner").agg(F.max(score).alias("score"))
 
@@ -55,6 +53,19 @@ def count_hits(members: DataFrame, *contenders: DataFrame) -> tuple[int, ...]:
     return tuple(hits.agg(*(F.count_if(F.col("contender") == number) for number in range(len(contenders)))).first())
 
 
+def _contending_pairs(baskets: Baskets, popularity: Lookup, count: int) -> DataFrame:
+    """``pizza_name, partner, orders`` of every pair, however rare, that could be among a pizza's best ``count``.
+
+    Of the partners met only once, in an oversized order, that holds just for the order's most popular pizzas.
+    """
+    pairs = both_ways(baskets.pairs_beyond_largest(1))
+    if baskets.bulk is None:
+        return pairs
+    leaders = top_per_group(popularity.join(as_partners(baskets.bulk)), ["order_id"], _best_first("popularity"), count + 1)
+    met = Lookup(leaders.select("order_id", "partner"), "order_id").join(baskets.bulk)
+    return pairs.union(met.where(F.col("pizza_name") != F.col("partner")).select("pizza_name", "partner", F.lit(1)))
+
+
 def _with_best_sellers(popularity: DataFrame, count: int) -> DataFrame:
     """Every pizza paired with the few best sellers other than itself, as if never ordered together."""
     leaders = popularity.orderBy(F.desc("popularity"), "partner").limit(count + 1)
@@ -64,8 +75,12 @@ def _with_best_sellers(popularity: DataFrame, count: int) -> DataFrame:
     return pairs.where(F.col("pizza_name") != F.col("partner"))
 
 
+def _best_first(score: str) -> list[Column]:
+    return [F.desc(score), F.asc("partner")]
+
+
 def _best(candidates: DataFrame, score: str, count: int) -> DataFrame:
-    ranked = top_per_group(candidates, ["pizza_name"], [F.desc(score), F.asc("partner")], count)
+    ranked = top_per_group(candidates, ["pizza_name"], _best_first(score), count)
     return ranked.select("pizza_name", "place", F.col("partner").alias("suggestion"))
 
 

@@ -25,33 +25,31 @@ from ovenbook.operators.totals import overall, sums_by
 from ovenbook.sources.scratch import checkpoint
 from ovenbook.sources.tables import read_tables
 
-_LONGEST_OFFER_DAYS = 21
-_SMALLEST_CUT = 0.05
-# A price seen on fewer days is taken for a discount to one customer.
-_MIN_PRICED_DAYS = 3
 _CATEGORY_DAY = ["order_day", "category_key"]
-_OFFER = ("pizza_name", "first_day", "last_day", "regular_price", "offer_price")
+_OFFER = ("pizza_name", "first_day", "last_day", "regular_price", "offer_price", "depth", "priced_days")
 
 
 def find_offers(sales: DataFrame) -> DataFrame:
-    """``pizza_name, first_day, last_day, regular_price, offer_price`` of each cut that was soon taken back.
+    """``pizza_name, first_day, last_day, regular_price, offer_price`` of each cut that was taken back.
 
-    The regular price is the lower of the highest prices shortly before and shortly after, so a lasting
-    change is no offer, and two offers in a row are both found.
+    An offer is a price period, of any length and depth, below the prices on both sides of it; the lower of these
+    is its regular price. So is a period below a price that was charged both earlier and later, which finds both
+    of two offers in a row. A discount to a day's only customer looks the same, so each offer comes with its
+    evidence: the ``depth`` of the cut and the ``priced_days`` on which it was seen.
     """
-    periods = price_periods(daily_list_prices(sales))
-    first, last = F.unix_date("first_day"), F.unix_date("last_day")
+    price, day = F.col("list_cents"), F.col("first_day")
     pizza = Window.partitionBy("pizza_name")
-    before = F.max("list_cents").over(pizza.orderBy(last).rangeBetween(-_LONGEST_OFFER_DAYS, -1))
-    after = F.max("list_cents").over(pizza.orderBy(first).rangeBetween(1, _LONGEST_OFFER_DAYS))
-    priced = periods.withColumns(
-        {
-            "regular_price": F.least(F.zeroifnull(before), F.zeroifnull(after)) / 100,
-            "offer_price": F.col("list_cents") / 100,
-        }
-    )
-    is_cut = F.try_divide("offer_price", "regular_price") <= 1 - _SMALLEST_CUT
-    return priced.where(is_cut & (F.col("priced_days") >= _MIN_PRICED_DAYS)).select(*_OFFER)
+    same_price, in_order = Window.partitionBy("pizza_name", "list_cents"), pizza.orderBy(day)
+    charged = F.struct(price, F.min(day).over(same_price).alias("first"), F.max(day).over(same_price).alias("last"))
+    periods = price_periods(daily_list_prices(sales)).withColumn("charged", charged)
+    periods = periods.withColumn("all_charged", F.collect_set("charged").over(pizza))
+
+    sides = F.least(F.lag(price, default=0).over(in_order), F.lead(price, default=0).over(in_order))
+    around = F.filter("all_charged", lambda each: (each.list_cents > price) & day.between(each.first, each.last))
+    regular = F.coalesce(F.array_min(around.list_cents), F.when(sides > price, sides))
+    priced = periods.withColumns({"regular_price": regular / 100, "offer_price": price / 100})
+    depth = 1 - F.col("offer_price") / F.col("regular_price")
+    return priced.dropna(subset="regular_price").withColumn("depth", depth).select(*_OFFER)
 
 
 def offer_uplift(sales: DataFrame, categories: DataFrame) -> DataFrame:
@@ -74,7 +72,8 @@ def _category_key() -> Column:
 
 
 def _daily_sales(sales: DataFrame, menu: Lookup) -> DataFrame:
-    sums = {"own_units": F.col("quantity"), "own_revenue": F.when(is_charged(F.col("price")), line_total())}
+    revenue = F.when(is_charged(F.col("price")), line_total())
+    sums = {"own_lines": F.lit(1), "own_units": F.col("quantity"), "own_revenue": revenue}
     daily = dated(menu.totals(sold(sales, "pizza_name"), ["pizza_name", "category", "order_date"], sums))
     return checkpoint(daily.select("pizza_name", "order_day", _category_key().alias("category_key"), *sums))
 
@@ -127,6 +126,7 @@ def _valued(offer_days: DataFrame, diversion: Diversion) -> DataFrame:
     from_category = (units - expected) * diversion.from_category * _mean_price("category", without="own")
     from_others = (units - expected) * diversion.from_others * _mean_price("menu", without="category")
     return offer_days.groupBy(*_OFFER, "category").agg(
+        total("own_lines").alias("line_count"),
         units.alias("units"),
         expected.alias("expected_units"),
         gross.alias("gross_uplift"),

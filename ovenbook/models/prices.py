@@ -1,13 +1,12 @@
 """What makes a pizza's price, and what its price does to demand."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenbook.models.linear_systems import conjugate_gradients
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import dated, sold
 from ovenbook.operators.menu import recipes
@@ -18,7 +17,7 @@ from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, scratch_p
 from ovenbook.sources.tables import read_table, read_tables
 
 _WEIGHTS = "ingredient string, weight double"
-_DIRECT_SOLVER_FEATURES = 4096
+_TOLERANCE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -40,38 +39,34 @@ def fit_recipe_prices(sales: DataFrame, ingredients: DataFrame, min_lines: int =
         usual.withColumnRenamed("usual", "usual_price").join(recipes(ingredients), "pizza_name"),
         count=F.count("*"),
         mean=F.avg("usual_price"),
-        spread=F.stddev_pop("usual_price"),
-        varies=(F.min("recipe") != F.max("recipe")) & (F.min("usual_price") != F.max("usual_price")),
     )
-    if summary["varies"]:
-        fitted, weights = _ridge(pizzas, summary["count"], summary["spread"])
-    else:
-        fitted = pizzas.withColumn("fitted_price", F.lit(summary["mean"]).cast("double"))
-        weights = [(None, summary["mean"])]
-    return PriceFit(fitted.select("pizza_name", "usual_price", "fitted_price"), literal_rows(spark, weights, _WEIGHTS))
-
-
-def _ridge(pizzas: DataFrame, count: int, spread: float) -> tuple[DataFrame, list[tuple[str | None, float]]]:
-    # An ingredient of every recipe is left to the intercept; no other is left out.
-    encoder = CountVectorizer(inputCol="recipe", outputCol="features", maxDF=count - 1, vocabSize=2**31 - 1)
-    encoding = encoder.fit(pizzas)
-    encoded = encoding.transform(pizzas)
-    # Spark averages the squared errors and divides its penalty by the spread of the labels, which its
-    # iterative solver takes to be that of a sample.
-    is_direct = len(encoding.vocabulary) <= _DIRECT_SOLVER_FEATURES
-    label_scale = spread if is_direct else spread * math.sqrt(count / (count - 1))
-    regression = LinearRegression(
-        labelCol="usual_price",
-        predictionCol="fitted_price",
-        solver="normal" if is_direct else "l-bfgs",
-        regParam=label_scale / count,
-        standardization=False,
-        maxIter=1000,
-        tol=1e-15,
-    )
-    model = regression.fit(encoded)
-    weights = zip(encoding.vocabulary, model.coefficients.toArray().tolist())
-    return model.transform(encoded), [(None, model.intercept), *weights]
+    members = pizzas.withColumn("ingredient", F.explode("recipe"))
+    intercept, weights = _ridge(members, summary["count"], summary["mean"]) if summary["count"] else (None, {})
+    saved = literal_rows(spark, [(None, intercept), *weights.items()], _WEIGHTS)
+    weighed = Lookup(saved, "ingredient").join(members.drop("recipe")).groupBy("pizza_name", "usual_price")
+    return PriceFit(weighed.agg((F.sum("weight") + F.lit(intercept)).alias("fitted_price")), saved)
+
+
+def _ridge(members: DataFrame, count: int, mean: float) -> tuple[float, dict[str, float]]:
+    """The intercept and every ingredient's weight, from the centred normal equations.
+
+    Spark sums them up. What is collected has one entry for each two ingredients that meet in a recipe, so it
+    depends on the pantry and not on the number of pizzas.
+    """
+    totals = members.groupBy("ingredient").agg(F.xxhash64("ingredient"), F.count("*"), F.sum(F.col("usual_price") - mean))
+    names, *columns = zip(*sorted(totals.collect(), key=lambda row: row[1]))
+    hashes, uses, surplus = map(np.array, columns)
+    met = members.withColumn("other", F.explode("recipe")).groupBy(F.xxhash64("ingredient"), F.xxhash64("other"))
+    one, other, together = (column.to_numpy() for column in met.count().toArrow().columns)
+    one, other = hashes.searchsorted(one), hashes.searchsorted(other)
+
+    def times(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(one, together * weights[other]) - uses * (uses @ weights / count) + weights
+
+    # An ingredient of every recipe is left to the intercept, which is not penalised.
+    weights = conjugate_gradients(times, uses * (1 - uses / count) + 1, surplus, _TOLERANCE)
+    weights[uses == count] = 0.0
+    return float(mean - uses @ weights / count), dict(zip(names, weights.tolist()))
 
 
 def price_elasticity(sales: DataFrame, min_days: int = 20) -> DataFrame:

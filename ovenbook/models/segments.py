@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 
 from ovenbook.concurrency import together
 from ovenbook.operators.lines import sold, timed
-from ovenbook.operators.totals import overall
 from ovenbook.sources.literals import literal_rows
 from ovenbook.sources.parquet import replace_dataset
 from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, materialize_measuring, scratch_path
 from ovenbook.sources.tables import read_table
 
-_CELLS_PER_DEVIATION = 16
-_COPIES_PER_CELL = 4
 _STARTS = 4
 
 Point = list[float]
@@ -62,31 +59,22 @@ def segment_orders(sales: DataFrame, count: int = 5, seed: int = 0) -> Segmentat
 
 
 def _centres(points: DataFrame, count: int, seed: int) -> list[Point]:
-    """The best of a few k-means fits to weighted grid cells, so that no iteration reads the orders again."""
-    fine_grid = F.array(*(F.floor(F.col("point")[axis] * _CELLS_PER_DEVIATION) for axis in range(3)))
-    cells, cell_count = _weighted_cells(points, fine_grid)
-    if cell_count <= count:
-        cells, cell_count = _weighted_cells(points, F.col("point"))
-    if cell_count <= count:
-        return [cell.point for cell in cells.collect()]
-    # Starting centres are drawn without regard to weights, so heavy cells are entered as several lighter ones.
-    copies = F.ceil(F.col("weight") / overall(cells, F.avg("weight")) * _COPIES_PER_CELL).cast("int")
+    """The best of a few k-means fits to the different points, weighted, so that no iteration reads the orders."""
+    weighted = points.groupBy("point").agg(F.count("*").alias("weight")).sortWithinPartitions("point")
+    points, measured = checkpoint_measuring(weighted, count=F.count("*"), mean_weight=F.avg("weight"))
+    if measured["count"] <= count:
+        return [row.point for row in points.collect()]
+    # Starting centres are drawn without regard to weights, so heavy points are entered as several lighter ones.
+    copies = F.ceil(F.col("weight") / measured["mean_weight"]).cast("int")
     parts = F.explode(F.array_repeat(F.col("weight") / F.col("copies"), F.col("copies"))).alias("weight")
     features = array_to_vector(F.col("point")).alias("features")
-    vectors = checkpoint(cells.withColumn("copies", copies).select(features, parts))
+    vectors = checkpoint(points.withColumn("copies", copies).select(features, parts))
     starts = [KMeans(k=count, seed=seed + start, weightCol="weight", maxIter=100, tol=1e-3) for start in range(_STARTS)]
     models = together(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _weighted_cells(points: DataFrame, cell: Column) -> tuple[DataFrame, int]:
-    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(3)))
-    cells = points.groupBy(cell.alias("cell")).agg(mean.alias("point"), F.count("*").alias("weight"))
-    cells, measured = checkpoint_measuring(cells.sortWithinPartitions("cell"), count=F.count("*"))
-    return cells, measured["count"]
-
-
 def _nearest(point: list[Column], centres: list[Point]) -> Column:
     """The index of the centre nearest to a point."""
     distances = F.array(*(sum((x - c) * (x - c) for x, c in zip(point, centre)) for centre in centres))

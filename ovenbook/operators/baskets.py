@@ -1,6 +1,5 @@
 """Baskets: the sets of pizzas that were ordered together."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -66,13 +65,14 @@ class Baskets:
             members = members.union(kept.select("pizza_name", F.lit(1)))
         return members.groupBy("pizza_name").agg(F.sum("orders").alias("orders"))
 
-    def reduced_to(self, pizzas: Sequence[str]) -> DataFrame:
-        """``pizza_names, orders`` of all baskets without the pizzas outside a list, which bounds their size."""
-        reduced = self.ordinary.withColumn("pizza_names", F.filter("pizza_names", lambda name: name.isin(*pizzas)))
-        if self.bulk is None:
-            return reduced
-        orders = self.bulk.where(F.col("pizza_name").isin(*pizzas)).groupBy("order_id")
-        return reduced.union(orders.agg(F.sort_array(F.collect_list("pizza_name")), F.lit(1)).drop("order_id"))
+    def reduced_to(self, pizzas: Lookup) -> DataFrame:
+        """``pizza_names, orders`` of the baskets of several pizzas, cut down to those in a lookup."""
+        numbered = self.ordinary.where(F.size("pizza_names") > 1).withColumn("number", F.monotonically_increasing_id())
+        members = numbered.select("number", F.explode("pizza_names").alias("pizza_name"), "orders")
+        if self.bulk is not None:
+            members = members.unionByName(self.bulk.withColumn("orders", F.lit(1)), allowMissingColumns=True)
+        baskets = pizzas.join(members, "semi").groupBy(*members.drop("pizza_name").columns)
+        return baskets.agg(F.sort_array(F.collect_list("pizza_name")).alias("pizza_names")).select("pizza_names", "orders")
 
     def ordinary_pairs(self) -> DataFrame:
         """``pizza_name, partner, orders`` over the ordinary baskets, the lower name first.
@@ -85,20 +85,23 @@ class Baskets:
 
     def pair_counts(self, min_orders: int) -> DataFrame:
         """``pizza_name, partner, orders`` of every pair in at least ``min_orders`` baskets of any size."""
+        return self.pairs_beyond_largest(min_orders - 1, min_orders)
+
+    def pairs_beyond_largest(self, spared: int, min_orders: int = 1) -> DataFrame:
+        """``pair_counts``, less the pairs that meet only in the ``spared`` largest bulk orders of one of them."""
         pairs = self.ordinary_pairs()
         if self.bulk is not None:
-            pairs = _with_bulk_orders(pairs, self.bulk, min_orders)
+            pairs = _with_bulk_orders(pairs, self.bulk, spared)
         return checkpoint(pairs.where(F.col("orders") >= min_orders))
 
 
-def _with_bulk_orders(pairs: DataFrame, bulk: DataFrame, min_orders: int) -> DataFrame:
-    """Add the bulk orders to pair counts, exactly for every pair that reaches ``min_orders``.
+def _with_bulk_orders(pairs: DataFrame, bulk: DataFrame, spared: int) -> DataFrame:
+    """Add the bulk orders to pair counts, exactly for every pair that is in more than ``spared`` of them.
 
-    A pizza's ``min_orders - 1`` largest orders cannot make a pair frequent by themselves. So they are
-    never expanded; the pairs found elsewhere are looked up in them.
+    A pizza's ``spared`` largest orders are never expanded; the pairs found elsewhere are looked up in them.
     """
     by_size = [F.desc("size"), F.asc("order_id")]
-    largest = top_per_group(bulk, ["pizza_name"], by_size, min_orders - 1)
+    largest = top_per_group(bulk, ["pizza_name"], by_size, spared)
     largest = Lookup(largest.select("pizza_name", "order_id"), "pizza_name")
     rest = bulk.join(largest.rows, ["order_id", "pizza_name"], "anti")
     in_rest = Lookup(as_partners(rest), "order_id").join(spread(rest, "order_id", "pizza_name"), "inner")

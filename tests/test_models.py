@@ -1,6 +1,7 @@
 """Models: their stated columns against SQL, their fits against numpy, and their accuracy on held-back data."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ovenbook.models import addons, category_guess, forecasts, offers, prices, segments
 from ovenbook.models.holdout import DEFAULT_CUTOFF
+from ovenbook.models.linear_systems import conjugate_gradients
 from ovenbook.operators.menu import recipes
 from ovenbook.sources.tables import read_table, read_tables
 from ovenbook.statements import statement
@@ -87,22 +89,35 @@ def test_recipe_prices_solve_the_ridge_equations(spark, any_dir):
     fit = prices.fit_recipe_prices(*read_tables(spark, any_dir, "pizza_sales", "pizza_ingredients"))
     assert_same_rows(fit.pizzas, [(*row[:2], fitted) for row, fitted in zip(pizzas, design @ weights)])
     if pizzas:
-        saved = defaultdict(float, fit.weights.collect())
+        saved = dict(fit.weights.collect())
         assert [saved[entry] for entry in (None, *pantry)] == pytest.approx(weights, abs=1e-8)
 
 
-def test_the_solver_for_many_ingredients_finds_the_same_prices(spark, awkward_dir, monkeypatch):
-    tables = read_tables(spark, awkward_dir, "pizza_sales", "pizza_ingredients")
-    direct = dict(prices.fit_recipe_prices(*tables).pizzas.drop("usual_price").collect())
-    monkeypatch.setattr(prices, "_DIRECT_SOLVER_FEATURES", 0)
-    iterative = dict(prices.fit_recipe_prices(*tables).pizzas.drop("usual_price").collect())
-    assert len(set(direct.values())) > 1 and iterative == pytest.approx(direct, rel=1e-7)
+def test_the_prices_are_exact_with_a_very_large_pantry(spark):
+    chance = random.Random(1)
+    menu = {f"p{number}": ["dough", *map(str, chance.sample(range(9000), 30))] for number in range(250)}
+    usual = np.array([chance.uniform(5, 20) for _ in menu])
+    assert len({entry for recipe in menu.values() for entry in recipe}) > 4096
+    kernel = np.array([[len({*one} & {*other}) for one in menu.values()] for other in menu.values()])
+    bordered = np.block([[kernel + np.eye(len(menu)), np.ones((len(menu), 1))], [np.ones(len(menu)), 0]])
+    residuals = np.linalg.solve(bordered, [*usual, 0])[:-1]
+
+    sales = frame(spark, "pizza_sales", [line(pizza=name, price=price) for name, price in zip(menu, usual)] * 3)
+    fit = prices.fit_recipe_prices(sales, frame(spark, "pizza_ingredients", list(menu.items())))
+    assert_same_rows(fit.pizzas, zip(menu, usual, usual - residuals))
+    assert ("dough", 0.0) in fit.weights.collect()
+
+
+def test_a_solver_that_does_not_converge_says_so():
+    with pytest.raises(ArithmeticError):
+        conjugate_gradients(lambda x: x + np.roll(x, 1) * [3, -3], np.ones(2), np.ones(2), 1e-9)
 
 
 def test_equal_recipes_get_the_mean_price(spark):
     sales = frame(spark, "pizza_sales", [line(pizza="a", price=8.0), line(pizza="b", price=12.0)] * 3)
     fit = prices.fit_recipe_prices(sales, frame(spark, "pizza_ingredients", [("a", ["ham"]), ("b", ["Ham"])]))
     assert_same_rows(fit.pizzas, [("a", 8.0, 10.0), ("b", 12.0, 10.0)])
+    assert_same_rows(fit.weights, [(None, 10.0), ("ham", 0.0)])
 
 
 @pytest.mark.parametrize("tables", ["realistic_dir", "awkward_dir"])
@@ -151,6 +166,22 @@ def test_suggestions_are_complete_and_their_hits_are_counted_right(spark, any_di
     assert any_dir != realistic_dir or scored.model > 1.05 * scored.baseline
 
 
+def test_suggestions_weigh_every_pair_even_in_oversized_orders(spark, tmp_path):
+    chance, names = random.Random(1), [f"p{number:03d}" for number in range(150)]
+    orders = [set(chance.choices(names, range(150, 0, -1), k=3)) for _ in range(200)]
+    orders += [set(names[60:]), set(names[30:100]), set(names[::2])]
+    popularity = Counter(name for order in orders for name in order)
+
+    def best(name):
+        met = Counter(other for order in orders if name in order for other in order)
+        scores = {other: met[other] + popularity[other] * (30 / len(orders)) for other in popularity if other != name}
+        return sorted(scores, key=lambda other: (-scores[other], other))[:5]
+
+    sales = frame(spark, "pizza_sales", [line(number, pizza=name) for number, order in enumerate(orders) for name in order])
+    expected = [(name, place, other) for name in popularity for place, other in enumerate(best(name), 1)]
+    assert_same_rows(addons.recommend_addons(sales, DEFAULT_CUTOFF, str(tmp_path)).rows, expected)
+
+
 def test_suggestions_are_blind_to_later_orders(spark, awkward_dir, tmp_path):
     sales = read_table(spark, awkward_dir, "pizza_sales")
     seen = addons.recommend_addons(sales, DEFAULT_CUTOFF, str(tmp_path / "all"))
@@ -181,5 +212,21 @@ def test_a_planted_offer_is_found_with_the_sales_that_it_took(spark, loser, from
     assert offer[-4:] == pytest.approx(expected, abs=30)
 
 
+def test_cuts_of_any_length_and_depth_are_offers(spark):
+    cuts = {"weekend": [5.0] * 2, "slight": [9.6] * 7, "long": [8.0] * 22, "longer": [8.0] * 28, "twice": [9.0, 8.0]}
+    charged = {name: [10.0] * 5 + cut + [10.0] * 5 for name, cut in cuts.items()}
+    charged |= {"then_dearer": [10.0, 9.0, 11.0], "lasting": [10.0, 9.0, 9.0], "rising": [9.0, 10.0, 11.0]}
+    lines = [
+        line(day=(date(2014, 3, 1) + timedelta(offset)).isoformat(), pizza=name, price=price)
+        for name, series in charged.items()
+        for offset, price in enumerate(series)
+    ]
+    found = offers.offer_uplift(frame(spark, "pizza_sales", lines * 2), frame(spark, "pizza_categories", []))
+    evidence = [("weekend", 0.5, 2), ("slight", 0.04, 7), ("long", 0.2, 22), ("longer", 0.2, 28)]
+    evidence += [("twice", 0.1, 1), ("twice", 0.2, 1), ("then_dearer", 0.1, 1)]
+    expected = [(name, depth, days, 2 * days) for name, depth, days in evidence]
+    assert_same_rows(found.select("pizza_name", "depth", "priced_days", "line_count"), expected)
+
+
 def test_offer_figures_are_finite(spark, any_dir):
     assert all(math.isfinite(row.net_uplift) for row in offers.run_offer_uplift(spark, any_dir).collect())
