@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.functions.fingerprints import set_fingerprint
-from ovenbook.operators.baskets import Baskets, as_partners
+from ovenbook.operators.baskets import Baskets
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.links import both_ways
 from ovenbook.operators.pagerank import pagerank
@@ -46,25 +46,26 @@ def basket_centrality(baskets: Baskets) -> DataFrame:
 def _partners_with_bulk(pairs: DataFrame, bulk: DataFrame) -> DataFrame:
     """Rows whose ``partners`` add up to each pizza's different partners.
 
-    Those in its largest bulk order are counted by that order's size. Those in its other bulk orders are
-    listed once per ``circle``: all the pizzas that are in exactly the same bulk orders.
+    Those in its largest bulk order are counted by that order's size. The others are counted by ``circle``: all
+    the pizzas that are in exactly the same bulk orders. Circles meet circles, and no pair of pizzas is listed.
     """
     largest = F.max(F.struct("size", "order_id")).alias("largest")
     profiles = bulk.groupBy("pizza_name").agg(set_fingerprint("order_id").alias("circle"), largest)
     profiles = Lookup(profiles, "pizza_name")
-    members = Lookup(as_partners(bulk), "order_id", "partner")
+    circles = checkpoint(profiles.join(bulk).groupBy("order_id", "circle", "largest").count())
+    present = Lookup(circles.select("order_id", F.col("circle").alias("other"), "count"), "order_id", "other")
 
     def outside_largest(met: DataFrame) -> DataFrame:
-        return members.join(met.withColumn("order_id", F.col("largest.order_id")), "anti")
+        return present.join(met.withColumn("order_id", F.col("largest.order_id")), "anti")
 
-    other_orders = profiles.join(bulk).where(F.col("order_id") != F.col("largest.order_id"))
-    other_orders = spread(other_orders.select("circle", "largest", "order_id").distinct(), "circle", "order_id")
-    met_there = outside_largest(Lookup(members.rows, "order_id").join(other_orders, "inner"))
-    further = Lookup(met_there.select("circle", "partner").distinct(), "circle", "partner")
+    other_orders = circles.where(F.col("order_id") != F.col("largest.order_id")).drop("count")
+    met_there = Lookup(present.rows, "order_id").join(spread(other_orders, "circle", "order_id"), "inner")
+    further = Lookup(outside_largest(met_there).select("circle", "other", "count").distinct(), "circle", "other")
 
-    counted = Lookup(further.rows.groupBy("circle").count(), "circle").join(profiles.rows)
+    counted = Lookup(further.rows.groupBy("circle").agg(F.sum("count").alias("count")), "circle").join(profiles.rows)
     in_bulk = counted.select("pizza_name", (F.col("largest.size") - 1 + F.zeroifnull("count")).alias("partners"))
-    only_ordinary = further.join(outside_largest(profiles.join(pairs)), "anti")
+    both_ends = profiles.renamed(pizza_name="partner", circle="other", largest="their_largest").join(profiles.join(pairs))
+    only_ordinary = further.join(outside_largest(both_ends), "anti")
     return in_bulk.union(only_ordinary.select("pizza_name", F.lit(1)))
 
 

@@ -37,7 +37,7 @@ def families(ingredients: DataFrame, threshold: Fraction = Fraction(7, 10)) -> D
     pizzas, different = _different_recipes(ingredients)
     links = similar_sets(different, threshold, best=1).select("name", "partner")
     listed = ingredients.select("pizza_name").dropna().distinct().join(pizzas, "pizza_name", "left")
-    members = checkpoint(with_components(listed.withColumn("name", F.coalesce("name", "pizza_name")), "name", links))
+    members = with_components(listed.withColumn("name", F.coalesce("name", "pizza_name")), "name", links)
     summary = members.groupBy("component").agg(
         F.min("pizza_name").alias("family_name"), F.count("*").alias("family_size")
     )

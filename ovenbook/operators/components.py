@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.links import both_ways
-from ovenbook.sources.scratch import materialize, materialize_measuring
+from ovenbook.sources.scratch import Workspace, checkpoint
 
 
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -18,15 +18,15 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """
     rows = rows.withColumn("component", F.col(node))
     links = links.toDF("component", "other")
-    for seed in count():
-        directed = both_ways(links.where(F.col("component") != F.col("other")))
-        links, left = materialize_measuring(directed.distinct(), links=F.count("*"))
-        if not left["links"]:
-            break
-        moves = _lowest_neighbours(links, seed)
-        rows = _moved(rows, moves) if moves.is_small else materialize(_moved(rows, moves))
-        links = _moved(_moved(links, moves), moves.renamed(component="other"))
-    return rows
+    with Workspace(rows.sparkSession) as work:
+        for seed in count():
+            directed = both_ways(links.where(F.col("component") != F.col("other")))
+            links, left = work.table_measuring(directed.distinct(), links=F.count("*"))
+            if not left["links"]:
+                return checkpoint(rows)
+            moves = _lowest_neighbours(links, seed)
+            rows = _moved(rows, moves) if moves.is_small else work.table(_moved(rows, moves))
+            links = _moved(_moved(links, moves), moves.renamed(component="other"))
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> Lookup:

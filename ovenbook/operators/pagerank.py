@@ -12,7 +12,8 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spreading import task_count
 from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, materialize, materialize_measuring
 
-_STEPS_PER_CYCLE = 13
+# At the usual damping and tolerance, two cycles of this length suffice.
+_STEPS_PER_CYCLE = 17
 _MAX_CYCLES = 50
 _FLOWS_PER_CHECKPOINT = 5
 # The links of a node with more than this are split, so that several tasks share them.
@@ -29,12 +30,16 @@ def pagerank(
     ``edges`` has ``source, target, weight`` in both directions. ``cliques`` has ``clique, member, size``,
     each clique standing for an edge of weight 1 between any two of its members.
     """
-    nodes, size = checkpoint_measuring(_numbered_nodes(edges, cliques), names=F.count("name"), links=total("links"))
+    nodes, size = checkpoint_measuring(
+        _numbered_nodes(edges, cliques), names=F.count("name"), links=total("links"), weight=total("total_weight")
+    )
     names, uniform = nodes.dropna(subset="name"), 1 / max(size["names"], 1)
     loop = _loop_session(edges.sparkSession, size["links"])
     # The share of the error that is left after a cycle, at most.
     error_left = 1 / math.cosh(_STEPS_PER_CYCLE * math.acosh(1 / damping))
-    scores = materialize(names.select("node", "pieces", F.lit(uniform).alias("score")), loop)
+    # Undamped, each score would be the node's share of all weight.
+    guess = (1 - damping) * uniform + damping * F.col("total_weight") / (size["weight"] or 1)
+    scores = materialize(names.select("node", "pieces", guess.alias("score")), loop)
 
     with ExitStack() as cached:
         links = [materialize(table, loop).repartition("source", "piece") for table in _links(nodes, edges, cliques)]

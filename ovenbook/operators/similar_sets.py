@@ -5,9 +5,11 @@ that share a subset are all at least that similar to it, so the first few by nam
 whoever is left out has that many partners ahead of them. The work therefore grows with the number of sets,
 not with the number of similar pairs, even when a third of all sets are nearly the same.
 
-A long set has too many subsets. It is compared with the sets that share one of its rarest items.
+A long set has too many subsets. Its *signatures* are the combinations of several of its rarest items, as many as it
+can afford. Similar sets always share one, and others almost never, even when all come from a small pantry.
 """
 
+import json
 import math
 from fractions import Fraction
 from functools import reduce
@@ -24,6 +26,8 @@ from ovenbook.operators.spreading import spread
 from ovenbook.sources.scratch import checkpoint
 
 _SHORT_SIZE = 13
+_MOST_SIGNATURES = 2048
+_LONGEST_SIGNATURE = 6
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
@@ -82,56 +86,76 @@ def _short_candidates(sets: DataFrame, threshold: Fraction, best: int) -> DataFr
 
 
 def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A hash of each large enough subset, whose items are chosen by the bits of a counter."""
+    """A hash of each large enough subset, whose items are chosen by the bits of a mask."""
     mask, size = F.col("mask"), F.col("size")
-    masks = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), size) - 1)
+    large_enough = [
+        [bits for bits in range(1, 2**items) if bits.bit_count() >= items * threshold] for items in range(_SHORT_SIZE + 1)
+    ]
+    masks = F.get(F.from_json(F.lit(json.dumps(large_enough)), "array<array<int>>"), size)
     chosen = [F.when(F.getbit(mask, F.lit(bit)) == 1, F.get("hashes", bit)).otherwise(0) for bit in range(_SHORT_SIZE)]
     return (
         sets.select("name", size, F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
         .withColumn("mask", F.explode(masks))
-        .where(_reaches(F.bit_count(mask), size, threshold))
         .withColumn("subset", computed_once(reduce(lambda left, right: left.bitwiseXOR(right), chosen)))
         .select("name", size, "subset", F.bit_count(mask).alias("subset_size"))
     )
 
 
 def _long_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs with a long set, from both sides. Similar sets must meet among the rarest items of each."""
+    """Pairs with a long set, from both sides. Similar sets share the signature of their rarest common items."""
     size, partner_size = F.col("size"), F.col("partner_size")
-    rare = _rarest_items(sets.where(size >= math.ceil((_SHORT_SIZE + 1) * threshold)), threshold)
-    indexed = Lookup(rare.withColumn("size_class", _size_class(size)), "item", "size_class")
-    smaller = indexed.renamed(name="partner", size="partner_size", rest="partner_rest")
-    larger = spread(indexed.rows.where(size > _SHORT_SIZE), "name")
-    classes = F.sequence(_size_class(_least_overlap(size, threshold)), _size_class(size))
-    # At their rarest common item, two sets can still share no more than either has left.
-    most_shared = F.least("rest", "partner_rest")
+    ordered = checkpoint(_rarest_first(sets.where(size >= math.ceil((_SHORT_SIZE + 1) * threshold))))
+    tiers = F.array(*(F.struct(*map(F.lit, tier)) for tier in _tiers(threshold)))
+    tiered = spread(ordered, "name").select("*", F.inline(tiers).alias("least", "greatest", "length"))
+    # The larger of two sets chooses the length of the signatures. The smaller offers all that it may be asked for.
+    larger = _signatures(tiered.where(size.between(F.col("least"), F.col("greatest"))), _least_part(size, threshold))
+    asked = tiered.where((size <= F.col("greatest")) & _reaches(size, F.col("least"), threshold))
+    smaller = _signatures(asked, _least_part(size + F.greatest(size, "least"), threshold / (1 + threshold)))
+    smaller = Lookup(smaller.toDF("signature", "partner", "partner_size", "partner_most"), "signature")
+    most_shared = F.least("most_shared", "partner_most")
     pairs = (
-        smaller.join(larger.withColumn("size_class", F.explode(classes)), "inner")
+        smaller.join(larger, "inner")
         .where((partner_size < size) | ((partner_size == size) & (F.col("partner") < F.col("name"))))
         .where(_reaches(most_shared, size + partner_size - most_shared, threshold))
     )
-    return both_ways(pairs.select("name", "partner"))
+    return both_ways(pairs.select("name", "partner").distinct())
 
 
-def _rarest_items(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``item, name, size, rest``: a set's items, rarest first, while the ``rest`` could be a whole overlap."""
+def _tiers(threshold: Fraction) -> list[tuple[int, int, int]]:
+    """The least and greatest size of the long sets that use each length of signature."""
+    tiers, least = [], _SHORT_SIZE + 1
+    for length in range(min(_LONGEST_SIGNATURE, math.ceil(least * threshold)), 1, -1):
+        # A set may lack this many items of its own in an overlap, and still have few enough signatures.
+        spare = max(spare for spare in range(64) if math.comb(spare + length, length) <= _MOST_SIGNATURES)
+        greatest = math.ceil((spare + 1) / max(1 - threshold, Fraction(1, 2**20))) - 1
+        if greatest >= least:
+            tiers.append((least, greatest, length))
+            least = greatest + 1
+    return [*tiers, (least, 2**31 - 1, 1)]
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """``name, size, hashes``: a hash of each of a set's items, the rarest first."""
     members = sets.select("name", "size", F.explode("items").alias("item"))
     counted = Lookup(members.groupBy("item").count(), "item").join(members)
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "item"))).item
-    ordered = counted.groupBy("name", "size").agg(by_rarity.alias("items"))
-    ranked = ordered.select("name", "size", F.posexplode("items").alias("index", "item"))
-    ranked = ranked.select("item", "name", "size", (F.col("size") - F.col("index")).alias("rest"))
-    return ranked.where(_reaches(F.col("rest"), F.col("size"), threshold))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("item").alias("hash"))))["hash"]
+    return counted.groupBy("name", "size").agg(by_rarity.alias("hashes"))
 
 
-def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
-    return part * threshold.denominator >= whole * threshold.numerator
+def _signatures(sets: DataFrame, least_overlap: Column) -> DataFrame:
+    """``signature, name, size, most_shared`` for each ``length`` items that could be the rarest of an overlap."""
+    length, index = F.col("length"), F.col("index")
+    rows = sets.withColumns({"spare": (F.col("size") - least_overlap).cast("int"), "index": F.lit(-1), "signature": length})
+    for step in range(_LONGEST_SIGNATURE):
+        choices = F.when(step < length, F.sequence(index + 1, F.col("spare") + step)).otherwise(F.array(index))
+        rows = rows.withColumn("index", F.explode(choices))
+        rows = rows.withColumn("signature", F.xxhash64("signature", F.get("hashes", index)))
+    return rows.select("signature", "name", "size", (length + F.col("size") - index - 1).alias("most_shared"))
 
 
-def _least_overlap(size: Column, threshold: Fraction) -> Column:
-    return whole_quotient(size * threshold.numerator + threshold.denominator - 1, threshold.denominator)
+def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
+    return part * threshold.denominator >= whole * threshold.numerator
 
 
-def _size_class(size: Column) -> Column:
-    """Part of the join key, so that a long set never meets the many sets that are far too short for it."""
-    return F.floor(F.log2(size) * 2)
+def _least_part(whole: Column, share: Fraction) -> Column:
+    return whole_quotient(whole * share.numerator + share.denominator - 1, share.denominator)

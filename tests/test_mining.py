@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +12,8 @@ from ovenbook.mining.bundles import frequent_bundles, short_menu
 from ovenbook.mining.pairs import basket_centrality
 from ovenbook.mining.recipes import run_recipe_families, run_similar_recipes
 from ovenbook.operators.baskets import BULK_SIZE, Baskets
+from ovenbook.operators.similar_sets import _long_candidates, similar_sets
+from ovenbook.sources.literals import literal_rows
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stated_jobs import STATED_JOBS
 from tests.tables import frame, line, write_tables
@@ -101,3 +104,29 @@ def test_long_recipes_and_crowds_of_near_copies(spark, tmp_path, job):
     rng.shuffle(lists)
     data_dir = write_tables(tmp_path, pizza_ingredients=[(f"p{number}", each) for number, each in enumerate(lists)])
     assert_matches_sql(job(spark, data_dir), data_dir, STATED_JOBS[job])
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 10), Fraction(1, 2), Fraction(9, 10)])
+def test_long_sets_of_every_signature_length_find_all_their_partners(spark, threshold):
+    chance = random.Random(6)
+    sizes = [*range(14, 48), 60, 90, 124, 125, 126, 127, 200]
+    sets = {f"s{size}-{spare}": set(chance.sample(range(size + spare), size)) for size in sizes for spare in (1, 9)}
+    rows = literal_rows(spark, [(name, sorted(items)) for name, items in sets.items()], "name string, items array<int>")
+    expected = [
+        (name, partner)
+        for name, one in sets.items()
+        for partner, other in sets.items()
+        if name != partner and len(one & other) >= threshold * len(one | other)
+    ]
+    assert_same_rows(similar_sets(rows, threshold, best=1).select("name", "partner"), expected)
+
+
+def test_candidates_grow_with_the_long_recipes_and_not_with_their_square(spark):
+    def candidates(count):
+        chance = random.Random(count)
+        lists = [chance.sample(range(500), 16) for _ in range(count)]
+        lists += [[*items[1:], 500] for items in lists[: count // 10]]
+        sets = literal_rows(spark, [(*row, 16) for row in enumerate(lists)], "name int, items array<int>, size int")
+        return _long_candidates(sets, Fraction(1, 2)).count()
+
+    assert candidates(2000) < 6 * candidates(500) < 1000
