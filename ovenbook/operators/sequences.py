@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import named
-from ovenbook.operators.joins import join_null_safe
+from ovenbook.operators.joins import Lookup, join_null_safe
 from ovenbook.operators.spreading import task_count
 from ovenbook.sources.scratch import checkpoint, checkpoint_measuring
 
@@ -26,28 +26,42 @@ def in_sequence(
     Each of ``totals`` is summed up to and including the row. Each of ``previous`` is the last non-null
     value before the row. ``order`` must leave no ties within a key; ``keys`` may be empty.
 
-    If there are more rows than one task should sort, they are cut into sorted slices of about equal size,
-    and the window runs within each. A key that continues from earlier slices gets what those carry over.
+    Keys with more rows than one task should sort are cut into sorted slices of about equal size, and the window
+    runs within each. A key that continues from earlier slices gets what those carry over.
     """
-    totals, previous = dict(totals or {}), dict(previous or {})
+    spark, totals, previous = rows.sparkSession, dict(totals or {}), dict(previous or {})
     order_columns = {f"_order_{index}": _as_column(part) for index, part in enumerate(order)}
-    prepared = rows.withColumns({**order_columns, **totals, **previous, "_slice": F.lit(0)})
-    sliced, size = checkpoint_measuring(prepared, rows=F.count("*"))
+    prepared, size = checkpoint_measuring(rows.withColumns({**order_columns, **totals, **previous}), rows=F.count("*"))
 
-    within = Window.partitionBy("_slice", *keys).orderBy(*order_columns)
-    so_far, before = (within.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
-    results = {name: F.zeroifnull(F.sum(name).over(so_far)) for name in totals}
-    results |= {name: F.last(name, ignorenulls=True).over(before) for name in previous}
+    def results_within(*partition: Column | str) -> dict[str, Column]:
+        within = Window.partitionBy(*partition).orderBy(*order_columns)
+        so_far, before = (within.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+        sums = {name: F.zeroifnull(F.sum(name).over(so_far)) for name in totals}
+        return sums | {name: F.last(name, ignorenulls=True).over(before) for name in previous}
 
-    if size["rows"] > int(rows.sparkSession.conf.get(WINDOW_SETTING, str(_DEFAULT_WINDOW_ROWS))):
-        ranges = sliced.repartitionByRange(task_count(rows.sparkSession), *keys, *order_columns)
+    def unsliced(short: DataFrame) -> DataFrame:
+        return short.select(*rows.columns, *named(results_within(*keys or [F.lit(0)])))
+
+    def in_slices(long: DataFrame) -> DataFrame:
+        ranges = long.repartitionByRange(task_count(spark), *keys, *order_columns)
         sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
         carried = _carried_over(sliced, keys, F.struct(*order_columns), list(totals), list(previous))
-        sliced = join_null_safe(sliced, F.broadcast(carried), ["_slice", *keys], "left")
-        sliced = sliced.repartitionById(task_count(rows.sparkSession), "_slice")
+        results = results_within("_slice", *keys)
         results |= {name: results[name] + F.zeroifnull(_carry(name)) for name in totals}
         results |= {name: F.coalesce(results[name], _carry(name)) for name in previous}
-    return sliced.select(*rows.columns, *named(results))
+        sliced = join_null_safe(sliced, F.broadcast(carried), ["_slice", *keys], "left")
+        return sliced.repartitionById(task_count(spark), "_slice").select(*rows.columns, *named(results))
+
+    limit = int(spark.conf.get(WINDOW_SETTING, str(_DEFAULT_WINDOW_ROWS)))
+    if size["rows"] <= limit:
+        return unsliced(prepared)
+    if not keys:
+        return in_slices(prepared)
+    keyed = prepared.withColumn("_key", F.xxhash64(*keys))
+    long_keys = Lookup(keyed.groupBy("_key").count().where(F.col("count") > limit), "_key")
+    if long_keys.is_empty:
+        return unsliced(prepared)
+    return unsliced(long_keys.join(keyed, "anti")).union(in_slices(long_keys.join(keyed, "semi")))
 
 
 def _carried_over(
