@@ -7,8 +7,10 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
+from importlib.resources import files
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +27,9 @@ log = logging.getLogger(__name__)
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Period: Period.parse}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, package: ModuleType = ovenbook) -> int:
     """Run one command. The exit status is 1 if a source is unavailable or a stage fails."""
-    options = _parser().parse_args(arguments)
+    options = _parser(package).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(ovenbook.__name__).setLevel(logging.INFO)
     if SparkSession.getActiveSession():
@@ -49,20 +51,28 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The library's entry points by command name."""
+def jobs(package: ModuleType = ovenbook) -> dict[str, Callable[..., DataFrame]]:
+    """A package's entry points by command name."""
     found = {}
-    for module in pkgutil.walk_packages(ovenbook.__path__, f"{ovenbook.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+    for module in _modules(package):
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("run_"):
                 found[name.removeprefix("run_").replace("_", "-")] = job
     return dict(sorted(found.items()))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ovenbook", description=ovenbook.__doc__)
+def _modules(package: ModuleType) -> Iterator[ModuleType]:
+    """All modules below a package, except in subpackages that have a command line of their own."""
+    for _, name, is_package in pkgutil.iter_modules(package.__path__):
+        if not files(package).joinpath(name, "__main__.py").is_file():
+            module = importlib.import_module(f"{package.__name__}.{name}")
+            yield from _modules(module) if is_package else [module]
+
+
+def _parser(package: ModuleType) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=package.__name__, description=package.__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, job in jobs().items():
+    for name, job in jobs(package).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
         command.set_defaults(job=job)

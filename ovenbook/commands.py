@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ovenbook.periods import Period
 from ovenbook.plans.analytics import DEFAULT_QUESTIONS, Questions, answer_questions, answer_sheet
+from ovenbook.plans.corrections import Correction, correction_report
 from ovenbook.plans.ingest import RawSources, ingest_sales
+from ovenbook.plans.intake import FileIntake
 from ovenbook.plans.layout import Layout
-from ovenbook.plans.months import MonthlySales
+from ovenbook.plans.months import MonthlySales, StagedSalesSource
 from ovenbook.plans.nightly import NightlyBatch, morning_report
-from ovenbook.plans.relational import extract_table, seed_categories
+from ovenbook.plans.relational import extract_table, publish_nightly, read_summaries, seed_categories
 from ovenbook.plans.run_log import RunLog
 from ovenbook.plans.staged import StagedSources
 from ovenbook.plans.transform import transform_sales
@@ -38,7 +40,7 @@ class Menu:
         return TableSource(database, self.categories_table), JsonSource(self.ingredients_json)
 
     def with_staged_sales(self, layout: Layout) -> StagedSources:
-        return StagedSources(ParquetSource(layout.path("staged_sales")), *self.sources())
+        return StagedSources(StagedSalesSource(layout.path("staged_sales")), *self.sources())
 
 
 def run_ingest(spark: SparkSession, sales_csv: str, menu: Menu, output: str, allow_stale: bool = False) -> DataFrame:
@@ -85,13 +87,48 @@ def run_nightly_log(spark: SparkSession, output: str) -> DataFrame:
 
 
 def run_restage(spark: SparkSession, sales_csv: str, output: str, period: Period) -> DataFrame:
-    """Replace a period of the sales stored by month with what a fresh CSV export says."""
+    """Replace a period of the sales staged below the output root with what a fresh CSV export says."""
     (export,) = open_sources(spark, CsvSource(sales_csv))
-    stored = MonthlySales(spark, output)
+    stored = MonthlySales.below(spark, output)
     stored.replace_period(export, period)
     return stored.read_period(period)
 
 
+def run_correct(
+    spark: SparkSession,
+    sales_csv: str,
+    uploads: str,
+    menu: Menu,
+    output: str,
+    rerun: Period,
+    questions: Questions = DEFAULT_QUESTIONS,
+    price_basis: str = "unit",
+) -> DataFrame:
+    """Restage a period and merge uploads below the output root, then publish revenue and answers anew."""
+    sources, layout = (CsvSource(sales_csv), ParquetSource(uploads), *menu.sources()), Layout(output)
+    Correction(*sources, layout, rerun, questions, price_basis).run(spark)
+    return correction_report(spark, layout)
+
+
+def run_publish(spark: SparkSession, output: str, jdbc_url: str | None = None) -> DataFrame:
+    """Replace the relational summary tables with the results of the finished run below the output root."""
+    database = Database.from_environment(jdbc_url)
+    publish_nightly(spark, Layout(output), database)
+    return read_summaries(spark, database)
+
+
+def run_intake(spark: SparkSession, landing: str, output: str) -> DataFrame:
+    """Stage the CSV files that are new in the landing folder, and show the ledger of all files."""
+    intake = FileIntake(spark, output)
+    intake.take_folder(CsvSource(landing))
+    return intake.ledger()
+
+
+def run_read_json(spark: SparkSession, ingredients_json: str, all_fields: bool = False) -> DataFrame:
+    """Read JSON ingredient lists, if asked with every field that they hold, nested ones included."""
+    return JsonSource(ingredients_json, all_fields).read(spark)
+
+
 def run_seed_categories(
     spark: SparkSession, offered: str, quarantine: str, table: str = "pizza_categories", jdbc_url: str | None = None
 ) -> DataFrame:

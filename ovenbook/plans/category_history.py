@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenbook.operators.category_changes import category_periods
+from ovenbook.operators.joins import Lookup
 from ovenbook.operators.menu import fits_category_table
 from ovenbook.schemas import TABLES
-from ovenbook.sources.partitioned import PartitionedDataset, name_bucket
+from ovenbook.sources.buckets import name_bucket
+from ovenbook.sources.partitioned import PartitionedDataset
 from ovenbook.sources.quarantine import set_aside
 from ovenbook.sources.scratch import scratch_path
 from ovenbook.sources.tables import read_table
@@ -30,12 +32,18 @@ class CategoryHistory:
         self._periods = PartitionedDataset(spark, f"{root}/history", _PERIODS, "bucket")
 
     def merge(self, loads: DataFrame) -> None:
-        """Add later or backdated loads. A load that is stored twice counts once, so reruns are harmless."""
+        """Add later or backdated loads, and work out the periods of their pizzas anew.
+
+        A load that is stored twice counts once, so reruns are harmless.
+        """
+        self._periods.recover()
         set_aside(loads.where(~fits_category_table()), self._quarantine)
-        usable = loads.where(fits_category_table()).withColumn("bucket", name_bucket())
-        buckets = self._loads.append(usable)
-        periods = category_periods(self._loads.read(buckets))
-        self._periods.replace(periods.withColumn("bucket", name_bucket()), buckets)
+        usable = loads.where(fits_category_table())
+        bucket = name_bucket(self._loads, usable)
+        buckets = self._loads.append(usable.withColumn("bucket", bucket))
+        pizzas = Lookup(usable.select("pizza_name").distinct(), "pizza_name")
+        periods = category_periods(pizzas.join(self._loads.read(buckets), "semi")).withColumn("bucket", bucket)
+        self._periods.rewrite(pizzas.join(self._periods.read(buckets), "anti").unionByName(periods), buckets)
 
     def read(self) -> DataFrame:
         return self._periods.read().drop("bucket")

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.operators.joins import Lookup
-from ovenbook.plans.months import month_folder
-from ovenbook.schemas import SALES_COLUMNS, UPLOADS, VERSION
-from ovenbook.sources.partitioned import PartitionedDataset
+from ovenbook.plans.months import MonthlySales, month_folder
+from ovenbook.schemas import SALES_COLUMNS, VERSION
 from ovenbook.sources.quarantine import set_aside
-from ovenbook.sources.scratch import scratch_path
+from ovenbook.sources.scratch import checkpoint_measuring, scratch_path
 from ovenbook.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -31,30 +30,35 @@ class OrderBook:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._quarantine = f"{root}/without_order_id"
-        self._lines = PartitionedDataset(spark, f"{root}/sales", f"{UPLOADS}, order_month string", "order_month")
+        self._staged = MonthlySales.below(spark, root)
+        self._lines = self._staged.lines
 
     def start_from(self, sales: DataFrame) -> None:
-        """Load the initial lines, unless that was done before."""
-        no_version = dict.fromkeys(VERSION, F.lit(None))
-        self._lines.load_once(sales.withColumns({**no_version, "order_month": month_folder()}))
+        """Load the initial lines, unless the root has staged sales already."""
+        self._staged.start_from(sales)
 
     def merge(self, uploads: DataFrame) -> Merged:
         """Let each order's latest upload replace all its lines, rewriting only the months involved.
 
-        Batches of whole uploads may come in any order, or twice, and a stopped merge can be run again.
+        Batches may come in any order, or twice, and a stopped merge can be run again. An upload may be split over
+        batches: each of its lines is then kept as often as any one batch has it.
         """
         self._lines.recover()
         quarantined = set_aside(uploads.where(F.col("order_id").isNull()), self._quarantine)
         offered = uploads.where(F.col("order_id").isNotNull()).withColumn("order_month", month_folder())
+        offered = offered.select(*self._lines.read().columns)
         changes = self._changed_orders(offered)
-        inserted, replaced, months = changes.rows.agg(
-            F.count_if("is_new"), F.count_if(~F.col("is_new")), F.flatten(F.collect_set("months"))
+        inserted, replaced, completed, months = changes.rows.agg(
+            F.count_if("is_new"), F.count_if(~F.col("is_new")), F.count_if("is_held"), F.flatten(F.collect_set("months"))
         ).first()
         months = sorted(set(months))
 
-        untouched = changes.join(self._lines.read(months), "anti")
-        current = changes.join(offered, "inner").where(F.struct(*VERSION) == F.col("version"))
-        self._lines.rewrite(untouched.unionByName(current.select(*offered.columns)), months)
+        stored, current = self._lines.read(months), _of_version(offered, changes)
+        rows = changes.join(stored, "anti").unionByName(current)
+        if completed:
+            log.warning("%d uploads came again with other lines than are stored; both are kept", completed)
+            rows = rows.unionByName(_of_version(stored, changes).exceptAll(current))
+        self._lines.rewrite(rows, months)
         merged = Merged(inserted, replaced, quarantined)
         log.info("merged uploads into %s: %s", self._lines.path, merged)
         return merged
@@ -64,21 +68,42 @@ class OrderBook:
         return self._lines.read().select(*SALES_COLUMNS, "upload_id")
 
     def _changed_orders(self, offered: DataFrame) -> Lookup:
-        """The orders offered in a newer ``version`` than is stored, with the ``months`` that they touch."""
-        latest = Lookup(_order_versions(offered), "order_id")
-        held = _order_versions(latest.join(self._lines.read(), "semi")).toDF("order_id", "held", "held_months")
-        is_newer = F.col("held.upload_id").isNull() | (F.col("version") > F.col("held"))
-        months = F.coalesce(F.array_union("months", "held_months"), F.col("months"))
-        changed = latest.rows.join(held, "order_id", "left").where(is_newer)
-        return Lookup(
-            changed.select("order_id", "version", months.alias("months"), F.col("held").isNull().alias("is_new")),
+        """The orders that the offered ``version`` changes, with the ``months`` that they touch.
+
+        A version that ``is_held`` already is a change if it brings more lines, or if a rerun has since put
+        exported lines beside it.
+        """
+        latest = Lookup(_order_versions(offered).drop("is_mixed"), "order_id")
+        stored = latest.join(self._lines.read(), "semi")
+        held = _order_versions(stored).toDF("order_id", "held", "held_months", "is_mixed")
+        is_stale = F.col("held.upload_id").isNotNull() & (F.col("version") < F.col("held"))
+        orders = latest.rows.join(held, "order_id", "left").where(~is_stale).select(
             "order_id",
+            "version",
+            F.coalesce(F.array_union("months", "held_months"), F.col("months")).alias("months"),
+            F.col("held").isNull().alias("is_new"),
+            F.col("version").eqNullSafe(F.col("held")).alias("is_held"),
+            "is_mixed",
         )
+        is_resent = F.col("is_held") & ~F.col("is_mixed")
+        orders, measured = checkpoint_measuring(orders, resent=F.count_if(is_resent))
+        changed = orders.where(~is_resent)
+        if measured["resent"]:
+            resent = Lookup(orders.where(is_resent), "order_id")
+            further = _of_version(offered, resent).exceptAll(_of_version(stored, resent))
+            changed = changed.union(resent.rows.join(further.select("order_id").distinct(), "order_id"))
+        return Lookup(changed, "order_id")
+
+
+def _of_version(lines: DataFrame, orders: Lookup) -> DataFrame:
+    return orders.join(lines, "inner").where(F.struct(*VERSION) == F.col("version")).select(*lines.columns)
 
 
 def _order_versions(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(
-        F.max(F.struct(*VERSION)).alias("version"), F.sort_array(F.collect_set("order_month")).alias("months")
+        F.max(F.struct(*VERSION)).alias("version"),
+        F.sort_array(F.collect_set("order_month")).alias("months"),
+        (F.count("upload_id") < F.count("*")).alias("is_mixed"),
     )
 
 

@@ -8,9 +8,11 @@ from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spreading import widened
 from ovenbook.schemas import INGREDIENTS
 from ovenbook.sources.availability import warn_per_file
-from ovenbook.sources.json_files import LIST_VERSION, element_rows, is_complete, parse_menu_files
+from ovenbook.sources.buckets import name_bucket
+from ovenbook.sources.json_files import LIST_VERSION, element_rows, is_complete, parse_menu_files, with_all_fields
+from ovenbook.sources.json_types import leaves
 from ovenbook.sources.parquet import replace_dataset
-from ovenbook.sources.partitioned import PartitionedDataset, name_bucket
+from ovenbook.sources.partitioned import PartitionedDataset
 from ovenbook.sources.quarantine import set_aside
 from ovenbook.sources.scratch import materialize, scratch_path
 from ovenbook.sources.tables import read_table
@@ -29,6 +31,16 @@ def accept_files(files: DataFrame, quarantine: str) -> DataFrame:
     return element_rows(parsed)
 
 
+def load_nested(files: DataFrame, root: str) -> DataFrame:
+    """Store each ``element`` of the good files with all its fields as ``records``; the others go to ``bad_files``."""
+    judged = parse_menu_files(widened(files)).select(*files.columns, F.col("elements").isNotNull().alias("is_good"))
+    judged = materialize(judged)
+    set_aside(judged.where("NOT is_good").drop("is_good"), f"{root}/bad_files")
+    records = with_all_fields(judged.where("is_good")).select("file_name", F.posexplode("elements"))
+    records = records.select("file_name", (F.col("pos") + 1).alias("element_no"), F.col("col").alias("element"))
+    return replace_dataset(records, f"{root}/records").rows
+
+
 class RecipeBook:
     """The stored ingredient lists. Each row remembers its file, so that an older file cannot replace it."""
 
@@ -40,7 +52,7 @@ class RecipeBook:
     def start_from(self, ingredients: DataFrame) -> None:
         """Load the initial lists, unless that was done before."""
         no_version = dict.fromkeys(LIST_VERSION, F.lit(None))
-        self._lists.load_once(ingredients.withColumns({**no_version, "bucket": name_bucket()}))
+        self._lists.load_once(ingredients.withColumns({**no_version, "bucket": name_bucket(self._lists, ingredients)}))
 
     def merge(self, files: DataFrame) -> None:
         """Let each pizza's latest list replace all its rows. Files may come in any order, or twice."""
@@ -50,8 +62,8 @@ class RecipeBook:
 
         latest = F.max_by(F.struct("ingredients", *LIST_VERSION), _version()).alias("latest")
         offered = elements.where(is_complete()).groupBy("pizza_name").agg(latest)
-        offered = offered.select("pizza_name", "latest.*", name_bucket().alias("bucket"))
-        received = self._lists.read().where(F.col("file_name").isNotNull())
+        offered = offered.select("pizza_name", "latest.*", name_bucket(self._lists, offered).alias("bucket"))
+        received = self._lists.read(self._lists.partitions_of(offered)).where(F.col("file_name").isNotNull())
         held = received.groupBy("pizza_name").agg(F.max(_version()).alias("held"))
         is_newer = F.col("held").isNull() | (_version() > F.col("held"))
         winners = Lookup(offered.join(held, "pizza_name", "left").where(is_newer).drop("held"), "pizza_name")
@@ -76,6 +88,13 @@ def run_ingredients_json_load(spark: SparkSession, data_dir: str, output: str |
     return replace_dataset(elements.select("file_name", "pizza_name", "ingredients"), f"{root}/lists").rows
 
 
+def run_ingredients_nested_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the received JSON files with every field they hold, and list each value that was stored."""
+    records = load_nested(read_table(spark, data_dir, "ingredient_files"), output or scratch_path(spark, "nested"))
+    values = leaves(F.col("element"), records.schema["element"].dataType)
+    return records.select("file_name", "element_no", F.inline(values))
+
+
 def run_recipe_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the received JSON files into the ingredient table and return the table."""
     book = RecipeBook(spark, output or scratch_path(spark, "recipe_book"))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import computed_once
-from ovenbook.functions.json_text import element_count
+from ovenbook.functions.json_text import MAX_DEPTH, element_count, is_too_deep
 from ovenbook.operators.spreading import widened
+from ovenbook.sources.availability import warn_per_file
 from ovenbook.sources.tables import read_table
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
@@ -20,7 +21,8 @@ _COUNTS = "field_path string, json_type string, value_count bigint, file_count b
 def field_inventory(files: DataFrame) -> DataFrame:
     """How many values, in how many well-formed files, have each path and type, as in ``$[].ingredients[]``.
 
-    No built-in function descends to an unknown depth, so each batch of files is walked in Python.
+    No built-in function descends to an unknown depth, so each batch of files is walked in Python. A file that
+    is nested too deeply for Spark to check is left out, with a warning.
     """
 
     def values_in(text: str) -> Iterator[tuple[str, str]]:
@@ -51,6 +53,8 @@ def field_inventory(files: DataFrame) -> DataFrame:
                     }
                 )
 
+    too_deep = files.where(is_too_deep(F.col("json_text"))).select("file_name")
+    warn_per_file(too_deep, f"%s is nested deeper than {MAX_DEPTH} levels and is left out")
     counted = widened(files).withColumn("elements", computed_once(element_count(F.col("json_text"))))
     arrays = counted.dropna(subset="elements").select("json_text")
     return (

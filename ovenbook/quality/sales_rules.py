@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import named, total
@@ -26,8 +26,9 @@ def quality_report(sales: DataFrame, categories: DataFrame, ingredients: DataFra
     return report.select("rule_name", "failing_lines", "total_lines")
 
 
-def _line_rules(sales: DataFrame) -> DataFrame:
-    passes = {
+def line_tests() -> dict[str, Column]:
+    """The rules that concern one line alone, each with the test that the line must pass; null fails."""
+    return {
         "no_order_id": F.col("order_id").isNotNull(),
         "no_pizza_name": F.col("pizza_name").isNotNull(),
         "bad_date": real_day(F.col("order_date")).isNotNull(),
@@ -35,7 +36,10 @@ def _line_rules(sales: DataFrame) -> DataFrame:
         "bad_quantity": F.col("quantity") > 0,
         "bad_price": is_charged(F.col("price")),
     }
-    failing = {rule: F.count("*") - F.count_if(test) for rule, test in passes.items()}
+
+
+def _line_rules(sales: DataFrame) -> DataFrame:
+    failing = {rule: F.count("*") - F.count_if(test) for rule, test in line_tests().items()}
     return sales.agg(F.count("*").alias("total_lines"), *named(failing))
 
 

@@ -3,13 +3,16 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ovenbook.sources.availability import SourceUnavailable
 from ovenbook.sources.files import Folder, OwnFolder
 from ovenbook.sources.parquet import Written, read_or_empty, replace_dataset
+from ovenbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -20,13 +23,11 @@ _PENDING = "_pending"
 _APPLIED = "_applied"
 _MANIFEST = "manifest.json"
 _RECOVERED = "recovered.json"
-# Part of the layout of stored datasets: after a change they must be loaded anew.
-_NAME_BUCKETS = 8
+_LOADED = "_loaded"
 
 
-def name_bucket() -> Column:
-    """The folder of a ``pizza_name`` in datasets that have no date to be laid out by."""
-    return F.pmod(F.xxhash64("pizza_name"), F.lit(_NAME_BUCKETS)).cast("int")
+class OtherLayout(SourceUnavailable):
+    """A folder holds data in a layout that an update would make unreadable."""
 
 
 @dataclass(frozen=True)
@@ -50,19 +51,48 @@ class PartitionedDataset:
         """Whether the ``rewrite`` with this label has taken effect."""
         return Folder(self.spark, f"{self.path}/{_APPLIED}").holds(label)
 
+    def notes(self, label: str) -> Any:
+        """What was noted with the ``rewrite`` of this label; None if it has not taken effect."""
+        applied = Folder(self.spark, f"{self.path}/{_APPLIED}")
+        return applied.read_json(label).get("notes") if applied.holds(label) else None
+
+    def is_loaded(self) -> bool:
+        """Whether a load or a rewrite has run to its end here. Spark's own marker may be switched off."""
+        folder = Folder(self.spark, self.path)
+        return folder.holds(_LOADED) or folder.holds("_SUCCESS")
+
+    def is_flat(self) -> bool:
+        """Whether data files lie directly in the folder. Spark would ignore them once it has partitions."""
+        return Folder(self.spark, self.path).count("*.parquet") > 0
+
+    def partitions(self) -> list[str]:
+        """The values that have a folder."""
+        prefix, names = f"{self.column}=", Folder(self.spark, self.path).names()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The folders that ``rows`` belong in."""
         return sorted(row[0] for row in rows.select(self.column).distinct().collect())
 
     def load_once(self, rows: DataFrame) -> None:
-        """``replace_all``, unless one has run to its end here before."""
-        if not Folder(self.spark, self.path).holds("_SUCCESS"):
+        """``replace_all``, unless the dataset ``is_loaded``."""
+        self._refuse_flat()
+        if not self.is_loaded():
             self.replace_all(rows)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole dataset, without a shuffle."""
-        writer = self._conform(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.column)
+    def replace_all(self, rows: DataFrame) -> int:
+        """Replace the whole dataset, without a shuffle, and count its rows.
+
+        The earlier rows, even those of a flat dataset, go only once all new ones are written.
+        """
+        if self.is_flat():
+            rows = materialize(rows)
+            writer = self._conform(rows).limit(0).write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path, mode="overwrite", partitionBy=self.column)
+        self.recover()
+        count = self._overwrite(self._conform(rows), self.partitions())
+        self._mark_loaded()
+        return count
 
     def replace_one(self, rows: DataFrame, value: str | int) -> Written:
         """Make ``rows``, which lack the partition column, the content of one folder."""
@@ -70,25 +100,26 @@ class PartitionedDataset:
 
     def append(self, rows: DataFrame) -> Partitions:
         """Add rows and return the folders that they went to."""
-        return self._write_folders(self._balanced(rows), "append")
+        return self._write_folders(self._balanced(rows), "append")["filled"]
 
     def replace(self, rows: DataFrame, partitions: Partitions) -> None:
         """Make ``rows`` the content of ``partitions``, for rows that a rerun can compute again."""
         if partitions:
             self._overwrite(self._balanced(rows), partitions)
 
-    def rewrite(self, rows: DataFrame, partitions: Partitions, label: str | None = None) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Partitions, label: str | None = None, notes: Any = None) -> None:
         """``replace`` for rows that come from the very folders they replace.
 
         Spark drops an old folder before it moves the new one in, and a stop in between would lose the
         only copy. So the new content is saved first, where ``recover`` finds it. A change that must not
-        be made twice takes a ``label`` for ``has_applied``.
+        be made twice takes a ``label`` for ``has_applied``, and may take ``notes`` in JSON's types.
         """
+        self._refuse_flat()
         if not partitions and label is None:
             return
         pending = OwnFolder(self.spark, f"{self.path}/{_PENDING}", "rewrite")
         self._balanced(rows).write.parquet(f"{pending.path}/rows")
-        pending.add_json(_MANIFEST, {"partitions": list(partitions), "label": label})
+        pending.add_json(_MANIFEST, {"partitions": list(partitions), "label": label, "notes": notes})
         self._apply(pending)
         pending.discard(first=_MANIFEST)
 
@@ -107,22 +138,35 @@ class PartitionedDataset:
         saved = self.spark.read.schema(self.schema).parquet(f"{pending.path}/rows")
         manifest = pending.read_json(_MANIFEST)
         self._overwrite(saved, manifest["partitions"])
+        self._mark_loaded()
         if manifest["label"] and not self.has_applied(manifest["label"]):
             Folder(self.spark, f"{self.path}/{_APPLIED}").add_json(manifest["label"], manifest)
         return manifest["partitions"]
 
-    def _overwrite(self, rows: DataFrame, partitions: Partitions) -> None:
-        filled = self._write_folders(rows, "overwrite")
+    def _mark_loaded(self) -> None:
+        folder = Folder(self.spark, self.path)
+        if not folder.holds(_LOADED):
+            folder.add_json(_LOADED, True)
+
+    def _refuse_flat(self) -> None:
+        if self.is_flat():
+            raise OtherLayout(f"{self.path} is not laid out by {self.column}; load it anew before updating it")
+
+    def _overwrite(self, rows: DataFrame, partitions: Partitions) -> int:
+        written = self._write_folders(rows, "overwrite")
         # A dynamic overwrite leaves alone the folders that receive no rows.
-        for value in set(partitions) - set(filled):
-            if Folder(self.spark, self.path).holds(f"{self.column}={value}"):
-                self.replace_one(rows.drop(self.column).limit(0), value)
+        for value in set(map(str, partitions)).intersection(self.partitions()) - set(map(str, written["filled"])):
+            self.replace_one(rows.drop(self.column).limit(0), value)
+        return written["count"]
 
-    def _write_folders(self, rows: DataFrame, mode: str) -> Partitions:
+    def _write_folders(self, rows: DataFrame, mode: str) -> dict[str, Any]:
+        """Spark writes to a hidden folder, and moves the files in only when all tasks have succeeded."""
+        self._refuse_flat()
         seen = Observation()
-        writer = rows.observe(seen, F.collect_set(self.column).alias("filled")).write
+        filled = F.sort_array(F.collect_set(self.column)).alias("filled")
+        writer = rows.observe(seen, filled, F.count("*").alias("count")).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy=self.column)
-        return sorted(seen.get["filled"])
+        return seen.get
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self.schema)

@@ -1,19 +1,26 @@
 """The commands that work on raw files and relational tables."""
 
+import json
+import re
+from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from ovenbook.cli import jobs, main
+from ovenbook.plans.relational import read_summaries
 from ovenbook.sources.database import trial_database
+from ovenbook.sources.parquet import replace_dataset
 from tests.compare import assert_same_rows
-from tests.tables import frame, line, write_file
+from tests.tables import files_below, frame, line, stop_while_overwriting, write_file
 
 # The export and its fault are made up for the tests.
 SALES = """order_id,order_date,order_time,pizza_name,quantity,price
 1,2015-01-02,12:00:00,funghi,1,10
 2,2015-02-02,12:00:00,funghi,two,10
 """
+ONE_ROOT = "--ingredients-json @/menu.json --categories-parquet @/categories.parquet --output @/out"
 
 
 @pytest.fixture
@@ -31,10 +38,9 @@ def run(spark, tmp_path):
 
 
 def test_the_stages_run_one_by_one(run):
-    common = "--ingredients-json @/menu.json --categories-parquet @/categories.parquet --output @/out"
-    assert run(f"ingest --sales-csv @/sales.csv {common}").count() == 2
-    assert_same_rows(run(f"transform --partitions 2 {common}"), [("forest", 10.0)])
-    answers = run(f"analytics --pizzas funghi --day 2015-02-02 --moment 2015-01-02T12:00 {common}")
+    assert run(f"ingest --sales-csv @/sales.csv {ONE_ROOT}").count() == 2
+    assert_same_rows(run(f"transform --partitions 2 {ONE_ROOT}"), [("forest", 10.0)])
+    answers = run(f"analytics --pizzas funghi --day 2015-02-02 --moment 2015-01-02T12:00 {ONE_ROOT}")
     expected = [(1, "funghi", 1, None, None), (2, "funghi", None, ["cep"], None), (3, "forest", 1, None, 1)]
     assert_same_rows(answers, expected)
 
@@ -52,6 +58,63 @@ def test_a_period_is_staged_again_from_files(run):
     assert_same_rows(staged, [(*line(), "2015-01")])
 
 
+def test_the_batch_a_rerun_and_the_questions_share_one_staged_dataset(spark, run, tmp_path, capsys):
+    run(f"nightly --sales-csv @/sales.csv {ONE_ROOT}")
+    (tmp_path / "fresh.csv").write_text("header\n3,2015-01-04,12:00:00,funghi,1,10\n4,2015-01-04,12:00:00,funghi,1,10")
+    run("restage --sales-csv @/fresh.csv --output @/out --period 2015-01-01..2015-01-08")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/staged_sales")).select("order_id"), [(2,), (3,), (4,)])
+
+    with mock.patch("ovenbook.plans.analytics.replace_dataset", wraps=replace_dataset) as saving:
+        assert (1, "funghi", 2, None, None) in run(f"analytics --pizzas funghi {ONE_ROOT}").collect()
+    next(call.args[0] for call in saving.call_args_list if call.args[1].endswith("pizza_orders")).explain("formatted")
+    assert re.search(r"PartitionFilters: .*order_month#\d+ = 2015-01", capsys.readouterr().out)
+
+
+def test_a_correction_updates_the_outputs_and_can_be_repeated_after_a_stop(run, tmp_path):
+    run(f"nightly --sales-csv @/sales.csv {ONE_ROOT}")
+    february = files_below(tmp_path / "out/staged_sales/order_month=2015-02")
+    (tmp_path / "fresh.csv").write_text("header\n1,2015-01-02,12:00:00,funghi,2,10\n3,2015-01-03,12:00:00,funghi,1,10")
+    write_file(tmp_path / "uploads.parquet", "sales_uploads", [(7, datetime(2015, 3, 1), *line(3, "2015-03-01", quantity=5))])
+    command = f"correct --sales-csv @/fresh.csv --uploads @/uploads.parquet --rerun 2015-01-01..2015-01-08 {ONE_ROOT}"
+    with stop_while_overwriting():
+        assert main(command.replace("@", str(tmp_path)).split()) == 1
+        raise OSError("stopped")
+    for _ in range(2):
+        report = run(command).where("report IN ('staged_month', 'category_revenue', 'category_ranking')")
+        months = [("staged_month", f"2015-0{month}", 1.0) for month in (1, 2, 3)]
+        assert_same_rows(report, [*months, ("category_revenue", "forest", 70.0), ("category_ranking", "forest", 1.0)])
+    assert files_below(tmp_path / "out/staged_sales/order_month=2015-02") == february
+
+
+def test_only_a_finished_run_is_published(spark, run, tmp_path):
+    run(f"nightly --sales-csv @/sales.csv {ONE_ROOT}")
+    expected = [("category_revenue", "forest", 10.0), ("pizza_revenue", "funghi", 10.0), ("category_ranking", "forest", 1.0)]
+    with trial_database(spark) as database:
+        assert_same_rows(run(f"publish --output @/out --jdbc-url {database.url}"), expected)
+        for command in (f"nightly --sales-csv @/absent {ONE_ROOT}", f"publish --output @/out --jdbc-url {database.url}"):
+            assert main(command.replace("@", str(tmp_path)).split()) == 1
+        assert_same_rows(read_summaries(spark, database), expected)
+    records = {record["status"]: record for record in map(json.loads, map(Path.read_text, tmp_path.glob("out/publications/*.json")))}
+    assert records["done"]["row_counts"]["pizza_revenue"] == 1 and "not complete" in records["failed"]["error"]
+
+
+def test_json_is_read_with_all_fields_on_request(run, tmp_path):
+    (tmp_path / "menu.json").write_text('[{"pizza_name": "funghi", "bake": {"celsius": 430}}]')
+    assert_same_rows(run("read-json --ingredients-json @/menu.json"), [("funghi", None)])
+    assert run("read-json --ingredients-json @/menu.json --all-fields").first().bake.celsius == 430
+
+
+def test_the_intake_does_not_open_a_landed_file_again(run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/b 1.csv").write_text(SALES)
+    run("intake --landing @/landing --output @/out")
+    (tmp_path / "landing/b 1.csv").write_text("changed since")
+    (tmp_path / "landing/a[1].csv").write_text(SALES)
+    for _ in range(2):
+        ledger = run("intake --landing @/landing --output @/out").drop("file_name", "copy_of")
+        assert_same_rows(ledger, [(1, "loaded", 2, 1, 1), (2, "resent", 2, 0, 0)])
+
+
 def test_tables_are_seeded_checked_and_extracted(spark, run, empty_dir):
     with trial_database(spark) as database:
         address = f"--jdbc-url {database.url}"

@@ -42,8 +42,20 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = source.numbered_lines(spark)
         assert lines.where(F.col("line_no") == F.col("line_text")).count() == 2001
-        assert_same_rows(source.outlines(spark), file_outlines(lines))
-        assert_same_rows(source.outlines(spark).drop("file_name"), [("1", 1999), ("1", 0)])
+        assert_same_rows(file_outlines(lines).drop("file_name"), [("1", 1999), ("1", 0)])
+        assert_same_rows(source.read(spark).select("order_id"), [(number,) for number in range(2, 2001)])
+
+
+def test_only_first_and_blank_lines_are_no_data(spark, tmp_path):
+    (tmp_path / "blank_first.csv").write_text("\n1\n\t\n")
+    (tmp_path / "wide.csv").write_text(f'{HEADER}\n2{"," * 21_000}\n3,,,"open,2,7.5')
+    (tmp_path / "headless.csv").write_text("4\n4\n4\n")
+    nothing = (None,) * 5
+    expected = [*((order, *nothing) for order in (1, None, 2, 4, 4)), (3, None, None, '"open', 2, 7.5)]
+    source = CsvSource(str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_same_rows(source.read(spark), expected)
+    assert_same_rows(sales_by_position(source.numbered_lines(spark)).drop(*LINE_KEY), expected)
 
 
 @pytest.mark.parametrize(
@@ -95,6 +107,25 @@ def test_a_stopped_rewrite_is_finished_once(dataset):
     assert_same_rows(dataset.read(), [(12, "a"), (2, "b"), (3, "c")])
 
 
+@pytest.mark.parametrize("is_flat", [False, True])
+def test_a_write_that_fails_midway_leaves_the_earlier_rows(spark, dataset, is_flat):
+    earlier = dataset.read().collect()
+    if is_flat:
+        literal_rows(spark, earlier, dataset.schema).write.parquet(dataset.path, mode="overwrite")
+    value = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("disk full")).alias("value")
+    with pytest.raises(Exception, match="disk full"):
+        dataset.replace_all(spark.range(100).select(value, F.lit("a").alias("part")))
+    assert_same_rows(dataset.read(), earlier)
+    assert dataset.replace_all(literal_rows(spark, [(9, "b")], dataset.schema)) == 1
+    assert_same_rows(spark.read.parquet(dataset.path), [(9, "b")])
+
+
+def test_a_workspace_takes_its_tables_with_it(spark):
+    with scratch.Workspace(spark) as work:
+        assert work.table(spark.range(3).repartition(2)).count() == 3 and work.folder.exists()
+    assert not work.folder.exists()
+
+
 def test_a_batch_is_set_aside_once(spark, tmp_path):
     for start in (0, 5, 0):
         assert set_aside(spark.range(start, start + 2), str(tmp_path)) == 2

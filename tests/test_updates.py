@@ -1,9 +1,13 @@
 """Stored datasets under batches that come out of order, come twice, or are stopped halfway."""
 
+import json
 from datetime import date, datetime
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
+from ovenbook.operators.category_changes import category_periods
 from ovenbook.periods import Period
 from ovenbook.plans.category_history import CategoryHistory
 from ovenbook.plans.csv_staging import sales_by_header, screen_lines
@@ -11,10 +15,11 @@ from ovenbook.plans.daily_revenue import DailyRevenue
 from ovenbook.plans.months import MonthlySales
 from ovenbook.plans.order_book import Merged, OrderBook
 from ovenbook.plans.recipe_files import RecipeBook
+from ovenbook.sources.partitioned import OtherLayout
 from ovenbook.sources.tables import read_tables
 from ovenbook.statements import statement
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import files_below, frame, line, stop_while_overwriting
+from tests.tables import files_below, frame, line, settings, stop_while_overwriting
 
 RECEIVED = datetime(2015, 2, 1)
 
@@ -38,7 +43,7 @@ def test_uploads_merge_in_any_order(spark, awkward_dir, tmp_path):
 def test_a_merge_counts_orders_and_survives_a_stop(spark, tmp_path):
     book = OrderBook(spark, str(tmp_path))
     book.start_from(frame(spark, "pizza_sales", [line(1, "2014-11-01"), line(2), line(3, "2014-10-01")]))
-    october = files_below(tmp_path / "sales" / "order_month=2014-10")
+    october = files_below(tmp_path / "staged_sales" / "order_month=2014-10")
     first = frame(spark, "sales_uploads", [(7, RECEIVED, *line(order)) for order in (1, 4, 4, None)])
     assert book.merge(first) == Merged(inserted_orders=1, replaced_orders=1, quarantined_rows=1)
 
@@ -48,7 +53,37 @@ def test_a_merge_counts_orders_and_survives_a_stop(spark, tmp_path):
     book.merge(second)
     expected = [(*line(1), 7), (*line(2), None), (*line(3, "2014-10-01"), None), (*line(4, quantity=0), 8)]
     assert_same_rows(book.read(), expected)
-    assert files_below(tmp_path / "sales" / "order_month=2014-10") == october
+    assert files_below(tmp_path / "staged_sales" / "order_month=2014-10") == october
+
+
+def test_merges_survive_without_success_markers(spark, tmp_path):
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        for order in (2, 3):
+            book = OrderBook(spark, str(tmp_path))
+            book.start_from(frame(spark, "pizza_sales", [line(1)]))
+            book.merge(frame(spark, "sales_uploads", [(order, RECEIVED, *line(order))]))
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert_same_rows(book.read().select("order_id"), [(1,), (2,), (3,)])
+
+
+def test_an_upload_that_is_split_over_batches_is_kept_whole(spark, tmp_path, caplog):
+    lines = [line(1), line(1), line(1, "2014-12-01", pizza="tonno")]
+    book = OrderBook(spark, str(tmp_path))
+    book.start_from(frame(spark, "pizza_sales", [line(1, pizza="replaced")]))
+    for part in (lines[:2], lines[2:], lines[:1], lines):
+        files = files_below(tmp_path)
+        book.merge(frame(spark, "sales_uploads", [(7, RECEIVED, *each) for each in part]))
+    assert_same_rows(book.read(), [(*each, 7) for each in lines])
+    assert caplog.text.count("came again with other lines") == 1 and files_below(tmp_path) == files
+
+
+def test_a_flat_dataset_is_never_updated_in_part(spark, tmp_path):
+    flat, export = str(tmp_path / "staged_sales"), frame(spark, "pizza_sales", [line(2)])
+    frame(spark, "pizza_sales", [line(1, "2014-05-01")]).write.parquet(flat)
+    for root in (str(tmp_path), flat):
+        with pytest.raises(OtherLayout):
+            MonthlySales.below(spark, root).replace_period(export, Period(date(2015, 1, 1), date(2015, 1, 8)))
+    assert_same_rows(spark.read.parquet(flat), [line(1, "2014-05-01")])
 
 
 def test_a_rerun_clears_its_days_and_keeps_the_others_through_a_stop(spark, tmp_path):
@@ -100,6 +135,26 @@ def test_recipe_files_merge_in_any_order(spark, awkward_dir, tmp_path, caplog):
     assert "2.json has no elements" in caplog.text
 
 
+def test_fifty_new_lists_leave_most_files_of_a_large_menu_alone(spark, tmp_path):
+    menu = spark.range(200_000, numPartitions=1).selectExpr("concat('p', id) AS pizza_name", "array('ham') AS ingredients")
+    book = RecipeBook(spark, str(tmp_path))
+    book.start_from(menu)
+    before = files_below(tmp_path)
+    text = json.dumps([{"pizza_name": f"p{number}", "ingredients": []} for number in range(50)])
+    RecipeBook(spark, str(tmp_path)).merge(frame(spark, "ingredient_files", [("new.json", RECEIVED, text)]))
+    assert len(before & files_below(tmp_path)) > 0.55 * len(before)
+    assert_same_rows(book.read().groupBy("file_name").count(), [(None, 199_950), ("new.json", 50)])
+
+
+def test_the_history_is_worked_out_anew_only_for_the_pizzas_loaded(spark, tmp_path):
+    history = CategoryHistory(spark, str(tmp_path))
+    history.merge(frame(spark, "category_loads", [(number, RECEIVED, f"p{number}", "meat") for number in range(100)]))
+    with mock.patch("ovenbook.plans.category_history.category_periods", wraps=category_periods) as worked_out:
+        history.merge(frame(spark, "category_loads", [(100, datetime(2015, 3, 1), "p7", "fish")]))
+    assert_same_rows(worked_out.call_args.args[0].select("pizza_name"), [("p7",)] * 2)
+    assert history.read().count() == 101
+
+
 def test_a_backdated_load_splits_a_period(spark, tmp_path):
     january, february, march = (datetime(2014, month, 1) for month in (1, 2, 3))
     history = CategoryHistory(spark, str(tmp_path))

@@ -2,10 +2,12 @@
 
 import logging
 
+from ovenbook.functions.json_text import MAX_DEPTH
 from ovenbook.plans.deduplicate import deduplicate, run_sales_deduplicate
 from ovenbook.quality.headers import run_csv_header_check
+from ovenbook.quality.json_fields import field_inventory
 from ovenbook.quality.source_report import run_source_availability_check
-from tests.tables import line, write_tables
+from tests.tables import frame, line, write_tables
 
 
 def test_each_file_with_missing_or_moved_columns_gets_a_warning(spark, awkward_dir, caplog):
@@ -27,3 +29,10 @@ def test_removed_lines_are_counted_and_a_second_cleaning_removes_none(spark, tmp
     cleaned = run_sales_deduplicate(spark, write_tables(tmp_path, pizza_sales=[line(1), line(None)] * 3))
     assert "removed 2 repeated lines" in caplog.messages
     assert deduplicate(cleaned).count() == cleaned.count() == 4
+
+
+def test_a_file_too_deep_to_read_is_named(spark, caplog):
+    texts = {f"{depth}.json": "[" * depth + '"[\\"["' + "]" * depth for depth in (MAX_DEPTH, MAX_DEPTH + 1)}
+    found = field_inventory(frame(spark, "ingredient_files", [(name, None, text) for name, text in texts.items()]))
+    assert found.where("file_count = 1").count() == found.count() == MAX_DEPTH
+    assert [message.split()[0] for message in caplog.messages] == [f"{MAX_DEPTH + 1}.json"]
