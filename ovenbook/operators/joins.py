@@ -48,11 +48,10 @@ class Lookup:
         other._key_ranges = {names.get(key, key): bounds for key, bounds in self._key_ranges.items()}
         return other
 
-    def join(self, facts: DataFrame, how: str = "left", typical: DataFrame | None = None) -> DataFrame:
+    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """``facts`` joined to the table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
-        A table too large to broadcast costs one more pass over the keys of ``facts``, to find the hot
-        ones. A stream cannot be counted, so it must come with ``typical`` rows, such as its past.
+        A table too large to broadcast costs one more pass over the keys of ``facts``, to find the hot ones.
         """
         if how not in ("left", "inner", "semi", "anti"):
             raise ValueError(f"a lookup cannot be joined {how!r}")
@@ -63,8 +62,8 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
 
-        shares = KeyShares.of(facts if typical is None else typical, self.keys)
-        if shares.few_hold_most() and not facts.isStreaming and _broadcast_limit(facts.sparkSession) > 0:
+        shares = KeyShares.of(facts, self.keys)
+        if shares.few_hold_most() and _broadcast_limit(facts.sparkSession) > 0:
             is_common = shares.is_common()
             common = Lookup(self.rows.where(is_common), *self.keys)
             if common.is_small:

@@ -10,24 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def combined(
-    stream: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), version: Sequence[str] = ()
-) -> DataFrame:
-    """Merge rows with equal ``keys`` within each Arrow batch, adding up the bigint or double ``sums``.
-
-    Rows of an ``order_id`` that the same batch supersedes, by being greater in ``version``, are left out.
-    """
+def combined(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The different combinations of ``columns`` within each Arrow batch."""
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            for name in version:
-                latest = table.group_by("order_id", use_threads=False).aggregate([(name, "max")])
-                table = table.join(latest, ["order_id", name], latest.column_names, "left semi", use_threads=False)
-            merged = table.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in sums])
-            yield from merged.rename_columns([*keys, *sums]).to_batches()
-
-    rows = stream.select(*keys, *sums)
+            yield from pa.table(batch).group_by(list(columns), use_threads=False).aggregate([]).to_batches()
+
+    rows = stream.select(*columns)
     return rows.mapInArrow(combine, rows.schema.toNullable())
 
 

@@ -1,59 +1,103 @@
 """Live revenue per category while later uploads correct or cancel earlier orders.
 
-The state store remembers what each order currently adds to each category. When that changes, the old amounts
-are taken back and the new ones added, so a batch costs the same however long the stream has run.
+A table remembers each order's current *shares*: what it adds to each category. A batch takes back the old shares of
+its orders and adds the new ones. Order ids rise with time and the table is laid out by ranges of them, so a batch
+opens only the few folders that its orders lie in, however long the stream has run.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ovenbook.functions.columns import named
-from ovenbook.functions.money import REVERSIBLE_PARTS, amount_from_parts, reversible_parts
+from ovenbook.functions.money import REVERSIBLE_PARTS, amount_from_parts, line_total, reversible_parts
+from ovenbook.operators.joins import Lookup
 from ovenbook.operators.menu import lowest_category
 from ovenbook.operators.totals import sums_by
+from ovenbook.schemas import VERSION
 from ovenbook.sources.parquet import read_or_empty, replace_dataset
-from ovenbook.sources.scratch import scratch_path
-from ovenbook.sources.tables import read_tables
-from ovenbook.streaming.order_shares import share_changes
+from ovenbook.sources.partitioned import PartitionedDataset
+from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, scratch_path
+from ovenbook.sources.tables import read_table
 from ovenbook.streaming.running import CATCH_UP, Pace, each_batch
 
 _COUNTS = "category string, order_count bigint, units bigint"
+_SHARES = (
+    "order_id bigint, category string, received_at timestamp_ntz, upload_id bigint, "
+    "units bigint, revenue double, block int"
+)
+_ORDERS_PER_BLOCK = 2**20
+# Ranges wrap around, so that stray ids cannot make a folder each.
+_BLOCKS = 2**14
 
 
 class LiveRevenue:
-    """The current ``totals`` per category, beside a snapshot of the running sums after each batch."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark, self._root = spark, root
-
-    def writers(self, uploads: DataFrame, categories: DataFrame, past: DataFrame) -> list[DataStreamWriter]:
-        """``past`` uploads show which pizzas are hot, in case the category table is too large to broadcast."""
-        lines = lowest_category(categories).join(uploads.where(F.col("order_id").isNotNull()), typical=past)
-        return [each_batch(share_changes(lines), f"{self._root}/checkpoint", self.store)]
-
-    def store(self, changes: DataFrame, batch: int) -> None:
-        """A batch starts from the snapshot before its own, so one that is repeated is not added twice."""
-        sign, revenue = F.col("sign"), F.col("revenue")
-        amounts = {"order_count": sign, "units": sign * F.col("units"), **reversible_parts(revenue, sign)}
-        before = read_or_empty(self._spark, self._snapshot(batch - 1), f"{_COUNTS}, {REVERSIBLE_PARTS}")
-        sums = sums_by(changes.select("category", *named(amounts)).unionByName(before), "category")
-        after = replace_dataset(sums.where(F.col("order_count") > 0), self._snapshot(batch)).rows
-        totals = after.select("category", "order_count", "units", amount_from_parts().alias("total_revenue"))
+    """The current ``totals`` per category, beside the shares and a snapshot of the running sums after each batch."""
+
+    def __init__(self, categories: DataFrame, root: str) -> None:
+        self._spark, self._root, self._menu = categories.sparkSession, root, lowest_category(categories)
+        self._shares = PartitionedDataset(self._spark, f"{root}/shares", _SHARES, "block")
+
+    def writers(self, uploads: DataFrame) -> list[DataStreamWriter]:
+        return [each_batch(uploads.where(F.col("order_id").isNotNull()), f"{self._root}/checkpoint", self.store)]
+
+    def store(self, uploads: DataFrame, batch: int) -> None:
+        """A batch starts from the snapshot before its own, and changes the shares last, so it is never added twice."""
+        self._shares.recover()
+        if not self._shares.has_applied(f"batch-{batch}"):
+            self._apply(uploads, batch)
+        totals = self._sums(batch).select("category", "order_count", "units", amount_from_parts().alias("total_revenue"))
         replace_dataset(totals, f"{self._root}/totals")
 
     def read(self) -> DataFrame:
         return read_or_empty(self._spark, f"{self._root}/totals", f"{_COUNTS}, total_revenue double")
 
+    def _apply(self, uploads: DataFrame, batch: int) -> None:
+        offered, touched = checkpoint_measuring(_shares_of(self._menu.join(uploads)), blocks=F.collect_set("block"))
+        orders, stored = Lookup(offered.select("order_id").distinct(), "order_id"), self._shares.read(touched["blocks"])
+        old = orders.join(stored, "semi")
+        new = checkpoint(_of_latest_version(old.unionByName(offered)))
+        sums = sums_by(self._sums(batch - 1).unionByName(_signed(old, -1)).unionByName(_signed(new, 1)), "category")
+        replace_dataset(sums.where(F.col("order_count") > 0), self._snapshot(batch))
+        self._shares.rewrite(orders.join(stored, "anti").unionByName(new), touched["blocks"], f"batch-{batch}")
+
+    def _sums(self, batch: int) -> DataFrame:
+        return read_or_empty(self._spark, self._snapshot(batch), f"{_COUNTS}, {REVERSIBLE_PARTS}")
+
     def _snapshot(self, batch: int) -> str:
         return f"{self._root}/snapshots/batch={batch}"
 
 
+def _shares_of(lines: DataFrame) -> DataFrame:
+    """Each version's shares. One that sells nothing has shares of no units, as it still replaces the order."""
+
+    def if_sold(amount: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("quantity") > 0, amount)))
+
+    shares = lines.groupBy("order_id", "category", *VERSION).agg(
+        if_sold(F.col("quantity")).alias("units"), if_sold(line_total()).alias("revenue")
+    )
+    return shares.withColumn("block", F.pmod(F.floor(F.col("order_id") / _ORDERS_PER_BLOCK), F.lit(_BLOCKS)).cast("int"))
+
+
+def _of_latest_version(shares: DataFrame) -> DataFrame:
+    """Each category's latest share is found first, so the window never sorts all the uploads of a stuck till."""
+    version = F.struct(*VERSION)
+    versions = sums_by(shares, "order_id", "block", "category", *VERSION).groupBy("order_id", "block", "category")
+    latest = versions.agg(F.max(F.struct(*VERSION, "units", "revenue")).alias("latest")).select("*", "latest.*")
+    marked = latest.withColumn("is_current", version == F.max(version).over(Window.partitionBy("order_id")))
+    return marked.where("is_current").select(*shares.columns)
+
+
+def _signed(shares: DataFrame, sign: int) -> DataFrame:
+    amounts = {"order_count": F.lit(sign), "units": sign * F.col("units")}
+    return shares.where("units > 0").select("category", *named(amounts | reversible_parts(F.col("revenue"), F.lit(sign))))
+
+
 def run_stream_category_revenue(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep live revenue per category while later uploads correct or cancel earlier orders."""
-    revenue = LiveRevenue(spark, output or scratch_path(spark, "live_revenue"))
-    categories, past = read_tables(spark, data_dir, "pizza_categories", "sales_uploads")
-    pace.run(spark, revenue.writers(pace.read(spark, data_dir, "sales_uploads"), categories, past))
+    revenue = LiveRevenue(read_table(spark, data_dir, "pizza_categories"), output or scratch_path(spark, "live_revenue"))
+    pace.run(spark, revenue.writers(pace.read(spark, data_dir, "sales_uploads")))
     return revenue.read()

@@ -5,7 +5,8 @@ orders of a best seller's endless run in one state entry.
 
 Instead, time is cut into slots as long as the gap, so that no run ends inside one. The state store reports each
 *sighting*, an order of a pizza in a slot, once, and sightings add up when runs grow or join. The few orders that
-are *split* over several slots are kept in a table, to be counted once per run. No batch reads old sales again.
+are *split* over several slots are kept in a table, to be counted once per run. No batch reads old sales again,
+and it opens only the months with a run that can reach into its own.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +21,7 @@ from ovenbook.sources.scratch import checkpoint, checkpoint_measuring, scratch_p
 from ovenbook.streaming.combining import first_seen
 from ovenbook.streaming.running import CATCH_UP, Pace, each_batch
 
-_SPLIT_ORDERS = "pizza_name string, order_id bigint, slot bigint, batch bigint"
+_SPLIT_ORDERS = "pizza_name string, order_id bigint, slot bigint, month string"
 _RUNS = (
     "pizza_name string, first_sale timestamp_ntz, last_sale timestamp_ntz, "
     "order_count bigint, sightings bigint, month string"
@@ -33,7 +34,7 @@ class SellingRuns:
     def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 120) -> None:
         self._root, self._gap_seconds = root, gap_minutes * 60
         self._gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-        self._split_orders = PartitionedDataset(spark, f"{root}/split_orders", _SPLIT_ORDERS, "batch")
+        self._split_orders = PartitionedDataset(spark, f"{root}/split_orders", _SPLIT_ORDERS, "month")
         self._runs = PartitionedDataset(spark, f"{root}/runs", _RUNS, "month")
 
     def writers(self, uploads: DataFrame) -> list[DataStreamWriter]:
@@ -49,18 +50,30 @@ class SellingRuns:
         news, label = checkpoint(news), f"batch-{batch}"
         if self._runs.has_applied(label):
             return
-        self._split_orders.replace_one(news.where("is_split").select("pizza_name", "order_id", "slot"), batch)
-
-        spans = _slot_spans(news)
-        reach = (F.min("first_sale") - self._gap).alias("since"), (F.max("last_sale") + self._gap).alias("until")
-        stored = Lookup(spans.groupBy("pizza_name").agg(*reach), "pizza_name").join(self._runs.read())
+        # An order that a repeated batch adds again still counts once.
+        slot_start = moment_at(F.col("slot") * self._gap_seconds)
+        self._split_orders.append(news.where("is_split").withColumn("month", _month(slot_start)))
+
+        since, until = F.col("first_sale") - self._gap, F.col("last_sale") + self._gap
+        spans, around = checkpoint_measuring(_slot_spans(news), months=_months_spanned(since, until))
+        # For each stored month, the month of the latest sale in a run that began in it.
+        reach = self._runs.notes(f"batch-{batch - 1}") or {}
+        opened = [first for first, last in reach.items() if any(first <= month <= last for month in around["months"])]
+        pizzas = spans.groupBy("pizza_name").agg(F.min(since).alias("since"), F.max(until).alias("until"))
+        stored = Lookup(pizzas, "pizza_name").join(self._runs.read(opened))
         is_near = (F.col("last_sale") >= F.col("since")) & (F.col("first_sale") <= F.col("until"))
+        first_month, last_month = _month(F.col("first_sale")), _month(F.col("last_sale"))
         spans, touched = checkpoint_measuring(
-            spans.union(stored.where(is_near).select(*spans.columns)), months=F.collect_set(_month())
+            spans.union(stored.where(is_near).select(*spans.columns)), months=F.collect_set(first_month)
+        )
+        runs, extent = checkpoint_measuring(
+            self._joined(spans), months=_months_spanned(since, until), ends=F.collect_set(F.array(first_month, last_month))
         )
+        for first, last in extent["ends"]:
+            reach[first] = max(reach.get(first, last), last)
         kept = stored.where(F.col("month").isin(touched["months"]) & ~is_near.eqNullSafe(True))
-        rebuilt = self._with_order_count(checkpoint(self._joined(spans))).withColumn("month", _month())
-        self._runs.rewrite(rebuilt.unionByName(kept.drop("since", "until")), touched["months"], label)
+        rebuilt = self._with_order_count(runs, extent["months"]).withColumn("month", first_month)
+        self._runs.rewrite(rebuilt.unionByName(kept.drop("since", "until")), touched["months"], label, reach)
 
     def read(self) -> DataFrame:
         return self._runs.read().drop("sightings", "month")
@@ -77,11 +90,11 @@ class SellingRuns:
             F.sum("sightings").alias("sightings"),
         )
 
-    def _with_order_count(self, runs: DataFrame) -> DataFrame:
+    def _with_order_count(self, runs: DataFrame, months: list[str]) -> DataFrame:
         """A run's orders are its sightings, less those of split orders beyond the first of each."""
         ends = (F.floor(clock_micros(F.col(end)) / 1e6 / self._gap_seconds) for end in ("first_sale", "last_sale"))
         slots = runs.select("pizza_name", "run", F.explode(F.sequence(*ends)).alias("slot"))
-        split = Lookup(slots, "pizza_name", "slot").join(self._split_orders.read().drop("batch"), "inner").distinct()
+        split = Lookup(slots, "pizza_name", "slot").join(self._split_orders.read(months), "inner").distinct()
         surplus = split.groupBy("pizza_name", "run").agg((F.count("*") - F.count_distinct("order_id")).alias("surplus"))
         counted = runs.join(surplus, ["pizza_name", "run"], "left")
         return counted.withColumn("order_count", F.col("sightings") - F.zeroifnull("surplus")).drop("run", "surplus")
@@ -109,8 +122,14 @@ def _slot_spans(news: DataFrame) -> DataFrame:
     return spans.dropna().drop("slot")
 
 
-def _month() -> Column:
-    return month_label(month_number(F.col("first_sale")))
+def _month(moment: Column) -> Column:
+    return month_label(month_number(moment))
+
+
+def _months_spanned(since: Column, until: Column) -> Column:
+    """An aggregate: every month that any row's time from ``since`` to ``until`` touches."""
+    numbers = F.flatten(F.collect_set(F.sequence(month_number(since), month_number(until))))
+    return F.transform(F.array_distinct(numbers), month_label)
 
 
 def run_stream_selling_runs(

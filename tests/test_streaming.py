@@ -113,6 +113,25 @@ def test_an_order_that_returns_to_a_run_in_a_later_batch_counts_once(spark, tmp_
     assert_same_rows(feed.run(files_per_batch=1), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "old_folders"),
+    [(live_revenue.run_stream_category_revenue, "block=0"), (selling_runs.run_stream_selling_runs, "month=2014-06")],
+)
+def test_a_batch_does_not_open_the_folders_that_it_cannot_affect(spark, tmp_path, job, old_folders):
+    feed = Feed(spark, tmp_path, job)
+    feed.send([upload(1, 1, "2014-06-10", time) for time in ("11:00:00", "12:30:00")])
+    feed.run()
+    contents = {path: path.read_bytes() for path in feed.output.glob(f"*/{old_folders}/*.parquet")}
+    for path in contents:
+        path.write_text("Damaged on purpose: reading this fails.")
+    feed.send([upload(2, 4_100_000_000, time=time) for time in ("11:00:00", "12:30:00")])
+    feed.run()
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert contents
+    assert_matches_sql(feed.run(), feed.data, STATED_JOBS[job])
+
+
 def test_a_failing_writer_stops_the_others(spark, awkward_dir, tmp_path):
     def fail(_rows, _batch):
         raise OSError("disk full")
