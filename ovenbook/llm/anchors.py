@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ovenbook.llm.batches import flat_bytes, row_ranges, run_starts
+from ovenbook.llm.batches import flat_bytes, row_ranges, starts_of_runs
 from ovenbook.llm.corpus import KEYS, document_keys, utf8
 from ovenbook.llm.shingles import GOLDEN_GAMMA
 
@@ -47,13 +47,13 @@ def _pieces(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
 
     window_ends = np.maximum(bounds[1:] - length + 1, bounds[:-1])
     cuts = np.sort(np.concatenate([starts, bounds, window_ends]))
-    cuts = cuts[run_starts(cuts)]
+    cuts = cuts[starts_of_runs(cuts)]
     owners = np.searchsorted(bounds, cuts[:-1], "right") - 1
     inside = np.flatnonzero(cuts[:-1] < window_ends[owners])
     owners, runs = owners[inside], np.searchsorted(starts, cuts[inside], "right") - 1
 
     order = anchors[runs].argsort()
-    leads = run_starts(anchors[runs][order])
+    leads = starts_of_runs(anchors[runs][order])
     speaks, alone = np.empty_like(leads), np.empty_like(leads)
     speaks[order], alone[order] = leads, leads & np.roll(leads, -1)
     return owners, {
@@ -76,9 +76,9 @@ def _runs(block: np.ndarray, offset: int, length: int) -> tuple[np.ndarray, np.n
     least, span = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64), 1
     while step := min(span, length - hashed_bytes + 1 - span):
         least, span = np.minimum(least[:-step], least[step:]), span + step
-    starts = np.flatnonzero(run_starts(least))
+    starts = np.flatnonzero(starts_of_runs(least))
     anchors = hashes[(least[starts] & _POSITION_MASK).astype(np.intp)].view(np.int64)
 
     # In text such as "aaaa", every window has an occurrence of its own. Such runs are joined, up to a bound.
-    kept = np.flatnonzero(run_starts(anchors) | run_starts(starts // _REPETITIVE_WINDOWS))
+    kept = np.flatnonzero(starts_of_runs(anchors) | starts_of_runs(starts // _REPETITIVE_WINDOWS))
     return starts[kept] + offset, anchors[kept], np.diff(kept, append=len(starts)) > 1

@@ -36,7 +36,7 @@ def portions(batches: Iterable[pa.Array], size: int = 2**20) -> Iterator[pa.Arra
             yield texts[rows]
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
+def starts_of_runs(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=starts[1:])

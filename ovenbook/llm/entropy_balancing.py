@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovenbook.models.linear_systems import conjugate_gradients
+
 _RELATIVE_TOLERANCE = 1e-9
 _TOKEN_TOLERANCE = 1e-4
 _MAX_ITERATIONS = 200
@@ -91,18 +93,11 @@ def _dual_at(cells: DataFrame, multipliers: np.ndarray, targets: np.ndarray, cap
 
 
 def _newton_direction(dual: _Dual) -> np.ndarray:
-    """Conjugate gradients, scaled by the diagonal. A slight ridge handles constraints that imply each other."""
+    """A slight ridge keeps the system solvable when some constraints follow from others."""
     size, own = len(dual.gradient), dual.rows == dual.columns
     diagonal = np.bincount(dual.rows[own], dual.curvature[own], size) + _RELATIVE_TOLERANCE
-    direction, residual = np.zeros(size), -dual.gradient
-    search = residual / diagonal
-    first_norm = norm = residual @ search
-    for _ in range(2 * size):
-        bent = np.bincount(dual.rows, dual.curvature * search[dual.columns], size) + 1e-8 * diagonal * search
-        length = norm / (search @ bent)
-        direction, residual = direction + length * search, residual - length * bent
-        norm, last_norm = residual @ (residual / diagonal), norm
-        if norm <= 1e-12 * first_norm:
-            break
-        search = residual / diagonal + norm / last_norm * search
-    return direction
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        return np.bincount(dual.rows, dual.curvature * vector[dual.columns], size) + 1e-8 * diagonal * vector
+
+    return conjugate_gradients(times, diagonal, -dual.gradient, tolerance=1e-6)

@@ -54,8 +54,9 @@ class Fingerprinter:
         """The Jaccard similarity, from 0 to 1, that two fingerprints suggest; null if either is null."""
         lowest_bits = sum(1 << shift for shift in range(0, _WORD_BITS, self.bits))
 
-        def word(fingerprint: Column | str, start: Column) -> Column:
-            return F.conv(F.hex(F.substring(fingerprint, start, _WORD_BITS // 8)), 16, 10).cast("bigint")
+        def words(fingerprint: Column | str) -> Column:
+            digits = F.regexp_extract_all(F.hex(fingerprint), F.lit("." * (_WORD_BITS // 4)), 0)
+            return F.transform(digits, lambda word: F.conv(word, 16, 10).cast("bigint"))
 
         def add_unequal_bins(count: Column, difference: Column) -> Column:
             folded = difference
@@ -63,11 +64,10 @@ class Fingerprinter:
                 folded = folded.bitwiseOR(F.shiftright(difference, shift))
             return count + F.bit_count(folded.bitwiseAND(lowest_bits))
 
-        starts = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 8), F.lit(_WORD_BITS // 8))
-        differences = F.transform(starts, lambda start: word(one, start).bitwiseXOR(word(other, start)))
-        agreement = 1 - F.aggregate(differences, F.lit(0), add_unequal_bins) / self.bins
-        chance = 2.0**-self.bits
-        return F.when(F.isnotnull(one) & F.isnotnull(other), F.greatest((agreement - chance) / (1 - chance), F.lit(0.0)))
+        differences = F.zip_with(words(one), words(other), lambda left, right: left.bitwiseXOR(right))
+        agreement, chance = 1 - F.aggregate(differences, F.lit(0), add_unequal_bins) / self.bins, 2.0**-self.bits
+        corrected = F.greatest((agreement - chance) / (1 - chance), F.lit(0.0))
+        return F.when(F.isnotnull(one) & F.isnotnull(other), corrected)
 
 
 def bin_minima(hashes: np.ndarray, bins: int) -> np.ndarray:

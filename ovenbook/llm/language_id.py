@@ -67,31 +67,31 @@ def learn_languages(docs: DataFrame, max_languages: int = 256, calibration_texts
     return LanguageModel([lang for lang, _ in sizes], code, weights, _reliability(sample, code, weights))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, min_lead: float = 0.5) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | None, min_odds: float = 4.0) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and whether it is ``ambiguous``, from the whole ``text`` alone.
 
-    A prediction is ambiguous if its score exceeds the runner-up's by less than ``min_lead``; a tie goes to the
+    A prediction is ambiguous if its score is less than ``min_odds`` times the runner-up's; a tie goes to the
     first language in sort order. Null texts, texts without a letter, and all texts if there is no model, are
     ``und`` with score 0, and ambiguous.
     """
 
-    def verdict(language: Column, score: Column, lead: Column) -> Column:
-        return F.struct(language.alias("lang_pred"), score.alias("score"), (lead < min_lead).alias("ambiguous"))
+    def verdict(language: Column, score: Column, ambiguous: Column) -> Column:
+        return F.struct(language.alias("lang_pred"), score.alias("score"), ambiguous.alias("ambiguous"))
 
-    unknown = verdict(F.lit(UNDETERMINED), F.lit(0.0), F.lit(-1.0))
+    unknown = verdict(F.lit(UNDETERMINED), F.lit(0.0), F.lit(True))
     if model is None:
         return with_fields(docs, unknown)
 
-    @F.arrow_udf("language string, score double, lead double")
+    @F.arrow_udf("language string, score double, runner_up double")
     def nearest_codeword(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in portions(batches):
             odds = np.exp(-_SHARPNESS * model.losses(_bit_scores(texts, model.weights)))
             ranked = np.sort(np.pad(odds / odds.sum(axis=1, keepdims=True), ((0, 0), (1, 0))), axis=1)
-            fields = [pa.array(model.languages).take(odds.argmax(axis=1)), ranked[:, -1], ranked[:, -1] - ranked[:, -2]]
-            yield pa.StructArray.from_arrays(fields, ["language", "score", "lead"])
+            fields = [pa.array(model.languages).take(odds.argmax(axis=1)), ranked[:, -1], ranked[:, -2]]
+            yield pa.StructArray.from_arrays(fields, ["language", "score", "runner_up"])
 
     found = nearest_codeword(utf8("text"))
-    known = verdict(found["language"], F.round(found["score"], 6), found["lead"])
+    known = verdict(found["language"], F.round(found["score"], 6), found["score"] < min_odds * found["runner_up"])
     return with_fields(docs, F.when(_has_letter(), known).otherwise(unknown))
 
 

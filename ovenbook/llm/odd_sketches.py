@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ovenbook.llm.batches import portions, run_starts
+from ovenbook.llm.batches import portions, starts_of_runs
 from ovenbook.llm.corpus import utf8
 from ovenbook.llm.shingles import GOLDEN_GAMMA, scrambled, shingle_hashes
 
@@ -60,7 +60,7 @@ def sketched(text: Column | str, shingle_words: int, threshold: float) -> Column
 
 def distinct_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     hashes = np.sort(shingle_hashes(text, shingle_words))
-    return hashes[run_starts(hashes)]
+    return hashes[starts_of_runs(hashes)]
 
 
 def distances(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:

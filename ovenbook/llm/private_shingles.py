@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenbook.llm.batches import row_ranges, run_starts
+from ovenbook.llm.batches import row_ranges, starts_of_runs
 from ovenbook.llm.odd_sketches import distinct_hashes
 from ovenbook.operators.spreading import task_count
 
@@ -29,7 +29,7 @@ def private_counts(texts: DataFrame, shingle_words: int, shingles: int) -> DataF
                 sets = [distinct_hashes(text, shingle_words) for text in batch["text"][rows].to_pylist()]
                 hashes, owners = _merged(np.concatenate(sets), np.repeat(batch["node"][rows], list(map(len, sets))))
                 ranges = ((hashes >> 32) * np.uint64(parts) >> 32).astype(np.int32)
-                bounds = np.append(np.flatnonzero(run_starts(ranges)), len(ranges)).astype(np.int32)
+                bounds = np.append(np.flatnonzero(starts_of_runs(ranges)), len(ranges)).astype(np.int32)
                 lists = (pa.ListArray.from_arrays(bounds, values.view(np.int64)) for values in (hashes, owners))
                 yield pa.record_batch([ranges[bounds[:-1]], *lists], ["part", "hashes", "owners"])
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ovenbook.llm.batches import run_starts
+from ovenbook.llm.batches import starts_of_runs
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class SuffixQueue:
 
     def push(self, keys: np.ndarray, suffixes: np.ndarray, prefixes: np.ndarray | None) -> None:
         """Add tuples that are grouped by key. The common prefix of each group's first becomes unknown."""
-        starts = run_starts(keys).nonzero()[0]
+        starts = starts_of_runs(keys).nonzero()[0]
         used, counts = keys[starts], np.concatenate([starts[1:], [len(keys)]]) - starts
         slots = (self._heads[used] - starts).repeat(counts) + np.arange(len(keys))
         self._heads[used] += counts

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import whole_quotient
-from ovenbook.llm.batches import flat_bytes, run_starts
+from ovenbook.llm.batches import flat_bytes, starts_of_runs
 from ovenbook.llm.corpus import read_documents
 from ovenbook.llm.feistel import Permutation
 from ovenbook.llm.packed_tokens import TokenPacker
@@ -116,7 +116,7 @@ def _pieces(placed: DataFrame, layout: ShardLayout) -> DataFrame:
 def _written(pieces: DataFrame, layout: ShardLayout, folder_uri: str) -> DataFrame:
     def write(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("slot", "ascending"), ("start", "ascending")])
-        firsts = np.flatnonzero(run_starts(shard["slot"].to_numpy()))
+        firsts = np.flatnonzero(starts_of_runs(shard["slot"].to_numpy()))
         bounds = np.append(firsts, len(shard)).astype(np.int32)
         data, byte_bounds = flat_bytes(shard["tokens"].combine_chunks())
         sequences = np.full((len(firsts), layout.sequence_tokens), layout.padding, layout.token_type)

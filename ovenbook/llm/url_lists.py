@@ -12,7 +12,7 @@ from ovenbook.llm.corpus import unused_name, with_fields
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.sequences import in_sequence
 
-_ADDRESS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?([^?#\s]*)"
+_ADDRESS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?([^?#]*)"
 _NUMERIC_HOST = r"^(\[|[0-9.]+$)"
 _END_OF_TIME = 2**59
 _SCALE_BITS = 4
@@ -94,7 +94,7 @@ def _labels(url: str) -> Column:
 
 def _segments(url: str) -> Column:
     """The parts of a URL's path, all escaped in the same way."""
-    parts = F.array_remove(F.split(F.regexp_extract(url, _ADDRESS, 2), "/"), "")
+    parts = F.array_remove(F.split(F.rtrim(F.regexp_extract(url, _ADDRESS, 2)), "/"), "")
     return F.transform(
         parts, lambda part: F.url_encode(F.coalesce(F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B"))), part))
     )
