@@ -80,8 +80,15 @@ def test_nested_columns_are_typed_and_awkward_fields_do_not_fail_the_load(spark,
     files = [("good", datetime(2015, 2, 1), json.dumps(elements)), ("cut", datetime(2015, 2, 1), '[{"other": 1}')]
     records = load_nested(frame(spark, "ingredient_files", files), str(tmp_path))
     assert dict(records.select("element.*").dtypes) == {
-        **{"pizza_name": "string", "ingredients": "array<string>", "": "bigint", "a.b`[": "string", "mixed": "string"},
-        **{"bake": "struct<celsius:bigint,stone:boolean>", "grid": "array<array<double>>", "huge": "double"},
+        "pizza_name": "string",
+        "ingredients": "array<string>",
+        "bake": "struct<celsius:bigint,stone:boolean>",
+        "grid": "array<array<double>>",
+        "huge": "double",
+        "mixed": "string",
+        "Pizza_Name~": "string",
+        "a.b`[": "string",
+        "": "bigint",
     }
     assert_same_rows(records.select("element.grid", "element.mixed"), [([[1.0, None], [2.5]], "1"), (None, '{"x":[]}')])
     assert spark.read.parquet(str(tmp_path / "bad_files")).first().file_name == "cut"
