@@ -3,7 +3,7 @@
 A *window* is a string of ``length`` bytes within one text. A byte goes if it lies in a window that also starts
 earlier: in a document with a lower ``doc_id``, or further left in its own.
 
-1. Texts are cut into pieces by ``anchors``. A piece whose anchor occurs only once can hold no repeat.
+1. Each different text is cut into pieces by ``anchors``. A piece whose anchor occurs only once can hold no repeat.
 2. Equal pieces are pre-aggregated to the earliest, so that any number of copies is sorted once.
 3. The pieces are dealt to shards by anchor, which brings equal windows together. Each task builds its shard's
    suffix array by external induced sorting, and reads the first occurrences off it.
@@ -25,8 +25,9 @@ from ovenbook.llm.batches import row_ranges
 from ovenbook.llm.corpus import KEYS, document_keys, read_documents, unused_name, utf8, with_results
 from ovenbook.llm.first_windows import SCHEMA, first_windows, true_runs
 from ovenbook.llm.spill import Spill
+from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spreading import task_count
-from ovenbook.sources.scratch import Workspace, materialize
+from ovenbook.sources.scratch import Workspace, checkpoint, materialize
 
 WINDOW_BYTES = 100
 _MAX_WINDOW_BYTES = 4096
@@ -48,7 +49,8 @@ def find_repeated_spans(
         raise ValueError(f"length must be from {MIN_WINDOW_BYTES} to {_MAX_WINDOW_BYTES}")
     texts = docs.select("doc_id", "text")
     with Workspace(docs.sparkSession) as work:
-        candidates = _candidates(work, texts, length)
+        copies = work.table(_later_copies(texts, length))
+        candidates = _candidates(work, with_results(texts, copies, "copy").where("copy IS NULL"), length)
         pieces = _earliest(_contents(texts, candidates, length), "anchor", "content")
         pieces, measured = work.table_measuring(pieces, bytes=total(F.octet_length("content")))
         shards = max(task_count(docs.sparkSession), math.ceil(measured["bytes"] / shard_bytes))
@@ -61,7 +63,7 @@ def find_repeated_spans(
 
         all_ranges = F.transform("pieces", lambda piece: F.array(piece["start"], piece["stop"]))
         spans = _spans(F.flatten(all_ranges), F.coalesce(F.flatten("firsts"), F.array()), length)
-        found = materialize(candidates.join(firsts, list(KEYS), "left").select(*KEYS, spans.alias("spans")))
+        found = materialize(copies.union(candidates.join(firsts, list(KEYS), "left").select(*KEYS, spans)))
 
     name = unused_name(docs, "found")
     return with_results(docs, found, name).withColumn("spans", F.coalesce(F.col(name)["spans"], F.array())).drop(name)
@@ -107,6 +109,15 @@ def run_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _later_copies(texts: DataFrame, length: int) -> DataFrame:
+    """The one span of each text that an earlier document has in full. No window is first seen in such a text."""
+    size, digest = F.octet_length("text"), F.unhex(F.sha2("text", 256))
+    sized = checkpoint(texts.where(size >= length).select(*document_keys(), size.alias("stop"), digest.alias("digest")))
+    groups = sized.groupBy("digest").agg(F.min(F.struct(*KEYS)).alias("first"), F.count("*").alias("count"))
+    later = Lookup(groups.where("count > 1"), "digest").join(sized, "inner").where(F.struct(*KEYS) != F.col("first"))
+    return later.select(*KEYS, F.array(F.struct(F.lit(0).alias("start"), "stop")).alias("spans")).distinct()
+
+
 def _candidates(work: Workspace, texts: DataFrame, length: int) -> DataFrame:
     """For each document, its ``pieces`` whose anchor occurs more than once in the corpus."""
     with Workspace(texts.sparkSession) as briefly:
