@@ -99,5 +99,7 @@ def _bin_of(hashes: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _packed(samples: np.ndarray, bits: int) -> np.ndarray:
-    low_bits = np.unpackbits(samples.astype(np.uint8)[..., None], axis=-1)[..., 8 - bits :]
+    """Each sample is hashed with its bin first, or all bins filled from one donor would agree by chance together."""
+    salted = scrambled(samples * (2 * np.arange(samples.shape[1], dtype=np.uint64) + 1))
+    low_bits = np.unpackbits(salted.astype(np.uint8)[..., None], axis=-1)[..., 8 - bits :]
     return np.packbits(low_bits.reshape(len(samples), -1), axis=1)

@@ -35,6 +35,12 @@ def test_likeness_estimates_jaccard_without_bias(spark, bits, words):
     assert abs(errors.mean()) < 0.015 and errors.std() < 0.07
 
 
+def test_different_texts_of_one_shingle_never_look_alike(spark):
+    maker, number = Fingerprinter(), F.col("id")
+    likeness = maker.likeness(maker.of(number.cast("string")), maker.of((number + 1).cast("string")))
+    assert spark.range(200, numPartitions=1).agg(F.max(likeness)).first()[0] < 0.1
+
+
 def test_odd_rows_get_defined_fingerprints(spark):
     long = prose(2, 200_000)
     texts = [*ODD_TEXTS, long, long, long[: len(long) // 2] + prose(3, 100_000)]
