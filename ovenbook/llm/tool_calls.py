@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ovenbook.llm.json_schema import parsed, violations
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.sequences import in_sequence
+from ovenbook.sources.scratch import materialize
 
 _MESSAGE = ("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
 
@@ -40,7 +41,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     calls = calls.select("conv_id", _place(F.col("rank") + 1), _link("call.id"), "call.*")
     results = logged.where(is_result).select("conv_id", _place(F.lit(0)), _link("tool_call_id"), "text")
 
-    ledger = _ledger(calls, results).hint("shuffle_hash")
+    # As a table of its own, the ledger is computed once, and adaptive execution can split a hot id's join.
+    ledger = materialize(_ledger(calls, results)).hint("shuffle_hash")
     said = F.struct(F.coalesce("text", F.lit("")).alias("content"), "role", F.lit("message").alias("type"))
     events = (
         _events(logged.where(~is_result), "message", [_place(F.lit(0))], F.lit(None), _errors(), said)
