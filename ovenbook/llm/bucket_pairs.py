@@ -1,7 +1,7 @@
-"""Choosing, by odd sketches, the few pairs in MinHash buckets that are worth comparing in full.
+"""Finding the few links in MinHash buckets that decide the components, without listing the pairs of a bucket.
 
-``members`` has a row for each ``bucket`` and ``node`` in it. A bucket of any size is cut into blocks, so no task
-holds more than two blocks of one.
+``members`` has a row for each ``bucket`` and ``node`` in it. A bucket of any size is cut into blocks, and a task works
+on *tiles* of one or two blocks.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from ovenbook.llm.batches import flat_bytes
 from ovenbook.llm.odd_sketches import SKETCH_BITS, distances, estimated_similarity, least_estimate
+from ovenbook.llm.shingles import shingle_set
+from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spreading import task_count
 
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 512
+# Where texts travel with the members, a longer one counts as several.
+_SHINGLES_PER_MEMBER = 256
 _PARTNER_KINDS = (np.not_equal, np.greater)
 Tile = dict[str, np.ndarray]
 
@@ -39,67 +43,114 @@ def nearest_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     blocks = _blocks(F.col("size"))
     own = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_dealt(blocks)))
-    tiled = members.select("bucket", F.explode(own).alias("tile"), "node", "sketch")
-    offers = _in_tiles(tiled, choose, "node", "other", "kind", "distance")
+    tiled = members.withColumn("block", F.explode(own)).withColumn("tile", F.xxhash64("bucket", "block"))
+    offers = _in_tiles(tiled.select("node", "tile", "sketch"), choose, "node", "other", "kind", "distance")
     best = offers.groupBy("node", "kind").agg(F.min(F.struct("distance", "other"))["other"].alias("other"))
-    return _unordered(best)
+    return best.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
 
 
 def open_members(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several ``component``s, with the ``main`` one and the sizes of both parts."""
-    parts = members.groupBy("bucket", "component").count()
+    """The members of buckets that span several ``component``s, with the ``main`` one and the weight of both parts."""
+    parts = members.groupBy("bucket", "component").agg(F.sum(_weight()).alias("weight"), F.count("*").alias("size"))
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("main"),
-        F.max("count").alias("in_main"),
-        (F.sum("count") - F.max("count")).alias("in_rest"),
+        F.sum("size").alias("size"),
+        F.max(F.struct("weight", "component"))["component"].alias("main"),
+        F.max("weight").alias("in_main"),
+        (F.sum("weight") - F.max("weight")).alias("in_rest"),
     )
-    return members.join(buckets.where("in_rest > 0"), "bucket")
+    return Lookup(buckets.where("in_rest > 0"), "bucket").join(members.drop(*buckets.columns[1:]), "inner")
 
 
-def bridging_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Every pair from different components that neither its sketches nor its sizes rule out.
+def pooled(members: DataFrame) -> DataFrame:
+    """Merge the open buckets of one ``main`` component where that leaves fewer pairs than they have apart.
 
-    ``members`` comes from ``open_members`` and needs ``sketch``, ``n_shingles`` and ``n_shared``, an upper bound
-    on the shingles that a node has in common with any other. Blocks of the main component never meet each other.
+    A group of copies fills a bucket in every band, each with nearly the same members.
+    """
+    nodes = members.groupBy("main", "component", "node", "n_shingles").agg(F.sum("in_rest").alias("meetings"))
+    pairs_in_pool = F.count("*") * F.sum(F.when(F.col("component") != F.col("main"), _weight())).cast("double")
+    pairs_apart = F.sum(F.col("meetings").cast("double"))
+    pools = nodes.groupBy("main").agg((pairs_in_pool < pairs_apart).alias("pays")).where("pays")
+    bucket = F.when(F.col("pays"), F.xxhash64("main")).otherwise(F.col("bucket"))
+    moved = Lookup(pools, "main").join(members).withColumn("bucket", bucket).select(*members.columns)
+    return moved.dropDuplicates(["bucket", "node"])
+
+
+def screened_tiles(members: DataFrame, percent: int) -> DataFrame:
+    """``node, tile, side`` of the members that may, by sketches and sizes, link to another component in that tile.
+
+    ``members`` comes from ``open_members`` and needs ``sketch`` and ``n_shared``, an upper bound on the shingles
+    that a node has in common with any other there. Blocks of the main component never meet each other.
     """
-    screen = least_estimate(percent / 100)
 
     def choose(tile: Tile) -> tuple[np.ndarray, ...]:
-        one, other = ({name: values[tile[side]] for name, values in tile.items()} for side in ("is_left", "is_right"))
-        common = np.minimum.outer(one["n_shared"], other["n_shared"])
-        possible = 100 * common >= percent * (np.add.outer(one["n_shingles"], other["n_shingles"]) - common)
-        possible &= np.not_equal.outer(one["component"], other["component"])
-        rows, columns = np.nonzero(possible & (estimated_similarity(distances(one["sketch"], other["sketch"])) >= screen))
-        return one["node"][rows], other["node"][columns]
+        left, right, plausible = _plausible(tile, tile["n_shared"], percent)
+        kept = np.union1d(left[plausible.any(axis=1)], right[plausible.any(axis=0)])
+        return tile["node"][kept], tile["tile"][kept], tile["side"][kept]
 
     rest_blocks, main_blocks = _blocks(F.col("in_rest")), _blocks(F.col("in_main"))
     is_main = F.col("component") == F.col("main")
     block = F.when(is_main, rest_blocks + _dealt(main_blocks)).otherwise(_dealt(rest_blocks))
     partners = F.sequence(F.lit(0), rest_blocks + F.when(is_main, 0).otherwise(main_blocks) - 1)
     tiled = members.withColumn("partner", F.explode(partners)).select(
-        "bucket",
-        F.sort_array(F.array(block, "partner")).alias("tile"),
-        (block <= F.col("partner")).alias("is_left"),
-        (block >= F.col("partner")).alias("is_right"),
         *("node", "component", "n_shingles", "n_shared", "sketch"),
+        F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner")).alias("tile"),
+        F.signum(block - F.col("partner")).cast("int").alias("side"),
     )
-    return _unordered(_in_tiles(tiled, choose, "node", "other"))
+    return _in_tiles(tiled, choose, "node", "tile", "side")
 
 
-def _blocks(size: Column) -> Column:
-    return F.ceil(size / BLOCK_MEMBERS)
+def bridges(tiles: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between components, confirmed on full sets: in each tile, just enough to connect all that can be.
 
+    ``tiles`` comes from ``screened_tiles`` and needs ``component``, ``n_shingles``, ``sketch`` and ``text``.
+    """
+
+    def connect(tile: Tile) -> np.ndarray:
+        left, right, plausible = _plausible(tile, tile["n_shingles"], percent)
+        numbers, labels, links = {}, tile["component"].copy(), []
+        sets = [
+            {numbers.setdefault(shingle, len(numbers)) for shingle in shingle_set(text, shingle_words)}
+            for text in tile["text"]
+        ]
+        for one, partners in zip(left.tolist(), plausible):
+            for other in right[partners & (labels[right] != labels[one])].tolist():
+                if labels[one] != labels[other] and are_similar(sets[one], sets[other], percent):
+                    links.append((labels[one], labels[other]))
+                    labels[labels == labels[other]] = labels[one]
+        return np.array(links, np.int64).reshape(-1, 2).T
+
+    return _in_tiles(tiles, connect, "node", "other").distinct()
 
-def _dealt(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("bucket", "node"), blocks)
 
+def are_similar(one: set, other: set, percent: int) -> bool:
+    common = len(one & other)
+    return 100 * common >= percent * (len(one) + len(other) - common)
 
-def _unordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")).distinct()
+
+def _plausible(tile: Tile, most_shared: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The members on either side of a tile, and for each pair across whether it could join two components."""
+    left, right = np.flatnonzero(tile["side"] <= 0), np.flatnonzero(tile["side"] >= 0)
+    common = np.minimum.outer(most_shared[left], most_shared[right])
+    possible = 100 * common >= percent * (np.add.outer(tile["n_shingles"][left], tile["n_shingles"][right]) - common)
+    possible &= np.not_equal.outer(tile["component"][left], tile["component"][right])
+    estimates = estimated_similarity(distances(tile["sketch"][left], tile["sketch"][right]))
+    return left, right, possible & (estimates >= least_estimate(percent / 100))
+
+
+def _weight() -> Column:
+    return F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_MEMBER), F.lit(BLOCK_MEMBERS))
+
+
+def _blocks(weight: Column) -> Column:
+    return F.ceil(weight / BLOCK_MEMBERS)
+
+
+def _dealt(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("bucket", "node"), blocks)
 
 
-def _in_tiles(tiled: DataFrame, choose: Callable[[Tile], tuple[np.ndarray, ...]], *results: str) -> DataFrame:
-    """Apply ``choose`` to the other columns of each ``bucket`` and ``tile``; it returns whole numbers."""
+def _in_tiles(tiled: DataFrame, work: Callable[[Tile], tuple[np.ndarray, ...]], *results: str) -> DataFrame:
+    """Apply ``work`` to the columns of each ``tile``; it returns columns of whole numbers."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,9 +159,8 @@ def _in_tiles(tiled: DataFrame, choose: Callable[[Tile], tuple[np.ndarray, ...]]
             columns["sketch"] = flat_bytes(members["sketch"])[0].view(np.uint64).reshape(-1, SKETCH_BITS // 64)
             bounds = np.append(0, np.cumsum(batch["members"].value_lengths()))
             tiles = ({name: values[start:stop] for name, values in columns.items()} for start, stop in pairwise(bounds))
-            yield pa.record_batch([np.concatenate(parts, dtype=np.int64) for parts in zip(*map(choose, tiles))], results)
+            yield pa.record_batch([np.concatenate(parts, dtype=np.int64) for parts in zip(*map(work, tiles))], results)
 
-    member = F.struct(*tiled.drop("bucket", "tile").columns)
-    spread = tiled.repartition(task_count(tiled.sparkSession), "bucket", "tile")
-    tiles = spread.groupBy("bucket", "tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    spread = tiled.repartition(task_count(tiled.sparkSession), "tile")
+    tiles = spread.groupBy("tile").agg(F.sort_array(F.collect_list(F.struct(*tiled.columns))).alias("members"))
     return tiles.where(F.size("members") > 1).mapInArrow(apply, ", ".join(f"{name} bigint" for name in results))

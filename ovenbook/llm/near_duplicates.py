@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import total
 from ovenbook.llm.batches import row_ranges
-from ovenbook.llm.bucket_pairs import bridging_pairs, nearest_pairs, open_members
-from ovenbook.llm.corpus import KEYS, document_keys, read_documents, unused_name, utf8, with_results
+from ovenbook.llm.bucket_pairs import are_similar, bridges, nearest_pairs, open_members, pooled, screened_tiles
+from ovenbook.llm.corpus import KEYS, document_keys, read_documents, unused_name, utf8, with_fields, with_results
 from ovenbook.llm.odd_sketches import sketched
 from ovenbook.llm.private_shingles import private_counts
 from ovenbook.llm.shingles import shingle_set
 from ovenbook.operators.components import with_components
+from ovenbook.operators.joins import Lookup
 from ovenbook.sources.scratch import Workspace, materialize
 
-# In larger buckets that are still open, counting private shingles is cheaper than confirming their pairs.
+# In larger buckets that are still open, it pays to count private shingles before any pair is tried.
 _CROWDED_MEMBERS = 32
 
 
@@ -37,18 +38,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     texts = docs.select(*document_keys(), "doc_id", utf8("text").alias("text"))
     with Workspace(docs.sparkSession) as work:
         sketch = sketched("text", shingle_words, percent / 100)
-        sketches = work.table(docs.select(*document_keys(), "doc_id", sketch.alias("of")).select(*KEYS, "doc_id", "of.*"))
+        sketches = work.table(with_fields(docs.select(*document_keys(), "doc_id", "text"), sketch).drop("text"))
         nodes = work.table(_distinct_sets(sketches))
         components = _Search(work, nodes, texts, shingle_words, percent).components()
 
-        placed = nodes.select("node", "digest", "first").join(components, "node", "left")
+        placed = nodes.select("node", "digest", "first").join(components.drop("n_shingles"), "node", "left")
         leaders = placed.dropna(subset="component").groupBy("component").agg(F.min("first").alias("leader"))
-        led = placed.withColumn("component", F.coalesce("component", "node")).join(leaders, "component", "left")
+        led = Lookup(leaders, "component").join(placed.withColumn("component", F.coalesce("component", "node")))
         documents = sketches.groupBy(*KEYS, "doc_id", "n_shingles", "digest").agg(F.count("*").alias("n_rows"))
         own = F.struct(*KEYS, "doc_id")
         leader = F.coalesce("leader", "first", own)
         verdict = leader["doc_id"].alias("component_id"), (leader == own).alias("kept")
-        return materialize(documents.join(led, "digest", "left").select(*KEYS, "doc_id", "n_rows", "n_shingles", *verdict))
+        return materialize(documents.join(led, "digest", "left").select(*documents.drop("digest").columns, *verdict))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -67,8 +68,9 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One ``node`` for each set that is not empty, with the ``first`` document that has it."""
+    first = F.min(F.struct(*KEYS, "doc_id")).alias("first")
     alike = (F.first(name).alias(name) for name in ("n_shingles", "buckets", "sketch"))
-    sets = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct(*KEYS, "doc_id")).alias("first"), *alike)
+    sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first, *alike)
     return sets.withColumn("node", F.monotonically_increasing_id())
 
 
@@ -83,43 +85,43 @@ class _Search:
         self._nodes = work.table(texts.join(involved.hint("shuffle_hash"), list(KEYS)).dropDuplicates(list(KEYS)))
 
     def components(self) -> DataFrame:
+        """``node, n_shingles, component``."""
         members = self._members.join(self._nodes.select("node", "sketch"), "node")
         links = self._confirmed(nearest_pairs(members, self._percent))
-        components = self._connected(links)
-        bridges = self._confirmed(bridging_pairs(self._still_open(components), self._percent))
-        return components if bridges.isEmpty() else self._connected(links.union(bridges))
+        parts = with_components(self._nodes.select("node", "n_shingles"), "node", links)
 
-    def _connected(self, links: DataFrame) -> DataFrame:
-        return self._work.table(with_components(self._nodes.select("node"), "node", links))
+        tiles = screened_tiles(self._still_open(parts), self._percent)
+        in_full = tiles.join(parts, "node").join(self._nodes.select("node", "sketch", "text"), "node")
+        further = bridges(in_full, self._shingle_words, self._percent)
+        return with_components(parts.withColumnRenamed("component", "part"), "part", further).drop("part")
 
     def _still_open(self, components: DataFrame) -> DataFrame:
         """The members of buckets that span several components, less those too much their own to match any.
 
         Boilerplate brings many texts together that are not alike. Their private shingles prove it one by one.
         """
-        members = self._work.table(open_members(self._members.select("bucket", "node").join(components, "node")))
-        is_crowded = F.col("in_main") + F.col("in_rest") > _CROWDED_MEMBERS
-        crowd = self._nodes.join(members.where(is_crowded).select("node").distinct(), "node")
-        (shingles,) = crowd.agg(total("n_shingles")).first()
-        private = private_counts(crowd.select("node", "text"), self._shingle_words, shingles)
-
-        facts = self._nodes.select("node", "n_shingles", "sketch").join(private, "node", "left")
-        n_shared = F.col("n_shingles") - F.when(is_crowded, F.zeroifnull("n_private")).otherwise(0)
-        hopeful = members.join(facts, "node").withColumn("n_shared", n_shared).drop("main", "in_main", "in_rest")
-        return open_members(self._work.table(hopeful.where(100 * F.col("n_shared") >= self._percent * F.col("n_shingles"))))
+        members = open_members(self._work.table(self._members.select("bucket", "node").join(components, "node")))
+        is_crowded, size = F.col("size") > _CROWDED_MEMBERS, F.col("n_shingles")
+        crowd = members.where(is_crowded).select("node", size).distinct()
+        (shingles,) = crowd.agg(total(size)).first()
+        private = private_counts(self._nodes.select("node", "text").join(crowd, "node"), self._shingle_words, shingles)
+
+        bounded = members.where(is_crowded).join(private, "node", "left")
+        bounded = bounded.withColumn("n_shared", size - F.zeroifnull("n_private")).drop("n_private")
+        hopeful = pooled(self._work.table(bounded.where(100 * F.col("n_shared") >= self._percent * size)))
+        everyone = hopeful.unionByName(members.where(~is_crowded).withColumn("n_shared", size))
+        return open_members(self._work.table(everyone.join(self._nodes.select("node", "sketch"), "node")))
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         shingle_words, percent = self._shingle_words, self._percent
 
-        def are_similar(one: bytes, other: bytes) -> bool:
-            one, other = shingle_set(one, shingle_words), shingle_set(other, shingle_words)
-            common = len(one & other)
-            return 100 * common >= percent * (len(one) + len(other) - common)
+        def is_link(*texts: bytes) -> bool:
+            return are_similar(*(shingle_set(text, shingle_words) for text in texts), percent)
 
         def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in row_ranges(batch["text"], 2**20):
-                    similar = map(are_similar, batch["text"][rows].to_pylist(), batch["other_text"][rows].to_pylist())
+                    similar = map(is_link, batch["text"][rows].to_pylist(), batch["other_text"][rows].to_pylist())
                     yield batch[rows].select(["node", "other"]).filter(pa.array(similar, pa.bool_()))
 
         texts = self._nodes.select("node", "text")

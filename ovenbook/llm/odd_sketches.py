@@ -27,6 +27,7 @@ _SCREEN_DEVIATIONS = 5.5
 _SALTS = scrambled(np.arange(1, SAMPLES + 1, dtype=np.uint64) * GOLDEN_GAMMA)
 _PERMUTATIONS = (_SALTS >> 32).astype(np.uint32) | 1
 _BLOCK_SHINGLES = 128
+_BLOCK_SKETCHES = 32
 
 
 def band_shape(threshold: float) -> tuple[int, int]:
@@ -65,7 +66,11 @@ def distinct_hashes(text: bytes, shingle_words: int) -> np.ndarray:
 
 def distances(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The number of bits in which each of some sketches, as rows of 64-bit words, differs from each of the others."""
-    return np.bitwise_count(sketches[:, None, :] ^ others[None, :, :]).sum(axis=2, dtype=np.int32)
+    apart = np.zeros((len(sketches), len(others)), np.int32)
+    for start in range(0, len(sketches), _BLOCK_SKETCHES):
+        rows = slice(start, start + _BLOCK_SKETCHES)
+        apart[rows] = np.bitwise_count(sketches[rows, None, :] ^ others).sum(axis=2, dtype=np.int32)
+    return apart
 
 
 def estimated_similarity(distance: np.ndarray) -> np.ndarray:
