@@ -124,7 +124,9 @@ class ChunkEncoder:
                 words.append(self._special_ids[part])
             else:
                 normal = self._splitter.normalizer.normalize_str(part) if self._lowers else part
-                words += [word.translate(_TO_BYTES) for word, _ in self._splitter.pre_tokenizer.pre_tokenize_str(normal)]
+                words += [
+                    word.translate(_TO_BYTES) for word, _ in self._splitter.pre_tokenizer.pre_tokenize_str(normal)
+                ]
         return words
 
     def _symbols(self, token: str) -> str:

@@ -17,7 +17,7 @@ _MESSAGE = ("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row for each message, call and result: ``conv_id``, ``position``, ``kind``, ``call_id``, ``errors``, ``json``.
+    """One row for each message, call and result: ``conv_id, position, kind, call_id, errors, json``.
 
     Positions count from 1 in a topological order: a message, then its calls, each after those that it depends on and
     directly before its result, wherever that was logged. The JSON has sorted keys, no spaces and no null fields.
@@ -66,8 +66,11 @@ def _errors(**conditions: Column) -> Column:
     return F.array_compact(found.cast("array<string>"))
 
 
-def _events(rows: DataFrame, kind: str, order: list[Column], call_id: Column, errors: Column, body: Column) -> DataFrame:
-    columns = F.array(*order), F.lit(kind), call_id.cast("string"), errors, F.to_json(body, {"ignoreNullFields": "true"})
+def _events(
+    rows: DataFrame, kind: str, order: list[Column], call_id: Column, errors: Column, body: Column
+) -> DataFrame:
+    text = F.to_json(body, {"ignoreNullFields": "true"})
+    columns = F.array(*order), F.lit(kind), call_id.cast("string"), errors, text
     return rows.select("conv_id", *columns).toDF("conv_id", "order", "kind", "call_id", "errors", "json")
 
 
@@ -79,7 +82,9 @@ def _in_dependency_order(calls: str) -> Column:
             return F.coalesce(F.arrays_overlap(call["depends_on"], state["waiting"]["id"]), F.lit(False))
 
         ready = F.filter(state["waiting"], lambda call: ~waits(call))
-        return F.struct(F.concat(state["done"], ready).alias("done"), F.filter(state["waiting"], waits).alias("waiting"))
+        return F.struct(
+            F.concat(state["done"], ready).alias("done"), F.filter(state["waiting"], waits).alias("waiting")
+        )
 
     def marked(calls: Column, stuck: bool) -> Column:
         fields = ("id", "name", "arguments", "depends_on")

@@ -89,7 +89,8 @@ def _end_to_end(work: Workspace, tokens: DataFrame, token_bytes: int, seed: int)
     totals = stored.groupBy("stretch").agg(F.max("stop").alias("size")).toArrow().sort_by("stretch")
     sizes = totals["size"].to_numpy()
     starts = zip(totals["stretch"].to_pylist(), (sizes.cumsum() - sizes).tolist())
-    shifted = stored.join(F.broadcast(literal_rows(tokens.sparkSession, starts, "stretch bigint, shift bigint")), "stretch")
+    shifts = literal_rows(tokens.sparkSession, starts, "stretch bigint, shift bigint")
+    shifted = stored.join(F.broadcast(shifts), "stretch")
     stop = F.col("shift") + F.col("stop")
     return shifted.select("doc_id", "tokens", (stop - length).alias("start"), stop.alias("stop")), int(sizes.sum())
 
@@ -107,7 +108,9 @@ def _pieces(placed: DataFrame, layout: ShardLayout) -> DataFrame:
     start = F.greatest("start", F.col("sequence") * length)
     stop = F.least("stop", (F.col("sequence") + 1) * length)
     part = F.substring("tokens", (start - F.col("start")) * token_bytes + 1, (stop - start) * token_bytes)
-    cut = placed.withColumn("sequence", F.explode(sequences)).select("doc_id", "sequence", "start", part.alias("tokens"))
+    cut = placed.withColumn("sequence", F.explode(sequences)).select(
+        "doc_id", "sequence", "start", part.alias("tokens")
+    )
     # The mark keeps Catalyst from computing the slots again for a filter on them.
     slotted = cut.withColumn("slot", slot.asNondeterministic()("sequence"))
     return slotted.withColumn("shard", whole_quotient(F.col("slot"), layout.shard_sequences).cast("int"))

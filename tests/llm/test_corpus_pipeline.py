@@ -28,7 +28,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(row.doc_id for row in good) == sorted([*range(60), 5, 90, 91, 92])
     assert sorted(row.doc_id for row in distinct) == [*range(60), 92]
     left = dict(enumerate(clean)) | {92: f"{prose(90, 60)}\n\n{prose(91, 60)}"}
-    assert {row.doc_id: (row.text, row.n_chars) for row in cut} == {key: (text, len(text)) for key, text in left.items()}
+    assert {row.doc_id: (row.text, row.n_chars) for row in cut} == {
+        key: (text, len(text)) for key, text in left.items()
+    }
     assert Counter(row.source for row in mixed) == {"a": 38, "b": 15, None: 8}
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     assert Counter(row.doc_id for row in encoded) == Counter(row.doc_id for row in mixed)

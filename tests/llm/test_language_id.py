@@ -13,13 +13,17 @@ from tests.llm.texts import documents, prose, stored, write_corpus
 
 LABELLED = "text string, lang string"
 # Languages made up for the test, each with its own ten letters.
-ALPHABETS = {f"x{number:02d}": "".join(random.Random(number).sample(string.ascii_lowercase, 10)) for number in range(12)}
+ALPHABETS = {
+    f"x{number:02d}": "".join(random.Random(number).sample(string.ascii_lowercase, 10)) for number in range(12)
+}
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(seed, 80, letters), lang) for lang, letters in ALPHABETS.items() for seed in range(12)]
-    return learn_languages(literal_rows(spark, [*rows, rows[0], (None, "x00"), ("1", "digits"), ("ab", None)], LABELLED))
+    return learn_languages(
+        literal_rows(spark, [*rows, rows[0], (None, "x00"), ("1", "digits"), ("ab", None)], LABELLED)
+    )
 
 
 def test_held_out_documents_are_identified(spark, realistic_dir):
@@ -40,7 +44,8 @@ def test_held_out_labels_play_no_part(spark, small_dir, tmp_path):
 def test_many_languages_are_told_apart_by_a_random_code(spark, model):
     assert model.languages == list(ALPHABETS)
     rows = [(prose(seed, 20, letters), lang) for lang, letters in ALPHABETS.items() for seed in range(100, 110)]
-    assert identify_languages(literal_rows(spark, rows, LABELLED), model).where("lang_pred != lang OR ambiguous").isEmpty()
+    found = identify_languages(literal_rows(spark, rows, LABELLED), model)
+    assert found.where("lang_pred != lang OR ambiguous").isEmpty()
 
 
 def test_odd_texts_have_defined_answers(spark, model):

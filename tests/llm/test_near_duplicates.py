@@ -48,7 +48,9 @@ def test_realistic_documents_are_grouped_as_by_brute_force(spark, small_dir):
 def test_buckets_of_many_blocks_lose_no_link(spark, monkeypatch, with_nearest):
     monkeypatch.setattr(bucket_pairs, "BLOCK_MEMBERS", 8)
     if not with_nearest:
-        monkeypatch.setattr(near_duplicates, "nearest_pairs", lambda *given: bucket_pairs.nearest_pairs(*given).limit(0))
+        monkeypatch.setattr(
+            near_duplicates, "nearest_pairs", lambda *given: bucket_pairs.nearest_pairs(*given).limit(0)
+        )
     texts = hard_corpus()
     groups = near_duplicate_groups(documents(spark, texts), shingle_words=4)
     expected = by_brute_force(dict(enumerate(texts)), 4)

@@ -2,7 +2,13 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ovenbook.llm.decision_lists import DecisionList, Rule, Threshold, learn_decision_list
-from ovenbook.llm.quality_rules import good_documents, judge_quality, learn_quality_rules, read_labels, run_quality_rules
+from ovenbook.llm.quality_rules import (
+    good_documents,
+    judge_quality,
+    learn_quality_rules,
+    read_labels,
+    run_quality_rules,
+)
 from ovenbook.sources.literals import literal_rows
 from tests.compare import assert_same_rows
 from tests.llm.texts import ODD_TEXTS, documents, prose, stored, words_of, write_corpus
@@ -64,7 +70,9 @@ def test_the_rules_hold_on_unseen_labels(spark, data_root):
     docs, labels = spark.read.parquet(f"{data_dir}/documents.parquet"), read_labels(spark, data_dir)
     rules = learn_quality_rules(docs, labels.where("doc_id % 2 = 0"))
     unseen = judge_quality(docs.join(labels.where("doc_id % 2 = 1"), "doc_id"), rules).where("NOT base_failed")
-    right, by_keeping_all = unseen.agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int")), F.avg("quality")).first()
+    right, by_keeping_all = unseen.agg(
+        F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int")), F.avg("quality")
+    ).first()
     assert right > 0.93 and right > by_keeping_all + 0.04
 
 

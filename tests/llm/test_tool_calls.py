@@ -73,7 +73,9 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
     strays = [result(3, "b", "again"), result(4, "unasked"), result(5, None, None), result(0, "late", conv_id=2)]
     events = linked(spark, [first, first, *answers, *strays, calling(6, call("late", "a"))])
 
-    assert [event.errors for event in events if event.kind == "call"] == [*(errors for _, errors in cases), ["no_result"]]
+    assert [
+        event.errors for event in events if event.kind == "call"
+    ] == [*(errors for _, errors in cases), ["no_result"]]
     assert [(event.call_id, *event.errors) for event in events if event.kind == "result" and event.errors] == [
         ("b", "duplicate_result"),
         ("unasked", "no_call"),

@@ -55,7 +55,9 @@ def test_the_shards_hold_every_text_once(written, packer, encoding):
     folder, index = written
     sequences = list(read_sequences(str(folder)))
     assert [row.slot for row in index] == list(range(len(sequences))) != [row.sequence for row in index]
-    stream = np.concatenate([sequences[row.slot][: row.n_tokens] for row in sorted(index, key=lambda row: row.sequence)])
+    stream = np.concatenate(
+        [sequences[row.slot][: row.n_tokens] for row in sorted(index, key=lambda row: row.sequence)]
+    )
     *texts, rest = np.split(stream, np.flatnonzero(stream == packer.end_of_text) + 1)
     assert Counter(encoding.decode(ids[:-1].tolist()) for ids in texts) == Counter(text or "" for text in TEXTS)
     assert not len(rest) and sum(row.n_tokens < 64 for row in index) <= 1

@@ -65,14 +65,13 @@ def test_a_hot_host_with_many_changes_agrees_with_replaying_the_lists(spark, as_
     chance = random.Random(1)
     from_general_to_specific = ["hot.example", "hot.example/news", "www.hot.example"]
     seconds = chance.sample(range(200), 100) + chance.sample(range(200, 10**8), 200)
-    entries = [
-        (chance.choice("ab"), chance.choice(from_general_to_specific), chance.choice(["block", "allow", "remove"]), second)
-        for second in seconds
-    ]
+    options = "ab", from_general_to_specific, ["block", "allow", "remove"]
+    entries = [(*map(chance.choice, options), second) for second in seconds]
+    in_time_order = sorted(entries, key=lambda entry: entry[3])
     captures = [("http://www.hot.example/news/1", second + step) for second in seconds for step in (-1, 0, 5000)]
 
     def deciding(second):
-        state = {(pattern, name): action for name, pattern, action, at in sorted(entries, key=lambda entry: entry[3]) if at <= second}
+        state = {(pattern, name): action for name, pattern, action, at in in_time_order if at <= second}
         active = [
             (from_general_to_specific.index(pattern), action == "block", name, pattern)
             for (pattern, name), action in state.items()
