@@ -64,7 +64,8 @@ def _partners_with_bulk(pairs: DataFrame, bulk: DataFrame) -> DataFrame:
 
     counted = Lookup(further.rows.groupBy("circle").agg(F.sum("count").alias("count")), "circle").join(profiles.rows)
     in_bulk = counted.select("pizza_name", (F.col("largest.size") - 1 + F.zeroifnull("count")).alias("partners"))
-    both_ends = profiles.renamed(pizza_name="partner", circle="other", largest="their_largest").join(profiles.join(pairs))
+    theirs = profiles.renamed(pizza_name="partner", circle="other", largest="their_largest")
+    both_ends = theirs.join(profiles.join(pairs))
     only_ordinary = further.join(outside_largest(both_ends), "anti")
     return in_bulk.union(only_ordinary.select("pizza_name", F.lit(1)))
 

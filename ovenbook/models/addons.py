@@ -61,7 +61,9 @@ def _contending_pairs(baskets: Baskets, popularity: Lookup, count: int) -> DataF
     pairs = both_ways(baskets.pairs_beyond_largest(1))
     if baskets.bulk is None:
         return pairs
-    leaders = top_per_group(popularity.join(as_partners(baskets.bulk)), ["order_id"], _best_first("popularity"), count + 1)
+    leaders = top_per_group(
+        popularity.join(as_partners(baskets.bulk)), ["order_id"], _best_first("popularity"), count + 1
+    )
     met = Lookup(leaders.select("order_id", "partner"), "order_id").join(baskets.bulk)
     return pairs.union(met.where(F.col("pizza_name") != F.col("partner")).select("pizza_name", "partner", F.lit(1)))
 

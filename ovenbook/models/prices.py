@@ -53,7 +53,9 @@ def _ridge(members: DataFrame, count: int, mean: float) -> tuple[float, dict[str
     Spark sums them up. What is collected has one entry for each two ingredients that meet in a recipe, so it
     depends on the pantry and not on the number of pizzas.
     """
-    totals = members.groupBy("ingredient").agg(F.xxhash64("ingredient"), F.count("*"), F.sum(F.col("usual_price") - mean))
+    totals = members.groupBy("ingredient").agg(
+        F.xxhash64("ingredient"), F.count("*"), F.sum(F.col("usual_price") - mean)
+    )
     names, *columns = zip(*sorted(totals.collect(), key=lambda row: row[1]))
     hashes, uses, surplus = map(np.array, columns)
     met = members.withColumn("other", F.explode("recipe")).groupBy(F.xxhash64("ingredient"), F.xxhash64("other"))

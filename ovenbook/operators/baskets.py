@@ -72,7 +72,8 @@ class Baskets:
         if self.bulk is not None:
             members = members.unionByName(self.bulk.withColumn("orders", F.lit(1)), allowMissingColumns=True)
         baskets = pizzas.join(members, "semi").groupBy(*members.drop("pizza_name").columns)
-        return baskets.agg(F.sort_array(F.collect_list("pizza_name")).alias("pizza_names")).select("pizza_names", "orders")
+        names = F.sort_array(F.collect_list("pizza_name")).alias("pizza_names")
+        return baskets.agg(names).select("pizza_names", "orders")
 
     def ordinary_pairs(self) -> DataFrame:
         """``pizza_name, partner, orders`` over the ordinary baskets, the lower name first.

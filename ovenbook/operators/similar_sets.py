@@ -89,7 +89,8 @@ def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A hash of each large enough subset, whose items are chosen by the bits of a mask."""
     mask, size = F.col("mask"), F.col("size")
     large_enough = [
-        [bits for bits in range(1, 2**items) if bits.bit_count() >= items * threshold] for items in range(_SHORT_SIZE + 1)
+        [bits for bits in range(1, 2**items) if bits.bit_count() >= items * threshold]
+        for items in range(_SHORT_SIZE + 1)
     ]
     masks = F.get(F.from_json(F.lit(json.dumps(large_enough)), "array<array<int>>"), size)
     chosen = [F.when(F.getbit(mask, F.lit(bit)) == 1, F.get("hashes", bit)).otherwise(0) for bit in range(_SHORT_SIZE)]
@@ -145,7 +146,9 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 def _signatures(sets: DataFrame, least_overlap: Column) -> DataFrame:
     """``signature, name, size, most_shared`` for each ``length`` items that could be the rarest of an overlap."""
     length, index = F.col("length"), F.col("index")
-    rows = sets.withColumns({"spare": (F.col("size") - least_overlap).cast("int"), "index": F.lit(-1), "signature": length})
+    rows = sets.withColumns(
+        {"spare": (F.col("size") - least_overlap).cast("int"), "index": F.lit(-1), "signature": length}
+    )
     for step in range(_LONGEST_SIGNATURE):
         choices = F.when(step < length, F.sequence(index + 1, F.col("spare") + step)).otherwise(F.array(index))
         rows = rows.withColumn("index", F.explode(choices))

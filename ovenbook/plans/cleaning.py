@@ -45,7 +45,9 @@ def clean_sales(sales: DataFrame, categories: DataFrame, ingredients: DataFrame,
             lambda: replace_dataset(kept, f"{root}/clean", **repairs),
             lambda: replace_dataset(others, f"{root}/set_aside", **reasons),
         )
-    log.info("kept %d lines %s and set %d aside %s", clean.row_count, clean.figures, set_aside.row_count, set_aside.figures)
+    log.info(
+        "kept %d lines %s and set %d aside %s", clean.row_count, clean.figures, set_aside.row_count, set_aside.figures
+    )
     return clean, set_aside
 
 
@@ -59,7 +61,9 @@ def _repaired(lines: DataFrame, categories: DataFrame, ingredients: DataFrame) -
     totals = with_price_basis(counts).where("price_basis = 'line'")
     divisors = totals.select(F.col("pizza_name").alias("clean_name"), *charge, F.col("quantity").alias("divisor"))
     unit_price = (F.col("cents") / 100 / F.coalesce("divisor", F.lit(1))).alias("unit_price")
-    return Lookup(divisors, "clean_name", *charge).join(renamed).select(*SALES_COLUMNS, "outcome", "clean_name", unit_price)
+    return Lookup(divisors, "clean_name", *charge).join(renamed).select(
+        *SALES_COLUMNS, "outcome", "clean_name", unit_price
+    )
 
 
 def _copies(judged: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ class FileIntake:
         return next(number for number in count(1) if not self._ledger.has_applied(f"run-{number}"))
 
     def _judged(self, lines: DataFrame) -> DataFrame:
-        """Each new file's ``status``. Of equal files, the original is the one entered first, then the lowest by name."""
+        """Each new file's ``status``. Of equal files, the original is the first entered, then the lowest by name."""
         placed = in_sequence(lines, ["file_name"], ["line_no"], totals={"place": F.lit(1)})
         contents = placed.groupBy("file_name").agg(F.to_json(rows_fingerprint("place", "line_text")).alias("content"))
         files = checkpoint(file_outlines(lines).join(contents, "file_name"))

@@ -49,7 +49,10 @@ class OrderBook:
         offered = offered.select(*self._lines.read().columns)
         changes = self._changed_orders(offered)
         inserted, replaced, completed, months = changes.rows.agg(
-            F.count_if("is_new"), F.count_if(~F.col("is_new")), F.count_if("is_held"), F.flatten(F.collect_set("months"))
+            F.count_if("is_new"),
+            F.count_if(~F.col("is_new")),
+            F.count_if("is_held"),
+            F.flatten(F.collect_set("months")),
         ).first()
         months = sorted(set(months))
 

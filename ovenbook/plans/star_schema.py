@@ -43,7 +43,9 @@ class StarSchema:
         The dimensions come first, so a load that stops leaves no fact without them, and can be repeated.
         """
         lines = sold(sales)
-        names = lines.select("pizza_name").union(categories.select("pizza_name")).union(ingredients.select("pizza_name"))
+        names = lines.select("pizza_name").union(categories.select("pizza_name")).union(
+            ingredients.select("pizza_name")
+        )
         together(self._spark, lambda: self._add_keys(names, load_no), lambda: self._add_days(lines, load_no))
         keys = Lookup(self._keys.read().drop("load_no"), "pizza_name")
         self._describe_pizzas(keys.rows, categories, ingredients)

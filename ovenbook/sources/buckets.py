@@ -21,5 +21,7 @@ def name_bucket(dataset: PartitionedDataset, first_rows: DataFrame) -> Column:
     """
     folder = Folder(dataset.spark, dataset.path)
     if not folder.holds(_BUCKETS):
-        folder.add_json(_BUCKETS, _UNRECORDED_BUCKETS if dataset.partitions() else 1 + math.isqrt(first_rows.count()) // 4)
+        folder.add_json(
+            _BUCKETS, _UNRECORDED_BUCKETS if dataset.partitions() else 1 + math.isqrt(first_rows.count()) // 4
+        )
     return F.pmod(F.xxhash64("pizza_name"), F.lit(folder.read_json(_BUCKETS))).cast("int")

@@ -46,7 +46,9 @@ class LiveRevenue:
         self._shares.recover()
         if not self._shares.has_applied(f"batch-{batch}"):
             self._apply(uploads, batch)
-        totals = self._sums(batch).select("category", "order_count", "units", amount_from_parts().alias("total_revenue"))
+        totals = self._sums(batch).select(
+            "category", "order_count", "units", amount_from_parts().alias("total_revenue")
+        )
         replace_dataset(totals, f"{self._root}/totals")
 
     def read(self) -> DataFrame:
@@ -77,7 +79,9 @@ def _shares_of(lines: DataFrame) -> DataFrame:
     shares = lines.groupBy("order_id", "category", *VERSION).agg(
         if_sold(F.col("quantity")).alias("units"), if_sold(line_total()).alias("revenue")
     )
-    return shares.withColumn("block", F.pmod(F.floor(F.col("order_id") / _ORDERS_PER_BLOCK), F.lit(_BLOCKS)).cast("int"))
+    return shares.withColumn(
+        "block", F.pmod(F.floor(F.col("order_id") / _ORDERS_PER_BLOCK), F.lit(_BLOCKS)).cast("int")
+    )
 
 
 def _of_latest_version(shares: DataFrame) -> DataFrame:
@@ -91,13 +95,17 @@ def _of_latest_version(shares: DataFrame) -> DataFrame:
 
 def _signed(shares: DataFrame, sign: int) -> DataFrame:
     amounts = {"order_count": F.lit(sign), "units": sign * F.col("units")}
-    return shares.where("units > 0").select("category", *named(amounts | reversible_parts(F.col("revenue"), F.lit(sign))))
+    return shares.where("units > 0").select(
+        "category", *named(amounts | reversible_parts(F.col("revenue"), F.lit(sign)))
+    )
 
 
 def run_stream_category_revenue(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep live revenue per category while later uploads correct or cancel earlier orders."""
-    revenue = LiveRevenue(read_table(spark, data_dir, "pizza_categories"), output or scratch_path(spark, "live_revenue"))
+    revenue = LiveRevenue(
+        read_table(spark, data_dir, "pizza_categories"), output or scratch_path(spark, "live_revenue")
+    )
     pace.run(spark, revenue.writers(pace.read(spark, data_dir, "sales_uploads")))
     return revenue.read()

@@ -66,9 +66,8 @@ class SellingRuns:
         spans, touched = checkpoint_measuring(
             spans.union(stored.where(is_near).select(*spans.columns)), months=F.collect_set(first_month)
         )
-        runs, extent = checkpoint_measuring(
-            self._joined(spans), months=_months_spanned(since, until), ends=F.collect_set(F.array(first_month, last_month))
-        )
+        ends = F.collect_set(F.array(first_month, last_month))
+        runs, extent = checkpoint_measuring(self._joined(spans), months=_months_spanned(since, until), ends=ends)
         for first, last in extent["ends"]:
             reach[first] = max(reach.get(first, last), last)
         kept = stored.where(F.col("month").isin(touched["months"]) & ~is_near.eqNullSafe(True))

@@ -41,15 +41,22 @@ def test_the_bridge_rounds_half_cents_away_from_zero_and_spans_the_new_year(give
 
 
 def test_a_load_counts_from_its_very_second_and_the_later_of_tied_ones_wins(gives):
-    sales = [line(time="11:59:59"), line(quantity=2), line(day="2015-02-01", price=None), line(pizza=None), line(time="7pm")]
-    loads = [(2, NOON, "funghi", "new"), (1, NOON, "funghi", "tied"), (3, NOON, "funghi", "x" * 51), (4, NOON, None, "none")]
-    expected = [("2015-01", "first", 1, 10.0), ("2015-01", "new", 1, 20.0), ("2015-02", "new", 1, 0.0), ("2015-01", None, 1, 10.0)]
+    sales = [
+        line(time="11:59:59"), line(quantity=2), line(day="2015-02-01", price=None), line(pizza=None), line(time="7pm")
+    ]
+    loads = [
+        (2, NOON, "funghi", "new"), (1, NOON, "funghi", "tied"), (3, NOON, "funghi", "x" * 51), (4, NOON, None, "none")
+    ]
+    january = [("2015-01", "first", 1, 10.0), ("2015-01", "new", 1, 20.0), ("2015-01", None, 1, 10.0)]
     listed = [("funghi", "second"), ("funghi", "first")]
-    gives(categories.run_revenue_by_category_as_sold, expected, pizza_sales=sales, category_loads=loads, pizza_categories=listed)
+    tables = {"pizza_sales": sales, "category_loads": loads, "pizza_categories": listed}
+    gives(categories.run_revenue_by_category_as_sold, [*january, ("2015-02", "new", 1, 0.0)], **tables)
 
 
 def test_exported_and_staged_lines_match_one_to_one_with_null_equal_to_null(gives):
-    staged = [*[line()] * 3, line(2, pizza="Funghi"), (3, None, None, None, None, None), line(4, "2014-12-32", quantity=-1)]
+    staged = [
+        *[line()] * 3, line(2, pizza="Funghi"), (3, None, None, None, None, None), line(4, "2014-12-32", quantity=-1)
+    ]
     texts = ["header", *[f"{order},2015-01-02,12:00:00,funghi,1,10.00" for order in (1, 1, 2)], " ", "3,,,,two"]
     exported = [("export.csv", number, text) for number, text in enumerate(texts, 1)]
     expected = [(date(2015, 1, 2), 2, 2, 1, 40.0, 30.0), (None, 1, 1, 0, 0.0, 0.0)]
@@ -94,7 +101,10 @@ def test_a_class_ends_exactly_at_its_share(gives):
 def test_only_trading_days_count_towards_a_gap(gives):
     days = {"always": range(1, 20, 2), "six": (1, 15, 19), "seven": (1, 17, 19), "retired": (5,)}
     sales = [line(day=f"2015-01-{day:02d}", pizza=name) for name, sold in days.items() for day in sold]
-    expected = [("seven", date(2015, 1, 3), date(2015, 1, 15), 7, False), ("retired", date(2015, 1, 7), date(2015, 1, 19), 7, True)]
+    expected = [
+        ("seven", date(2015, 1, 3), date(2015, 1, 15), 7, False),
+        ("retired", date(2015, 1, 7), date(2015, 1, 19), 7, True),
+    ]
     gives(pizzas.run_pizza_sales_gaps, expected, pizza_sales=sales)
 
 

@@ -74,7 +74,9 @@ def test_a_correction_updates_the_outputs_and_can_be_repeated_after_a_stop(run,
     run(f"nightly --sales-csv @/sales.csv {ONE_ROOT}")
     february = files_below(tmp_path / "out/staged_sales/order_month=2015-02")
     (tmp_path / "fresh.csv").write_text("header\n1,2015-01-02,12:00:00,funghi,2,10\n3,2015-01-03,12:00:00,funghi,1,10")
-    write_file(tmp_path / "uploads.parquet", "sales_uploads", [(7, datetime(2015, 3, 1), *line(3, "2015-03-01", quantity=5))])
+    write_file(
+        tmp_path / "uploads.parquet", "sales_uploads", [(7, datetime(2015, 3, 1), *line(3, "2015-03-01", quantity=5))]
+    )
     command = f"correct --sales-csv @/fresh.csv --uploads @/uploads.parquet --rerun 2015-01-01..2015-01-08 {ONE_ROOT}"
     with stop_while_overwriting():
         assert main(command.replace("@", str(tmp_path)).split()) == 1
@@ -88,13 +90,18 @@ def test_a_correction_updates_the_outputs_and_can_be_repeated_after_a_stop(run,
 
 def test_only_a_finished_run_is_published(spark, run, tmp_path):
     run(f"nightly --sales-csv @/sales.csv {ONE_ROOT}")
-    expected = [("category_revenue", "forest", 10.0), ("pizza_revenue", "funghi", 10.0), ("category_ranking", "forest", 1.0)]
+    expected = [
+        ("category_revenue", "forest", 10.0), ("pizza_revenue", "funghi", 10.0), ("category_ranking", "forest", 1.0)
+    ]
     with trial_database(spark) as database:
         assert_same_rows(run(f"publish --output @/out --jdbc-url {database.url}"), expected)
-        for command in (f"nightly --sales-csv @/absent {ONE_ROOT}", f"publish --output @/out --jdbc-url {database.url}"):
+        for command in (
+            f"nightly --sales-csv @/absent {ONE_ROOT}", f"publish --output @/out --jdbc-url {database.url}"
+        ):
             assert main(command.replace("@", str(tmp_path)).split()) == 1
         assert_same_rows(read_summaries(spark, database), expected)
-    records = {record["status"]: record for record in map(json.loads, map(Path.read_text, tmp_path.glob("out/publications/*.json")))}
+    texts = map(Path.read_text, tmp_path.glob("out/publications/*.json"))
+    records = {record["status"]: record for record in map(json.loads, texts)}
     assert records["done"]["row_counts"]["pizza_revenue"] == 1 and "not complete" in records["failed"]["error"]
 
 

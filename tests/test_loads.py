@@ -134,7 +134,9 @@ def test_the_star_schema_holds_every_fact_with_one_key_per_name(spark, any_dir):
 
 
 def test_keys_stay_and_facts_do_not_double_when_loads_are_repeated(spark, tmp_path):
-    menu = frame(spark, "pizza_categories", [("listed", "meat")]), frame(spark, "pizza_ingredients", [("tonno", ["Tuna"])])
+    menu = frame(spark, "pizza_categories", [("listed", "meat")]), frame(
+        spark, "pizza_ingredients", [("tonno", ["Tuna"])]
+    )
     loads = {1: [line(pizza="tonno")], 2: [line(pizza="bianca", day="n/a"), line(pizza=None)]}
     star = StarSchema(spark, str(tmp_path))
     for number in (1, 2, 1):

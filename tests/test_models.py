@@ -177,7 +177,9 @@ def test_suggestions_weigh_every_pair_even_in_oversized_orders(spark, tmp_path):
         scores = {other: met[other] + popularity[other] * (30 / len(orders)) for other in popularity if other != name}
         return sorted(scores, key=lambda other: (-scores[other], other))[:5]
 
-    sales = frame(spark, "pizza_sales", [line(number, pizza=name) for number, order in enumerate(orders) for name in order])
+    sales = frame(
+        spark, "pizza_sales", [line(number, pizza=name) for number, order in enumerate(orders) for name in order]
+    )
     expected = [(name, place, other) for name in popularity for place, other in enumerate(best(name), 1)]
     assert_same_rows(addons.recommend_addons(sales, DEFAULT_CUTOFF, str(tmp_path)).rows, expected)
 

@@ -136,7 +136,9 @@ def test_recipe_files_merge_in_any_order(spark, awkward_dir, tmp_path, caplog):
 
 
 def test_fifty_new_lists_leave_most_files_of_a_large_menu_alone(spark, tmp_path):
-    menu = spark.range(200_000, numPartitions=1).selectExpr("concat('p', id) AS pizza_name", "array('ham') AS ingredients")
+    menu = spark.range(200_000, numPartitions=1).selectExpr(
+        "concat('p', id) AS pizza_name", "array('ham') AS ingredients"
+    )
     book = RecipeBook(spark, str(tmp_path))
     book.start_from(menu)
     before = files_below(tmp_path)
