@@ -32,7 +32,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, tmp_path
     result = run_source_mix(spark, write_corpus(tmp_path, rows)).collect()
 
     assert {row.doc_id: row["size"] for row in result} == {row[0]: len(words_of(row[1])) for row in rows}
-    sizes = {name: sum(row["size"] for row in result if row.source == name) for name in ("B", "a", "b", "wordless", "é", None)}
+    in_order = "B", "a", "b", "wordless", "é", None
+    sizes = {name: sum(row["size"] for row in result if row.source == name) for name in in_order}
     for source, target in weighted_targets(sizes).items():
         own = [row for row in result if row.source == source]
         assert {(row.source_size, row.target) for row in own} == {(sizes[source], target)}
