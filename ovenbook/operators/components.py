@@ -1,40 +1,65 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020), combined within each task."""
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenbook.operators.joins import Lookup
-from ovenbook.operators.links import both_ways
 from ovenbook.sources.scratch import Workspace, checkpoint
 
+_LINKS_PER_TASK = 250_000
+
 
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add a ``component`` that is equal for rows whose ``node`` is connected by ``links`` of two columns.
 
-    In each pass every node moves to its neighbour with the lowest hash. That removes a constant share of
-    the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of passes.
+    In each pass the links are dealt evenly to tasks, and every node moves to the lowest hash that any one task
+    connects it to. That removes a constant share of the nodes whatever the graph's shape, so even a long chain
+    takes a logarithmic number of passes.
     """
-    rows = rows.withColumn("component", F.col(node))
-    links = links.toDF("component", "other")
+    rows, ends = rows.withColumn("component", F.col(node)), ("component", "other")
+    links = links.toDF(*ends)
     with Workspace(rows.sparkSession) as work:
         for seed in count():
-            directed = both_ways(links.where(F.col("component") != F.col("other")))
-            links, left = work.table_measuring(directed.distinct(), links=F.count("*"))
+            ordered = links.where(F.col("component") != F.col("other")).select(F.least(*ends), F.greatest(*ends))
+            links, left = work.table_measuring(ordered.toDF(*ends).distinct(), links=F.count("*"))
             if not left["links"]:
                 return checkpoint(rows)
-            moves = _lowest_neighbours(links, seed)
+            moves = _moves(links.repartition(math.ceil(left["links"] / _LINKS_PER_TASK)), seed)
             rows = _moved(rows, moves) if moves.is_small else work.table(_moved(rows, moves))
             links = _moved(_moved(links, moves), moves.renamed(component="other"))
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> Lookup:
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("node"))
-        for name in ("component", "other")
-    )
-    return Lookup(links.groupBy("component").agg(F.min(F.least(own, other)).node.alias("moves_to")), "component")
+def _moves(links: DataFrame, seed: int) -> Lookup:
+    def roots_of(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+        roots = np.arange(nodes)
+        while (roots[one] != roots[other]).any():
+            np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+        return roots
+
+    def lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come in pairs, the two ends of a link. Nodes are numbered by hash, so each root is the lowest."""
+        if batches := list(batches):
+            ends = pa.concat_batches(batches)
+            nodes = ends["component"].dictionary_encode().indices.to_numpy()
+            _, rows = np.unique(nodes, return_index=True)
+            by_hash = ends["hash"].to_numpy()[rows].argsort()
+            in_order = ends.take(rows[by_hash])
+            roots = roots_of(*by_hash.argsort()[nodes].reshape(-1, 2).T, len(rows))
+            yield in_order.take(roots).append_column("node", in_order["component"])
+
+    ends = links.select(F.explode(F.array("component", "other")).alias("component"))
+    ends = ends.withColumn("hash", F.xxhash64(F.lit(seed), "component"))
+    offers = ends.mapInArrow(lowest_connected, ends.withColumn("node", F.col("component")).schema)
+    lowest = offers.groupBy("node").agg(F.min_by("component", "hash"))
+    return Lookup(lowest.toDF("component", "moves_to"), "component")
 
 
 def _moved(rows: DataFrame, moves: Lookup) -> DataFrame:

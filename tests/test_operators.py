@@ -107,7 +107,9 @@ def test_every_range_counts_each_of_its_days_once(spark):
     assert_same_rows(found, expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loner(spark):
+@pytest.mark.parametrize("links_per_task", [40, 1000])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr("ovenbook.operators.components._LINKS_PER_TASK", links_per_task)
     links = [(node, node + 1) for node in range(199)] + [(299, node) for node in range(200, 300)]
     labelled = with_components(spark.range(301), "id", literal_rows(spark, links, "a bigint, b bigint"))
     extents = labelled.groupBy("component").agg(F.min("id"), F.max("id"), F.count("*")).drop("component")
