@@ -32,14 +32,14 @@ def first_windows(batches: Iterator[pa.RecordBatch], length: int, spill: Spill)
     is_first = _earliest_of_each_kind(text.values, is_window.values, length, spill)
     offsets = pieces["offset"].values
     for block in spill.blocks(len(is_first)):
-        starts, stops = true_runs(is_first[block]) + block.start
+        starts, stops = _true_runs(is_first[block]) + block.start
         owners = np.searchsorted(offsets, starts, "right") - 1
         shift = pieces["start"].values[owners] - offsets[owners]
         keys = {key: pieces[key].values[owners] for key in KEYS}
         yield pa.record_batch(keys | {"start": starts + shift, "stop": stops + shift})
 
 
-def true_runs(flags: np.ndarray) -> np.ndarray:
+def _true_runs(flags: np.ndarray) -> np.ndarray:
     """Two rows: where each run of true values starts, and where it stops."""
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2).T
 

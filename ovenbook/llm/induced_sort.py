@@ -75,6 +75,8 @@ class _Level:
         names, alphabet = self._stretch_names()
         blocks = self._spill.blocks(len(names))
         places = self._spill.zeros(len(names), self._text.position_kind)
+        if alphabet < len(names) <= min(2 * alphabet, self._spill.memory_bytes // 8):
+            names, alphabet = _without_ties(names), len(names)
         if alphabet == len(names):
             for block in blocks:
                 places[names[block]] = self._seeds[block]
@@ -155,11 +157,20 @@ class _Level:
 
     def _induced_prefixes(self, suffixes: np.ndarray, sources: np.ndarray, popped: np.ndarray) -> np.ndarray:
         """Neighbours under one key share its bytes, and then the least common prefix between their sources."""
-        shared = np.ones_like(suffixes) if self._origins is None else self._origins[suffixes + 1] - self._origins[suffixes]
+        shared = self._origin(suffixes + 1) - self._origin(suffixes)
         shared[1:] += np.minimum.reduceat(popped, sources + 1)[:-1]
         return np.minimum(shared, self._text.limit)
 
 
+def _without_ties(names: np.ndarray) -> np.ndarray:
+    """Each suffix's rank, by prefix doubling. This ends the recursion once names mostly differ and fit in memory."""
+    ranks, span = names.astype(np.int64), 1
+    while ranks.max() < len(ranks) - 1:
+        _, ranks = np.unique(ranks * len(ranks) + np.roll(ranks, -span), return_inverse=True)
+        span *= 2
+    return ranks
+
+
 def _typed(symbols: np.ndarray, spill: Spill) -> np.ndarray:
     """Turn symbols, in place, into queue keys: twice the symbol, plus 1 where the suffix is small."""
     symbols[-1] = 1

@@ -23,7 +23,7 @@ from ovenbook.functions.columns import total
 from ovenbook.llm.anchors import MIN_WINDOW_BYTES, anchored_pieces
 from ovenbook.llm.batches import row_ranges
 from ovenbook.llm.corpus import KEYS, document_keys, read_documents, unused_name, utf8, with_results
-from ovenbook.llm.first_windows import SCHEMA, first_windows, true_runs
+from ovenbook.llm.first_windows import SCHEMA, first_windows
 from ovenbook.llm.spill import Spill
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spreading import task_count
@@ -170,14 +170,18 @@ def _firsts_in_crowds(pieces: DataFrame, length: int) -> DataFrame:
 def _spans(candidates: Column, firsts: Column, length: int) -> Column:
     """The bytes under the windows that start in ``candidates`` but not in ``firsts``, both flat lists of ranges."""
 
-    def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
-        return np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size)) > 0
+    def covered(ranges: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Whether any of the ranges goes on from each of the sorted bounds."""
+        starts, stops = (np.sort(ranges[side::2]).searchsorted(bounds, "right") for side in (0, 1))
+        return starts > stops
 
     def of_document(candidates: pa.ListScalar, firsts: pa.ListScalar) -> list[tuple[int, int]]:
-        candidates, firsts = (ranges.values.to_numpy().reshape(-1, 2).T for ranges in (candidates, firsts))
-        size = candidates.max() + length
-        starts, stops = true_runs(covered(*candidates, size) & ~covered(*firsts, size))
-        return list(zip(*true_runs(covered(starts, stops + length - 1, size)).tolist()))
+        candidates, firsts, spans = candidates.values.to_numpy(), firsts.values.to_numpy(), []
+        bounds = np.sort(np.concatenate([candidates, firsts]))
+        repeats = np.flatnonzero(covered(candidates, bounds) & ~covered(firsts, bounds))
+        for start, stop in zip(bounds[repeats].tolist(), (bounds[repeats + 1] + length - 1).tolist()):
+            spans.append((spans.pop()[0] if spans and start <= spans[-1][1] else start, stop))
+        return spans
 
     @F.arrow_udf("array<struct<start: int, stop: int>>")
     def spans(candidates: pa.Array, firsts: pa.Array) -> pa.Array:

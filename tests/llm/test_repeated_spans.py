@@ -44,9 +44,15 @@ def assert_sorts(text: bytes, limit: int, spill: Spill):
 
 
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.lists(st.sampled_from(b"\0ab\xff"), max_size=50), st.integers(1, 4), st.sampled_from([2, 9, 300]), st.integers(1, 70))
+@given(
+    symbols=st.lists(st.sampled_from(b"\0ab\xff"), max_size=50),
+    repeats=st.integers(1, 4),
+    limit=st.sampled_from([2, 9, 300]),
+    block=st.integers(1, 70),
+)
 def test_induced_sorting_equals_plain_sorting(symbols, repeats, limit, block):
-    assert_sorts(bytes(symbols) * repeats, limit, Spill(None, block=block))
+    for memory_bytes in (0, 2**20):
+        assert_sorts(bytes(symbols) * repeats, limit, Spill(None, memory_bytes, block))
 
 
 def test_a_shard_far_larger_than_memory_is_sorted_on_disk(tmp_path):
