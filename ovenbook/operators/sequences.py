@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import named
@@ -52,16 +52,25 @@ def in_sequence(
         sliced = join_null_safe(sliced, F.broadcast(carried), ["_slice", *keys], "left")
         return sliced.repartitionById(task_count(spark), "_slice").select(*rows.columns, *named(results))
 
-    limit = int(spark.conf.get(WINDOW_SETTING, str(_DEFAULT_WINDOW_ROWS)))
-    if size["rows"] <= limit:
+    if size["rows"] <= _window_rows(spark):
         return unsliced(prepared)
     if not keys:
         return in_slices(prepared)
-    keyed = prepared.withColumn("_key", F.xxhash64(*keys))
-    long_keys = Lookup(keyed.groupBy("_key").count().where(F.col("count") > limit), "_key")
+    short, long = short_and_long(prepared, keys)
+    return unsliced(short) if long is None else unsliced(short).union(in_slices(long))
+
+
+def short_and_long(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that one task may sort, and those of longer keys, if any. This reads only the keys."""
+    keyed = rows.withColumn("_key", F.xxhash64(*keys))
+    long_keys = Lookup(keyed.groupBy("_key").count().where(F.col("count") > _window_rows(rows.sparkSession)), "_key")
     if long_keys.is_empty:
-        return unsliced(prepared)
-    return unsliced(long_keys.join(keyed, "anti")).union(in_slices(long_keys.join(keyed, "semi")))
+        return rows, None
+    return long_keys.join(keyed, "anti").drop("_key"), long_keys.join(keyed, "semi").drop("_key")
+
+
+def _window_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(WINDOW_SETTING, str(_DEFAULT_WINDOW_ROWS)))
 
 
 def _carried_over(
