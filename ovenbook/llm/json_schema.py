@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # The type of a JSON value by its first character; all others are numbers.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_OBJECT = "map<string, variant>"
 
 
 def parsed(text: Column) -> Column:
@@ -60,15 +61,15 @@ def _value_as(item: Column, kind: str) -> Column:
 def _parts(item: Column) -> Column:
     """The members or elements of a value that the schema has rules for."""
 
-    def member(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(item, "properties", "map<string, variant>"), entry["key"])
+    def member(name: Column, value: Column, declared: Column) -> Column:
         schema = F.coalesce(declared, _keyword(item, "additionalProperties", "variant"))
-        return _item(F.concat_ws(".", item["path"], entry["key"]), entry["value"], schema)
+        return _item(F.concat_ws(".", item["path"], name), value, schema)
 
     def element(value: Column, index: Column) -> Column:
         return _item(F.format_string("%s[%d]", item["path"], index), value, _keyword(item, "items", "variant"))
 
-    members = F.transform(F.map_entries(_value_as(item, "map<string, variant>")), member)
+    properties = F.coalesce(_keyword(item, "properties", _OBJECT), F.create_map().cast(_OBJECT))
+    members = F.map_values(F.map_zip_with(_value_as(item, _OBJECT), properties, member))
     return F.concat(_checkable(members), _checkable(F.transform(_value_as(item, "array<variant>"), element)))
 
 
@@ -90,10 +91,11 @@ def _broken_rules(item: Column) -> Column:
         ("minItems", "maxItems"): F.array_size(_value_as(item, "array<variant>")),
     }
     for (least, most), measure in measures.items():
-        broken |= {least: measure < _keyword(item, least, "double"), most: measure > _keyword(item, most, "double")}
+        # With the bound on the left, a value is measured only if its schema has that bound.
+        broken |= {least: _keyword(item, least, "double") > measure, most: _keyword(item, most, "double") < measure}
 
     own = F.array(*(F.when(holds, F.concat(item["path"], F.lit(f": {rule}"))) for rule, holds in broken.items()))
-    present = F.map_keys(_value_as(item, "map<string, variant>"))
+    present = F.map_keys(_value_as(item, _OBJECT))
     absent = F.coalesce(F.array_except(_keyword(item, "required", "array<string>"), present), F.array())
     missing = F.transform(absent, lambda name: F.format_string("%s.%s: required", item["path"], name))
     return F.concat(F.filter(own, lambda rule: rule.isNotNull()), missing)

@@ -5,13 +5,13 @@ A *message* has ``conv_id``, ``turn``, ``role`` and ``text``. Its ``tool_calls``
 is the result of the call named by its ``tool_call_id``. A *tool* has a ``name`` and a JSON Schema, ``parameters``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbook.llm.json_schema import parsed, violations
 from ovenbook.operators.joins import Lookup
-from ovenbook.operators.sequences import in_sequence
-from ovenbook.sources.scratch import materialize
+from ovenbook.operators.sequences import in_sequence, short_and_long
+from ovenbook.sources.scratch import Workspace
 
 _MESSAGE = ("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
 
@@ -21,7 +21,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     Positions count from 1 in a topological order: a message, then its calls, each after those that it depends on and
     directly before its result, wherever that was logged. The JSON has sorted keys, no spaces and no null fields.
-    A conversation is never gathered in one row or task, so it may have any length.
+    A conversation may have any length: it is never gathered in one row, and a long one is shared among tasks.
 
     Nothing faulty is dropped; ``errors`` names what is wrong:
 
@@ -34,23 +34,33 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     ordered by a hash. A null ``conv_id`` is a conversation like any other, and a null text is empty. Of tools with
     one name, the least schema text counts; a null schema allows anything.
     """
-    logged = messages.select(*_MESSAGE).distinct()
-    logged = logged.withColumn("message", F.struct("turn", F.xxhash64(F.to_json(F.struct(*_MESSAGE))).alias("tie")))
+    tie = F.xxhash64(F.to_json(F.struct(*_MESSAGE))).alias("tie")
+    logged = messages.select(*_MESSAGE, F.struct("turn", tie).alias("message"))
     is_result = F.col("role").eqNullSafe("tool")
-    calls = logged.select("conv_id", "message", F.posexplode(_in_dependency_order("tool_calls")).alias("rank", "call"))
-    calls = calls.select("conv_id", _place(F.col("rank") + 1), _link("call.id"), "call.*")
     results = logged.where(is_result).select("conv_id", _place(F.lit(0)), _link("tool_call_id"), "text")
 
-    # As a table of its own, the ledger is computed once, and adaptive execution can split a hot id's join.
-    ledger = materialize(_ledger(calls, results)).hint("shuffle_hash")
-    said = F.struct(F.coalesce("text", F.lit("")).alias("content"), "role", F.lit("message").alias("type"))
-    events = (
-        _events(logged.where(~is_result), "message", [_place(F.lit(0))], F.lit(None), _errors(), said)
-        .union(_call_events(calls, ledger, tools))
-        .union(_result_events(results, ledger))
-    )
-    numbered = in_sequence(events, ["conv_id"], ["order"], totals={"position": F.lit(1)})
-    return numbered.select("conv_id", "position", "kind", "call_id", "errors", "json")
+    lasting = Workspace(messages.sparkSession)
+    with Workspace(messages.sparkSession) as work:
+        calls = work.table(_checked_calls(logged, tools))
+        # As a table of its own, the ledger is computed once, and adaptive execution can split a hot id's join.
+        ledger = work.table(_ledger(calls, results)).hint("shuffle_hash")
+        tool_use = lasting.table(_call_events(calls, ledger).union(_result_events(results, ledger)))
+
+    said = _canonical(F.coalesce("text", F.lit("")).alias("content"), "role", F.lit("message").alias("type"))
+    events = _events(logged.where(~is_result), "message", [_place(F.lit(0))], F.lit(None), _errors(), said)
+    return _numbered(events.union(tool_use)).select("conv_id", "position", "kind", "call_id", "errors", "json")
+
+
+def _numbered(events: DataFrame) -> DataFrame:
+    """Each different event with its ``position``. For all but long conversations, one sort also drops the repeats."""
+    short, long = short_and_long(events, ["conv_id"])
+    in_order = Window.partitionBy("conv_id").orderBy("order", "json")
+    is_repeat = F.row_number().over(in_order) > F.rank().over(in_order)
+    ranked = short.withColumns({"position": F.dense_rank().over(in_order).cast("bigint"), "is_repeat": is_repeat})
+    numbered = ranked.where(~F.col("is_repeat")).drop("is_repeat")
+    if long is None:
+        return numbered
+    return numbered.union(in_sequence(long.distinct(), ["conv_id"], ["order"], totals={"position": F.lit(1)}))
 
 
 def _place(rank: Column) -> Column:
@@ -66,14 +76,40 @@ def _errors(**conditions: Column) -> Column:
     return F.array_compact(found.cast("array<string>"))
 
 
+def _canonical(*sorted_fields: Column | str) -> Column:
+    return F.to_json(F.struct(*sorted_fields), {"ignoreNullFields": "true"})
+
+
 def _events(
-    rows: DataFrame, kind: str, order: list[Column], call_id: Column, errors: Column, body: Column
+    rows: DataFrame, kind: str, order: list[Column], call_id: Column, errors: Column, json: Column
 ) -> DataFrame:
-    text = F.to_json(body, {"ignoreNullFields": "true"})
-    columns = F.array(*order), F.lit(kind), call_id.cast("string"), errors, text
+    columns = F.array(*order), F.lit(kind), call_id.cast("string"), errors, json
     return rows.select("conv_id", *columns).toDF("conv_id", "order", "kind", "call_id", "errors", "json")
 
 
+def _checked_calls(logged: DataFrame, tools: DataFrame) -> DataFrame:
+    """Each call with its ``json``, and the faults that its own message and its tool reveal."""
+    calls = logged.select("conv_id", "message", F.posexplode(_in_dependency_order("tool_calls")).alias("rank", "call"))
+    calls = calls.select("conv_id", _place(F.col("rank") + 1), _link("call.id"), "call.*")
+    schemas = Lookup(tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")), "name")
+    value = F.col("value")
+    json = _canonical(
+        value.alias("arguments"),
+        F.sort_array(F.array_distinct(F.array_compact(F.coalesce("depends_on", F.array())))).alias("depends_on"),
+        "id",
+        "name",
+        F.when(value.isNull(), F.col("arguments")).alias("raw_arguments"),
+        F.lit("call").alias("type"),
+    )
+    return schemas.join(calls).withColumn("value", parsed(F.col("arguments"))).select(
+        *("conv_id", "place", "link", "name", "depends_on", "stuck"),
+        F.col("schema").isNull().alias("unknown_tool"),
+        value.isNull().alias("invalid_json"),
+        violations(value, F.col("schema")).alias("violations"),
+        json.alias("json"),
+    )
+
+
 def _in_dependency_order(calls: str) -> Column:
     """Kahn's algorithm over the calls of one message. Those that never become ready come last, marked ``stuck``."""
 
@@ -107,45 +143,30 @@ def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
     return both.where(F.col("link.id").isNotNull()).groupBy("link").agg(*firsts)
 
 
-def _call_events(calls: DataFrame, ledger: DataFrame, tools: DataFrame) -> DataFrame:
+def _call_events(calls: DataFrame, ledger: DataFrame) -> DataFrame:
     caller = F.struct("conv_id", "place").alias("caller")
     needs = calls.withColumn("needed", F.explode(F.array_compact("depends_on"))).select(caller, _link("needed"))
-    faults = needs.join(ledger, "link", "left").groupBy("caller").agg(
-        F.bool_or(F.col("owner").isNull()).alias("needs_unknown"),
-        F.bool_or(F.col("owner.place.message") > F.col("caller.place.message")).alias("needs_later"),
-    )
-    schemas = Lookup(tools.groupBy("name").agg(F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")), "name")
-    linked = schemas.join(calls).select("*", caller).join(ledger, "link", "left")
-    linked = linked.join(faults.where("needs_unknown OR needs_later").hint("shuffle_hash"), "caller", "left")
-    linked = linked.withColumn("value", parsed(F.col("arguments")))
-
-    value = F.col("value")
+    unknown, later = F.col("owner").isNull(), F.col("owner.place.message") > F.col("caller.place.message")
+    unmet = needs.join(ledger, "link", "left").where(unknown | later)
+    faults = unmet.groupBy("caller").agg(F.bool_or(unknown).alias("unknown"), F.bool_or(later).alias("later"))
+    linked = calls.select("*", caller).join(ledger, "link", "left").join(faults.hint("shuffle_hash"), "caller", "left")
     errors = _errors(
-        missing_id=F.col("id").isNull(),
+        missing_id=F.col("link.id").isNull(),
         duplicate_id=F.col("owner.place") != F.col("place"),
         no_result=F.col("answer").isNull(),
-        unknown_tool=F.col("schema").isNull(),
-        invalid_json=value.isNull(),
+        unknown_tool=F.col("unknown_tool"),
+        invalid_json=F.col("invalid_json"),
         dependency_cycle=F.col("stuck"),
-        unknown_dependency=F.col("needs_unknown"),
-        later_dependency=F.col("needs_later"),
-    )
-    body = F.struct(
-        value.alias("arguments"),
-        F.sort_array(F.array_distinct(F.array_compact(F.coalesce("depends_on", F.array())))).alias("depends_on"),
-        "id",
-        "name",
-        F.when(value.isNull(), F.col("arguments")).alias("raw_arguments"),
-        F.lit("call").alias("type"),
+        unknown_dependency=F.col("unknown"),
+        later_dependency=F.col("later"),
     )
-    errors = F.concat(errors, violations(value, F.col("schema")))
-    return _events(linked, "call", [F.col("place")], F.col("id"), errors, body)
+    return _events(linked, "call", [F.col("place")], F.col("link.id"), F.concat(errors, "violations"), F.col("json"))
 
 
 def _result_events(results: DataFrame, ledger: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     content = F.coalesce(parsed(text), text.cast("variant"))
-    body = F.struct(content.alias("content"), "link.id", "owner.name", F.lit("result").alias("type"))
+    json = _canonical(content.alias("content"), "link.id", "owner.name", F.lit("result").alias("type"))
     errors = _errors(no_call=F.col("owner").isNull(), duplicate_result=F.col("answer") != F.col("place"))
     order = [F.coalesce("owner.place", "place"), F.col("place")]
-    return _events(results.join(ledger, "link", "left"), "result", order, F.col("link.id"), errors, body)
+    return _events(results.join(ledger, "link", "left"), "result", order, F.col("link.id"), errors, json)

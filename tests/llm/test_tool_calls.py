@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ovenbook.llm.json_schema import parsed, violations
 from ovenbook.llm.tool_calls import link_tool_calls
+from ovenbook.operators.sequences import WINDOW_SETTING
 from ovenbook.sources.literals import literal_rows
+from tests.tables import settings
 
 # All chat turns and tools here are made up for the tests.
 MESSAGES = (
@@ -27,11 +29,15 @@ def result(turn, call_id, text="ok", conv_id=1):
     return {"conv_id": conv_id, "turn": turn, "role": "tool", "tool_call_id": call_id, "text": text}
 
 
-def linked(spark, messages):
+def events_of(spark, messages):
     logged = literal_rows(spark, [(json.dumps(message),) for message in messages], "json string").coalesce(2)
     rows = logged.select(F.inline(F.array(F.from_json("json", MESSAGES))), "json", F.lit(1).alias("position"))
     tools = literal_rows(spark, TOOLS, "name string, parameters string")
-    return link_tool_calls(rows, tools).orderBy("conv_id", "position").collect()
+    return link_tool_calls(rows, tools)
+
+
+def linked(spark, messages):
+    return events_of(spark, messages).orderBy("conv_id", "position").collect()
 
 
 def test_a_chat_becomes_canonical_json_in_dependency_order(spark):
@@ -102,6 +108,28 @@ def test_a_long_conversation_with_random_dependencies_is_in_topological_order(sp
         assert all(at["result", other] < at["call", name] for other in needed)
 
 
+def test_repeats_count_once_in_long_and_short_conversations_alike(spark):
+    messages = []
+    for conv_id, turns in ((1, 40), (2, 2)):
+        messages += [calling(turn, call("same"), conv_id=conv_id) for turn in range(turns)]
+        messages += [result(turn, "same", str(turn), conv_id) for turn in range(turns)]
+    with settings(spark, {WINDOW_SETTING: "50"}):
+        events = linked(spark, messages * 3)
+
+    for conv_id, turns in ((1, 40), (2, 2)):
+        first = [("message", []), ("call", []), ("result", [])]
+        later_results = [("result", ["duplicate_result"])] * (turns - 1)
+        later_calls = [("message", []), ("call", ["duplicate_id"])] * (turns - 1)
+        found = [(event.position, (event.kind, event.errors)) for event in events if event.conv_id == conv_id]
+        assert found == list(enumerate(first + later_results + later_calls, 1))
+
+
+def test_what_is_said_goes_from_the_input_through_a_single_shuffle(spark, capsys):
+    events_of(spark, [{"conv_id": 1, "role": "user", "text": "Hello"}, calling(1, call("a"))]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "from_json" in plan
+
+
 def test_no_messages_give_no_events(spark):
     assert linked(spark, []) == []
 
