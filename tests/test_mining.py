@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 
 from ovenbook.mining.bundles import frequent_bundles, short_menu
-from ovenbook.mining.pairs import basket_centrality
+from ovenbook.mining.pairs import _partners_with_bulk, basket_centrality
 from ovenbook.mining.recipes import run_recipe_families, run_similar_recipes
 from ovenbook.operators.baskets import BULK_SIZE, Baskets
+from ovenbook.operators.joins import Lookup
+from ovenbook.operators.links import both_ways
 from ovenbook.operators.similar_sets import _long_candidates, similar_sets
 from ovenbook.sources.literals import literal_rows
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -86,6 +88,26 @@ def test_centrality_solves_the_pagerank_equations(baskets, monkeypatch):
     assert [row.score for row in found] == pytest.approx(scores, rel=1e-8)
 
 
+def test_partners_in_overlapping_oversized_orders_are_counted_without_being_listed(spark, monkeypatch):
+    stored_rows = []
+
+    def measured(rows, *keys):
+        lookup = Lookup(rows, *keys)
+        stored_rows.append(lookup.rows.count())
+        return lookup
+
+    monkeypatch.setattr("ovenbook.mining.pairs.Lookup", measured)
+    # The bits of a pizza's mask name the orders that it is in.
+    masks = {f"p{number}": number % 15 + 1 for number in range(600)}
+    lines = [line(order, pizza=name) for name, mask in masks.items() for order in range(4) if mask >> order & 1]
+    made = Baskets.of(frame(spark, "pizza_sales", lines))
+    partners = _partners_with_bulk(both_ways(made.ordinary_pairs()), made.bulk)
+
+    expected = [(name, sum(bool(mask & other) for other in masks.values()) - 1) for name, mask in masks.items()]
+    assert_same_rows(partners.groupBy("pizza_name").sum("partners"), expected)
+    assert max(stored_rows) <= len(masks)
+
+
 def test_no_baskets_give_no_scores_and_no_menu(spark):
     baskets = Baskets.of(frame(spark, "pizza_sales", []))
     assert basket_centrality(baskets).isEmpty() and short_menu(baskets).isEmpty()

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from ovenbook.operators.components import with_components
 from ovenbook.operators.day_ranges import totals_over_ranges
+from ovenbook.operators.enrich import full_menu
 from ovenbook.operators.joins import BROADCAST_SETTING, Lookup
 from ovenbook.operators.ranks import nearest_rank, values_at_ranks
-from ovenbook.operators.sequences import in_sequence
+from ovenbook.operators.sequences import WINDOW_SETTING, in_sequence, short_and_long
 from ovenbook.operators.spelling import nearest_words
 from ovenbook.sources.literals import literal_rows
 from tests.compare import assert_same_rows
-from tests.tables import settings
+from tests.tables import frame, settings
 
 
 @pytest.fixture
@@ -72,6 +73,25 @@ def test_sliced_sequences_equal_a_plain_window(as_if_large, skewed, keys):
     assert tasks_holding(found, (F.col("key") == 0) & (F.col("total") > 0)) > 1
 
 
+def test_short_keys_take_one_window_however_many_they_are(spark, skewed, capsys):
+    with settings(spark, {WINDOW_SETTING: "100"}):
+        in_sequence(skewed.where("key > 0"), ["key"], ["id"], totals={"total": F.col("id")}).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_long_keys_are_told_from_short_ones_and_null_is_a_key(spark, skewed):
+    with settings(spark, {WINDOW_SETTING: "100"}):
+        short, long = short_and_long(skewed, ["key"])
+    assert_same_rows(short, skewed.where("key > 0"))
+    assert_same_rows(long, skewed.where("key = 0 OR key IS NULL"))
+
+
+def test_a_name_that_both_menu_tables_repeat_is_counted_and_not_multiplied(spark):
+    categories = frame(spark, "pizza_categories", [("funghi", "classic")] * 300)
+    ingredients = frame(spark, "pizza_ingredients", [("funghi", ["mushroom"])] * 200)
+    assert full_menu(categories, ingredients).rows.collect() == [("funghi", "classic", ["mushroom"], 60_000)]
+
+
 def test_values_at_ranks_equal_sorting(spark):
     rng = random.Random(1)
     groups = {
