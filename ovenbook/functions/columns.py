@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,3 +34,17 @@ def nulls_last(*values: Column) -> Column:
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division, towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def unused_name(rows: DataFrame, purpose: str, *other_rows: DataFrame) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for each in (rows, *other_rows) for column in each.columns}
+    name = f"_{purpose}"
+    while name in taken:
+        name += "_"
+    return name

@@ -14,9 +14,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, IntegralType, StringType, StructType
-
-from ovenbook.functions.columns import named
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DateType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
+
+from ovenbook.functions.columns import named, quoted, unused_name
 from ovenbook.operators.key_shares import KeyShares
 from ovenbook.operators.spreading import task_count
 from ovenbook.operators.totals import sums_by
@@ -95,16 +104,17 @@ class Lookup:
     def _join_salted(self, facts: DataFrame, shares: KeyShares, how: str) -> DataFrame:
         """Deal each hot key's facts to several tasks, and give each of these the key's lookup rows."""
         spark = facts.sparkSession
-        hot = F.broadcast(literal_rows(spark, shares.pieces(task_count(spark)).items(), "_bucket bigint, _pieces int"))
-        pieces = F.coalesce(F.col("_pieces"), F.lit(1))
+        bucket, count, salt = (unused_name(facts, purpose, self.rows) for purpose in ("bucket", "pieces", "salt"))
+        hot = F.broadcast(literal_rows(spark, shares.pieces(task_count(spark)).items(), "bucket bigint, pieces int"))
+        pieces = F.coalesce(F.col(count), F.lit(1))
 
-        def salted(rows: DataFrame, salt: Column) -> DataFrame:
-            marked = rows.withColumn("_bucket", shares.bucket).join(hot, "_bucket", "left")
-            return marked.withColumn("_salt", salt).drop("_bucket", "_pieces")
+        def salted(rows: DataFrame, piece: Column) -> DataFrame:
+            marked = rows.withColumn(bucket, shares.bucket).join(hot.toDF(bucket, count), bucket, "left")
+            return marked.withColumn(salt, piece).drop(bucket, count)
 
         dealt = salted(facts, F.pmod(_scatter(facts.drop(*self.keys).schema), pieces))
         copied = salted(self.rows, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return dealt.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return dealt.join(copied.hint("merge"), [*self.keys, salt], how).drop(salt)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -117,17 +127,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def _scatter(other_columns: StructType) -> Column:
     """A number that varies within a key but, unlike a random one, is the same when a lost task runs again."""
     exact = [field.name for field in other_columns if isinstance(field.dataType, IntegralType | StringType | DateType)]
-    return F.hash(*exact[:1], F.lit(0)).cast("bigint") + F.spark_partition_id()
+    return F.hash(*map(quoted, exact[:1]), F.lit(0)).cast("bigint") + F.spark_partition_id()
 
 
 def _row_bytes(schema: StructType) -> Column:
     """About what a row takes in memory, which compressed files understate many times over."""
     size = F.lit(_BYTES_PER_VALUE * (len(schema) + 1)).cast("bigint")
     for field in schema:
-        if isinstance(field.dataType, StringType | ArrayType | StructType):
-            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-        if isinstance(field.dataType, ArrayType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _BYTES_PER_VALUE
+        value = quoted(field.name)
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType | VariantType):
+            size += F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+        if isinstance(field.dataType, ArrayType | MapType):
+            size += F.greatest(F.size(value), F.lit(0)) * _BYTES_PER_VALUE
     return size
 
 
