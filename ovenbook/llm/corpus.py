@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenbook.functions.columns import quoted, unused_name
 from ovenbook.operators.spreading import widened
 from ovenbook.sources.tables import table_path
 
@@ -61,22 +62,9 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def keeping_other_columns(docs: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step that works on the ``used`` columns, and return just the columns of ``docs``, whatever it adds."""
     name = unused_name(docs, "row")
-    result = step(docs.select(*used, F.struct(*(_quoted(other) for other in docs.drop(*used).columns)).alias(name)))
+    result = step(docs.select(*used, F.struct(*(quoted(other) for other in docs.drop(*used).columns)).alias(name)))
     return result.select(*(column if column in used else F.col(name)[column].alias(column) for column in docs.columns))
 
 
-def unused_name(rows: DataFrame, purpose: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    name = f"_{purpose}"
-    while name in taken:
-        name += "_"
-    return name
-
-
-def _quoted(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")
-
-
 def _key_values() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)), F.xxhash64(utf8("text"))]

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ovenbook.llm.corpus import read_documents, unused_name, word_count
+from ovenbook.functions.columns import unused_name
+from ovenbook.llm.corpus import read_documents, word_count
 from ovenbook.llm.entropy_balancing import balanced_rate
 from ovenbook.operators.joins import Lookup, join_null_safe
 from ovenbook.sources.literals import literal_rows

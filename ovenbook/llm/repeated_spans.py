@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ovenbook.functions.columns import total
+from ovenbook.functions.columns import total, unused_name
 from ovenbook.llm.anchors import MIN_WINDOW_BYTES, anchored_pieces
 from ovenbook.llm.batches import row_ranges
-from ovenbook.llm.corpus import KEYS, document_keys, read_documents, unused_name, utf8, with_results
+from ovenbook.llm.corpus import KEYS, document_keys, read_documents, utf8, with_results
 from ovenbook.llm.first_windows import SCHEMA, first_windows
 from ovenbook.llm.spill import Spill
 from ovenbook.operators.joins import Lookup

@@ -8,7 +8,8 @@ credentials, ports, queries, fragments, percent escapes and the case of hosts ma
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ovenbook.llm.corpus import unused_name, with_fields
+from ovenbook.functions.columns import unused_name
+from ovenbook.llm.corpus import with_fields
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.sequences import in_sequence
 
