@@ -1,15 +1,29 @@
 """Parsing JSON strictly and validating it against a JSON Schema, both given as columns, with built-in functions.
 
-The keywords checked, at any depth, are ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``,
-``minItems``, ``maxItems``, ``items``, ``required``, ``properties`` and ``additionalProperties``. Others are ignored.
+These keywords are checked, at any depth:
+
+- of all values: ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not`` and ``$ref``;
+- of numbers: ``minimum``, ``maximum``, their exclusive forms and ``multipleOf``;
+- of strings: ``minLength`` and ``maxLength``;
+- of arrays: ``items``, ``prefixItems``, ``minItems``, ``maxItems`` and ``uniqueItems``;
+- of objects: ``properties``, ``additionalProperties``, ``required``, ``minProperties`` and ``maxProperties``.
+
+Others are ignored. That includes ``pattern``, as one expression that Java cannot compile would fail the whole job,
+and so ``additionalProperties`` beside ``patternProperties``. A ``$ref`` must point into its own schema; one that
+leads nowhere, or in a circle on one value, is a broken rule.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ovenbook.functions.columns import named
+
 # The type of a JSON value by its first character; all others are numbers.
 _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-_OBJECT = "map<string, variant>"
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+# How few and how many of a keyword's alternatives a value may match.
+_CHOICES = {"anyOf": (1, 2**31 - 1), "oneOf": (1, 1), "not": (0, 0)}
+_WHOLE_SCHEMA = 0
 
 
 def parsed(text: Column) -> Column:
@@ -25,25 +39,39 @@ def parsed(text: Column) -> Column:
 def violations(value: Column, schema_text: Column) -> Column:
     """The sorted ``path: keyword`` of every rule of the schema that a variant breaks; none if either is null.
 
-    Values are checked level by level. The schema cannot be deeper than it has opening braces.
+    An *item* is a part of the value with a part of the schema. Items are checked level by level, and each lies in a
+    *scope*: the whole schema, or one alternative of a choice such as ``anyOf``. The choices are settled afterwards,
+    from the innermost, by how many of their scopes have no fault.
     """
 
     def descend(state: Column, _: Column) -> Column:
-        found = F.flatten(F.transform(state["pending"], _broken_rules))
-        return _state(F.flatten(F.transform(state["pending"], _parts)), F.concat(state["found"], found))
+        found = F.flatten(F.transform(state["pending"], lambda item: _findings(item, state["root"])))
+        deeper = F.flatten(F.transform(state["pending"], lambda item: _next_items(item, state["root"])))
+        following = _record(root=state["root"], pending=deeper, found=F.concat(state["found"], found))
+        return F.when(F.size(state["pending"]) > 0, following).otherwise(state)
+
+    root = F.try_parse_json(schema_text)
+    whole = _item(F.lit("$"), value, root, F.lit(_WHOLE_SCHEMA).cast("bigint"))
+    start = _record(root=root, pending=_checkable(F.array(whole)), found=_no_findings())
+    levels = F.array_repeat(F.lit(0), _most_levels(value, schema_text))
+    return F.aggregate(levels, start, descend, lambda state: _settled(state["found"]))
+
 
-    levels = F.array_repeat(F.lit(0), F.zeroifnull(F.regexp_count(schema_text, F.lit(r"\{"))) + 1)
-    whole = _checkable(F.array(_item(F.lit("$"), value, F.try_parse_json(schema_text))))
-    start = _state(whole, F.array().cast("array<string>"))
-    return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["found"]))
+def _most_levels(value: Column, schema_text: Column) -> Column:
+    """A schema is no deeper than it has braces, but references can lead through it at each level of the value."""
+    braces = F.zeroifnull(F.regexp_count(schema_text, F.lit(r"\{")))
+    # The parser accepts no value that is nested deeper than this.
+    depth = F.least(F.zeroifnull(F.regexp_count(F.to_json(value), F.lit(r"[{\[]"))), F.lit(1000))
+    return F.when(schema_text.contains("$ref"), (2 * braces + 1) * (depth + 1)).otherwise(braces + 1)
 
 
-def _state(pending: Column, found: Column) -> Column:
-    return F.struct(pending.alias("pending"), found.alias("found"))
+def _record(**fields: Column) -> Column:
+    return F.struct(*named(fields))
 
 
-def _item(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+def _item(path: Column, value: Column, schema: Column, scope: Column) -> Column:
+    """``followed`` lists the references that led to the schema since the value was reached."""
+    return _record(path=path, value=value, schema=schema, scope=scope, followed=F.array().cast("array<string>"))
 
 
 def _checkable(items: Column) -> Column:
@@ -51,51 +79,138 @@ def _checkable(items: Column) -> Column:
 
 
 def _keyword(item: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(item["schema"], f"$.{name}", kind)
+    return F.try_variant_get(item["schema"], f"$['{name}']", kind)
 
 
 def _value_as(item: Column, kind: str) -> Column:
     return F.try_variant_get(item["value"], "$", kind)
 
 
-def _parts(item: Column) -> Column:
-    """The members or elements of a value that the schema has rules for."""
+def _next_items(item: Column, root: Column) -> Column:
+    """The members or elements of a value with their schemas, and the value itself with the further ones it needs."""
 
     def member(name: Column, value: Column, declared: Column) -> Column:
-        schema = F.coalesce(declared, _keyword(item, "additionalProperties", "variant"))
-        return _item(F.concat_ws(".", item["path"], name), value, schema)
+        has_patterns = _keyword(item, "patternProperties", "variant").isNotNull()
+        schema = F.coalesce(declared, F.when(~has_patterns, _keyword(item, "additionalProperties", "variant")))
+        return _item(F.concat_ws(".", item["path"], name), value, schema, item["scope"])
 
     def element(value: Column, index: Column) -> Column:
-        return _item(F.format_string("%s[%d]", item["path"], index), value, _keyword(item, "items", "variant"))
+        schema = F.coalesce(F.get(_keyword(item, "prefixItems", _ARRAY), index), _keyword(item, "items", "variant"))
+        return _item(F.concat(item["path"], F.lit("["), index.cast("string"), F.lit("]")), value, schema, item["scope"])
 
     properties = F.coalesce(_keyword(item, "properties", _OBJECT), F.create_map().cast(_OBJECT))
-    members = F.map_values(F.map_zip_with(_value_as(item, _OBJECT), properties, member))
-    return F.concat(_checkable(members), _checkable(F.transform(_value_as(item, "array<variant>"), element)))
+    followed = F.array_append(item["followed"], _keyword(item, "$ref", "string"))
+    groups = [
+        F.map_values(F.map_zip_with(_value_as(item, _OBJECT), properties, member)),
+        F.transform(_value_as(item, _ARRAY), element),
+        F.transform(_keyword(item, "allOf", _ARRAY), lambda schema: item.withField("schema", schema)),
+        F.array(item.withField("schema", _referenced(item, root)).withField("followed", followed)),
+        *(_alternatives(item, choice) for choice in _CHOICES),
+    ]
+    return F.concat(*map(_checkable, groups))
+
+
+def _referenced(item: Column, root: Column) -> Column:
+    """The part of ``root`` that an item's ``$ref`` points to; null if there is none, or it was followed before."""
+
+    def step(node: Column, escaped: Column) -> Column:
+        name = F.replace(F.replace(escaped, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        in_object = F.try_element_at(F.try_variant_get(node, "$", _OBJECT), name)
+        return F.coalesce(in_object, F.get(F.try_variant_get(node, "$", _ARRAY), name.try_cast("int")))
+
+    pointer = _keyword(item, "$ref", "string")
+    is_usable = pointer.rlike("^#(/|$)") & ~F.array_contains(item["followed"], pointer)
+    return F.when(is_usable, F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)"), 1), root, step))
+
+
+def _alternatives(item: Column, choice: str) -> Column:
+    """The item with each schema of a choice, each in a scope of its own; null if it has no such choice."""
+
+    def alternative(schema: Column, index: Column) -> Column:
+        scope = F.xxhash64(item["scope"], F.lit(choice), index, F.to_json(schema), F.to_json(item["value"]))
+        return item.withField("schema", schema).withField("scope", scope)
+
+    given = _keyword(item, choice, "variant")
+    schemas = F.coalesce(_keyword(item, choice, _ARRAY), F.array(given))
+    return F.when(given.isNotNull(), F.transform(schemas, alternative))
+
+
+def _no_findings() -> Column:
+    return F.array().cast("array<struct<scope: bigint, fault: string, scopes: array<bigint>, least: int, most: int>>")
+
+
+def _findings(item: Column, root: Column) -> Column:
+    """Each is a ``fault`` in its scope, unless from ``least`` to ``most`` of its inner ``scopes`` have none."""
+
+    def finding(fault: Column, scopes: Column, least: int, most: int) -> Column:
+        return _record(scope=item["scope"], fault=fault, scopes=scopes, least=F.lit(least), most=F.lit(most))
 
+    def of_choice(choice: str) -> Column:
+        unless = _alternatives(item, choice)["scope"], *_CHOICES[choice]
+        return F.when(_keyword(item, choice, "variant").isNotNull(), finding(_fault(item, choice), *unless))
 
-def _broken_rules(item: Column) -> Column:
-    text = F.to_json(item["value"])
+    certain = F.transform(_faults(item, root), lambda fault: finding(fault, F.array().cast("array<bigint>"), 1, 1))
+    return F.concat(certain, F.filter(F.array(*map(of_choice, _CHOICES)), lambda found: found.isNotNull()))
+
+
+def _settled(findings: Column) -> Column:
+    def settle(faults: Column, finding: Column) -> Column:
+        matched = F.size(F.array_except(finding["scopes"], faults["scope"]))
+        is_met = matched.between(finding["least"], finding["most"])
+        return F.when(is_met, faults).otherwise(F.concat(faults, F.array(finding)))
+
+    choices = F.reverse(F.filter(findings, lambda finding: F.size(finding["scopes"]) > 0))
+    faults = F.aggregate(choices, F.filter(findings, lambda finding: F.size(finding["scopes"]) == 0), settle)
+    return F.sort_array(F.array_distinct(F.filter(faults, lambda fault: fault["scope"] == _WHOLE_SCHEMA)["fault"]))
+
+
+def _fault(item: Column, keyword: str) -> Column:
+    return F.concat(item["path"], F.lit(f": {keyword}"))
+
+
+def _faults(item: Column, root: Column) -> Column:
+    """What is wrong with an item whatever its parts and alternatives turn out to be."""
+    broken = _broken_rules(item)
+    broken["$ref"] = _keyword(item, "$ref", "string").isNotNull() & _referenced(item, root).isNull()
+    own = F.array(*(F.when(holds, _fault(item, rule)) for rule, holds in broken.items()))
+    present = F.map_keys(_value_as(item, _OBJECT))
+    absent = F.coalesce(F.array_except(_keyword(item, "required", "array<string>"), present), F.array())
+    missing = F.transform(absent, lambda name: F.format_string("%s.%s: required", item["path"], name))
+    return F.concat(F.filter(own, lambda rule: rule.isNotNull()), missing)
+
+
+def _broken_rules(item: Column) -> dict[str, Column]:
+    """With each keyword on the left, a value is measured only if its schema has that keyword."""
+    text, elements = F.to_json(item["value"]), _value_as(item, _ARRAY)
     types = F.map_from_arrays(F.lit(list(_TYPES)), F.lit(list(_TYPES.values())))
     kind = F.coalesce(F.try_element_at(types, F.left(text, F.lit(1))), F.lit("number"))
-    number = F.when(kind == "number", _value_as(item, "double"))
+    number, exact = (F.when(kind == "number", _value_as(item, form)) for form in ("double", "decimal(38, 18)"))
     allowed = F.coalesce(_keyword(item, "type", "array<string>"), F.array(_keyword(item, "type", "string")))
-    is_whole = F.coalesce(number % 1 == 0, F.lit(False))
+    is_whole, factor = F.coalesce(number % 1 == 0, F.lit(False)), _keyword(item, "multipleOf", "decimal(38, 18)")
+    different = F.array_distinct(F.transform(elements, lambda element: F.to_json(element)))
     broken = {
         "not allowed": ~F.try_variant_get(item["schema"], "$", "boolean"),
         "type": ~(F.array_contains(allowed, kind) | (F.array_contains(allowed, "integer") & is_whole)),
-        "enum": ~F.exists(_keyword(item, "enum", "array<variant>"), lambda option: F.to_json(option) == text),
+        "enum": ~F.exists(_keyword(item, "enum", _ARRAY), lambda option: F.to_json(option) == text),
+        "const": F.to_json(_keyword(item, "const", "variant")) != text,
+        "exclusiveMinimum": _bound(item, "exclusiveMinimum") >= number,
+        "exclusiveMaximum": _bound(item, "exclusiveMaximum") <= number,
+        "multipleOf": F.when(factor > 0, F.try_mod(exact, factor) != 0),
+        "uniqueItems": F.when(_keyword(item, "uniqueItems", "boolean"), F.size(different) < F.size(elements)),
     }
     measures = {
         ("minimum", "maximum"): number,
         ("minLength", "maxLength"): F.when(kind == "string", F.char_length(_value_as(item, "string"))),
-        ("minItems", "maxItems"): F.array_size(_value_as(item, "array<variant>")),
+        ("minItems", "maxItems"): F.array_size(elements),
+        ("minProperties", "maxProperties"): F.array_size(F.map_keys(_value_as(item, _OBJECT))),
     }
     for (least, most), measure in measures.items():
-        # With the bound on the left, a value is measured only if its schema has that bound.
         broken |= {least: _keyword(item, least, "double") > measure, most: _keyword(item, most, "double") < measure}
+    return broken
 
-    own = F.array(*(F.when(holds, F.concat(item["path"], F.lit(f": {rule}"))) for rule, holds in broken.items()))
-    present = F.map_keys(_value_as(item, _OBJECT))
-    absent = F.coalesce(F.array_except(_keyword(item, "required", "array<string>"), present), F.array())
-    missing = F.transform(absent, lambda name: F.format_string("%s.%s: required", item["path"], name))
-    return F.concat(F.filter(own, lambda rule: rule.isNotNull()), missing)
+
+def _bound(item: Column, exclusive: str) -> Column:
+    """An exclusive bound. Older schemas write ``true`` instead, which makes the plain bound exclusive."""
+    given = F.to_json(_keyword(item, exclusive, "variant"))
+    plain = _keyword(item, exclusive.removeprefix("exclusive").lower(), "double")
+    return F.when(given == "true", plain).otherwise(given.try_cast("double"))
