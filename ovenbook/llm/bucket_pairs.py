@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ovenbook.llm.batches import flat_bytes
 from ovenbook.llm.odd_sketches import SKETCH_BITS, distances, estimated_similarity, least_estimate
-from ovenbook.llm.shingles import shingle_set
+from ovenbook.llm.shingles import shingle_sets
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.spreading import task_count
 
@@ -107,11 +107,7 @@ def bridges(tiles: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
     def connect(tile: Tile) -> np.ndarray:
         left, right, plausible = _plausible(tile, tile["n_shingles"], percent)
-        numbers, labels, links = {}, tile["component"].copy(), []
-        sets = [
-            {numbers.setdefault(shingle, len(numbers)) for shingle in shingle_set(text, shingle_words)}
-            for text in tile["text"]
-        ]
+        sets, labels, links = shingle_sets(tile["text"], shingle_words), tile["component"].copy(), []
         for one, partners in zip(left.tolist(), plausible):
             for other in right[partners & (labels[right] != labels[one])].tolist():
                 if labels[one] != labels[other] and are_similar(sets[one], sets[other], percent):
@@ -122,8 +118,8 @@ def bridges(tiles: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     return _in_tiles(tiles, connect, "node", "other").distinct()
 
 
-def are_similar(one: set, other: set, percent: int) -> bool:
-    common = len(one & other)
+def are_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(one, other, assume_unique=True))
     return 100 * common >= percent * (len(one) + len(other) - common)
 
 

@@ -11,13 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.functions.columns import total
+from ovenbook.functions.columns import total, unused_name
 from ovenbook.llm.batches import row_ranges
 from ovenbook.llm.bucket_pairs import are_similar, bridges, nearest_pairs, open_members, pooled, screened_tiles
-from ovenbook.llm.corpus import KEYS, document_keys, read_documents, unused_name, utf8, with_fields, with_results
+from ovenbook.llm.corpus import KEYS, document_keys, read_documents, utf8, with_fields, with_results
 from ovenbook.llm.odd_sketches import sketched
 from ovenbook.llm.private_shingles import private_counts
-from ovenbook.llm.shingles import shingle_set
+from ovenbook.llm.shingles import shingle_sets
 from ovenbook.operators.components import with_components
 from ovenbook.operators.joins import Lookup
 from ovenbook.sources.scratch import Workspace, materialize
@@ -115,13 +115,12 @@ class _Search:
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         shingle_words, percent = self._shingle_words, self._percent
 
-        def is_link(*texts: bytes) -> bool:
-            return are_similar(*(shingle_set(text, shingle_words) for text in texts), percent)
-
         def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in row_ranges(batch["text"], 2**20):
-                    similar = map(is_link, batch["text"][rows].to_pylist(), batch["other_text"][rows].to_pylist())
+                    both = batch["text"][rows].to_pylist() + batch["other_text"][rows].to_pylist()
+                    sets = shingle_sets(both, shingle_words)
+                    similar = [are_similar(*pair, percent) for pair in zip(sets, sets[len(sets) // 2 :])]
                     yield batch[rows].select(["node", "other"]).filter(pa.array(similar, pa.bool_()))
 
         texts = self._nodes.select("node", "text")

@@ -14,9 +14,10 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ovenbook.llm.batches import portions, starts_of_runs
+from ovenbook.llm.batches import portions
 from ovenbook.llm.corpus import utf8
 from ovenbook.llm.shingles import GOLDEN_GAMMA, scrambled, shingle_hashes
+from ovenbook.llm.words import sorted_set
 
 SAMPLES = 512
 SKETCH_BITS = 1024
@@ -60,8 +61,7 @@ def sketched(text: Column | str, shingle_words: int, threshold: float) -> Column
 
 
 def distinct_hashes(text: bytes, shingle_words: int) -> np.ndarray:
-    hashes = np.sort(shingle_hashes(text, shingle_words))
-    return hashes[starts_of_runs(hashes)]
+    return sorted_set(shingle_hashes(text, shingle_words))
 
 
 def distances(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:

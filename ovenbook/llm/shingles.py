@@ -3,12 +3,21 @@
 A text of fewer words has one shingle, all of them. A text without words has none.
 """
 
+import re
+from collections.abc import Iterable
+from itertools import chain
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
+from ovenbook.llm.words import Words, sorted_set
+
 # The constants of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# A long text is split a block at a time, since a list of its words takes ten times its size.
+_BLOCK_OF_WORDS = re.compile(rb".{1,262144}\S*", re.DOTALL)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -20,17 +29,17 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
     """A 64-bit hash of each shingle in text order, repeats included."""
-    words = text.lower().split()
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    size = max(1, min(size, len(words)))
-    count = len(words) - size + 1
+    words = chain.from_iterable(block[0].lower().split() for block in _BLOCK_OF_WORDS.finditer(text))
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+    size = max(1, min(size, len(word_hashes)))
+    count = len(word_hashes) - size + 1
     hashes = word_hashes[:count]
     for offset in range(1, size):
         hashes = hashes * GOLDEN_GAMMA + word_hashes[offset : offset + count]
     return scrambled(hashes)
 
 
-def shingle_set(text: bytes, size: int) -> set[tuple[bytes, ...]]:
-    """The shingles themselves, for comparisons that must not depend on a hash."""
-    words = text.lower().split()
-    return set(zip(*(words[offset:] for offset in range(min(size, len(words))))))
+def shingle_sets(texts: Iterable[bytes], size: int) -> list[np.ndarray]:
+    """The sets of some texts as sorted numbers, for comparisons among them that must not depend on a hash."""
+    words = Words(pa.array((text.lower() for text in texts), pa.large_binary()))
+    return [sorted_set(shingles) for shingles in words.runs(size)]

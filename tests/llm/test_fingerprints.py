@@ -3,14 +3,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ovenbook.llm.fingerprints import Fingerprinter, bin_minima, densified
-from ovenbook.llm.shingles import shingle_hashes, shingle_set
+from ovenbook.llm.shingles import shingle_hashes, shingle_sets
 from ovenbook.sources.literals import literal_rows
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, shingles_of
 
 
 @pytest.mark.parametrize("text", [*ODD_TEXTS[1:], "a b a b a b a b a b", prose(1, 40)])
 def test_both_forms_of_a_set_have_its_size(text):
-    assert len(set(shingle_hashes(text.encode(), 4))) == len(shingle_set(text.encode(), 4)) == len(shingles_of(text, 4))
+    (exact,) = shingle_sets([text.encode()], 4)
+    assert len(set(shingle_hashes(text.encode(), 4))) == len(exact) == len(shingles_of(text, 4))
 
 
 def test_densification_keeps_filled_bins_and_shares_them_out_evenly():
