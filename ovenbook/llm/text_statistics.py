@@ -1,17 +1,17 @@
 """Counts over a whole text, and the ratios of them that quality rules are stated in."""
 
 import string
-from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ovenbook.llm.batches import portions
+from ovenbook.llm.batches import portions, starts_of_runs
 from ovenbook.llm.corpus import utf8
+from ovenbook.llm.words import Words, sorted_set
 
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = string.ascii_uppercase.encode()
@@ -43,7 +43,8 @@ def text_counts(text: Column | str) -> Column:
     @F.arrow_udf(", ".join(f"{name} bigint" for name in TextCounts._fields))
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in portions(batches):
-            columns = zip(*map(_count, texts.to_pylist()))
+            words = Words(texts)
+            columns = zip(*map(_count, texts.to_pylist(), words.runs(1), words.runs(_WINDOW_WORDS)))
             yield pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in columns], TextCounts._fields)
 
     return counts(utf8(text))
@@ -69,19 +70,18 @@ def features(counts: Column) -> dict[str, Column]:
     }
 
 
-def _count(text: bytes) -> TextCounts:
+def _count(text: bytes, words: np.ndarray, windows: np.ndarray) -> TextCounts:
     def occurrences(characters: bytes) -> int:
         return len(text) - len(text.translate(None, characters))
 
-    words = text.split()
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
     return TextCounts(
         n_words=len(words),
         word_chars=len(text) - occurrences(_NO_WORD_CHARACTER),
         n_symbols=occurrences(_SYMBOLS),
         n_dup_lines=len(lines) - len(set(lines)),
-        n_repeat_words=_words_in_repeated_windows(words),
-        n_distinct_words=len(set(words)),
+        n_repeat_words=_words_in_repeated_windows(windows),
+        n_distinct_words=len(sorted_set(words)),
         n_lines=len(lines),
         n_capitals=occurrences(_CAPITALS),
         n_digits=occurrences(_DIGITS),
@@ -89,10 +89,10 @@ def _count(text: bytes) -> TextCounts:
     )
 
 
-def _words_in_repeated_windows(words: list[bytes]) -> int:
-    windows = list(zip(*(words[offset:] for offset in range(_WINDOW_WORDS))))
-    seen = Counter(windows)
-    if len(seen) == len(windows):
+def _words_in_repeated_windows(windows: np.ndarray) -> int:
+    ascending = np.sort(windows)
+    repeats = ascending[~starts_of_runs(ascending)]
+    if not len(repeats):
         return 0
-    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
-    return _WINDOW_WORDS + sum(min(_WINDOW_WORDS, later - earlier) for earlier, later in pairwise(starts))
+    starts = np.flatnonzero(repeats.take(repeats.searchsorted(windows), mode="clip") == windows)
+    return _WINDOW_WORDS + int(np.minimum(starts[1:] - starts[:-1], _WINDOW_WORDS).sum())
