@@ -18,7 +18,7 @@ def substitutes(ingredients: DataFrame, count: int = 5, threshold: Fraction = Fr
     """Each pizza's closest others that share at least ``threshold`` of the ingredients in either recipe."""
     pizzas, different = _different_recipes(ingredients)
     itself = different.select("name", "name", F.size("items"), F.lit(1.0))
-    related = similar_sets(different, threshold, count).union(itself)
+    related = similar_sets(different, threshold, count, connected=False).union(itself)
 
     # Lists are one longer than wanted, as each pizza then drops itself.
     first_names = top_per_group(pizzas, ["name"], [F.col("pizza_name")], count + 1)

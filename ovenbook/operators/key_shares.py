@@ -52,5 +52,9 @@ class KeyShares:
         piece_rows = max(1.0, self.total / (2 * tasks))
         return {number: math.ceil(rows / piece_rows) for number, rows in self.counts.items() if rows > piece_rows}
 
+    def is_overfull(self, tasks: int) -> Column:
+        """Whether a row is in a bucket that needs several ``pieces``."""
+        return self.bucket.isin(list(self.pieces(tasks)))
+
     def _common(self) -> dict[int, int]:
         return {number: rows for number, rows in self.counts.items() if rows * _COMMON_ONE_IN >= self.total}

@@ -3,7 +3,8 @@
 A short set emits each subset that is large enough to be its whole overlap with a partner. Sets of one size
 that share a subset are all at least that similar to it, so the first few by name can stand for the rest:
 whoever is left out has that many partners ahead of them. The work therefore grows with the number of sets,
-not with the number of similar pairs, even when a third of all sets are nearly the same.
+not with the number of similar pairs, even when a third of all sets are nearly the same. The subsets are shuffled
+once, as a few numbers each, and are never stored.
 
 A long set has too many subsets. Its *signatures* are the combinations of several of its rarest items, as many as it
 can afford. Similar sets always share one, and others almost never, even when all come from a small pantry.
@@ -14,40 +15,47 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbook.concurrency import together
 from ovenbook.functions.columns import computed_once, whole_quotient
 from ovenbook.operators.joins import Lookup
+from ovenbook.operators.key_shares import KeyShares
 from ovenbook.operators.links import both_ways
 from ovenbook.operators.ranks import top_per_group
-from ovenbook.operators.spreading import spread
+from ovenbook.operators.spreading import spread, tasks_for
 from ovenbook.sources.scratch import checkpoint
 
 _SHORT_SIZE = 13
 _MOST_SIGNATURES = 2048
 _LONGEST_SIGNATURE = 6
+_SUBSETS_PER_TASK = 2_000_000
+# Two independent hashes name a subset: among billions, 64 bits alone would let a false partner displace a true one.
+_SUBSET_HASHES = {"subset": F.xxhash64, "subset_check": F.hash}
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: Fraction, best: int, connected: bool = True) -> DataFrame:
     """``name, partner, shared_count, similarity`` of pairs with a similarity of at least ``threshold``.
 
     ``sets``, read several times, has a unique ``name`` and its non-empty, distinct ``items``. The result holds
-    at least each set's ``best`` partners, by similarity and then name, and connects all sets that any
-    similar pairs connect.
+    at least each set's ``best`` partners, by similarity and then name. If ``connected``, it also connects all sets
+    that any similar pairs connect.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the similarity threshold must be above 0 and at most 1, not {threshold}")
-    sized = sets.select("name", "items", F.size("items").alias("size"))
-    short, long, contents = together(
+    # Numbers in the order of the names stand for them until the pairs are confirmed.
+    numbered = sets.select("name", "items").orderBy("name").withColumn("number", F.monotonically_increasing_id())
+    contents = Lookup(numbered, "number")
+    sized = contents.rows.select(F.col("number").alias("name"), "items", F.size("items").alias("size"))
+    short, long = together(
         sets.sparkSession,
-        lambda: _short_candidates(sized.where(F.col("size") <= _SHORT_SIZE), threshold, best),
+        lambda: _short_candidates(sized.where(F.col("size") <= _SHORT_SIZE), threshold, best, connected),
         lambda: _long_candidates(sized, threshold),
-        lambda: Lookup(sets.select("name", "items"), "name"),
     )
-    candidates = checkpoint(short.union(long).distinct())
-    both_sides = contents.renamed(name="partner", items="theirs").join(contents.join(candidates))
+    candidates = checkpoint(short.union(long).distinct().toDF("number", "partner_number"))
+    partners = contents.renamed(number="partner_number", name="partner", items="theirs")
+    both_sides = partners.join(contents.join(candidates))
     shared, either = F.col("shared_count"), F.col("sizes") - F.col("shared_count")
     return (
         both_sides.select(
@@ -61,45 +69,73 @@ def similar_sets(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
     )
 
 
-def _short_candidates(sets: DataFrame, threshold: Fraction, best: int) -> DataFrame:
-    size, overlap = F.col("size"), F.col("subset_size")
-
-    def suffices(one_size: Column, other_size: Column) -> Column:
-        return _reaches(overlap, one_size + other_size - overlap, threshold)
-
-    # Most subsets have one holder, or only holders too large to be made similar by them.
-    subsets, smallest = _subsets(spread(sets, "name"), threshold), F.col("smallest")
-    tally = subsets.groupBy("subset", overlap).agg(F.count("*").alias("holders"), F.min(size).alias("smallest"))
-    useful = tally.where((F.col("holders") > 1) & suffices(smallest, smallest)).select("subset", smallest)
-    holders = checkpoint(Lookup(useful, "subset").join(subsets, "inner").where(suffices(size, smallest)))
-
+def _short_candidates(sets: DataFrame, threshold: Fraction, best: int, connected: bool) -> DataFrame:
+    sizes = dict(sets.groupBy("size").count().collect())
+    masks = _subset_masks(threshold, min(sizes, default=1))
+    subset_count = sum(count * len(masks[size]) for size, count in sizes.items())
+    tasks = tasks_for(sets.sparkSession, subset_count, _SUBSETS_PER_TASK)
     # One more than wanted, as a set may be among the first itself.
-    first = top_per_group(holders, ["subset", "size"], [F.col("name")], best + 1)
-    leaders = first.select("subset", F.col("name").alias("partner"), F.col("size").alias("partner_size"))
-    return (
-        Lookup(leaders, "subset")
-        .join(holders, "inner")
-        .where(F.col("name") != F.col("partner"))
-        .where(suffices(size, F.col("partner_size")))
-        .select("name", "partner")
+    holders = _with_leaders(_subsets(sets.repartition(tasks, "name"), masks), best + 1, tasks)
+
+    overlap = F.col("subset_size")
+    either = F.col("size") + F.col("partner_size") - overlap
+    pairs = (
+        holders.select("name", "size", overlap, F.inline("leaders"))
+        .where((F.col("name") != F.col("partner")) & _reaches(overlap, either, threshold))
+        .select("name", "partner", (overlap / either).alias("similarity"))
     )
+    if not connected:
+        # A subset never overstates a similarity, and each of the best partners is met at its whole overlap.
+        met = pairs.repartition(tasks, "name").groupBy("name", "partner").agg(F.max("similarity").alias("similarity"))
+        pairs = top_per_group(met, ["name"], [F.desc("similarity"), F.asc("partner")], best)
+    return pairs.select("name", "partner")
+
+
+def _with_leaders(subsets: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Tell each holder of a subset its ``leaders``: the first ``count`` holders of each size."""
+    leader = F.struct(F.col("name").alias("partner"), F.col("size").alias("partner_size"))
+    shares = KeyShares.of(subsets, ["subset"])
+    is_crowded = shares.is_overfull(tasks)
+    place = F.row_number().over(Window.partitionBy(*_SUBSET_HASHES, "size").orderBy("name"))
+    leaders = F.collect_list(F.when(F.col("place") <= count, leader)).over(Window.partitionBy(*_SUBSET_HASHES))
+    placed = subsets.where(~is_crowded).repartition(tasks, "subset").withColumn("place", place)
+    holders = placed.withColumn("leaders", leaders).drop("place")
+    if not shares.pieces(tasks):
+        return holders
+
+    # Holders that would overload a task stay where they are, and their leaders come to them.
+    crowded = subsets.where(is_crowded)
+    first = top_per_group(crowded, [*_SUBSET_HASHES, "size"], [F.col("name")], count)
+    gathered = first.groupBy(*_SUBSET_HASHES).agg(F.collect_list(leader).alias("leaders"))
+    return holders.unionByName(Lookup(gathered, *_SUBSET_HASHES).join(crowded))
+
+
+def _subset_masks(threshold: Fraction, smallest: int) -> list[list[int]]:
+    """For each size of set, the subsets that could make it similar to one of at least ``smallest`` items."""
+
+    def suffices(overlap: int, size: int) -> bool:
+        return overlap >= threshold * (size + max(smallest - overlap, 0))
+
+    return [
+        [bits for bits in range(1, 2**size) if suffices(bits.bit_count(), size)] for size in range(_SHORT_SIZE + 1)
+    ]
 
 
-def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """A hash of each large enough subset, whose items are chosen by the bits of a mask."""
+def _subsets(sets: DataFrame, masks: list[list[int]]) -> DataFrame:
+    """The hashes of each subset whose items are chosen by the bits of one of the masks for its set's size."""
     mask, size = F.col("mask"), F.col("size")
-    large_enough = [
-        [bits for bits in range(1, 2**items) if bits.bit_count() >= items * threshold]
-        for items in range(_SHORT_SIZE + 1)
-    ]
-    masks = F.get(F.from_json(F.lit(json.dumps(large_enough)), "array<array<int>>"), size)
-    chosen = [F.when(F.getbit(mask, F.lit(bit)) == 1, F.get("hashes", bit)).otherwise(0) for bit in range(_SHORT_SIZE)]
-    return (
-        sets.select("name", size, F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
-        .withColumn("mask", F.explode(masks))
-        .withColumn("subset", computed_once(reduce(lambda left, right: left.bitwiseXOR(right), chosen)))
-        .select("name", size, "subset", F.bit_count(mask).alias("subset_size"))
-    )
+
+    def combined(hashes: str) -> Column:
+        bits = range(_SHORT_SIZE)
+        chosen = [F.when(F.getbit(mask, F.lit(bit)) == 1, F.get(hashes, bit)).otherwise(0) for bit in bits]
+        return computed_once(reduce(lambda left, right: left.bitwiseXOR(right), chosen))
+
+    of_items = [F.transform("items", lambda item: hashed(item)).alias(key) for key, hashed in _SUBSET_HASHES.items()]
+    own_masks = F.get(F.from_json(F.lit(json.dumps(masks)), "array<array<int>>"), size)
+    rows = sets.select("name", size, *of_items).withColumn("mask", F.explode(own_masks))
+    for key in _SUBSET_HASHES:
+        rows = rows.withColumn(key, combined(key))
+    return rows.select("name", size, *_SUBSET_HASHES, F.bit_count(mask).alias("subset_size"))
 
 
 def _long_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -1,5 +1,7 @@
 """Giving every core work before a step that costs much per row."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """``task_count``, or more if a task would otherwise get over ``rows_per_task`` of the ``rows``."""
+    return max(task_count(spark), math.ceil(rows / rows_per_task))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all tasks by keys that are not hot.
 
