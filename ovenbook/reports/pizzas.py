@@ -85,7 +85,8 @@ def launch_cohorts(sales: DataFrame, categories: DataFrame) -> DataFrame:
         by_month(sold(sales, "pizza_name"))
         .groupBy("pizza_name", "month")
         .agg(F.sum("quantity").alias("units"), F.sum(line_total()).alias("revenue"))
-        .join(categories.select("pizza_name").distinct(), "pizza_name", "semi")
+        # Spark may move a semi join ahead of the sums, and then send all lines of a best seller to one task.
+        .join(categories.select("pizza_name").distinct(), "pizza_name")
     )
     active = checkpoint(
         monthly.withColumn("launch", F.min("month").over(Window.partitionBy("pizza_name")))
