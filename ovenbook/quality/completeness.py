@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbook.functions.columns import total, whole_quotient
+from ovenbook.functions.columns import named, total, whole_quotient
 from ovenbook.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, clock_micros, day_at, real_day
 from ovenbook.functions.money import line_total
 from ovenbook.operators.joins import Lookup
 from ovenbook.operators.lines import clocked
 from ovenbook.operators.ranks import nearest_rank, values_at_ranks
 from ovenbook.operators.sequences import in_sequence
+from ovenbook.operators.small_groups import aggregate_small_groups
 from ovenbook.operators.spreading import widened
 from ovenbook.schemas import SALES_COLUMNS
 from ovenbook.sources.csv_files import sales_by_position
@@ -22,15 +23,16 @@ _MICROS = 1_000_000
 def export_reconciliation(export: DataFrame, staged: DataFrame) -> DataFrame:
     """Per day: the lines that an export and the staged sales share, one to one, and those left on each side.
 
-    Lines without a real date share a null day. ``export`` is read twice.
+    Lines without a real date share a null day. Both sides are read several times.
     """
     in_export = export.select("order_date").distinct().withColumn("is_exported", F.lit(True))
-    can_match = F.col("is_exported") | F.col("order_date").isNull()
+    can_match = F.col("is_exported").isNotNull() | F.col("order_date").isNull()
+    staged = Lookup(in_export, "order_date").join(staged).withColumn("side", F.lit("staged"))
+    both = staged.where(can_match).select(*SALES_COLUMNS, "side").union(export.select(*SALES_COLUMNS, F.lit("export")))
+    tallies = [*_line_tally("staged"), *_line_tally("export")]
     # A staged line of a day that the export lacks has no match, so it is counted without being shuffled.
-    staged_side = Lookup(in_export, "order_date").join(staged).select(*_line_tally("staged", can_match))
-    both = staged_side.unionByName(export.select(*_line_tally("export", F.lit(True))), allowMissingColumns=True)
-    figures = ("staged_lines", "export_lines", "staged_revenue", "export_revenue")
-    copies = both.groupBy(*SALES_COLUMNS).agg(*(total(name).alias(name) for name in figures))
+    other_days = staged.where(~can_match).groupBy("order_date").agg(*tallies)
+    copies = aggregate_small_groups(both, SALES_COLUMNS, *tallies).select(*other_days.columns).union(other_days)
     matched = F.least("staged_lines", "export_lines")
     return copies.groupBy(real_day(F.col("order_date")).alias("order_day")).agg(
         F.sum(matched).alias("matched_lines"),
@@ -41,10 +43,10 @@ def export_reconciliation(export: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def _line_tally(side: str, can_match: Column) -> list[Column]:
-    details = [F.when(can_match, F.col(name)).alias(name) for name in SALES_COLUMNS if name != "order_date"]
-    revenue = F.when(F.col("quantity") > 0, line_total())
-    return [F.col("order_date"), *details, F.lit(1).alias(f"{side}_lines"), revenue.alias(f"{side}_revenue")]
+def _line_tally(side: str) -> list[Column]:
+    is_own = F.col("side") == side
+    revenue = F.when(is_own & (F.col("quantity") > 0), line_total())
+    return named({f"{side}_lines": F.count_if(is_own), f"{side}_revenue": total(revenue)})
 
 
 def order_id_gaps(staged: DataFrame, uploads: DataFrame) -> DataFrame:
