@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from ovenbook.sources.availability import SourceUnavailable
 from ovenbook.sources.files import Folder, OwnFolder
+from ovenbook.sources.folder_writers import file_per_folder
 from ovenbook.sources.parquet import Written, read_or_empty, replace_dataset
 from ovenbook.sources.scratch import materialize
 
@@ -165,7 +166,8 @@ class PartitionedDataset:
         seen = Observation()
         filled = F.sort_array(F.collect_set(self.column)).alias("filled")
         writer = rows.observe(seen, filled, F.count("*").alias("count")).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy=self.column)
+        with file_per_folder(rows.sparkSession):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy=self.column)
         return seen.get
 
     def _conform(self, rows: DataFrame) -> DataFrame:
