@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from ovenbook.plans.corrections import run_nightly_corrections_job
 from ovenbook.plans.months import run_date_range_rerun
 from ovenbook.sources.folder_writers import WRITERS_SETTING, file_per_folder
 from tests.costs import costs_of
@@ -48,3 +49,7 @@ def test_a_session_keeps_its_own_number_of_open_files(spark):
         with file_per_folder(spark):
             assert spark.conf.get(WRITERS_SETTING) == "0"
         assert spark.conf.get(WRITERS_SETTING, None) == "0"
+
+
+def test_a_correction_sorts_no_lines_for_its_folders(sorts_for_folders):
+    assert not sorts_for_folders(run_nightly_corrections_job)
