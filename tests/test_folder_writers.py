@@ -7,6 +7,7 @@ import pytest
 
 from ovenbook.plans.corrections import run_nightly_corrections_job
 from ovenbook.plans.months import run_date_range_rerun
+from ovenbook.plans.order_book import run_sales_order_upsert
 from ovenbook.sources.folder_writers import WRITERS_SETTING, file_per_folder
 from tests.costs import costs_of
 from tests.tables import line, settings, write_tables
@@ -53,3 +54,7 @@ def test_a_session_keeps_its_own_number_of_open_files(spark):
 
 def test_a_correction_sorts_no_lines_for_its_folders(sorts_for_folders):
     assert not sorts_for_folders(run_nightly_corrections_job)
+
+
+def test_a_merge_sorts_no_lines_for_its_folders(sorts_for_folders):
+    assert not sorts_for_folders(run_sales_order_upsert)
