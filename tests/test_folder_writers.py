@@ -6,11 +6,12 @@ from datetime import datetime
 import pytest
 
 from ovenbook.plans.corrections import run_nightly_corrections_job
-from ovenbook.plans.months import run_date_range_rerun
+from ovenbook.plans.months import MonthlySales, run_date_range_rerun
 from ovenbook.plans.order_book import run_sales_order_upsert
 from ovenbook.sources.folder_writers import WRITERS_SETTING, file_per_folder
-from tests.costs import costs_of
-from tests.tables import line, settings, write_tables
+from tests.compare import assert_same_rows
+from tests.costs import costs_of, many_lines
+from tests.tables import frame, line, settings, write_tables
 
 
 @pytest.fixture
@@ -58,3 +59,15 @@ def test_a_correction_sorts_no_lines_for_its_folders(sorts_for_folders):
 
 def test_a_merge_sorts_no_lines_for_its_folders(sorts_for_folders):
     assert not sorts_for_folders(run_sales_order_upsert)
+
+
+def test_laying_out_months_takes_no_sort_memory_and_no_shuffle(spark, tmp_path):
+    costs = costs_of(spark, lambda: MonthlySales(spark, str(tmp_path)).replace_all(many_lines(spark, 1000)))
+    assert max(costs.memory) == sum(costs.rows_sent) == 0
+
+
+def test_a_task_with_more_months_than_open_files_loses_no_line(spark, tmp_path):
+    lines = [line(order, day=f"{1970 + order % 40}-03-01") for order in range(120)]
+    stored = MonthlySales(spark, str(tmp_path))
+    assert stored.replace_all(frame(spark, "pizza_sales", lines).coalesce(1)) == len(lines)
+    assert_same_rows(stored.read(), [(*row, row[1][:7]) for row in lines])
