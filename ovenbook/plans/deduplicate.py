@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbook.functions.columns import total
+from ovenbook.operators.small_groups import aggregate_small_groups
 from ovenbook.schemas import SALES_COLUMNS
 from ovenbook.sources.parquet import replace_dataset
 from ovenbook.sources.scratch import scratch_path
@@ -20,7 +21,7 @@ def deduplicate(sales: DataFrame) -> DataFrame:
     Equal lines without an order id may be different sales, so each of them stays.
     """
     anonymous = F.col("order_id").isNull()
-    merged = sales.where(~anonymous).groupBy(*SALES_COLUMNS).agg(F.count("*").alias("copies"))
+    merged = aggregate_small_groups(sales.where(~anonymous), SALES_COLUMNS, F.count("*").alias("copies"))
     return merged.union(sales.where(anonymous).select(*SALES_COLUMNS, F.lit(1)))
 
 

@@ -3,8 +3,9 @@
 import pytest
 
 from ovenbook.quality.completeness import export_reconciliation
+from ovenbook.reports.restatement import revenue_restatement
 from tests.costs import costs_of, many_lines
-from tests.tables import settings
+from tests.tables import frame, settings
 
 
 @pytest.fixture
@@ -20,3 +21,8 @@ def memory_growth(spark):
 
 def test_reconciling_more_lines_takes_no_larger_tasks(spark, memory_growth):
     assert memory_growth(lambda staged: export_reconciliation(many_lines(spark, 3), staged)) < 1.3
+
+
+def test_restating_more_lines_takes_no_larger_tasks(spark, memory_growth):
+    menu = frame(spark, "pizza_categories", []), frame(spark, "pizza_ingredients", [])
+    assert memory_growth(lambda sales: revenue_restatement(sales, *menu)) < 1.3
