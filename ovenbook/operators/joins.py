@@ -7,10 +7,13 @@ way that is safe:
 1. If it is small, it is broadcast.
 2. If a few keys hold most of the rows, only their part of it is broadcast, and only the other rows are shuffled.
 3. In a shuffle, the rows of keys that would overload a task are dealt to several.
+
+Where few rows have a match at all, ``join_few`` first sieves the others out, so that they are not shuffled.
 """
 
 import copy
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ from pyspark.sql.types import (
 
 from ovenbook.functions.columns import named, quoted, unused_name
 from ovenbook.operators.key_shares import KeyShares
+from ovenbook.operators.key_sieve import KeySieve
 from ovenbook.operators.spreading import task_count
 from ovenbook.operators.totals import sums_by
 from ovenbook.sources.literals import literal_rows
@@ -44,7 +48,9 @@ class Lookup:
         self.keys = list(keys)
         numbers = [key for key in keys if isinstance(rows.schema[key].dataType, IntegralType)]
         ranges = {key: F.array(F.min(key), F.max(key)) for key in numbers}
-        self.rows, measured = checkpoint_measuring(rows, _bytes=F.sum(_row_bytes(rows.schema)), **ranges)
+        sizes = {"_bytes": F.sum(_row_bytes(rows.schema)), "_rows": F.count("*")}
+        self.rows, measured = checkpoint_measuring(rows, **sizes, **ranges)
+        self._row_count = measured["_rows"]
         self._key_ranges = {key: measured[key] for key in numbers}
         self.is_empty = measured["_bytes"] is None
         self.is_small = self.is_empty or measured["_bytes"] <= _broadcast_limit(rows.sparkSession)
@@ -80,6 +86,17 @@ class Lookup:
                 return common.join(facts.where(is_common), how).union(others)
         return self._join_salted(facts, shares, how)
 
+    def join_few(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """``join`` for ``facts`` of which few have a match. The others are read again instead of being shuffled."""
+        hash_alike = facts.select(*self.keys).dtypes == self.rows.select(*self.keys).dtypes
+        if self.is_small or not hash_alike or _broadcast_limit(facts.sparkSession) <= 0:
+            return self.join(facts, how)
+        possible, others = self._sieve.split(facts, self.keys)
+        joined = self.join(possible, how)
+        if how in ("inner", "semi"):
+            return joined
+        return joined.unionByName(others, allowMissingColumns=True)
+
     def totals(
         self,
         facts: DataFrame,
@@ -101,6 +118,10 @@ class Lookup:
             joined = sums_by(facts, *self.keys, *own).join(self.rows.hint("merge"), self.keys, how)
         return sums_by(joined.select(*by, *((F.col(name) * times).alias(name) for name in sums)), *by)
 
+    @cached_property
+    def _sieve(self) -> KeySieve:
+        return KeySieve.of(self.rows, self.keys, self._row_count, _broadcast_limit(self.rows.sparkSession))
+
     def _join_salted(self, facts: DataFrame, shares: KeyShares, how: str) -> DataFrame:
         """Deal each hot key's facts to several tasks, and give each of these the key's lookup rows."""
         spark = facts.sparkSession

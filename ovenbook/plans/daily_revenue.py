@@ -71,7 +71,7 @@ class DailyRevenue:
         changed = Lookup(versions.where(~old.eqNullSafe(new)), "order_id")
         sign = F.when(version == new, 1).when(version == old, -1)
         uploaded = changed.join(uploads, "inner").withColumn("sign", sign).dropna(subset="sign")
-        staged = changed.join(self._staged, "inner").where(old.isNull()).withColumn("sign", F.lit(-1))
+        staged = changed.join_few(self._staged, "inner").where(old.isNull()).withColumn("sign", F.lit(-1))
         return uploaded.unionByName(staged, allowMissingColumns=True)
 
 

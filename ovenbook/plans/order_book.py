@@ -57,7 +57,7 @@ class OrderBook:
         months = sorted(set(months))
 
         stored, current = self._lines.read(months), _of_version(offered, changes)
-        rows = changes.join(stored, "anti").unionByName(current)
+        rows = changes.join_few(stored, "anti").unionByName(current)
         if completed:
             log.warning("%d uploads came again with other lines than are stored; both are kept", completed)
             rows = rows.unionByName(_of_version(stored, changes).exceptAll(current))
@@ -77,7 +77,7 @@ class OrderBook:
         exported lines beside it.
         """
         latest = Lookup(_order_versions(offered).drop("is_mixed"), "order_id")
-        stored = latest.join(self._lines.read(), "semi")
+        stored = latest.join_few(self._lines.read(), "semi")
         held = _order_versions(stored).toDF("order_id", "held", "held_months", "is_mixed")
         is_stale = F.col("held.upload_id").isNotNull() & (F.col("version") < F.col("held"))
         orders = latest.rows.join(held, "order_id", "left").where(~is_stale).select(

@@ -25,7 +25,7 @@ def order_change_log(staged: DataFrame, uploads: DataFrame) -> DataFrame:
     identified = uploads.dropna(subset="order_id")
     uploaded_orders = Lookup(identified.select("order_id").distinct(), "order_id")
     # Staged lines have null version columns, which sort first.
-    history = identified.unionByName(uploaded_orders.join(staged, "semi"), allowMissingColumns=True)
+    history = identified.unionByName(uploaded_orders.join_few(staged, "semi"), allowMissingColumns=True)
     is_upload = F.col("upload_id").isNotNull()
     versions = in_sequence(
         history.groupBy("order_id", *VERSION).agg(content),
