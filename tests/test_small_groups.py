@@ -1,11 +1,15 @@
 """Jobs that group whole order lines need no more memory in a task when they read more."""
 
+import math
+
 import pytest
 
+from ovenbook.plans.deduplicate import deduplicate
 from ovenbook.quality.completeness import export_reconciliation
 from ovenbook.reports.restatement import revenue_restatement
+from tests.compare import assert_same_rows
 from tests.costs import costs_of, many_lines
-from tests.tables import frame, settings
+from tests.tables import frame, line, settings
 
 
 @pytest.fixture
@@ -26,3 +30,22 @@ def test_reconciling_more_lines_takes_no_larger_tasks(spark, memory_growth):
 def test_restating_more_lines_takes_no_larger_tasks(spark, memory_growth):
     menu = frame(spark, "pizza_categories", []), frame(spark, "pizza_ingredients", [])
     assert memory_growth(lambda sales: revenue_restatement(sales, *menu)) < 1.3
+
+
+def test_deduplicating_more_lines_takes_no_larger_tasks(memory_growth):
+    assert memory_growth(lambda sales: deduplicate(sales).where("copies > 1")) < 1.3
+
+
+def test_tasks_follow_the_number_of_lines_and_a_stuck_till_overloads_none(spark, monkeypatch):
+    monkeypatch.setattr("ovenbook.operators.small_groups._ROWS_PER_TASK", 1000)
+    sales = many_lines(spark, 20_000).union(many_lines(spark, 1).crossJoin(spark.range(10_000)).drop("id"))
+    sizes = deduplicate(sales).groupBy("copies").count()
+    costs = costs_of(spark, lambda: assert_same_rows(sizes, [(1, 19_999), (10_001, 1)]))
+    assert max(costs.rows_received) <= 1000
+
+
+def test_equal_prices_with_different_bits_are_still_copies(spark):
+    lines = [line(1, price=0.0), line(2, price=math.nan)] * 50 + [line(1, price=-0.0), line(2, price=-math.nan)]
+    lines += [line(3, price=0.0), line(3, price=-0.0), line(4, price=None), line(4, price=None)]
+    copies = deduplicate(frame(spark, "pizza_sales", lines)).select("order_id", "copies")
+    assert_same_rows(copies, [(1, 51), (2, 51), (3, 2), (4, 2)])
