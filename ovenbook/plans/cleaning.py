@@ -53,7 +53,7 @@ def clean_sales(sales: DataFrame, categories: DataFrame, ingredients: DataFrame,
 
 def _repaired(lines: DataFrame, categories: DataFrame, ingredients: DataFrame) -> DataFrame:
     suggestions = name_repairs(lines, categories, ingredients).select("pizza_name", "suggested_name").dropna()
-    renamed = Lookup(suggestions, "pizza_name").join(lines).withColumns(
+    renamed = Lookup(suggestions, "pizza_name").join_few(lines).withColumns(
         {"clean_name": F.coalesce("suggested_name", "pizza_name"), "cents": cents(F.col("price"))}
     )
     charge = ("order_date", "quantity", "cents")
@@ -61,7 +61,7 @@ def _repaired(lines: DataFrame, categories: DataFrame, ingredients: DataFrame) -
     totals = with_price_basis(counts).where("price_basis = 'line'")
     divisors = totals.select(F.col("pizza_name").alias("clean_name"), *charge, F.col("quantity").alias("divisor"))
     unit_price = (F.col("cents") / 100 / F.coalesce("divisor", F.lit(1))).alias("unit_price")
-    return Lookup(divisors, "clean_name", *charge).join(renamed).select(
+    return Lookup(divisors, "clean_name", *charge).join_few(renamed).select(
         *SALES_COLUMNS, "outcome", "clean_name", unit_price
     )
 

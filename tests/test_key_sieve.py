@@ -3,9 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ovenbook.operators.joins import BROADCAST_SETTING, Lookup
+from ovenbook.plans.cleaning import clean_sales
 from ovenbook.plans.daily_revenue import DailyRevenue
+from ovenbook.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.costs import costs_of, many_lines
 from tests.tables import frame, line, settings
@@ -33,3 +36,16 @@ def test_a_large_refresh_shuffles_only_the_staged_lines_of_its_orders(spark, tmp
         costs = costs_of(spark, lambda: revenue.refresh(frame(spark, "sales_uploads", uploads)))
     assert_same_rows(revenue.read().groupBy().sum("line_count", "units"), [(count, count + len(uploads))])
     assert sum(costs.rows_sent) < count / 5
+
+
+def test_many_price_repairs_do_not_shuffle_the_other_lines_again(spark, tmp_path):
+    count, order = 300_000, F.col("order_id")
+    quantity = F.when(order < 1000, order + 1).otherwise(1).cast("int")
+    day = F.date_add(F.lit("2010-01-01"), (order % 2000).cast("int")).cast("string")
+    sales = many_lines(spark, count).withColumns({"order_date": day, "quantity": quantity, "price": quantity * 10.0})
+    sales = materialize(sales)
+    menu = frame(spark, "pizza_categories", [("funghi", "classic")]), frame(spark, "pizza_ingredients", [])
+    with settings(spark, {BROADCAST_SETTING: "20000"}):
+        costs = costs_of(spark, lambda: clean_sales(sales, *menu, str(tmp_path)))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "clean")).groupBy("unit_price").count(), [(10.0, count)])
+    assert sum(costs.rows_sent) < 1.5 * count
