@@ -6,7 +6,7 @@ way that is safe:
 
 1. If it is small, it is broadcast.
 2. If a few keys hold most of the rows, only their part of it is broadcast, and only the other rows are shuffled.
-3. In a shuffle, the rows of keys that would overload a task are dealt to several.
+3. A shuffle takes as many tasks as its rows call for. The rows of keys that would overload one are dealt to several.
 
 Where few rows have a match at all, ``join_few`` first sieves the others out, so that they are not shuffled.
 """
@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from ovenbook.functions.columns import named, quoted, unused_name
 from ovenbook.operators.key_shares import KeyShares
 from ovenbook.operators.key_sieve import KeySieve
-from ovenbook.operators.spreading import task_count
+from ovenbook.operators.spreading import tasks_for
 from ovenbook.operators.totals import sums_by
 from ovenbook.sources.literals import literal_rows
 from ovenbook.sources.scratch import checkpoint_measuring
@@ -39,6 +39,7 @@ from ovenbook.sources.scratch import checkpoint_measuring
 BROADCAST_SETTING = "spark.ovenbook.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 16
+_ROWS_PER_TASK = 500_000
 
 
 class Lookup:
@@ -88,8 +89,7 @@ class Lookup:
 
     def join_few(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """``join`` for ``facts`` of which few have a match. The others are read again instead of being shuffled."""
-        hash_alike = facts.select(*self.keys).dtypes == self.rows.select(*self.keys).dtypes
-        if self.is_small or not hash_alike or _broadcast_limit(facts.sparkSession) <= 0:
+        if self.is_small or not self._hashes_like(facts) or _broadcast_limit(facts.sparkSession) <= 0:
             return self.join(facts, how)
         possible, others = self._sieve.split(facts, self.keys)
         joined = self.join(possible, how)
@@ -122,11 +122,22 @@ class Lookup:
     def _sieve(self) -> KeySieve:
         return KeySieve.of(self.rows, self.keys, self._row_count, _broadcast_limit(self.rows.sparkSession))
 
+    def _hashes_like(self, facts: DataFrame) -> bool:
+        return facts.select(*self.keys).dtypes == self.rows.select(*self.keys).dtypes
+
+    def _has_float_key(self) -> bool:
+        return any("float" in kind or "double" in kind for _, kind in self.rows.select(*self.keys).dtypes)
+
     def _join_salted(self, facts: DataFrame, shares: KeyShares, how: str) -> DataFrame:
-        """Deal each hot key's facts to several tasks, and give each of these the key's lookup rows."""
+        """Deal each hot key's facts to several tasks, and give each of these the key's lookup rows.
+
+        The rows decide the number of tasks. Adaptive execution goes by compressed bytes, and would have a single
+        task sort millions of narrow rows.
+        """
         spark = facts.sparkSession
+        tasks = tasks_for(spark, shares.total + self._row_count, _ROWS_PER_TASK)
         bucket, count, salt = (unused_name(facts, purpose, self.rows) for purpose in ("bucket", "pieces", "salt"))
-        hot = F.broadcast(literal_rows(spark, shares.pieces(task_count(spark)).items(), "bucket bigint, pieces int"))
+        hot = F.broadcast(literal_rows(spark, shares.pieces(tasks).items(), "bucket bigint, pieces int"))
         pieces = F.coalesce(F.col(count), F.lit(1))
 
         def salted(rows: DataFrame, piece: Column) -> DataFrame:
@@ -134,7 +145,10 @@ class Lookup:
             return marked.withColumn(salt, piece).drop(bucket, count)
 
         dealt = salted(facts, F.pmod(_scatter(facts.drop(*self.keys).schema), pieces))
-        copied = salted(self.rows, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        copied = salted(self.rows, F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)))
+        # A join converts floats and keys of differing types before it hashes them, and would shuffle them again.
+        if self._hashes_like(facts) and not self._has_float_key():
+            dealt, copied = (side.repartition(tasks, *map(quoted, self.keys), salt) for side in (dealt, copied))
         return dealt.join(copied.hint("merge"), [*self.keys, salt], how).drop(salt)
 
 
