@@ -99,7 +99,9 @@ class OrderBook:
 
 
 def _of_version(lines: DataFrame, orders: Lookup) -> DataFrame:
-    return orders.join(lines, "inner").where(F.struct(*VERSION) == F.col("version")).select(*lines.columns)
+    # Spark would make an equality a further join key, and shuffle by it without the task sizes that the lookup chose.
+    is_that_version = F.struct(*VERSION).between(F.col("version"), F.col("version"))
+    return orders.join(lines, "inner").where(is_that_version).select(*lines.columns)
 
 
 def _order_versions(lines: DataFrame) -> DataFrame:

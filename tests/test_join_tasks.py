@@ -1,10 +1,14 @@
 """Joins to a table that is too large to broadcast take more tasks for more rows, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ovenbook.operators.enrich import enrich, full_menu
 from ovenbook.operators.joins import Lookup
+from ovenbook.plans.order_book import OrderBook
+from ovenbook.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.costs import costs_of, many_lines
 from tests.tables import frame, settings
@@ -37,3 +41,13 @@ def test_keys_of_any_type_are_shuffled_once(spark, own_type, listed_type):
     joined = Lookup(table, "key").join(facts, "inner")
     costs = costs_of(spark, lambda: assert_same_rows(joined, facts))
     assert sum(costs.rows_sent) == 10_000
+
+
+def test_a_merge_joins_its_uploads_in_as_many_tasks_as_they_call_for(spark, tmp_path):
+    count, book = 10_000, OrderBook(spark, str(tmp_path))
+    book.start_from(many_lines(spark, count))
+    version = {"upload_id": F.col("order_id") + 1, "received_at": F.lit("2015-02-01").cast("timestamp_ntz")}
+    uploads = materialize(many_lines(spark, count).withColumns({**version, "quantity": F.lit(2)}))
+    plans = "\n".join(costs_of(spark, lambda: book.merge(uploads)).plans)
+    assert set(re.findall(r"hashpartitioning\(.*_salt.*, (\d+)\), [A-Z]", plans)) == {str(2 * count // ROWS_PER_TASK)}
+    assert_same_rows(book.read().groupBy("quantity").count(), [(2, count)])
