@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Costs:
-    """The physical ``plans`` that ran, and one figure per task in the other lists."""
+    """The physical ``plans`` that ran, and one figure per task in the other lists.
+
+    ``memory`` is what the operators report; ``reserved`` also has what a file writer takes for a sort of its own.
+    """
 
     plans: list[str]
     memory: list[int]
+    reserved: list[int]
     rows_sent: list[int]
     rows_received: list[int]
 
@@ -39,6 +43,7 @@ def costs_of(spark: SparkSession, action: Callable[[], object]) -> Costs:
     return Costs(
         [event["physicalPlanDescription"] for event in events if "physicalPlanDescription" in event],
         [task["Peak Execution Memory"] for task in tasks],
+        [task["Peak On Heap Execution Memory"] for task in tasks],
         [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks],
         [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks],
     )

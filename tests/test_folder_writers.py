@@ -4,6 +4,7 @@ from contextlib import ExitStack
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ovenbook.plans.corrections import run_nightly_corrections_job
 from ovenbook.plans.months import MonthlySales, run_date_range_rerun
@@ -71,3 +72,14 @@ def test_a_task_with_more_months_than_open_files_loses_no_line(spark, tmp_path):
     stored = MonthlySales(spark, str(tmp_path))
     assert stored.replace_all(frame(spark, "pizza_sales", lines).coalesce(1)) == len(lines)
     assert_same_rows(stored.read(), [(*row, row[1][:7]) for row in lines])
+
+
+@pytest.mark.parametrize("load, months", [(MonthlySales.replace_all, 40), (MonthlySales.start_from, 32)])
+def test_a_split_with_very_many_months_is_not_sorted_either(spark, tmp_path, load, months):
+    day = F.concat((1970 + F.col("order_id") % months).cast("string"), F.lit("-03-01"))
+    sales, stored = many_lines(spark, 5000 * months).withColumn("order_date", day), MonthlySales(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        costs = costs_of(spark, lambda: load(stored, sales))
+    assert max(costs.reserved) == 0
+    expected = [(f"{1970 + year}-03", 5000) for year in range(months)]
+    assert_same_rows(stored.read().groupBy("order_month").count(), expected)
